@@ -18,6 +18,7 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "emptyValue": "",

@@ -152,9 +152,10 @@ def triage_figures(opened: DataFrame, years: YearRange = YEARS) -> DataFrame:
 
 def _with_reason(records: DataFrame, reason: Column) -> DataFrame:
     """Keep the raw text only where someone will have to look at it."""
+    raw = F.coalesce("raw", F.when(is_usable(), "null"))
     return (
         records.withColumn("reason", reason)
-        .withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw")))
+        .withColumn("raw", F.when(F.isnotnull("reason"), raw))
         .drop("_place", "record", "verdict")
     )
 
