@@ -12,14 +12,14 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelgauge.functions.text import quoted
+from panelgauge.functions.text import double_literal, quoted
 
 
 def squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     """An array of a row's squared Euclidean distance to each centre."""
 
     def distance(centre: np.ndarray) -> str:
-        offsets = [f"({quoted(name)} - {float(at)!r}D)" for name, at in zip(coordinates, centre)]
+        offsets = [f"({quoted(name)} - {double_literal(at)})" for name, at in zip(coordinates, centre)]
         return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
     return F.expr(f"array({', '.join(map(distance, centres))})")

@@ -48,3 +48,8 @@ def percent_label(percent: Column) -> Column:
 def quoted(name: str) -> str:
     """A column, table or path name as an identifier for SQL text."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def double_literal(value: float) -> str:
+    """A finite number as SQL text that gives back the very same double."""
+    return f"{float(value)!r}D"

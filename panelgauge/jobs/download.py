@@ -35,7 +35,7 @@ def download(
     return (
         responses.open_pages(answers)
         .groupBy(feed, "indicator_code", "verdict")
-        .agg(F.count("*").alias("pages"), F.sum(F.array_size("records")).alias("records"))
+        .agg(F.count("*").alias("pages"), F.sum(responses.record_count()).alias("records"))
     )
 
 
@@ -46,7 +46,7 @@ def resume_download(spark: SparkSession, service: PagedService, landing_dir: str
     """
 
     def lacking() -> DataFrame:
-        judged = opened_pages(spark, landing_dir, INDICATOR_PAGES).drop("body", "records")
+        judged = opened_pages(spark, landing_dir, INDICATOR_PAGES).drop("body", "listing")
         return materialize(responses.lacking_pages(materialize(judged)))
 
     for wave in (F.col("page_no") == 1, F.col("page_no") > 1):

@@ -27,7 +27,7 @@ def response_audit(spark: SparkSession, data_dir: str, root: str | None = None)
             "page_id",
             "http_status",
             "verdict",
-            F.array_size("records").alias("records"),
+            responses.record_count().alias("records"),
             F.when(~responses.is_usable(), F.col("body")).alias("body"),
         )
 

@@ -14,43 +14,65 @@ def value_changes(rows: DataFrame, series: Sequence[str], order: Sequence[str])
     """The rows whose `value` differs from the one just before in their series.
 
     Adds `previous_value`, and `change_no`, which counts a series' changes from 1. The columns used
-    must not be null, and `order` must be unique within a series.
+    must not be null. Rows of a series that tie on `order` must be copies; they count once.
 
     A window over the series would put the busiest one in a single task. Instead the table is cut
     into sorted chunks of equal size, windows run inside the chunks, and what a chunk needs to know
     about the chunks before it is worked out from one row per chunk.
     """
+    chunk = Window.partitionBy("_chunk").orderBy(*series, *order)
     piece = Window.partitionBy("_chunk", *series).orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series_before = F.lag(F.struct(*series)).over(chunk)
+    neighbours = {
+        "previous_value": F.when(series_before == F.struct(*series), F.lag("value").over(chunk)),
+        "_opens": F.lag("value").over(chunk).isNull(),
+        "_closes": F.lead("value").over(chunk).isNull(),
+    }
     changed = F.col("value") != F.col("previous_value")
     # Stored, because chunk numbers only hold for one drawing of the range bounds.
     marked = materialize(
-        rows.repartitionByRange(*series, *order)
-        .withColumn("_chunk", F.spark_partition_id())
-        .withColumn("previous_value", F.lag("value").over(piece))
-        .withColumn("_closes", F.lead("value").over(piece).isNull())
-        .withColumn("change_no", F.count_if(changed).over(piece))
-        .where(changed | F.isnull("previous_value") | F.col("_closes"))
+        _in_chunks(rows, [*series, *order])
+        .withColumns(neighbours)
+        .where(changed | F.col("_opens") | F.col("_closes"))
+        .withColumn("change_no", F.count_if(changed).over(so_far))
     )
     # At most one row per chunk.
     carried = F.broadcast(_carried_over(marked, series))
+    value_before = F.when(F.col("_opens"), F.col("_value_before"))
     return (
         marked.join(carried, ["_chunk", *series], "left")
-        .withColumn("previous_value", F.coalesce("previous_value", "_value_before"))
+        .withColumn("previous_value", F.coalesce("previous_value", value_before))
         .withColumn("change_no", F.col("change_no") + F.coalesce("_changes_before", F.lit(0)))
         .where(changed)
         .select(*rows.columns, "previous_value", "change_no")
     )
 
 
+def _in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges of the rows as `_chunk`, and give each a partition of its own.
+
+    The input partition breaks ties, so that even a flood of copies is cut into chunks.
+    """
+    chunks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(chunks, *order, "_origin")
+        .select(*rows.columns, F.spark_partition_id().alias("_chunk"))
+        .repartitionById(chunks, "_chunk")
+    )
+
+
 def _carried_over(marked: DataFrame, series: Sequence[str]) -> DataFrame:
     """For a series that runs on into a chunk: its last value and its changes up to the seam.
 
     Only the first series of a chunk can have begun earlier, and only the last can go on.
     """
-    key = F.struct(*series).alias("key")
-    chunks = marked.groupBy("_chunk").agg(
-        F.min(F.when(F.isnull("previous_value"), F.struct(key, "value"))).alias("head"),
-        F.max(F.when(F.col("_closes"), F.struct(key, "value", "change_no"))).alias("tail"),
+    edge = F.struct(F.struct(*series).alias("key"), "value", "change_no")
+    chunks = (
+        marked.where(F.col("_opens") | F.col("_closes"))
+        .groupBy("_chunk")
+        .agg(F.max_by(edge, "_opens").alias("head"), F.max_by(edge, "_closes").alias("tail"))
     )
     seams = chunks.withColumn("before", F.lag("tail").over(Window.orderBy("_chunk"))).where(
         F.col("before.key") == F.col("head.key")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.functions.numbers import exact_mean, round_half_even
-from panelgauge.operators.impute import REPORTED, has_figures, mark_reported, prefill
+from panelgauge.operators.impute import has_figures, prefill
 from panelgauge.operators.periods import period_bounds
 from panelgauge.operators.ranking import with_ranks
 from panelgauge.operators.scoring import ScoreModel
@@ -43,7 +43,7 @@ def refit_drift(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     doubled = spec.with_features([*spec.features, *twins])
     prefilled = prefill(rows.withColumns(twins), doubled)
     subsets = [Subset(list(twins), earlier), Subset(spec.features, F.lit(True))]
-    before, after = subset_statistics(prefilled, spec, subsets)
+    before, after = subset_statistics(prefilled, doubled, subsets)
     return (
         prefilled.where(earlier)
         .select(*spec.key, _score(before).alias("score_before"), _score(after).alias("score_after"))
@@ -58,7 +58,9 @@ def feature_sensitivity(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     entity's medians of the other features, so all fits share one filled panel and the same scans.
     A fit in which nothing varies scores nobody.
     """
-    prefilled = prefill(mark_reported(panel.select(*spec.key, *spec.features), spec), spec)
+    reported = F.array_compact(F.array(*[F.when(F.isnotnull(f), f) for f in spec.features]))
+    only_figure = F.when(F.size(reported) == 1, reported[0]).alias("_only_figure")
+    prefilled = prefill(panel.select(*spec.key, *spec.features, only_figure), spec)
     reduced = [_without(spec, name) for name in spec.features]
     full, *refits = subset_statistics(prefilled, spec, [Subset(spec.features, F.lit(True)), *reduced])
     scores = [
@@ -88,9 +90,8 @@ def feature_sensitivity(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def _without(spec: PanelSpec, left_out: str) -> Subset:
-    kept = {place: name for place, name in enumerate(spec.features) if name != left_out}
-    reported = F.array(F.lit(False), *[F.col(REPORTED)[place] for place in kept])
-    return Subset(list(kept.values()), F.array_max(reported))
+    kept = [name for name in spec.features if name != left_out]
+    return Subset(kept, ~F.col("_only_figure").eqNullSafe(left_out))
 
 
 def _score(statistics: PanelStatistics) -> Column:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelgauge.operators.quantiles import column_quantiles
+from panelgauge.functions.text import double_literal, quoted
+from panelgauge.operators.quantiles import series_quantiles
 from panelgauge.spec import PanelSpec
 
 
@@ -31,14 +32,7 @@ class FeatureScale:
 
     def scaled(self) -> Column:
         """0 at the fitted minimum and 1 at the maximum, unclipped; 0 for a constant feature."""
-        return self._ranges_above(self.low)
-
-    def centred(self) -> Column:
-        """The scaled value minus the scaled median."""
-        return self._ranges_above(self.median)
-
-    def _ranges_above(self, origin: float) -> Column:
-        return (self.filled() - origin) / (self.high - self.low) if self.varies else F.lit(0.0)
+        return (self.filled() - self.low) / (self.high - self.low) if self.varies else F.lit(0.0)
 
 
 @dataclass(frozen=True)
@@ -71,58 +65,70 @@ def panel_statistics(prefilled: DataFrame, spec: PanelSpec) -> PanelStatistics:
 def subset_statistics(
     prefilled: DataFrame, spec: PanelSpec, subsets: Sequence[Subset]
 ) -> list[PanelStatistics]:
-    """Summarise several subsets in the scans that one would take."""
-    scales = _fit_scales(prefilled, subsets)
-    sums = _product_sums(prefilled, spec, subsets, scales)
-    return [_from_sums(sums.get(index), fitted) for index, fitted in enumerate(scales)]
+    """Summarise several subsets of the features of `spec` in the scans that one would take."""
+    conditions = F.posexplode(F.array(*[subset.condition for subset in subsets]))
+    members = prefilled.select(
+        spec.period, *spec.features, conditions.alias("_subset", "_belongs")
+    ).where("_belongs")
+    scales = _fit_scales(members, spec, subsets)
+    sums = _product_sums(members, spec, scales)
+    return [_from_sums(sums.get(index), spec, fitted) for index, fitted in enumerate(scales)]
 
 
 def symmetric_matrix(lower_triangle: Sequence[float], size: int) -> np.ndarray:
-    """The leading `size` rows and columns of a symmetric matrix given row by row."""
+    """Restore a symmetric matrix from its lower triangle, given row by row."""
     rows, columns = np.tril_indices(size)
     matrix = np.zeros((size, size))
-    matrix[rows, columns] = matrix[columns, rows] = lower_triangle[: len(rows)]
+    matrix[rows, columns] = matrix[columns, rows] = lower_triangle
     return matrix
 
 
-def _fit_scales(prefilled: DataFrame, subsets: Sequence[Subset]) -> list[tuple[FeatureScale, ...]]:
-    series = [(index, name) for index, subset in enumerate(subsets) for name in subset.features]
-    columns = [F.when(subsets[index].condition, F.col(name)) for index, name in series]
-    scales: list[list[FeatureScale]] = [[] for _ in subsets]
-    for (index, name), found in zip(series, column_quantiles(prefilled, columns, [0.5])):
-        if found:
-            scales[index].append(FeatureScale(name, found.quantiles[0], found.low, found.high))
-    return [tuple(fitted) for fitted in scales]
+def _fit_scales(
+    members: DataFrame, spec: PanelSpec, subsets: Sequence[Subset]
+) -> list[dict[str, FeatureScale]]:
+    wanted = {
+        index * len(spec.features) + spec.features.index(name): (index, name)
+        for index, subset in enumerate(subsets)
+        for name in subset.features
+    }
+    values = (
+        members.select("_subset", F.posexplode(F.array(*spec.features)).alias("place", "value"))
+        .withColumn("series", F.col("_subset") * len(spec.features) + F.col("place"))
+        .where(F.col("series").isin(*wanted))
+    )
+    distributions = series_quantiles(values, [0.5])
+    scales: list[dict[str, FeatureScale]] = [{} for _ in subsets]
+    for series, (index, name) in wanted.items():
+        if found := distributions.get(series):
+            scales[index][name] = FeatureScale(name, found.quantiles[0], found.low, found.high)
+    return scales
 
 
 def _product_sums(
-    prefilled: DataFrame,
-    spec: PanelSpec,
-    subsets: Sequence[Subset],
-    scales: Sequence[Sequence[FeatureScale]],
+    members: DataFrame, spec: PanelSpec, scales: Sequence[Mapping[str, FeatureScale]]
 ) -> dict[int, Row]:
-    """One row per subset with the sums and the sums of products of its centred features.
+    """One row per subset with the sums and the sums of products of its scaled features.
 
-    A median is never more than one standard deviation from the mean, so around it plain sums are
-    as accurate as a running covariance, at half the cost.
+    They are taken around the median, where a filled gap is zero. A median is never more than one
+    standard deviation from the mean, so these plain sums are as accurate as a running covariance,
+    at half the cost.
     """
-    slots = [f"z{place}" for place in range(len(spec.features))]
 
-    def member(index: int) -> Column:
-        centred = [scale.centred() for scale in scales[index]]
-        centred += [F.lit(0.0)] * (len(slots) - len(centred))
-        return F.struct(
-            F.when(subsets[index].condition, index).alias("subset"),
-            *[value.alias(slot) for value, slot in zip(centred, slots)],
-        )
+    def by_subset(values: Iterable[float]) -> str:
+        return f"array({', '.join(map(double_literal, values))})[_subset]"
 
-    members = prefilled.select(
-        F.col(spec.period).alias("period"), F.inline(F.array(*map(member, range(len(subsets)))))
-    )
+    def centred(name: str) -> str:
+        fitted = [subset.get(name) for subset in scales]
+        median = by_subset(scale.median if scale else 0.0 for scale in fitted)
+        span = by_subset(s.high - s.low if s and s.varies else 1.0 for s in fitted)
+        return f"coalesce(({quoted(name)} - {median}) / {span}, 0D)"
+
+    slots = [f"z{place}" for place in range(len(spec.features))]
     sums = ", ".join(f"sum({slot})" for slot in slots)
     products = ", ".join(f"sum({a} * {b})" for i, a in enumerate(slots) for b in slots[: i + 1])
     totals = (
-        members.where(F.isnotnull("subset"))
+        members.selectExpr("_subset", quoted(spec.period), *map(centred, spec.features))
+        .toDF("subset", "period", *slots)
         .groupBy("subset")
         .agg(
             F.count("*").alias("rows"),
@@ -134,9 +140,13 @@ def _product_sums(
     return {row.subset: row for row in totals.collect()}
 
 
-def _from_sums(totals: Row | None, scales: tuple[FeatureScale, ...]) -> PanelStatistics:
+def _from_sums(
+    totals: Row | None, spec: PanelSpec, scales: Mapping[str, FeatureScale]
+) -> PanelStatistics:
     if totals is None:
         return PanelStatistics(0, None, (), np.zeros((0, 0)))
-    sums = np.array(totals.sums[: len(scales)])
-    scatter = symmetric_matrix(totals.products, len(scales)) - np.outer(sums, sums) / totals.rows
-    return PanelStatistics(totals.rows, totals.last_period, scales, scatter / max(totals.rows - 1, 1))
+    places = [spec.features.index(name) for name in scales]
+    sums = np.array(totals.sums)[places]
+    products = symmetric_matrix(totals.products, len(spec.features))[np.ix_(places, places)]
+    covariance = (products - np.outer(sums, sums) / totals.rows) / max(totals.rows - 1, 1)
+    return PanelStatistics(totals.rows, totals.last_period, tuple(scales.values()), covariance)

@@ -29,21 +29,22 @@ def opened_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def parse_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing of a real country in the good pages of the country list."""
-    triaged = responses.triage_countries(opened_pages(spark, data_dir, COUNTRY_PAGES))
-    return responses.accepted(triaged).select(
+    opened = opened_pages(spark, data_dir, COUNTRY_PAGES)
+    return responses.accepted(responses.triage_countries(opened, keep_text=False)).select(
         "page_id", "record_no", "code", "name", "region", "income_level"
     )
 
 
 def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid figure in the good indicator pages, as a typed long row."""
-    triaged = responses.triage_figures(opened_pages(spark, data_dir, INDICATOR_PAGES))
+    opened = opened_pages(spark, data_dir, INDICATOR_PAGES)
+    triaged = responses.triage_figures(opened, keep_text=False)
     return responses.accepted(triaged).select("page_id", *FIGURE_COLUMNS)
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each download still lacks, so that only those are fetched again."""
-    judged = materialize(opened_pages(spark, data_dir, INDICATOR_PAGES).drop("body", "records"))
+    judged = materialize(opened_pages(spark, data_dir, INDICATOR_PAGES).drop("body", "listing"))
     return responses.lacking_pages(judged).drop("indicator_code")
 
 

@@ -68,7 +68,7 @@ def feed_panel(
 
 def revisions(feed: DataFrame, years: YearRange = YEARS) -> DataFrame:
     """Every delivery that changed a figure, with `previous_value` and its `revision_no`."""
-    deliveries = valid_rows(feed, years).select(*FIGURE_KEY, *PRECEDENCE, "value").distinct()
+    deliveries = valid_rows(feed, years).select(*FIGURE_KEY, *PRECEDENCE, "value")
     changes = value_changes(deliveries, FIGURE_KEY, PRECEDENCE)
     return changes.withColumnRenamed("change_no", "revision_no")
 

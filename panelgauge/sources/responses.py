@@ -2,7 +2,8 @@
 
 A good body is `[header, [record, ...]]`. Nothing here fails on bad input, and nothing is dropped
 silently: `triage_*` gives every bad page and every record a row, with a `reason` unless it is
-accepted, so that one parse feeds both the load and the quarantine.
+accepted, so that one parse feeds both the load and the quarantine. A caller that has no use for
+the `raw` text of what was rejected saves a third of the work with `keep_text=False`.
 """
 
 from __future__ import annotations
@@ -42,35 +43,38 @@ def is_usable() -> Column:
 def open_pages(pages: DataFrame) -> DataFrame:
     """Judge each page as `failed`, `malformed`, `empty` or `ok`.
 
-    Adds that `verdict` and, for usable pages, `records` (a list of JSON texts) and
+    Adds that `verdict` and, for usable pages, `listing` (the list of records as JSON text) and
     `pages_announced` (the header's page count).
     """
-    body, parts, listing, records = map(F.col, ["body", "_parts", "_listing", "_records"])
+    body, parts, listing = F.col("body"), F.col("_parts"), F.get("_parts", 1)
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     verdict = (
         F.when(~answered, "failed")
         .when(parts.isNull(), "malformed")
         .when(listing.isNull(), "empty")
-        .when(records.isNull() | _listing_is_quoted(body, parts), "malformed")
-        .when(F.size(records) == 0, "empty")
+        .when(~listing.startswith("[") | _listing_is_quoted(body, parts), "malformed")
+        .when(listing == "[]", "empty")
         .otherwise("ok")
     )
     announced = parse_count(F.get_json_object(F.get(parts, 0), "$.pages"))
     return (
         pages.transform(_compute_once, _framed=F.when(answered, _parse_framed(body)))
         .withColumn("_parts", _unframe(F.col("_framed")))
-        .withColumn("_listing", F.get(parts, 1))
-        .transform(_compute_once, _records=F.from_json(listing, "ARRAY<STRING>", STRICT_JSON))
         .transform(_compute_once, verdict=verdict)
         .select(
             *pages.columns,
             "verdict",
-            F.when(is_usable(), F.coalesce(records, F.array())).alias("records"),
+            F.when(is_usable(), F.coalesce(listing, F.lit("[]"))).alias("listing"),
             F.when(is_usable(), announced).alias("pages_announced"),
         )
     )
 
 
+def record_count() -> Column:
+    """How many records a page of `open_pages` holds; null if it isn't usable."""
+    return F.json_array_length("listing")
+
+
 def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, into which Catalyst can't copy later filters.
 
@@ -101,62 +105,71 @@ def _listing_is_quoted(body: Column, parts: Column) -> Column:
     return ~plainly_a_list & kind.eqNullSafe("STRING")
 
 
-def _records(opened: DataFrame, feed: str, schema: str) -> DataFrame:
-    """One row per record, parsed into `record`, and one without `record_no` per bad page."""
-    kept = [name for name in opened.columns if name not in ("body", "records", "pages_announced")]
-    texts = F.coalesce("records", F.array("body"))
-    return (
-        opened.select(*kept, F.posexplode(texts).alias("_place", "raw"))
-        .withColumns({"feed": F.lit(feed), "record_no": F.when(is_usable(), F.col("_place") + 1)})
-        .transform(_compute_once, record=F.when(is_usable(), F.from_json("raw", schema)))
+def _records(opened: DataFrame, feed: str, schema: str, keep_text: bool) -> DataFrame:
+    """One row per record, parsed into `record`, and one without `record_no` per bad page.
+
+    A list is parsed in one go. Only if it holds something that is no object, which would void the
+    whole list, are its records parsed one by one.
+    """
+    texts = F.from_json("listing", "ARRAY<STRING>")
+    records = F.coalesce(
+        F.from_json("listing", f"ARRAY<STRUCT<{schema}>>"),
+        F.transform(texts, lambda text: F.from_json(text, schema)),
+        F.array(F.lit(None)),
+    )
+    raw = F.coalesce(texts, F.array("body")) if keep_text else F.array().cast("array<string>")
+    pairs = F.posexplode(F.arrays_zip(records.alias("record"), raw.alias("raw")))
+    kept = [name for name in opened.columns if name not in ("body", "listing", "pages_announced")]
+    number = F.when(is_usable(), F.col("_place") + 1)
+    return opened.select(*kept, pairs.alias("_place", "_pair")).select(
+        *kept, F.lit(feed).alias("feed"), number.alias("record_no"), "_pair.*"
     )
 
 
-def triage_countries(opened: DataFrame) -> DataFrame:
+def triage_countries(opened: DataFrame, *, keep_text: bool = True) -> DataFrame:
     """Flatten opened pages of the country list to `code`, `name`, `region` and `income_level`."""
     code = F.col("record.id")
     is_aggregate = (code == WORLD_CODE) | (F.col("record.region.id") == AGGREGATE_REGION_ID)
-    reason = (
-        F.when(~is_usable(), F.col("verdict"))
-        .when(~has_text(code), "no_code")
-        .when(is_aggregate, "aggregate")
-    )
+    reason = F.when(~has_text(code), "no_code").when(is_aggregate, "aggregate")
     fields = {
         "code": code,
         "name": F.col("record.name"),
         "region": F.col("record.region.value"),
         "income_level": F.col("record.incomeLevel.value"),
     }
-    return _with_reason(_records(opened, "countries", COUNTRY_RECORD).withColumns(fields), reason)
+    records = _records(opened, "countries", COUNTRY_RECORD, keep_text)
+    return _with_reason(records.withColumns(fields), reason, keep_text)
 
 
-def triage_figures(opened: DataFrame, years: YearRange = YEARS) -> DataFrame:
+def triage_figures(
+    opened: DataFrame, years: YearRange = YEARS, *, keep_text: bool = True
+) -> DataFrame:
     """Flatten opened indicator pages to `country_code`, `country_name`, `year` and `value`."""
     reason = (
-        F.when(~is_usable(), F.col("verdict"))
-        .when(F.isnull("record.value"), "no_value")
+        F.when(F.isnull("record.value"), "no_value")
         .when(~has_text(F.col("country_code")), "no_code")
         .when(F.isnull("year"), "bad_year")
         .when(F.isnull("value"), "bad_value")
         .when(~years.covers(F.col("year")), "out_of_range")
     )
     typed = _compute_once(
-        _records(opened, "indicators", FIGURE_RECORD),
+        _records(opened, "indicators", FIGURE_RECORD, keep_text),
         country_code=F.col("record.countryiso3code"),
         country_name=F.col("record.country.value"),
         year=parse_year(F.col("record.date")),
         value=parse_number(F.col("record.value")),
     )
-    return _with_reason(typed, reason)
+    return _with_reason(typed, reason, keep_text)
 
 
-def _with_reason(records: DataFrame, reason: Column) -> DataFrame:
-    """Keep the raw text only where someone will have to look at it."""
+def _with_reason(records: DataFrame, record_reason: Column, keep_text: bool) -> DataFrame:
+    """Add `reason`, and keep the `raw` text only where someone will have to look at it."""
+    reason = F.when(is_usable(), record_reason).otherwise(F.col("verdict"))
     raw = F.coalesce("raw", F.when(is_usable(), "null"))
     return (
         records.withColumn("reason", reason)
-        .withColumn("raw", F.when(F.isnotnull("reason"), raw))
-        .drop("_place", "record", "verdict")
+        .withColumn("raw", F.when(F.isnotnull("reason") & F.lit(keep_text), raw))
+        .drop("record", "verdict")
     )
 
 

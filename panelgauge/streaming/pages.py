@@ -71,7 +71,7 @@ def load_dimension(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def merge_listings(draft: Draft, pages: DataFrame) -> None:
     """Append new countries. Only an earlier listing of an added one makes this rewrite the table."""
-    triaged = responses.triage_countries(responses.open_pages(pages))
+    triaged = responses.triage_countries(responses.open_pages(pages), keep_text=False)
     dimension, listings = draft.read_or_empty(DIM_COUNTRY), draft.read_or_empty(STREAMED_LISTINGS)
     stored = dimension.select("code", F.lit(True).alias("stored")).join(
         listings.select("code", F.struct(*LISTING_ORDER).alias("origin")), "code", "left"

@@ -44,13 +44,13 @@ def opened(spark, bodies, status=200):
 
 
 def test_verdicts(spark):
-    found = tuples(opened(spark, VERDICTS), "body", "verdict", "records")
-    assert {b: (v, r if r is None else len(r)) for b, v, r in found} == VERDICTS
+    found = tuples(opened(spark, VERDICTS).select("body", "verdict", responses.record_count()))
+    assert {body: (verdict, count) for body, verdict, count in found} == VERDICTS
 
 
 def test_a_bad_status_outweighs_a_good_body(spark):
     for status in (None, 204, 500):
-        assert tuples(opened(spark, ["[{}, [1]]"], status), "verdict", "records") == [("failed", None)]
+        assert tuples(opened(spark, ["[{}, [1]]"], status), "verdict", "listing") == [("failed", None)]
 
 
 def test_each_record_gets_the_first_reason_that_applies(spark):
