@@ -15,7 +15,7 @@ from panelgauge.plans.deliveries import opened_pages
 from panelgauge.runtime import materialize, run_together
 from panelgauge.sources import responses, tables
 from panelgauge.sources.catalog import Catalog
-from panelgauge.sources.facts import with_attributes
+from panelgauge.sources.dimension import with_attributes
 from panelgauge.sources.warehouse import Draft, Warehouse
 from panelgauge.spec import YearRange
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelgauge.economy import COUNTRIES
 from panelgauge.errors import PanelError
 from panelgauge.operators.keys import number_rows, require_unique
-from panelgauge.operators.merge import merge_panels, unseen_rows
+from panelgauge.operators.merge import changed_rows, merge_panels, unseen_rows
 from panelgauge.plans.deliveries import parse_entities, wide_panel
 from panelgauge.plans.facts import current_facts
 from panelgauge.runtime import materialize
@@ -54,8 +54,8 @@ def upsert_facts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     batch = materialize(wide_panel(spark, data_dir))
     require_unique(batch, COUNTRIES.key, "the batch")
     with warehouse.publishing() as draft:
-        changed = merge_facts(draft, batch)
-        _require_no_effect(merge_facts(draft, batch))
+        changed = changed_rows(merge_facts(draft, batch))
+        _require_no_effect(changed_rows(merge_facts(draft, batch)))
     return (
         draft.read(FACT_ECONOMIC)
         .join(changed.select(*COUNTRIES.key, "outcome"), COUNTRIES.key, "left")
@@ -93,17 +93,16 @@ def append_new_facts(draft: Draft, batch: DataFrame) -> DataFrame:
 
 
 def merge_facts(draft: Draft, batch: DataFrame) -> DataFrame:
-    """Lay a panel over the current facts, and return the rows that this inserted or updated.
+    """Lay a panel over the current facts, and return all of them with their `outcome`.
 
     Stored rows keep their ids. The table is only rewritten if something changed.
     """
     merged = materialize(merge_panels(current_rows(draft.read(FACT_ECONOMIC)), batch, COUNTRIES))
-    changed = merged.where(F.col("outcome") != "unchanged")
-    if not changed.isEmpty():
+    if not changed_rows(merged).isEmpty():
         inserted = merged.where(F.isnull("id")).drop("id")
         numbered = number_rows(inserted, COUNTRIES.key, start=_next_id(draft))
         draft.replace({FACT_ECONOMIC: merged.where(F.isnotnull("id")).unionByName(numbered)})
-    return changed
+    return merged
 
 
 def _next_id(draft: Draft) -> int:

@@ -32,7 +32,7 @@ def apply_saved_model(spark: SparkSession, data_dir: str, root: str | None = Non
     warehouse = Warehouse(spark, root)
     save_model(warehouse, scored_countries(spark, data_dir, names=False).model)
     model = load_model(warehouse.current())
-    scores = model.apply(wide_panel(spark, data_dir), COUNTRIES)
+    scores = model.apply(wide_panel(spark, data_dir, names=False), COUNTRIES)
     return scores.select(*COUNTRIES.key, "score", model.out_of_range().alias("out_of_range"))
 
 

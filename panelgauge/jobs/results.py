@@ -14,7 +14,8 @@ from panelgauge.operators.movers import top_movers
 from panelgauge.operators.scoring import score_panel
 from panelgauge.operators.segments import segment_panel
 from panelgauge.plans.facts import country_panel
-from panelgauge.sources.facts import with_attributes
+from panelgauge.runtime import materialize
+from panelgauge.sources.dimension import with_attributes
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_SCORES, MOVERS, SCORE_MODEL, read_input
 from panelgauge.sources.warehouse import Draft, Release, Warehouse
 
@@ -52,7 +53,7 @@ def write_results(
         }
     )
     progress("scores")
-    movers = top_movers(draft.read(FACT_SCORES), COUNTRIES)
+    movers = materialize(top_movers(draft.read(FACT_SCORES), COUNTRIES))
     draft.replace({MOVERS: movers.withColumn("id", F.col("place").cast("long"))})
     progress("movers")
 

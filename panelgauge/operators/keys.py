@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.errors import DuplicateKey
-from panelgauge.runtime import materialize
+from panelgauge.runtime import literal_frame, materialize
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -78,9 +79,13 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    # One row per partition, which bounds both the window and the broadcast.
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("end"))
-    rows_so_far = F.sum("size").over(Window.orderBy("_range"))
-    shifts = ranges.select("_range", (rows_so_far - F.col("end") + (start - 1)).alias("_shift"))
+    # One row per partition, which bounds both the collect and the broadcast.
+    ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.min("_place")).collect())
+    firsts = accumulate((size for _, size, _ in ranges), initial=start)
+    shifts = literal_frame(
+        rows.sparkSession,
+        [(index, first - place) for (index, _, place), first in zip(ranges, firsts)],
+        "_range INT, _shift BIGINT",
+    )
     number = (F.col("_place") + F.col("_shift")).alias(name)
     return placed.join(F.broadcast(shifts), "_range").select(number, *rows.columns)

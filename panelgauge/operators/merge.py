@@ -37,3 +37,29 @@ def merge_panels(stored: DataFrame, batch: DataFrame, spec: PanelSpec) -> DataFr
         .otherwise("updated")
     )
     return both.withColumns(merged).select(*others, *spec.columns, outcome.alias("outcome"))
+
+
+def changed_rows(merged: DataFrame) -> DataFrame:
+    """The rows of `merge_panels` that were inserted or updated."""
+    return merged.where(F.col("outcome") != "unchanged")
+
+
+def compare_panels(stored: DataFrame, batch: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Per feature and period: how many figures only one panel has, and how the shared ones agree."""
+
+    def figures(panel: DataFrame, side: str) -> DataFrame:
+        return panel.select(*spec.key, F.array(*spec.features).alias(side))
+
+    both = figures(stored, "_old").join(figures(batch, "_new"), spec.key, "full")
+    old, new = F.get("_old", "_place"), F.get("_new", "_place")
+    return (
+        both.select("*", F.posexplode(F.lit(list(spec.features))).alias("_place", "feature"))
+        .groupBy("feature", spec.period)
+        .agg(
+            F.count_if(old == new).alias("equal"),
+            F.count_if(old != new).alias("different"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("stored_only"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("delivered_only"),
+            F.max(F.abs(new - old)).alias("largest_difference"),
+        )
+    )

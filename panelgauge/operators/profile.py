@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelgauge.functions.text import look_up
-from panelgauge.operators.quantiles import series_quantiles
+from panelgauge.functions.text import double_literal
+from panelgauge.operators.quantiles import column_quantiles, series_quantiles
 from panelgauge.runtime import collect_bounded, literal_frame, materialize
 from panelgauge.spec import PanelSpec
 
@@ -32,7 +32,7 @@ def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
 
     # Comparing with the edges themselves avoids the rounding of a division, which misplaces
     # values that lie exactly on an edge.
-    passed = " + ".join(["0", *[f"int(value >= {edge!r}D)" for edge in edges[1:-1]]])
+    passed = " + ".join(["0", *[f"int(value >= {double_literal(edge)})" for edge in edges[1:-1]]])
     counts = values.groupBy(F.expr(passed).alias("bin")).agg(F.count("*").alias("row_count"))
     frame = literal_frame(
         rows.sparkSession,
@@ -71,11 +71,7 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def feature_values(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """The panel in long form: one row per entity, period and `feature`, with its `value`."""
-    return panel.select(*spec.key, F.posexplode(F.array(*spec.features))).select(
-        *spec.key,
-        look_up(F.col("pos"), dict(enumerate(spec.features))).alias("feature"),
-        F.col("col").alias("value"),
-    )
+    return panel.unpivot(spec.key, list(spec.features), "feature", "value")
 
 
 def profile_features(panel: DataFrame, spec: PanelSpec) -> DataFrame:
@@ -108,3 +104,20 @@ def profile_features(panel: DataFrame, spec: PanelSpec) -> DataFrame:
         "feature STRING, period INT, present BIGINT, missing BIGINT, min_value DOUBLE,"
         " p25 DOUBLE, p50 DOUBLE, p75 DOUBLE, max_value DOUBLE, mean_value DOUBLE",
     ).withColumnRenamed("period", spec.period)
+
+
+def outliers(panel: DataFrame, spec: PanelSpec, reach: float = 3.0) -> DataFrame:
+    """The figures more than `reach` interquartile ranges outside their feature's exact quartiles."""
+    stored = materialize(panel.select(*spec.key, *spec.features))
+    fences = []
+    for name, found in zip(spec.features, column_quantiles(stored, spec.features, [0.25, 0.75])):
+        if found:
+            lower, upper = found.quantiles
+            fences.append((name, lower - reach * (upper - lower), upper + reach * (upper - lower)))
+    schema = "feature STRING, lower_fence DOUBLE, upper_fence DOUBLE"
+    return (
+        feature_values(stored, spec)
+        .join(F.broadcast(literal_frame(panel.sparkSession, fences, schema)), "feature")
+        .where(~F.col("value").between(F.col("lower_fence"), F.col("upper_fence")))
+        .select(*spec.key, "feature", "value", "lower_fence", "upper_fence")
+    )

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from panelgauge.runtime import literal_frame
 
 CELLS_PER_LOG_UNIT = 64
-CELLS_PER_SPLIT = 4096
+PARTS_PER_SPLIT = 4096
+
+# With very many series, cells are split into fewer parts, so that a scan returns about this many.
+PARTS_PER_SCAN = 2**20
 
 
 @dataclass(frozen=True)
@@ -125,9 +128,9 @@ def _split(values: DataFrame, cells: Sequence[_Cell]) -> dict[_Cell, _Histogram]
     )
     value, start, stop = F.col("value"), F.col("start"), F.col("stop")
     inside = values.join(F.broadcast(bounds), "series").where(value.between(start, stop))
-    part = F.when(F.col("size") <= CELLS_PER_SPLIT, value).otherwise(
-        F.floor((value - start) / (stop - start) * CELLS_PER_SPLIT)
-    )
+    parts = max(2, min(PARTS_PER_SPLIT, PARTS_PER_SCAN // len(cells)))
+    equal_part = F.floor((value - start) / (stop - start) * parts)
+    part = F.when(F.col("size") <= parts, value).otherwise(equal_part)
     return {cells[index]: found for index, found in _histograms(inside, "cell", [part]).items()}
 
 

@@ -7,14 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelgauge.runtime import broadcast_if_small
+
+# A step is a few numbers and group names, so this many are broadcast in about 100 MB.
+MAX_BROADCAST_STEPS = 1_000_000
+
 
 def with_ranks(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ranks by falling `value`; ties share a rank and leave a gap.
 
     `scopes` maps each new column to the columns it ranks within, where null is a group like any
     other. `value` must be coarse: a two-decimal score has at most 10,001 different values. The
-    windows run over the counts of those values rather than over the rows, and the ranks are joined
-    back; Spark broadcasts them if their measured size allows.
+    windows run over the counts of those values rather than over the rows, which then look up their
+    ranks.
     """
     keys = [*dict.fromkeys(name for scope in scopes.values() for name in scope), value]
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -28,7 +33,8 @@ def with_ranks(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]])
     ladder = counts.select(*[F.col(key).alias(f"_{key}") for key in keys], *ranks)
 
     same_step = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return rows.join(ladder, same_step).select(*rows.columns, *scopes)
+    ranked = rows.join(broadcast_if_small(ladder, MAX_BROADCAST_STEPS), same_step)
+    return ranked.select(*rows.columns, *scopes)
 
 
 def top_rows(rows: DataFrame, value: str, tie_break: str, count: int) -> DataFrame:

@@ -30,6 +30,10 @@ class WeightedFeature(FeatureScale):
     raw_weight: float
     weight: float
 
+    def points(self) -> Column:
+        """What the feature adds to a row's score, before rounding."""
+        return self.scaled() * (self.weight * 100)
+
 
 @dataclass(frozen=True)
 class ScoreModel:

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelgauge.errors import TooFewPoints
 from panelgauge.functions.geometry import nearest_of, squared_distances
 from panelgauge.functions.numbers import add_up
 
@@ -37,7 +38,7 @@ class Coreset:
     def starts(self, groups: int, count: int, seed: int) -> list[np.ndarray]:
         """Up to `count` different starts: one from evenly spaced percentiles, the rest k-means++."""
         random = np.random.default_rng([seed, groups])
-        guesses = [self._percentiles(groups)]
+        guesses = [self.extend(self._polish(self._percentiles(groups)), groups)]
         guesses += [self._spread_out(groups, random) for _ in range(count - 1)]
         polished = [np.unique(self._polish(guess), axis=0) for guess in guesses]
         return list({c.tobytes(): self.extend(c, groups) for c in polished}.values())
@@ -49,6 +50,8 @@ class Coreset:
             centres = centres[np.unique(nearest)]
             if len(centres) == groups:
                 return centres
+            if not distances.any():
+                raise TooFewPoints(f"fewer than {groups} points are measurably apart")
             costliest = np.argmax(self.weights * distances)
             centres = np.vstack([centres, self.points[:, costliest]])
 

@@ -74,6 +74,27 @@ class Segmentation:
             }
         )
 
+    def silhouettes(self) -> DataFrame:
+        """The rows of `latest` with their `silhouette` under squared distances, from -1 to 1.
+
+        It compares a point's mean distance to its own segment with that to the closest other one.
+        The mean squared distance to a segment's points is the squared distance to their centre
+        plus their mean cost, so no pairs of points are needed. A point alone in its segment gets 0.
+        """
+        sizes, costs = self.clustering.sizes[self.order], self.clustering.costs[self.order]
+        segment, distances = F.col("segment_id"), F.col("_distances")
+        mean_to = [distances[index] + float(cost) for index, cost in enumerate(costs / sizes)]
+        size = F.lit(sizes.tolist())[segment]
+        own = F.try_divide(F.array(*mean_to)[segment] * size, size - 1)
+        other = F.array_min(F.array(*[F.when(segment != i, mean) for i, mean in enumerate(mean_to)]))
+        silhouette = F.coalesce(F.try_divide(other - own, F.greatest(other, own)), F.lit(0.0))
+        return (
+            self.latest()
+            .withColumn("_distances", squared_distances(self.coordinates, self.means))
+            .withColumn("silhouette", silhouette)
+            .drop("_distances")
+        )
+
     def migration(self) -> DataFrame:
         """Place the rows of every period at the nearest centre and count moves between periods."""
         spec = self.scored.spec

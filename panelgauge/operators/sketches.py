@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from panelgauge.operators.impute import fill_constants, prefill
 from panelgauge.operators.profile import feature_values
-from panelgauge.runtime import literal_frame, materialize
+from panelgauge.runtime import broadcast_if_small, literal_frame, materialize
 from panelgauge.spec import PanelSpec
 
 # A quantile's rank is off by at most one part in this many.
-RANK_ACCURACY = 5000
+RANK_ACCURACY = 2500
 
 # 2**15 registers give a standard error of about 0.6 %.
 DISTINCT_REGISTER_BITS = 15
@@ -55,11 +55,8 @@ def standings(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     values = values.where(F.isnotnull("value"))
     peers, steps = ["feature", spec.period], 2**STANDING_BITS
     cuts = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
-    ladders = materialize(
-        values.groupBy(*peers).agg(F.percentile_approx("value", cuts, 4 * steps).alias("_ladder"))
-    )
-    if ladders.count() <= MAX_BROADCAST_LADDERS:
-        ladders = F.broadcast(ladders)
+    ladder = F.percentile_approx("value", cuts, RANK_ACCURACY).alias("_ladder")
+    ladders = broadcast_if_small(values.groupBy(*peers).agg(ladder), MAX_BROADCAST_LADDERS)
 
     placed = values.join(ladders, peers).withColumn("_step", F.lit(0))
     for bit in reversed(range(STANDING_BITS)):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelgauge.economy import COUNTRIES
 from panelgauge.operators.movers import top_movers
 from panelgauge.plans.facts import described
-from panelgauge.plans.scores import scored_countries
+from panelgauge.plans.scores import described_scores, scored_countries
 from panelgauge.plans.segments import segmented_countries
 from panelgauge.reporting import measures
 from panelgauge.reporting.slicers import slice_rows
@@ -15,7 +15,7 @@ from panelgauge.sources.tables import DASHBOARD_SELECTIONS, read_input
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return described(scored_countries(spark, data_dir).rows, data_dir)
+    return described_scores(spark, data_dir).rows
 
 
 def _segmented_scores(spark: SparkSession, data_dir: str) -> DataFrame:

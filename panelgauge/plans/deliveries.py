@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelgauge.economy import COUNTRIES
 from panelgauge.operators import sketches
 from panelgauge.runtime import materialize, spread
 from panelgauge.sources import feed, responses
@@ -55,10 +56,11 @@ def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_panel(spark: SparkSession, data_dir: str, *, names: bool = True) -> DataFrame:
     """The feed as one row per country and year with a column for each core feature."""
     codes = Catalog.read(spark, data_dir).codes
-    return feed.feed_panel(read_input(spark, data_dir, OBSERVATIONS), codes)
+    spec = COUNTRIES if names else COUNTRIES.without_label()
+    return feed.feed_panel(read_input(spark, data_dir, OBSERVATIONS), codes, spec)
 
 
 def available_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from panelgauge.economy import COUNTRIES, FEATURES, YEARS
 from panelgauge.functions.numbers import finite
-from panelgauge.operators import impute, keys, periods, profile, sketches
+from panelgauge.operators import impute, keys, merge, periods, profile, sketches
+from panelgauge.plans.deliveries import parse_entities, wide_panel
 from panelgauge.reporting import reports
-from panelgauge.sources.facts import current_rows, with_attributes, with_null_gaps
+from panelgauge.sources.dimension import stale_attributes, unknown_codes, with_attributes
+from panelgauge.sources.facts import current_rows, with_null_gaps
 from panelgauge.sources.feed import FIGURE_KEY
+from panelgauge.sources.responses import LISTING_ORDER
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_ECONOMIC, OBSERVATIONS, read_input
 
 
@@ -79,3 +82,26 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = panel.select(*COUNTRIES.key, *FEATURES, "region")
     audit = impute.audit_filling(panel, COUNTRIES, ["region", "year"])
     return audit.withColumnRenamed("history_filled", "country_filled")
+
+
+def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extreme raw figures, any of which squeezes all other countries on its feature's scale."""
+    return profile.outliers(country_panel(spark, data_dir, names=False), COUNTRIES)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed and the stored facts agree per feature and year: a preview of an upsert."""
+    stored = country_panel(spark, data_dir, names=False)
+    return merge.compare_panels(stored, wide_panel(spark, data_dir, names=False), COUNTRIES)
+
+
+def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes in the facts that the dimension lacks, and which are only misspelt."""
+    facts, dimension = (read_input(spark, data_dir, table) for table in (FACT_ECONOMIC, DIM_COUNTRY))
+    return unknown_codes(facts, dimension)
+
+
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored attributes that differ from a country's latest listing, which no load corrects."""
+    latest = keys.last_per_key(parse_entities(spark, data_dir), DIM_COUNTRY.key, LISTING_ORDER)
+    return stale_attributes(read_input(spark, data_dir, DIM_COUNTRY), latest)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelgauge.economy import COUNTRIES
 from panelgauge.operators import movers
 from panelgauge.plans.facts import described
-from panelgauge.plans.scores import scored_countries
+from panelgauge.plans.scores import described_scores, scored_countries
 from panelgauge.plans.segments import segmented_countries
 from panelgauge.reporting import charts, reports
 from panelgauge.runtime import materialize
@@ -60,8 +60,7 @@ def feature_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's overall and regional rank in every year, and its change."""
-    scores = scored_countries(spark, data_dir, names=False).rows
-    return reports.rank_history(described(scores, data_dir))
+    return reports.rank_history(described_scores(spark, data_dir, names=False).rows)
 
 
 def regional_improvers(spark: SparkSession, data_dir: str) -> DataFrame:

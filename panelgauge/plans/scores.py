@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelgauge.economy import COUNTRIES, FEATURES
 from panelgauge.functions.numbers import add_up
 from panelgauge.functions.text import look_up
-from panelgauge.operators import impute, robustness, weights
+from panelgauge.operators import explain, impute, robustness, weights
 from panelgauge.operators.scoring import ScoredPanel, scale_panel, score_panel
 from panelgauge.operators.statistics import panel_statistics
 from panelgauge.plans.facts import country_panel, described
@@ -24,6 +24,11 @@ def scored_countries(spark: SparkSession, data_dir: str, *, names: bool = True)
     return score_panel(country_panel(spark, data_dir, names=names), COUNTRIES)
 
 
+def described_scores(spark: SparkSession, data_dir: str, *, names: bool = True) -> ScoredPanel:
+    """Like `scored_countries`, with the dimension joined in the shuffle that the filling needs."""
+    return score_panel(described(country_panel(spark, data_dir, names=names), data_dir), COUNTRIES)
+
+
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel without empty rows, its gaps filled with the country's median or the overall one."""
     return impute.fill_gaps(country_panel(spark, data_dir), COUNTRIES)
@@ -93,9 +98,18 @@ def refit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights fitted for each region beside the global ones, to see where those suit badly."""
-    panel = described(country_panel(spark, data_dir, names=False), data_dir)
-    scored = score_panel(panel.select(*COUNTRIES.key, *FEATURES, "region"), COUNTRIES)
+    scored = described_scores(spark, data_dir, names=False)
     overall = {feature.name: feature.weight for feature in scored.model.features}
     regional = weights.weights_by_group(scored.rows, scored.model.names, ["region"])
     global_weight = look_up(F.col("feature"), overall).alias("global_weight")
     return regional.select("region", "feature", "row_count", "weight", global_weight)
+
+
+def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each feature adds to each score, and how many rest on filled-in figures."""
+    return explain.contributions(country_panel(spark, data_dir, names=False), COUNTRIES)
+
+
+def improvement_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features brought each of the ten most improved countries its gain."""
+    return explain.mover_breakdown(scored_countries(spark, data_dir))

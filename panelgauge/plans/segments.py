@@ -78,3 +78,9 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's mean score, count and share in the latest year, with labels and colours."""
     return charts.segment_shares(segmented_countries(spark, data_dir, names=False).latest())
+
+
+def segment_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly each country sits in its segment; near zero, it could as well be in the next."""
+    rows = segmented_countries(spark, data_dir, names=False).silhouettes()
+    return rows.select("country_code", "score", *SEGMENT_COLUMNS, "silhouette")

@@ -13,8 +13,10 @@ from panelgauge.operators.keys import last_per_key
 from panelgauge.operators.periods import period_before
 from panelgauge.reporting.charts import segment_colour
 from panelgauge.reporting.slicers import passes_list, slice_rows
+from panelgauge.runtime import broadcast_if_small
 
 BAND_WIDTH = 5
+MAX_BROADCAST_TOPS = 1_000_000
 
 # The stacked bar's heading for each segment, by segment id.
 SEGMENT_HEADINGS = ("fragile", "developing", "transition", "emerging", "high_income")
@@ -52,17 +54,20 @@ def period_change(scores: DataFrame, selections: DataFrame) -> DataFrame:
 
 def top_entity(scores: DataFrame, selections: DataFrame) -> DataFrame:
     """The best scorer of each selection's last year, and how many rows tie with it."""
-    best = _best_rows(slice_rows(scores, selections), ["selection_id"], ["year", "score"])
+    sliced = slice_rows(scores, selections)
+    yearly = sliced.groupBy("selection_id", "year").agg(F.max("score").alias("score"))
+    best = _tied_rows(sliced, last_per_key(yearly, ["selection_id"], ["year"]))
     renamed = best.withColumnsRenamed({"year": "current_year", "score": "top_score"})
     return _for_every(selections, renamed, zeros=["tied_rows"])
 
 
 def yearly_cards(scores: DataFrame) -> DataFrame:
     """The four headline cards for each year, as if that year alone were selected."""
+    tops = scores.groupBy("year").agg(F.max("score").alias("score"))
     average = rounded_quotient(F.col("total"), F.col("rows"), ties_to_even=False)
     return (
         _yearly_means(scores, [])
-        .join(_best_rows(scores, ["year"], ["score"]), "year")
+        .join(_tied_rows(scores, tops), "year")
         .select(
             "year",
             average.alias("avg_score"),
@@ -232,10 +237,11 @@ def _yearly_means(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _best_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per group: how many rows tie for the top of `order`, and their first name that isn't blank."""
+def _tied_rows(rows: DataFrame, tops: DataFrame) -> DataFrame:
+    """For each of `tops`: how many rows equal it, and their first name that isn't blank."""
     name = F.when(F.trim("country_name") != "", F.col("country_name"))
-    levels = rows.groupBy(*by, *order).agg(
-        F.count("*").alias("tied_rows"), F.min(name).alias("top_country")
+    return (
+        rows.join(broadcast_if_small(tops, MAX_BROADCAST_TOPS), tops.columns)
+        .groupBy(*tops.columns)
+        .agg(F.count("*").alias("tied_rows"), F.min(name).alias("top_country"))
     )
-    return last_per_key(levels, by, order)

@@ -41,7 +41,8 @@ class Slicers:
             if chosen := list(getattr(self, choices)):
                 scores = scores.where(F.col(column).isin(chosen))
         if self.name_search:
-            scores = scores.where(_name_contains(F.lower(F.lit(self.name_search))))
+            search = F.lower(F.lit(self.name_search))
+            scores = scores.where(F.lower("country_name").contains(search))
         return scores
 
     def as_selection(self, spark: SparkSession, selection_id: int = 1) -> DataFrame:
@@ -64,14 +65,15 @@ def slice_rows(scores: DataFrame, selections: DataFrame) -> DataFrame:
     of its values or have no list at all, however many are saved.
     """
     lookups = [F.col(column).cast("string") for column in LIST_FILTERS.values()]
-    probes = scores.select("*", F.posexplode(F.array(*lookups, F.lit(""))).alias("_list", "_entry"))
+    probes = scores.withColumn("_lower_name", F.lower("country_name")).select(
+        "*", F.posexplode(F.array(*lookups, F.lit(""))).alias("_list", "_entry")
+    )
     matched = probes.join(_index(selections), ["_list", "_entry"])
     for choices in LIST_FILTERS:
         matched = matched.where(passes_list(choices))
     search = F.col("name_search")
-    return matched.where(~has_text(search) | _name_contains(search)).select(
-        "selection_id", *scores.columns
-    )
+    found = matched.where(~has_text(search) | F.col("_lower_name").contains(search))
+    return found.select("selection_id", *scores.columns)
 
 
 def _index(selections: DataFrame) -> DataFrame:
@@ -91,7 +93,3 @@ def _index(selections: DataFrame) -> DataFrame:
 
 def _is_set(choices: str) -> Column:
     return F.isnotnull(choices) & (F.size(choices) > 0)
-
-
-def _name_contains(lower_text: Column) -> Column:
-    return F.lower("country_name").contains(lower_text)

@@ -29,6 +29,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -70,6 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
+    """Compute a join's smaller side, and mark it for broadcast only if its counted size allows.
+
+    Adaptive execution would find the same plan, but only after shuffling the larger side. Beyond
+    the limit the join is a shuffle, whose hot keys adaptive execution splits.
+    """
+    stored = materialize(lookup)
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the work that follows.
 

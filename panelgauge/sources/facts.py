@@ -1,4 +1,4 @@
-"""The stored raw panel, which keeps reloads, and the country dimension that describes it."""
+"""The stored raw panel, which keeps every reload of a country and year under a new id."""
 
 from __future__ import annotations
 
@@ -24,13 +24,3 @@ def superseded_rows(facts: DataFrame) -> DataFrame:
     """The rows that a later load replaced. Joining on the id spreads a much-reloaded country."""
     winners = facts.groupBy(*COUNTRIES.key).agg(F.max("id").alias("id"))
     return facts.join(winners.select("id"), "id", "left_anti")
-
-
-def with_attributes(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add `region`, `income_level` and `in_dimension`. Rows with an unknown code stay."""
-    attributes = dimension.select("code", "region", "income_level")
-    return (
-        rows.join(attributes, F.col("country_code") == F.col("code"), "left")
-        .withColumn("in_dimension", F.isnotnull("code"))
-        .drop("code")
-    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 import time
+import urllib.parse
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelgauge.economy import YEARS
 from panelgauge.runtime import literal_frame, materialize, scratch_path
-from panelgauge.sources import responses
+from panelgauge.sources import files, responses
 from panelgauge.sources.transport import Answer, Call, Transport
 from panelgauge.spec import YearRange
 
@@ -91,7 +92,8 @@ class _CallReader(DataSourceReader):
         self.service, self.folder, self.schema = service, folder, to_arrow_schema(schema)
 
     def _file_system(self) -> tuple[pyarrow.fs.FileSystem, str]:
-        return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.folder))
+        uri = urllib.parse.quote(re.sub(r"^s3[an]:", "s3:", self.folder), safe=":/@")
+        return pyarrow.fs.FileSystem.from_uri(uri)
 
     def partitions(self) -> list[InputPartition]:
         system, folder = self._file_system()
@@ -122,7 +124,7 @@ def fetch_pages(calls: DataFrame, service: PagedService) -> DataFrame:
     if not count:
         return literal_frame(spark, [], ANSWER_SCHEMA)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / CALLS_PER_TASK))
-    folder = scratch_path(spark, "calls")
+    folder = files.absolute(spark, scratch_path(spark, "calls"))
     calls.select(*CALL_COLUMNS).repartitionByRange(
         min(tasks, service.max_tasks or tasks), "request_id", "page_no"
     ).sortWithinPartitions("request_id", "page_no").write.parquet(folder)

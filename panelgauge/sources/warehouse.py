@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,17 +87,21 @@ class Draft(Release):
         self.append(contents)
 
     def append(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Add rows to each table, after checking them against its schema and its key."""
+        """Add rows to each table, after checking them against its schema and its key.
+
+        Rows for a table with a key are read twice, so costly ones should be materialized.
+        """
         writes = [partial(self._add, table, table.conform(rows)) for table, rows in contents.items()]
         run_together(self.warehouse.spark, writes)
 
     def _add(self, table: Table, rows: DataFrame) -> None:
+        if table.key:
+            stored = [self.read(table)] if self.folders.get(table.name) else []
+            require_unique(reduce(DataFrame.union, stored, rows), table.key, table.name)
         folder = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
         files.write_folder(rows, table, self.warehouse.path(table.name, folder))
         self.folders[table.name] = [*self.folders.get(table.name, []), folder]
         self.touched[table.name] = table
-        if table.key:
-            require_unique(self.read(table), table.key, table.name)
 
 
 class Warehouse:

@@ -39,6 +39,9 @@ class PanelSpec:
     def with_features(self, features: Iterable[str]) -> PanelSpec:
         return replace(self, features=tuple(features))
 
+    def without_label(self) -> PanelSpec:
+        return replace(self, label=None)
+
 
 @dataclass(frozen=True)
 class YearRange:

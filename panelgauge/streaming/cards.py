@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelgauge.economy import COUNTRIES
 from panelgauge.jobs.models import load_model
 from panelgauge.runtime import materialize
-from panelgauge.sources.facts import with_attributes
+from panelgauge.sources.dimension import with_attributes
 from panelgauge.sources.feed import feed_cells
 from panelgauge.sources.tables import DIM_COUNTRY, SCORE_MODEL, Table
 from panelgauge.sources.warehouse import Draft, Warehouse

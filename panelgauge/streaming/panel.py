@@ -11,10 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelgauge.economy import COUNTRIES, FEATURES
 from panelgauge.jobs.maintenance import merge_facts
 from panelgauge.jobs.results import write_results
+from panelgauge.operators.merge import changed_rows
 from panelgauge.operators.pivot import cells_to_panel, combine_cells
 from panelgauge.runtime import materialize
 from panelgauge.sources import tables
-from panelgauge.sources.facts import current_rows
 from panelgauge.sources.feed import defect, feed_cells
 from panelgauge.sources.warehouse import Draft, Release, Warehouse
 from panelgauge.streaming.batches import is_fragmented, publish_batches
@@ -79,9 +79,9 @@ def rescore_on_arrival(
     def update(draft: Draft, batch: DataFrame) -> None:
         cells = materialize(feed_cells(batch, codes))
         RESCORE_PANEL.merge(draft, cells)
-        changed = merge_facts(draft, RESCORE_PANEL.read(draft, countries=cells))
-        if not draft.has(tables.FACT_SCORES) or not changed.isEmpty():
-            panel = current_rows(draft.read(tables.FACT_ECONOMIC)).drop("id")
+        merged = merge_facts(draft, RESCORE_PANEL.read(draft, countries=cells))
+        if not draft.has(tables.FACT_SCORES) or not changed_rows(merged).isEmpty():
+            panel = merged.select(*COUNTRIES.columns)
             write_results(draft, panel, draft.read_or_empty(tables.DIM_COUNTRY))
 
     return publish_batches(feed, warehouse, "rescore_on_arrival", update)

@@ -126,6 +126,7 @@ def _facts(chance: random.Random) -> list[tuple]:
     rows += [("C03", "Empty", 2024, *[None] * 6), ("C04", "Empty", 2020, *[math.nan] * 6)]
     rows += [("C05", "Index", 2021, None, None, None, None, 0.3, None)]
     rows += [("ONLY", "Index", 2023, None, None, None, None, -0.2, None)]
+    rows += [("C06", "Outlier", 2019, 4e5, -300.0, None, None, None, None)]
     numbered = [(3 * place + 1, *row) for place, row in enumerate(rows)]
     chance.shuffle(numbered)
     return numbered

@@ -21,6 +21,10 @@ QUERIES = [
     facts.coverage_gaps,
     facts.feature_profile,
     facts.imputation_audit,
+    facts.feature_outliers,
+    facts.feed_reconciliation,
+    facts.unlisted_codes,
+    facts.dimension_drift,
     scores.clean_panel,
     scores.minmax_scale,
     scores.pca_components,
@@ -30,6 +34,8 @@ QUERIES = [
     scores.catalog_score,
     scores.feature_sensitivity,
     scores.refit_drift,
+    scores.score_contributions,
+    scores.improvement_breakdown,
     reports.region_summary,
     reports.period_trend,
     reports.most_improved,

@@ -122,6 +122,20 @@ def test_summary_and_shares_describe_the_same_segments(spark, data_dir, latest):
     assert_same_rows(segments.segment_shares(spark, data_dir), shares)
 
 
+def test_silhouettes_equal_those_from_all_pairs(spark, data_dir, latest):
+    points, labels = coordinates(latest), latest.segment_id.to_numpy()
+    expected = []
+    for place, (code, own) in enumerate(zip(latest.country_code, labels)):
+        others = np.arange(len(points)) != place
+        distances = pd.Series(((points[others] - points[place]) ** 2).sum(axis=1))
+        means = distances.groupby(labels[others]).mean()
+        beside = means.drop(own, errors="ignore").min()
+        inside = means.get(own, beside)
+        expected.append((code, float((beside - inside) / max(beside, inside))))
+    found = segments.segment_silhouettes(spark, data_dir)
+    assert_same_rows(found.select("country_code", "silhouette"), expected)
+
+
 def test_more_segments_never_cost_more(spark, data_dir, latest):
     points = coordinates(latest)
     sweep = segments.segment_count_sweep(spark, data_dir).toArrow().to_pandas()

@@ -105,5 +105,18 @@ def test_a_database_reload_keeps_every_value_and_doubles_nothing(spark):
     ]
     for content in (written[:3], [], written):
         database.reload(TEXTS, literal_frame(spark, content, TEXTS.ddl))
-        found = tuples(database.read(spark, TEXTS, split_by="id"))
+        found = tuples(database.read(spark, TEXTS))
         assert sorted(found, key=lambda row: row[1]) == content
+
+
+def test_a_database_load_that_a_retry_doubled_starts_over(spark, monkeypatch):
+    copies, append = iter([1, 2, 1]), Database._append
+
+    def append_with_a_retry(database, table, content):
+        for _ in range(next(copies)):
+            append(database, table, content)
+
+    monkeypatch.setattr(Database, "_append", append_with_a_retry)
+    database = Database.embedded(spark)
+    database.reload(NOTES, rows(spark, (1, "a"), (1, "a ")))
+    assert_same_rows(database.read(spark, NOTES).where("item = 'a'"), [(1, "a")])
