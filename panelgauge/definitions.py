@@ -24,15 +24,20 @@ def definitions() -> dict[str, str]:
 
 
 def definition(name: str) -> str:
-    """One statement over the input tables, with everything that it uses put in front of it."""
+    """A definition as one statement over the input tables."""
+    return with_definitions(f"-- uses: {name}\nSELECT * FROM {name}")
+
+
+def with_definitions(statement: str) -> str:
+    """Put in front of a statement every definition that it uses, directly or not."""
     texts = definitions()
     ordered: dict[str, str] = {}
 
-    def include(needed: str) -> None:
-        for line in re.findall(r"^-- uses: (.+)$", texts[needed], re.MULTILINE):
-            for used in line.split(", "):
-                include(used)
-        ordered.setdefault(needed, f"{needed} AS MATERIALIZED (\n{texts[needed]})")
+    def include_used_by(text: str) -> None:
+        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+            for name in line.split(", "):
+                include_used_by(texts[name])
+                ordered.setdefault(name, f"{name} AS MATERIALIZED (\n{texts[name]})")
 
-    include(name)
-    return "WITH " + ",\n".join(ordered.values()) + f"\nSELECT * FROM {name}"
+    include_used_by(statement)
+    return "WITH " + ",\n".join(ordered.values()) + f"\nSELECT * FROM (\n{statement}\n)"
