@@ -93,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_reports, data=False)
     add(_refresh)
     add(_export)
-    add(_update).add_argument("kind", choices=UPDATES)
+    sub = add(_update)
+    sub.add_argument("kind", choices=UPDATES)
+    sub.add_argument("--repeat", action="store_true", help="check that a second load has no effect")
     sub = add(_mirror, data=False)
     sub.add_argument("--jdbc-url", required=True)
     sub.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and so on")
@@ -104,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
     add(_query, warehouse=False).add_argument("name", choices=QUERIES, metavar="name")
     add(_sql, data=False).add_argument("statement")
-    add(_tables, data=False)
+    sub = add(_tables, data=False)
+    sub.add_argument("--superseded", action="store_true", help="print the folders no longer in use")
     return parser
 
 
@@ -169,7 +172,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add new countries, append new facts, or merge new and revised figures."""
-    return UPDATES[options.kind](spark, options.data, options.warehouse)
+    return UPDATES[options.kind](spark, options.data, options.warehouse, repeat=options.repeat)
 
 
 def _mirror(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -212,5 +215,6 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders in which each table, export and report now lies."""
     warehouse = Warehouse(spark, options.warehouse)
-    for name, folders in sorted(warehouse.current().folders.items()):
+    listing = warehouse.superseded() if options.superseded else warehouse.current().folders
+    for name, folders in sorted(listing.items()):
         print(name, *[warehouse.path(name, folder) for folder in folders], sep="\t")

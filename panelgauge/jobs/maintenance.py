@@ -1,11 +1,14 @@
 """Keeping the stored dimension and facts up to date without a full reload.
 
 The input tables are never changed: a job copies one into the warehouse the first time and works on
-that copy. Every change can be repeated safely, and the entry points check this before they return.
+that copy. Every change can be repeated safely. With `repeat`, an entry point proves this by loading
+its batch a second time, and publishes only if that had no effect.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,6 @@ from panelgauge.errors import PanelError
 from panelgauge.operators.keys import number_rows, require_unique
 from panelgauge.operators.merge import changed_rows, merge_panels, unseen_rows
 from panelgauge.plans.deliveries import parse_entities, wide_panel
-from panelgauge.plans.facts import current_facts
 from panelgauge.runtime import materialize
 from panelgauge.sources.facts import current_rows, with_null_gaps
 from panelgauge.sources.responses import first_listings
@@ -23,39 +25,45 @@ from panelgauge.sources.warehouse import Draft, Warehouse
 
 
 def dimension_insert_ignore(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = True
 ) -> DataFrame:
     """Add newly listed countries to the dimension; return it, with the new rows marked."""
-    warehouse = adopt(Warehouse(spark, root), DIM_COUNTRY, read_input(spark, data_dir, DIM_COUNTRY))
+    warehouse = adopt(Warehouse(spark, root), data_dir, DIM_COUNTRY)
     listed = materialize(first_listings(parse_entities(spark, data_dir)))
     with warehouse.publishing() as draft:
         added = insert_countries(draft, listed)
-        _require_no_effect(insert_countries(draft, listed))
+        if repeat:
+            _require_no_effect(insert_countries(draft, listed))
     marks = added.select("code", F.lit(True).alias("inserted"))
     return draft.read(DIM_COUNTRY).join(marks, "code", "left").fillna({"inserted": False})
 
 
-def append_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def append_facts(
+    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = True
+) -> DataFrame:
     """Append the feed's new country-years to the facts; return them, with the new rows marked."""
-    stored = read_input(spark, data_dir, FACT_ECONOMIC)
-    warehouse = adopt(Warehouse(spark, root), FACT_ECONOMIC, stored)
+    warehouse = adopt(Warehouse(spark, root), data_dir, FACT_ECONOMIC)
     batch = materialize(wide_panel(spark, data_dir))
     with warehouse.publishing() as draft:
         first_new_id = _next_id(draft)
         append_new_facts(draft, batch)
-        _require_no_effect(append_new_facts(draft, batch))
+        if repeat:
+            _require_no_effect(append_new_facts(draft, batch))
     facts = with_null_gaps(draft.read(FACT_ECONOMIC))
     return facts.withColumn("appended", F.col("id") >= first_new_id)
 
 
-def upsert_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def upsert_facts(
+    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = True
+) -> DataFrame:
     """Merge the feed's new and revised figures into the facts; return them with each `outcome`."""
-    warehouse = adopt(Warehouse(spark, root), FACT_ECONOMIC, current_facts(spark, data_dir))
+    warehouse = adopt(Warehouse(spark, root), data_dir, FACT_ECONOMIC, current_rows)
     batch = materialize(wide_panel(spark, data_dir))
     require_unique(batch, COUNTRIES.key, "the batch")
     with warehouse.publishing() as draft:
         changed = changed_rows(merge_facts(draft, batch))
-        _require_no_effect(changed_rows(merge_facts(draft, batch)))
+        if repeat:
+            _require_no_effect(changed_rows(merge_facts(draft, batch)))
     return (
         draft.read(FACT_ECONOMIC)
         .join(changed.select(*COUNTRIES.key, "outcome"), COUNTRIES.key, "left")
@@ -64,12 +72,17 @@ def upsert_facts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     )
 
 
-def adopt(warehouse: Warehouse, table: Table, rows: DataFrame) -> Warehouse:
-    """Start a table from `rows`, unless the warehouse already has it."""
+def adopt(
+    warehouse: Warehouse,
+    data_dir: str,
+    table: Table,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Warehouse:
+    """Start a table as a copy of the input table, unless the warehouse already has it."""
     if not warehouse.current().has(table):
         with warehouse.publishing() as draft:
             draft.create([table])
-            draft.replace({table: rows})
+            draft.replace({table: prepare(read_input(warehouse.spark, data_dir, table))})
     return warehouse
 
 

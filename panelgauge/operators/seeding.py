@@ -90,15 +90,20 @@ class Coreset:
 
 def draw_coreset(points: DataFrame, axes: Sequence[str], seed: int) -> Coreset:
     """Summarise distinct points with a `weight` column in at most `CORESET_SIZE` of them."""
-    *middle, variance = points.agg(*map(F.avg, axes), add_up(map(F.var_pop, axes))).first()
-    if variance is None:
+    spread = add_up(map(F.var_pop, axes))
+    count, variance, *middle = points.agg(F.count("*"), spread, *map(F.avg, axes)).first()
+    if not count:
         return Coreset(np.zeros((len(axes), 0)), np.zeros(0))
 
     remoteness = squared_distances(axes, np.array([middle]))[0] / (variance or 1.0)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), *axes), F.lit(HASH_VALUES)) + 1) / HASH_VALUES
+    # Importance is at least 1, so twice the points needed are expected to pass this floor. Without
+    # it, every partition would send in a full list of its own.
+    floor = count / (2 * (CORESET_SIZE + 1))
     drawn = (
         points.withColumn("importance", F.col("weight") * (1 + remoteness))
         .withColumn("priority", F.col("importance") / uniform)
+        .where(F.col("priority") >= floor)
         .orderBy(F.desc("priority"), *axes)
         .limit(CORESET_SIZE + 1)
         .select(*axes, "weight", "importance", "priority")

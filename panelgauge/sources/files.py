@@ -71,6 +71,11 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    system, pattern = _locate(spark, f"{folder}/*")
+    return [entry.getPath().getName() for entry in system.globStatus(pattern) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -101,16 +101,21 @@ class _CallReader(DataSourceReader):
         return [InputPartition(entry.path) for entry in found if entry.extension == "parquet"]
 
     def read(self, partition: InputPartition) -> Iterator[pyarrow.RecordBatch]:
-        with self._file_system()[0].open_input_file(partition.value) as source:
-            calls = pyarrow.parquet.ParquetFile(source).read(CALL_COLUMNS).to_pylist()
         pending, size = [], 0
-        for call in calls:
-            answer = self.service.call(Call(**call))
-            pending.append({**call, **vars(answer), "fetched_at": datetime.now(UTC)})
+        for call in self._calls(partition.value):
+            answer = self.service.call(call)
+            pending.append({**vars(call), **vars(answer), "fetched_at": datetime.now(UTC)})
             size += len(answer.body or "")
-            if size >= BATCH_CHARACTERS or call is calls[-1]:
+            if size >= BATCH_CHARACTERS or len(pending) >= CALLS_PER_TASK:
                 yield pyarrow.RecordBatch.from_pylist(pending, self.schema)
                 pending, size = [], 0
+        if pending:
+            yield pyarrow.RecordBatch.from_pylist(pending, self.schema)
+
+    def _calls(self, path: str) -> Iterator[Call]:
+        with self._file_system()[0].open_input_file(path) as source:
+            for batch in pyarrow.parquet.ParquetFile(source).iter_batches(columns=CALL_COLUMNS):
+                yield from (Call(**fields) for fields in batch.to_pylist())
 
 
 def fetch_pages(calls: DataFrame, service: PagedService) -> DataFrame:

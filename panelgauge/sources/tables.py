@@ -86,12 +86,12 @@ OBSERVATIONS = Table(
     " value DOUBLE, fetched_at TIMESTAMP",
 )
 
-# The star schema.
+# The star schema. The raw facts have no key to check, because they may keep reloads.
 DIM_COUNTRY = Table(
     "dim_country", "code STRING, name STRING, region STRING, income_level STRING", key=("code",)
 )
 DIM_YEAR = Table("dim_year", "year INT", key=("year",))
-FACT_ECONOMIC = Table("fact_economic", f"id BIGINT, {_PANEL}", key=("id",), partition_by=("year",))
+FACT_ECONOMIC = Table("fact_economic", f"id BIGINT, {_PANEL}", partition_by=("year",))
 FACT_SCORES = Table(
     "fact_scores", f"id BIGINT, {_SCORES}", key=_COUNTRY_YEAR, partition_by=("year",)
 )

@@ -138,6 +138,15 @@ class Warehouse:
             raise PublishConflict(f"another job published {target} first")
         self._bind(draft, [table for name, table in draft.touched.items() if name in draft.exposed])
 
+    def superseded(self) -> dict[str, list[str]]:
+        """Per table, the folders of earlier releases and failed drafts, for whoever frees space."""
+        release, unused = self.current(), {}
+        for name, in_use in release.folders.items():
+            for folder in files.child_names(self.spark, self.path(name)):
+                if folder not in in_use and folder < f"{release.number + 1:010d}":
+                    unused.setdefault(name, []).append(folder)
+        return unused
+
     def sql_name(self, table: Table) -> str:
         return f"{quoted(self.database)}.{quoted(table.name)}"
 

@@ -20,11 +20,10 @@ def arriving(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in `folder`, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).load(folder, "parquet", **_limit(files_per_batch))
-
-
-def _limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(table.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def publish_batches(
@@ -50,3 +49,13 @@ def publish_batches(
 
 def is_fragmented(draft: Draft, table: Table) -> bool:
     return draft.has(table) and len(draft.paths(table)) >= FOLDERS_BEFORE_COMPACTION
+
+
+def accumulate(
+    draft: Draft, table: Table, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append rows to a table, and now and then rewrite all of it through `compact`."""
+    if is_fragmented(draft, table):
+        draft.replace({table: compact(draft.read(table).union(table.conform(rows)))})
+    else:
+        draft.append({table: rows})

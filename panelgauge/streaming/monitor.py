@@ -11,7 +11,7 @@ from panelgauge.runtime import materialize
 from panelgauge.sources.feed import defect
 from panelgauge.sources.tables import Table
 from panelgauge.sources.warehouse import Draft, Warehouse
-from panelgauge.streaming.batches import is_fragmented, publish_batches
+from panelgauge.streaming.batches import accumulate, publish_batches
 
 COUNTED_RECORDS = Table("counted_records", "fetch_day DATE, record_id BIGINT")
 DAILY_COUNTS = Table(
@@ -45,11 +45,8 @@ def count_batch(draft: Draft, batch: DataFrame) -> None:
     nearby = counted.where(F.col("fetch_day").between(*period_bounds(records, "fetch_day")))
     new = materialize(records.dropDuplicates(["record_id"]).join(nearby, "record_id", "left_anti"))
 
-    ids = new.select(*counted.columns)
-    if is_fragmented(draft, COUNTED_RECORDS):
-        draft.replace({COUNTED_RECORDS: counted.union(ids).orderBy(*counted.columns)})
-    else:
-        draft.append({COUNTED_RECORDS: ids.sortWithinPartitions("fetch_day")})
+    ids = new.select(*counted.columns).sortWithinPartitions("fetch_day")
+    accumulate(draft, COUNTED_RECORDS, ids, lambda stacked: stacked.orderBy(*stacked.columns))
 
     kind, day = F.col("defect"), ["fetch_day", "indicator_code"]
     added = new.groupBy(*day).agg(

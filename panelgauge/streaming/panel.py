@@ -17,7 +17,7 @@ from panelgauge.runtime import materialize
 from panelgauge.sources import tables
 from panelgauge.sources.feed import defect, feed_cells
 from panelgauge.sources.warehouse import Draft, Release, Warehouse
-from panelgauge.streaming.batches import is_fragmented, publish_batches
+from panelgauge.streaming.batches import accumulate, publish_batches
 
 _CELL = "STRUCT<fetched_at: TIMESTAMP, record_id: BIGINT, value: DOUBLE, country_name: STRING>"
 
@@ -38,11 +38,7 @@ class FeedPanel:
         return tables.Table(self.name, f"country_code STRING, year INT, {cells}")
 
     def merge(self, draft: Draft, cells: DataFrame) -> None:
-        if is_fragmented(draft, self.table):
-            stacked = draft.read(self.table).unionByName(cells)
-            draft.replace({self.table: combine_cells(stacked, COUNTRIES)})
-        else:
-            draft.append({self.table: cells})
+        accumulate(draft, self.table, cells, lambda stacked: combine_cells(stacked, COUNTRIES))
 
     def read(self, release: Release, countries: DataFrame | None = None) -> DataFrame:
         """The panel, or all its years of the countries that occur in `countries`."""
@@ -62,7 +58,7 @@ def upsert_panel(feed: DataFrame, warehouse: Warehouse, codes: Mapping[str, str]
     def update(draft: Draft, batch: DataFrame) -> None:
         LIVE_PANEL.merge(draft, feed_cells(batch, codes))
         invalid = batch.withColumn("reason", defect()).dropna(subset="reason")
-        draft.append({tables.QUARANTINED_OBSERVATIONS: invalid})
+        accumulate(draft, tables.QUARANTINED_OBSERVATIONS, invalid, lambda stacked: stacked)
 
     return publish_batches(feed, warehouse, "upsert_panel", update)
 

@@ -14,7 +14,6 @@ from panelgauge.jobs.models import save_model
 from panelgauge.plans.scores import scored_countries
 from panelgauge.runtime import literal_frame
 from panelgauge.sources import files, tables
-from panelgauge.sources.tables import read_input
 from panelgauge.streaming import batches, cards, monitor, pages, panel
 from tests import awkward, brute_force
 from tests.awkward import CODES_BY_FEATURE
@@ -55,10 +54,6 @@ def early_compaction(monkeypatch):
     monkeypatch.setattr(batches, "FOLDERS_BEFORE_COMPACTION", 2)
 
 
-def seed(warehouse, data_dir, table):
-    adopt(warehouse, table, read_input(warehouse.spark, data_dir, table))
-
-
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_counts_once_wherever_the_crash_falls(spark, tmp_path, warehouse, published):
     years = tables.Table("years", "year INT")
@@ -100,7 +95,7 @@ def test_parsed_pages_equal_the_batch_parse(spark, awkward_dir, tmp_path):
 
 
 def test_the_earliest_listing_wins_even_if_it_arrives_last(spark, awkward_dir, tmp_path, warehouse):
-    seed(warehouse, awkward_dir, tables.DIM_COUNTRY)
+    adopt(warehouse, awkward_dir, tables.DIM_COUNTRY)
     landing = Landing(spark, tmp_path, tables.COUNTRY_PAGES, lambda s: pages.load_dimension(s, warehouse))
     landing.deliver_everything()
     landing.deliver(ROWS[tables.COUNTRY_PAGES])
@@ -134,7 +129,7 @@ def test_rescoring_on_arrival_ends_with_a_fit_on_all_merged_facts(spark, awkward
     def job(feed):
         return panel.rescore_on_arrival(feed, warehouse, CODES_BY_FEATURE)
 
-    seed(warehouse, awkward_dir, tables.FACT_ECONOMIC)
+    adopt(warehouse, awkward_dir, tables.FACT_ECONOMIC)
     Landing(spark, tmp_path, tables.OBSERVATIONS, job).deliver_everything()
 
     merged = defined(awkward_dir, "upsert_facts").drop_columns(["country_name", "outcome"])
@@ -158,7 +153,7 @@ def test_live_cards_forget_superseded_scores_and_follow_the_dimension(
     def job(feed):
         return cards.live_cards(feed, warehouse, CODES_BY_FEATURE)
 
-    seed(warehouse, awkward_dir, tables.DIM_COUNTRY)
+    adopt(warehouse, awkward_dir, tables.DIM_COUNTRY)
     save_model(warehouse, scored_countries(spark, awkward_dir).model)
     landing = Landing(spark, tmp_path, tables.OBSERVATIONS, job)
     landing.deliver([(-1, awkward.INDICATORS[0], "C20", None, 2022, 1e9, awkward.START)])

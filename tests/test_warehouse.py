@@ -35,7 +35,7 @@ def test_replace_and_append_are_seen_by_path_and_by_name(spark, warehouse):
     with pytest.raises(MissingTable):
         warehouse.read(SALES)
     publish(warehouse, {SALES: rows(spark, (2000, "old"))})
-    earlier = warehouse.read(SALES)
+    earlier = warehouse.current()
     publish(warehouse, {SALES: rows(spark, (2001, "a"))})
     with warehouse.publishing() as draft:
         draft.append({SALES: rows(spark, (2001, "b"), (2002, "c"))})
@@ -43,7 +43,8 @@ def test_replace_and_append_are_seen_by_path_and_by_name(spark, warehouse):
     expected = [(2001, "a"), (2001, "b"), (2002, "c")]
     assert_same_rows(Warehouse(spark, warehouse.root).read(SALES), expected)
     assert_same_rows(spark.sql(f"SELECT * FROM {warehouse.sql_name(SALES)}"), expected)
-    assert_same_rows(earlier, [(2000, "old")])
+    assert_same_rows(earlier.read(SALES), [(2000, "old")])
+    assert warehouse.superseded() == earlier.folders
 
 
 def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, warehouse):
