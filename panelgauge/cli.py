@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         if warehouse:
             sub.add_argument("--warehouse", required=True, help="root folder of the warehouse")
         sub.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
-        sub.add_argument("--output", help="a new folder to write the result to, instead of showing it")
+        sub.add_argument("--output", help="write the result to this new folder; don't show it")
         sub.add_argument("--show", type=int, default=20, help="how many rows to show")
         return sub
 

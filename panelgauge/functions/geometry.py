@@ -19,7 +19,8 @@ def squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column
     """An array of a row's squared Euclidean distance to each centre."""
 
     def distance(centre: np.ndarray) -> str:
-        offsets = [f"({quoted(name)} - {double_literal(at)})" for name, at in zip(coordinates, centre)]
+        pairs = zip(map(quoted, coordinates), map(double_literal, centre), strict=True)
+        offsets = [f"({name} - {at})" for name, at in pairs]
         return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
     return F.expr(f"array({', '.join(map(distance, centres))})")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgauge.jobs.results import write_results
 from panelgauge.operators.periods import latest_period
-from panelgauge.plans.facts import country_panel
+from panelgauge.plans.facts import current_facts
 from panelgauge.reporting import charts
 from panelgauge.sources.catalog import Catalog
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_SCORES, MOVERS, Table
@@ -38,7 +38,7 @@ CHARTS = (DISTRIBUTION, SEGMENT_MEANS, IMPROVERS, TREND, CORRELATION, SEGMENT_SH
 def chart_datasets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the facts in `data_dir` and write all chart data from that one fit; return it."""
     with Warehouse(spark, root).publishing() as draft:
-        write_results(draft, country_panel(spark, data_dir), draft.read_or_empty(DIM_COUNTRY))
+        write_results(draft, current_facts(spark, data_dir), draft.read_or_empty(DIM_COUNTRY))
         write_charts(draft, Catalog.read(spark, data_dir).labels)
     return chart_items(draft)
 
@@ -62,19 +62,19 @@ def write_charts(draft: Draft, labels: Mapping[str, str]) -> None:
 def chart_items(release: Release) -> DataFrame:
     """The stored datasets in one long table, with one row per chart and item."""
 
-    def items(table: Table, item: Column | str, **amount: str) -> DataFrame:
+    def items(table: Table, item: str, **amount: str) -> DataFrame:
         return release.read(table).select(
             F.lit(table.name.removeprefix("chart_")).alias("chart"),
-            F.concat(item).alias("item"),
+            F.expr(item).cast("string").alias("item"),
             *[F.col(source).alias(name) for name, source in amount.items()],
         )
 
     parts = [
-        items(DISTRIBUTION, F.col("bin").cast("string"), amount="row_count"),
-        items(DISTRIBUTION, F.lit("median"), amount="median_score").distinct(),
+        items(DISTRIBUTION, "bin", amount="row_count"),
+        items(DISTRIBUTION, "'median'", amount="median_score").distinct(),
         items(IMPROVERS, "country_code", amount="improvement"),
-        items(TREND, F.col("year").cast("string"), amount="mean_score"),
-        items(CORRELATION, F.concat_ws("/", "row_feature", "column_feature"), amount="r"),
+        items(TREND, "year", amount="mean_score"),
+        items(CORRELATION, "row_feature || '/' || column_feature", amount="r"),
         items(SEGMENT_MEANS, "segment_name", segment_amount="mean_score"),
         items(SEGMENT_SHARES, "segment_name", segment_amount="pct"),
     ]

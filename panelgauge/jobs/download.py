@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,16 @@ from panelgauge.plans.deliveries import opened_pages
 from panelgauge.runtime import literal_frame, materialize
 from panelgauge.sources import files, responses
 from panelgauge.sources.catalog import Catalog
-from panelgauge.sources.service import PagedService, fetch_pages, fetch_requests
+from panelgauge.sources.service import PagedService, fetch_pages, fetch_requests, read_figures
 from panelgauge.sources.tables import COUNTRY_PAGES, INDICATOR_PAGES, Table, input_path, read_input
+from panelgauge.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+FAILED_CALLS = Table(
+    "failed_calls",
+    "request_id BIGINT, indicator_code STRING, page_no INT, http_status INT, reason STRING",
+)
 
 
 def download(
@@ -54,6 +64,16 @@ def resume_download(spark: SparkSession, service: PagedService, landing_dir: str
     return lacking()
 
 
+def read_service(requests: DataFrame, service: PagedService, warehouse: Warehouse) -> DataFrame:
+    """The figures of all complete requests, without landing them. Failed calls are published."""
+    read = read_figures(requests, service)
+    with warehouse.publishing() as draft:
+        draft.replace({FAILED_CALLS: read.failed_calls})
+    if failed := draft.read(FAILED_CALLS).count():
+        log.warning("%d calls failed; they are listed in %s", failed, *draft.paths(FAILED_CALLS))
+    return read.figures
+
+
 def _land(answers: DataFrame, landing_dir: str, table: Table) -> None:
     start = _next_free(answers.sparkSession, landing_dir, table, "page_id")
     pages = number_rows(answers, ["request_id", "page_no"], "page_id", start)

@@ -1,4 +1,4 @@
-"""The first job: from landed JSON responses to the star schema, with scores, segments and movers."""
+"""The first job: from landed JSON responses to the star schema with scores, segments and movers."""
 
 from __future__ import annotations
 
@@ -43,9 +43,9 @@ def write_ingest(draft: Draft, data_dir: str, progress: Progress = log_progress)
     draft.drop(tables.STAR_SCHEMA)
     write_star_schema(draft, data_dir)
     progress("load")
-    panel = draft.read(tables.FACT_ECONOMIC).drop("id")
-    write_results(draft, panel, draft.read(tables.DIM_COUNTRY), progress=progress)
-    draft.replace({tables.PANEL_CSV: panel, tables.SCORES_CSV: draft.read(tables.FACT_SCORES)})
+    facts = draft.read(tables.FACT_ECONOMIC)
+    write_results(draft, facts, draft.read(tables.DIM_COUNTRY), progress=progress)
+    draft.replace({tables.PANEL_CSV: facts, tables.SCORES_CSV: draft.read(tables.FACT_SCORES)})
     progress("exports")
 
 

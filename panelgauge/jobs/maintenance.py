@@ -114,7 +114,8 @@ def merge_facts(draft: Draft, batch: DataFrame) -> DataFrame:
     if not changed_rows(merged).isEmpty():
         inserted = merged.where(F.isnull("id")).drop("id")
         numbered = number_rows(inserted, COUNTRIES.key, start=_next_id(draft))
-        draft.replace({FACT_ECONOMIC: merged.where(F.isnotnull("id")).unionByName(numbered)})
+        merged = merged.where(F.isnotnull("id")).unionByName(numbered)
+        draft.replace({FACT_ECONOMIC: merged})
     return merged
 
 

@@ -31,7 +31,8 @@ def response_audit(spark: SparkSession, data_dir: str, root: str | None = None)
             F.when(~responses.is_usable(), F.col("body")).alias("body"),
         )
 
-    audit = materialize(judge("countries", COUNTRY_PAGES).union(judge("indicators", INDICATOR_PAGES)))
+    both = judge("countries", COUNTRY_PAGES).union(judge("indicators", INDICATOR_PAGES))
+    audit = materialize(both)
     unusable = audit.where(~responses.is_usable()).withColumnRenamed("verdict", "reason")
     with Warehouse(spark, root).publishing() as draft:
         draft.replace({QUARANTINED_PAGES: unusable})

@@ -58,7 +58,9 @@ def publish_reports(warehouse: Warehouse, raw_facts: DataFrame) -> DataFrame:
     def line(name: str) -> DataFrame:
         total = F.coalesce(F.sum(F.col(CONTROL_COLUMNS[name]).cast("double")), F.lit(0.0))
         return draft.read(targets[name]).agg(
-            F.lit(name).alias("report"), F.count("*").alias("row_count"), total.alias("control_total")
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            total.alias("control_total"),
         )
 
     return reduce(DataFrame.union, map(line, results))

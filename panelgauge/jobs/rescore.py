@@ -41,7 +41,7 @@ def write_rescore(
     """
     if unknown := [name for name in features if name not in FEATURES]:
         raise SchemaMismatch(f"the facts have no feature {unknown}")
-    write_results(draft, current_rows(facts).drop("id"), dimension, features, progress)
+    write_results(draft, current_rows(facts), dimension, features, progress)
     draft.replace(
         {
             tables.SCORES_CSV: draft.read(tables.FACT_SCORES),

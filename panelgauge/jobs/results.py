@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.economy import COUNTRIES, FEATURES, SEGMENT_NAMES
-from panelgauge.operators.keys import number_rows
 from panelgauge.operators.movers import top_movers
 from panelgauge.operators.scoring import score_panel
 from panelgauge.operators.segments import segment_panel
-from panelgauge.plans.facts import country_panel
+from panelgauge.plans.facts import current_facts
 from panelgauge.runtime import materialize
 from panelgauge.sources.dimension import with_attributes
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_SCORES, MOVERS, SCORE_MODEL, read_input
@@ -31,27 +30,23 @@ def log_progress(step: str) -> None:
 
 def write_results(
     draft: Draft,
-    panel: DataFrame,
+    facts: DataFrame,
     dimension: DataFrame,
     features: Sequence[str] = FEATURES,
     progress: Progress = log_progress,
 ) -> None:
     """Replace the scores, the movers and the model with those of one fit on `features`.
 
-    Every year is rewritten, because a new figure moves the medians, ranges and weights of all.
+    `facts` has one row per country and year, and each score row takes over its fact's `id`. Every
+    year is rewritten, because a new figure moves the medians, ranges and weights of all.
     """
-    scored = score_panel(panel, COUNTRIES.with_features(features))
+    scored = score_panel(with_attributes(facts, dimension), COUNTRIES.with_features(features))
     for feature in scored.model.features:
         log.info("weight of %s: %.4f", feature.name, feature.weight)
-    scores = with_attributes(segment_panel(scored, SEGMENT_NAMES).all_periods(), dimension)
+    scores = segment_panel(scored, SEGMENT_NAMES).all_periods()
 
     draft.create([FACT_SCORES, MOVERS])
-    draft.replace(
-        {
-            FACT_SCORES: number_rows(scores, COUNTRIES.key),
-            SCORE_MODEL: scored.model.to_frame(panel.sparkSession),
-        }
-    )
+    draft.replace({FACT_SCORES: scores, SCORE_MODEL: scored.model.to_frame(facts.sparkSession)})
     progress("scores")
     movers = materialize(top_movers(draft.read(FACT_SCORES), COUNTRIES))
     draft.replace({MOVERS: movers.withColumn("id", F.col("place").cast("long"))})
@@ -66,5 +61,5 @@ def publish_scores(
     with warehouse.publishing() as draft:
         draft.create([DIM_COUNTRY])
         draft.replace({DIM_COUNTRY: read_input(spark, data_dir, DIM_COUNTRY)})
-        write_results(draft, country_panel(spark, data_dir), draft.read(DIM_COUNTRY), features)
+        write_results(draft, current_facts(spark, data_dir), draft.read(DIM_COUNTRY), features)
     return draft

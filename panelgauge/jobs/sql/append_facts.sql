@@ -14,7 +14,8 @@ SELECT
 FROM fact_economic
 UNION ALL
 SELECT
-    (SELECT coalesce(max(id), 0) FROM fact_economic) + row_number() OVER (ORDER BY country_code, year),
+    (SELECT coalesce(max(id), 0) FROM fact_economic)
+        + row_number() OVER (ORDER BY country_code, year),
     *,
     true
 FROM wide_panel ANTI JOIN fact_economic USING (country_code, year)

@@ -5,17 +5,21 @@ WITH model AS (
     WHERE fit = 'facts'
 ), cells AS (
     FROM wide_panel
-    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (country_code, country_name, year))))
+    UNPIVOT INCLUDE NULLS (
+        value FOR feature IN (COLUMNS(* EXCLUDE (country_code, country_name, year)))
+    )
 ), prepared AS (
     SELECT
         *,
-        coalesce(value, median(value) OVER (PARTITION BY country_code, feature), overall_median) AS x
+        median(value) OVER (PARTITION BY country_code, feature) AS own_median,
+        coalesce(value, own_median, overall_median) AS x,
+        if(low < high, (x - low) / (high - low), 0) AS scaled
     FROM cells JOIN model USING (feature)
 )
 SELECT
     country_code,
     year,
-    round_even(sum(if(low < high, (x - low) / (high - low), 0) * weight) * 100 * 100, 0) / 100 AS score,
+    round_even(sum(scaled * weight) * 100 * 100, 0) / 100 AS score,
     bool_or(x NOT BETWEEN low AND high) AS out_of_range
 FROM prepared
 GROUP BY ALL

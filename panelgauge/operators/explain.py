@@ -31,13 +31,15 @@ def contributions(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 def mover_breakdown(scored: ScoredPanel) -> DataFrame:
     """One row per top mover and feature, with its points in the first and the last period."""
     spec, features = scored.spec, scored.model.features
+    period = F.col(spec.period)
     by_feature = F.create_map(*[part for f in features for part in (F.lit(f.name), f.points())])
     points_at = [
-        F.max(F.when(F.col(spec.period) == F.col(f"period_{end}"), F.col("points"))).alias(f"points_{end}")
+        F.max(F.when(period == F.col(f"period_{end}"), F.col("points"))).alias(f"points_{end}")
         for end in ("start", "end")
     ]
     # The movers are a top list of fixed length.
-    movers = top_movers(scored.rows, spec).select("place", spec.entity, "period_start", "period_end")
+    movers = top_movers(scored.rows, spec)
+    movers = movers.select("place", spec.entity, "period_start", "period_end")
     return (
         scored.rows.join(F.broadcast(movers), spec.entity)
         .select("*", F.explode(by_feature).alias("feature", "points"))

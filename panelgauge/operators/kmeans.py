@@ -35,6 +35,9 @@ SETTLED_SHARE = 0.005
 # With more partitions than this, their sums are added up by the cluster before being collected.
 DIRECT_PARTITIONS = 64
 
+# The centres to assign points to, and those of the assignment before, if there was one.
+_Run = tuple[np.ndarray, np.ndarray | None]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -170,7 +173,7 @@ class _Points:
         return splits
 
     def _scan(self, runs: Sequence[_Run]) -> list[tuple[Clustering, float]]:
-        """Per run: the split by its centres, and how many points its earlier centres put elsewhere."""
+        """Per run: the split by its centres, and how many points changed group to get there."""
         measures = ["size", "moved", "cost", *self.axes]
         schema = ", ".join(["slot BIGINT", *[f"{name} DOUBLE" for name in measures]])
         sums = self.rows.mapInArrow(partial(_sum_groups, runs=runs, measures=measures), schema)
@@ -192,9 +195,6 @@ class _Points:
         return results
 
 
-_Run = tuple[np.ndarray, np.ndarray | None]
-
-
 def _sum_groups(
     batches: Iterator[pa.RecordBatch], runs: Sequence[_Run], measures: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:

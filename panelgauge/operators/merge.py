@@ -45,7 +45,7 @@ def changed_rows(merged: DataFrame) -> DataFrame:
 
 
 def compare_panels(stored: DataFrame, batch: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Per feature and period: how many figures only one panel has, and how the shared ones agree."""
+    """Per feature and period: the figures that only one panel has, and how the others agree."""
 
     def figures(panel: DataFrame, side: str) -> DataFrame:
         return panel.select(*spec.key, F.array(*spec.features).alias(side))

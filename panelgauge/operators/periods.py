@@ -23,7 +23,7 @@ def latest_period(rows: DataFrame, period: str) -> DataFrame:
 
 
 def period_before(value: str, series: Sequence[str], period: str) -> Column:
-    """`value` in exactly the period before; null after a gap. Needs one row per series and period."""
+    """`value` in exactly the period before, null after a gap. A series has one row per period."""
     history = Window.partitionBy(*series).orderBy(period)
     return F.when(F.lag(period).over(history) + 1 == F.col(period), F.lag(value).over(history))
 

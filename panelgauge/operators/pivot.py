@@ -22,7 +22,7 @@ def latest_cells(
     codes: Mapping[str, str],
     precedence: Sequence[str],
 ) -> DataFrame:
-    """Keep the delivered `value` that comes last by `precedence` for each entity, period and feature.
+    """For each entity, period and feature, keep the `value` that comes last by `precedence`.
 
     `codes` maps each feature to its value in the `indicator` column; other indicators are ignored.
     """

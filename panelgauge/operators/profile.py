@@ -28,12 +28,13 @@ def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
     if low is not None:
         if low == high:
             low, high = low - 0.5, high + 0.5
-        edges = [index * ((high - low) / bins) + low for index in range(bins)] + [high]
+        edges = [i * ((high - low) / bins) + low for i in range(bins)] + [high]
 
     # Comparing with the edges themselves avoids the rounding of a division, which misplaces
     # values that lie exactly on an edge.
-    passed = " + ".join(["0", *[f"int(value >= {double_literal(edge)})" for edge in edges[1:-1]]])
-    counts = values.groupBy(F.expr(passed).alias("bin")).agg(F.count("*").alias("row_count"))
+    below = [f"if(value < {double_literal(edge)}, {i}, NULL)" for i, edge in enumerate(edges[1:-1])]
+    index = F.expr(f"coalesce({', '.join([*below, str(bins - 1)])})")
+    counts = values.groupBy(index.alias("bin")).agg(F.count("*").alias("row_count"))
     frame = literal_frame(
         rows.sparkSession,
         zip(range(bins), edges, edges[1:]),
@@ -107,7 +108,7 @@ def profile_features(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def outliers(panel: DataFrame, spec: PanelSpec, reach: float = 3.0) -> DataFrame:
-    """The figures more than `reach` interquartile ranges outside their feature's exact quartiles."""
+    """The figures more than `reach` interquartile ranges outside their feature's quartiles."""
     stored = materialize(panel.select(*spec.key, *spec.features))
     fences = []
     for name, found in zip(spec.features, column_quantiles(stored, spec.features, [0.25, 0.75])):

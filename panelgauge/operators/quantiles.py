@@ -59,7 +59,8 @@ class _Histogram:
         index = int(np.searchsorted(self.running, rank - below, side="right"))
         before = int(self.running[index - 1]) if index else 0
         count = int(self.running[index]) - before
-        return _Cell(series, float(self.lows[index]), float(self.highs[index]), count, below + before)
+        low, high = float(self.lows[index]), float(self.highs[index])
+        return _Cell(series, low, high, count, below + before)
 
 
 def column_quantiles(

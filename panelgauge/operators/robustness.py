@@ -22,7 +22,7 @@ def score_within(panel: DataFrame, spec: PanelSpec, member: str) -> DataFrame:
     their own medians are the same for both fits and the panel is shuffled once.
     """
     prefilled = prefill(panel, spec)
-    subsets = [Subset(spec.features, F.lit(True)), Subset(spec.features, F.col(member))]
+    subsets = [Subset.whole(spec), Subset(spec.features, F.col(member))]
     everything, members = subset_statistics(prefilled, spec, subsets)
     return (
         prefilled.where(member)
@@ -42,7 +42,7 @@ def refit_drift(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     twins = {f"earlier_{name}": F.when(earlier, F.col(name)) for name in spec.features}
     doubled = spec.with_features([*spec.features, *twins])
     prefilled = prefill(rows.withColumns(twins), doubled)
-    subsets = [Subset(list(twins), earlier), Subset(spec.features, F.lit(True))]
+    subsets = [Subset(list(twins), earlier), Subset.whole(spec)]
     before, after = subset_statistics(prefilled, doubled, subsets)
     return (
         prefilled.where(earlier)
@@ -62,7 +62,7 @@ def feature_sensitivity(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     only_figure = F.when(F.size(reported) == 1, reported[0]).alias("_only_figure")
     prefilled = prefill(panel.select(*spec.key, *spec.features, only_figure), spec)
     reduced = [_without(spec, name) for name in spec.features]
-    full, *refits = subset_statistics(prefilled, spec, [Subset(spec.features, F.lit(True)), *reduced])
+    full, *refits = subset_statistics(prefilled, spec, [Subset.whole(spec), *reduced])
     scores = [
         F.when(subset.condition, _score(refit)) if refit.varies else F.lit(None).cast("double")
         for subset, refit in zip(reduced, refits, strict=True)
@@ -85,7 +85,8 @@ def feature_sensitivity(panel: DataFrame, spec: PanelSpec) -> DataFrame:
         F.avg(rank_shift).alias("mean_rank_shift"),
         F.max(rank_shift).alias("max_rank_shift"),
     )
-    names = literal_frame(panel.sparkSession, enumerate(spec.features), "place INT, left_out STRING")
+    spark = panel.sparkSession
+    names = literal_frame(spark, enumerate(spec.features), "place INT, left_out STRING")
     return names.join(shifts, "place", "left").fillna({"entities": 0}).drop("place")
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelgauge.errors import NothingToScore, SchemaMismatch
 from panelgauge.functions.numbers import add_up, round_half_even
@@ -57,15 +58,11 @@ class ScoreModel:
     @classmethod
     def from_frame(cls, saved: DataFrame) -> ScoreModel:
         """Restore a model from the rows of `to_frame`."""
-        rows = collect_bounded(saved, MAX_FEATURES, "the saved model")
+        columns = StructType.fromDDL(MODEL_SCHEMA).names
+        rows = collect_bounded(saved.select(*columns), MAX_FEATURES, "the saved model")
         if not rows:
             raise NothingToScore("the saved model has no features")
-        return cls(
-            tuple(
-                WeightedFeature(r.feature, r.median, r.min_value, r.max_value, r.raw_weight, r.weight)
-                for r in sorted(rows, key=lambda row: row.feature_order)
-            )
-        )
+        return cls(tuple(WeightedFeature(*fields) for _, *fields in sorted(rows)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [

@@ -36,7 +36,7 @@ class Coreset:
         return len(self.weights)
 
     def starts(self, groups: int, count: int, seed: int) -> list[np.ndarray]:
-        """Up to `count` different starts: one from evenly spaced percentiles, the rest k-means++."""
+        """Up to `count` different starts: one at evenly spaced percentiles, the rest k-means++."""
         random = np.random.default_rng([seed, groups])
         guesses = [self.extend(self._polish(self._percentiles(groups)), groups)]
         guesses += [self._spread_out(groups, random) for _ in range(count - 1)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -22,10 +22,9 @@ SEGMENT_COLUMNS = ["segment_id", "segment_name"]
 
 @dataclass(frozen=True)
 class Segmentation:
-    """A split of the latest period's rows (`points`), whose last coordinate is the score."""
+    """A split of the latest period's rows by some of their columns, the last being the score."""
 
     scored: ScoredPanel
-    points: DataFrame
     coordinates: tuple[str, ...]
     clustering: kmeans.Clustering
     names: tuple[str, ...]
@@ -46,10 +45,10 @@ class Segmentation:
         ids = {group: segment for segment, group in enumerate(self.order)}
         segment = look_up(self.clustering.group(self.coordinates), ids)
         name = look_up(F.col("segment_id"), dict(enumerate(self.names)))
-        return self.points.withColumn("segment_id", segment).withColumn("segment_name", name)
+        return self.scored.latest.withColumn("segment_id", segment).withColumn("segment_name", name)
 
     def all_periods(self) -> DataFrame:
-        """Every scored row with its entity's segment; nulls if the entity lacks the latest period."""
+        """Every scored row with its entity's segment; nulls if that lacks the latest period."""
         entity = self.scored.spec.entity
         return self.scored.rows.join(self.latest().select(entity, *SEGMENT_COLUMNS), entity, "left")
 
@@ -67,7 +66,7 @@ class Segmentation:
         ]
         means = ", ".join(f"{quoted(name)} DOUBLE" for name in self.coordinates)
         schema = f"segment_id INT, segment_name STRING, size BIGINT, {means}, cost DOUBLE"
-        return literal_frame(self.points.sparkSession, rows, schema).withColumns(
+        return literal_frame(self.scored.rows.sparkSession, rows, schema).withColumns(
             {
                 "total_size": F.lit(int(split.sizes.sum())).cast("long"),
                 "total_cost": F.lit(split.total_cost),
@@ -86,7 +85,8 @@ class Segmentation:
         mean_to = [distances[index] + float(cost) for index, cost in enumerate(costs / sizes)]
         size = F.lit(sizes.tolist())[segment]
         own = F.try_divide(F.array(*mean_to)[segment] * size, size - 1)
-        other = F.array_min(F.array(*[F.when(segment != i, mean) for i, mean in enumerate(mean_to)]))
+        others = [F.when(segment != index, mean) for index, mean in enumerate(mean_to)]
+        other = F.array_min(F.array(*others))
         silhouette = F.coalesce(F.try_divide(other - own, F.greatest(other, own)), F.lit(0.0))
         return (
             self.latest()
@@ -100,8 +100,7 @@ class Segmentation:
         spec = self.scored.spec
         segment = nearest_centre(self.coordinates, self.means).alias("to_segment")
         moves = (
-            _with_scaled_coordinates(self.scored, self.scored.rows)
-            .select(*spec.key, segment)
+            self.scored.rows.select(*spec.key, segment)
             .withColumn("from_segment", period_before("to_segment", [spec.entity], spec.period))
             .where(F.isnotnull("from_segment"))
             .groupBy(spec.period, "from_segment", "to_segment")
@@ -121,17 +120,19 @@ def segment_panel(
     the best of ten seeded starts. `reproducible` uses one start at fixed percentiles instead, which
     anyone can recompute, and gives fewer segments if a group ends up empty.
     """
-    coordinates, points = [*scored.model.names, "score"], scored.latest
+    coordinates = [*scored.model.names, "score"]
     if scaled:
         coordinates = [f"scaled_{name}" for name in coordinates]
-        points = _with_scaled_coordinates(scored, points)
+        values = [*(feature.scaled() for feature in scored.model.features), F.col("score") / 100]
+        scored = replace(scored, rows=scored.rows.withColumns(dict(zip(coordinates, values))))
+    points = scored.latest
     if reproducible:
         clustering = kmeans.from_percentiles(points, coordinates, len(names))
     else:
         clustering = kmeans.best_of_starts(points, coordinates, [len(names)]).get(len(names))
     if clustering is None:
         raise TooFewPoints(f"the latest period has fewer than {len(names)} distinct points")
-    return Segmentation(scored, points, tuple(coordinates), clustering, tuple(names))
+    return Segmentation(scored, tuple(coordinates), clustering, tuple(names))
 
 
 def sweep_segment_counts(scored: ScoredPanel, counts: Sequence[int]) -> DataFrame:
@@ -146,8 +147,3 @@ def sweep_segment_counts(scored: ScoredPanel, counts: Sequence[int]) -> DataFram
     return literal_frame(scored.rows.sparkSession, rows, schema).select(
         "k", "points", "total_cost", "cost", explained, "smallest", "largest"
     )
-
-
-def _with_scaled_coordinates(scored: ScoredPanel, rows: DataFrame) -> DataFrame:
-    scaled = {f"scaled_{feature.name}": feature.scaled() for feature in scored.model.features}
-    return rows.withColumns({**scaled, "scaled_score": F.col("score") / 100})

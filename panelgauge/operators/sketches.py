@@ -69,7 +69,7 @@ def standings(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 def quantiles_with_subtotal(
     rows: DataFrame, group: str, within: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Approximate percentiles of `value` per group and `within`, and per group with a null there."""
+    """Approximate percentiles of `value` per `group` and `within`; a null `within` is the total."""
     probabilities = [percent / 100 for percent in percents]
     sketched = rows.groupingSets([[group, within], [group]], group, within).agg(
         F.count("value").alias("value_count"),

@@ -56,10 +56,14 @@ class Subset:
     features: Sequence[str]
     condition: Column
 
+    @classmethod
+    def whole(cls, spec: PanelSpec) -> Subset:
+        return cls(spec.features, F.lit(True))
+
 
 def panel_statistics(prefilled: DataFrame, spec: PanelSpec) -> PanelStatistics:
     """Summarise the output of `prefill` as if its last gaps held the overall medians."""
-    return subset_statistics(prefilled, spec, [Subset(spec.features, F.lit(True))])[0]
+    return subset_statistics(prefilled, spec, [Subset.whole(spec)])[0]
 
 
 def subset_statistics(

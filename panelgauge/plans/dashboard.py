@@ -1,4 +1,4 @@
-"""The dashboard's measures for every saved selection. Scores are fitted once, never per selection."""
+"""The dashboard's measures for every saved selection, all from one fit on the whole table."""
 
 from __future__ import annotations
 

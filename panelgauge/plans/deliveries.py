@@ -24,7 +24,7 @@ TAILS_AND_QUARTILES = (1, 25, 50, 75, 99)
 
 
 def opened_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of landed pages, judged. Parsing is far dearer than reading, so all cores share it."""
+    """A table of landed pages, judged. Parsing costs far more than reading, so all cores help."""
     return responses.open_pages(spread(read_input(spark, data_dir, table), "page_id"))
 
 

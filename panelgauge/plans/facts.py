@@ -39,7 +39,7 @@ def enrich_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that occur more than once in the stored facts or the feed, and whether they conflict."""
+    """The keys that are repeated in the stored facts or the feed, and whether they conflict."""
     facts = with_null_gaps(read_input(spark, data_dir, FACT_ECONOMIC))
     feed = read_input(spark, data_dir, OBSERVATIONS).dropna(subset=FIGURE_KEY)
     feed = feed.withColumn("value", finite(F.col("value")))
@@ -60,7 +60,8 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = read_input(spark, data_dir, DIM_COUNTRY).select(
         F.col("code").alias("country_code"), "region"
     )
-    gaps = periods.coverage_gaps(country_panel(spark, data_dir, names=False), COUNTRIES, listed, YEARS)
+    panel = country_panel(spark, data_dir, names=False)
+    gaps = periods.coverage_gaps(panel, COUNTRIES, listed, YEARS)
     return gaps.select(
         *COUNTRIES.key, "region", "gap", F.col("periods_with_data").alias("years_with_data")
     )
@@ -97,7 +98,8 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in the facts that the dimension lacks, and which are only misspelt."""
-    facts, dimension = (read_input(spark, data_dir, table) for table in (FACT_ECONOMIC, DIM_COUNTRY))
+    facts = read_input(spark, data_dir, FACT_ECONOMIC)
+    dimension = read_input(spark, data_dir, DIM_COUNTRY)
     return unknown_codes(facts, dimension)
 
 

@@ -30,7 +30,7 @@ def described_scores(spark: SparkSession, data_dir: str, *, names: bool = True)
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel without empty rows, its gaps filled with the country's median or the overall one."""
+    """The panel without empty rows, its gaps filled with the country's or the overall median."""
     return impute.fill_gaps(country_panel(spark, data_dir), COUNTRIES)
 
 
@@ -49,7 +49,9 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
         for index, component in enumerate(found.loadings)
         for scale, loading in zip(statistics.scales, component, strict=True)
     ]
-    schema = "component INT, feature STRING, loading DOUBLE, eigenvalue DOUBLE, variance_ratio DOUBLE"
+    schema = (
+        "component INT, feature STRING, loading DOUBLE, eigenvalue DOUBLE, variance_ratio DOUBLE"
+    )
     return literal_frame(spark, rows, schema)
 
 

@@ -4,7 +4,8 @@ WITH loaded AS (
     SELECT country_code, country_name, year, feature, value
     FROM load_star_schema
     UNPIVOT INCLUDE NULLS (
-        value FOR feature IN (COLUMNS(* EXCLUDE (id, country_code, country_name, year, in_dimension)))
+        value FOR feature
+        IN (COLUMNS(* EXCLUDE (id, country_code, country_name, year, in_dimension)))
     )
 ), catalogued AS (
     SELECT * FROM latest_observations JOIN indicator_catalog USING (indicator_code)

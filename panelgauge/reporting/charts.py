@@ -38,7 +38,7 @@ def segment_means(latest: DataFrame) -> DataFrame:
 
 
 def improver_bars(movers: DataFrame) -> DataFrame:
-    """The top movers by rising improvement, which puts the best on top of a horizontal bar chart."""
+    """The top movers by rising improvement, which puts the best bar at the top of the chart."""
     return reports.top_improvers(movers).orderBy(F.desc("place"))
 
 

@@ -149,12 +149,11 @@ def before_after(movers: DataFrame) -> DataFrame:
         year, score = F.col(f"period_{name}"), F.col(f"score_{name}")
         return F.struct(F.lit(name).alias("stage"), year.alias("year"), score.alias("score"))
 
+    shown = ["country_code", "stage", "country_name", "place", "year", "score", "improvement"]
     return (
         movers.withColumn("max_gain", F.max("improvement").over(Window.partitionBy()))
         .select("*", F.inline(F.array(stage("start"), stage("end"))))
-        .select(
-            "country_code", "stage", "country_name", "place", "year", "score", "improvement", "max_gain"
-        )
+        .select(*shown, "max_gain")
     )
 
 
@@ -214,7 +213,7 @@ def _for_every(selections: DataFrame, measured: DataFrame, zeros: Sequence[str]
 
 
 def _yearly_means(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each year's mean score beside that of the year before, and their exact, rounded difference."""
+    """Each year's mean score beside that of the year before, and their rounded difference."""
     totals = rows.groupBy(*by, "year").agg(
         F.sum(hundredths(F.col("score"))).cast("decimal(18)").alias("total"),
         F.count("*").alias("rows"),

@@ -108,7 +108,7 @@ def completeness(facts: DataFrame) -> DataFrame:
 
 
 def rank_history(scores: DataFrame) -> DataFrame:
-    """Each country's overall and regional rank in every year, with the change from the year before."""
+    """Each country's overall and regional rank in every year, and its change over that year."""
     rows = scores.select(*COUNTRIES.key, "region", "score")
     ranked = with_ranks(rows, "score", {"global_rank": ["year"], "region_rank": ["year", "region"]})
     score_before = period_before("score", ["country_code"], "year")

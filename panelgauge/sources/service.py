@@ -154,9 +154,10 @@ class ServiceRead:
 
 
 def read_figures(requests: DataFrame, service: PagedService) -> ServiceRead:
-    """Read indicator requests as a table. Half a download would pass for gaps, so it gives no rows."""
+    """Read indicator requests as a table. Half a request would pass for gaps, so it is left out."""
     opened = responses.open_pages(fetch_requests(requests, service))
     triaged = materialize(responses.triage_figures(opened, service.years, keep_text=False))
     failed = triaged.where(F.isnull("record_no")).select(*CALL_COLUMNS, "http_status", "reason")
     incomplete = failed.select("request_id").distinct()
-    return ServiceRead(responses.accepted(triaged).join(incomplete, "request_id", "left_anti"), failed)
+    figures = responses.accepted(triaged).join(incomplete, "request_id", "left_anti")
+    return ServiceRead(figures, failed)

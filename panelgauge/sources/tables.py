@@ -126,6 +126,8 @@ LINEITEM = Table(
     "l_orderkey BIGINT, l_quantity DOUBLE, l_discount DOUBLE, l_tax DOUBLE, l_returnflag STRING,"
     " l_linestatus STRING",
 )
-CUSTOMER = Table("customer", "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_mktsegment STRING")
+CUSTOMER = Table(
+    "customer", "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_mktsegment STRING"
+)
 NATION = Table("nation", "n_nationkey INT, n_regionkey INT")
 REGION = Table("region", "r_regionkey INT, r_name STRING")

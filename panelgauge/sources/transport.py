@@ -35,7 +35,7 @@ Transport = Callable[[Call, YearRange, float], Answer]
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Asks the indicator service at `base_url`."""
+    """Asks the indicator service at `base_url`, with the paths and page sizes that it expects."""
 
     base_url: str
     countries_per_page: int = 300
@@ -46,7 +46,8 @@ class HttpTransport:
         if call.indicator_code is not None:
             path = f"country/all/indicator/{urllib.parse.quote(call.indicator_code, safe='')}"
             query = {"per_page": self.figures_per_page, "date": f"{years.first}:{years.last}"}
-        encoded = urllib.parse.urlencode({"format": "json", **query, "page": call.page_no}, safe=":")
+        query = {"format": "json", **query, "page": call.page_no}
+        encoded = urllib.parse.urlencode(query, safe=":")
         return f"{self.base_url.rstrip('/')}/{path}?{encoded}"
 
     def __call__(self, call: Call, years: YearRange, timeout: float) -> Answer:

@@ -63,7 +63,11 @@ class Draft(Release):
 
     def __init__(self, base: Release) -> None:
         super().__init__(
-            base.warehouse, base.number + 1, dict(base.folders), dict(base.marks), list(base.exposed)
+            warehouse=base.warehouse,
+            number=base.number + 1,
+            folders=dict(base.folders),
+            marks=dict(base.marks),
+            exposed=list(base.exposed),
         )
         self.touched: dict[str, Table] = {}
 
@@ -91,7 +95,8 @@ class Draft(Release):
 
         Rows for a table with a key are read twice, so costly ones should be materialized.
         """
-        writes = [partial(self._add, table, table.conform(rows)) for table, rows in contents.items()]
+        checked = {table: table.conform(rows) for table, rows in contents.items()}
+        writes = [partial(self._add, table, rows) for table, rows in checked.items()]
         run_together(self.warehouse.spark, writes)
 
     def _add(self, table: Table, rows: DataFrame) -> None:

@@ -51,7 +51,7 @@ def parsed_figures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """What `parse_pages` set aside, with `reason` and `raw` text. Whole pages have no `record_no`."""
+    """What `parse_pages` set aside, with `reason` and `raw` text. A page has no `record_no`."""
     return _parsed(spark, root, "quarantined")
 
 
@@ -70,7 +70,7 @@ def load_dimension(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def merge_listings(draft: Draft, pages: DataFrame) -> None:
-    """Append new countries. Only an earlier listing of an added one makes this rewrite the table."""
+    """Append new countries. Only an earlier listing of an added one forces a rewrite."""
     triaged = responses.triage_countries(responses.open_pages(pages), keep_text=False)
     dimension, listings = draft.read_or_empty(DIM_COUNTRY), draft.read_or_empty(STREAMED_LISTINGS)
     stored = dimension.select("code", F.lit(True).alias("stored")).join(

@@ -52,7 +52,9 @@ LIVE_PANEL = FeedPanel("live_panel")
 RESCORE_PANEL = FeedPanel("rescore_feed")
 
 
-def upsert_panel(feed: DataFrame, warehouse: Warehouse, codes: Mapping[str, str]) -> DataStreamWriter:
+def upsert_panel(
+    feed: DataFrame, warehouse: Warehouse, codes: Mapping[str, str]
+) -> DataStreamWriter:
     """Keep `LIVE_PANEL` current from the feed, and quarantine the rows that aren't valid."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
@@ -77,7 +79,6 @@ def rescore_on_arrival(
         RESCORE_PANEL.merge(draft, cells)
         merged = merge_facts(draft, RESCORE_PANEL.read(draft, countries=cells))
         if not draft.has(tables.FACT_SCORES) or not changed_rows(merged).isEmpty():
-            panel = merged.select(*COUNTRIES.columns)
-            write_results(draft, panel, draft.read_or_empty(tables.DIM_COUNTRY))
+            write_results(draft, merged.drop("outcome"), draft.read_or_empty(tables.DIM_COUNTRY))
 
     return publish_batches(feed, warehouse, "rescore_on_arrival", update)

@@ -20,7 +20,7 @@ INDICATORS = [f"IND.{place}" for place in range(1, 9)]
 CODES_BY_FEATURE = dict(zip(FEATURES, INDICATORS))
 
 # The last two sort differently by code point than by UTF-16 unit.
-CODES = [f"C{number:02d}" for number in range(24)] + ["c01", "C01 ", "WLD", "Ａ", "\U0001d400"]
+CODES = [f"C{number:02d}" for number in range(24)] + ["c01", "C01 ", "WLD", "\uff21", "\U0001d400"]
 NAMES = [
     None,
     "",
@@ -32,7 +32,7 @@ NAMES = [
     "Two\nLines\r\nOr\rThree",
     "#Tab\there",
     "Ørvelá",
-    "Orvelá",
+    "Orvela\u0301",
     "100%_sure",
     "Twin",
     "Twin",
@@ -127,6 +127,7 @@ def _facts(chance: random.Random) -> list[tuple]:
     rows += [("C05", "Index", 2021, None, None, None, None, 0.3, None)]
     rows += [("ONLY", "Index", 2023, None, None, None, None, -0.2, None)]
     rows += [("C06", "Outlier", 2019, 4e5, -300.0, None, None, None, None)]
+    rows += [("", "No code", 2019, 800.0, 1.0, 70.0, None, None, None)]
     numbered = [(3 * place + 1, *row) for place, row in enumerate(rows)]
     chance.shuffle(numbered)
     return numbered
@@ -214,7 +215,8 @@ def _indicator_pages(chance: random.Random) -> list[tuple]:
         for page_no in range(1, pages + 1):
             for status, body in _answers(chance, pages, [*(record() for _ in range(20)), 7, None]):
                 fetched_at = START + timedelta(hours=chance.randrange(3))
-                rows.append((len(rows) + 1, request_id, indicator, page_no, status, fetched_at, body))
+                page_id = len(rows) + 1
+                rows.append((page_id, request_id, indicator, page_no, status, fetched_at, body))
     return rows[::-1]
 
 

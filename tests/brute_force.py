@@ -53,3 +53,7 @@ def group_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def cost(points: np.ndarray, labels: np.ndarray) -> float:
     return float(((points - group_means(points, labels)) ** 2).sum())
+
+
+def baseline_cost(points: np.ndarray, groups: int) -> float:
+    return cost(points, percentile_kmeans(points, groups))

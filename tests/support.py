@@ -42,7 +42,7 @@ def in_order(rows) -> list[tuple]:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Equal in any order, with doubles equal to nine digits. A table picks the columns to compare."""
+    """Equal in any order, doubles to nine digits. An expected table picks the columns compared."""
     columns = ()
     if not isinstance(expected, list):
         columns = expected.columns if isinstance(expected, DataFrame) else expected.column_names

@@ -40,7 +40,7 @@ def scores(spark):
         (Slicers(name_search="%"), ""),
     ],
 )
-def test_a_setting_selects_the_same_as_a_filter_and_as_a_saved_row(spark, scores, slicers, expected):
+def test_a_filter_and_a_saved_selection_agree(spark, scores, slicers, expected):
     for selected in (slicers.apply(scores), slice_rows(scores, slicers.as_selection(spark))):
         assert_same_rows(selected.select("country_code"), list(zip(expected)))
 
@@ -68,7 +68,8 @@ def test_cards_round_a_tie_up_and_reports_round_it_to_even(spark, scores):
 
 
 def test_ties_share_a_rank_and_all_pass_a_cutoff(spark):
-    rows = [(str(n), None, None, None, 1, score, "any") for n, score in enumerate([40.0, 20.0, 20.0, 10.0])]
+    values = {"A": 40.0, "B": 20.0, "C": 20.0, "D": 10.0}
+    rows = [(code, None, None, None, 1, score, "any") for code, score in values.items()]
     latest = literal_frame(spark, rows, SCHEMA)
     assert tuples(reports.ranking(latest), "global_rank") == [(1,), (2,), (2,), (4,)]
     assert tuples(reports.bottom_share(latest), "score", "cutoff") == [(10.0, 17.5)]

@@ -90,7 +90,8 @@ def test_both_forms_of_distance_agree_even_on_ties(spark):
     points = np.array([(x / 10, y / 10) for x in range(-10, 11) for y in range(-10, 11)])
     centres = np.array([[0.3, -0.1], [-0.1, 0.3], [0.3, -0.1], [-1e-7, -0.7]])
     rows = literal_frame(spark, points, "x DOUBLE, y DOUBLE")
-    found = [group for (group,) in tuples(rows.select(geometry.nearest_centre(["x", "y"], centres)))]
+    nearest = geometry.nearest_centre(["x", "y"], centres)
+    found = [group for (group,) in tuples(rows.select(nearest))]
     assert found == geometry.nearest_of(points.T, centres)[0].tolist()
     assert 2 not in found
 

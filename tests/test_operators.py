@@ -52,7 +52,9 @@ def test_a_column_without_values_has_no_quantiles(spark):
 
 def test_a_row_wins_whole_with_its_nulls(spark):
     rows = literal_frame(
-        spark, [("a", 1, 5.0), ("a", 2, None), ("A", 3, 1.0), (None, 4, 2.0)], "k STRING, n INT, x DOUBLE"
+        spark,
+        [("a", 1, 5.0), ("a", 2, None), ("A", 3, 1.0), (None, 4, 2.0)],
+        "k STRING, n INT, x DOUBLE",
     )
     others = [("A", 3, 1.0), (None, 4, 2.0)]
     assert_same_rows(keys.last_per_key(rows, ["k"], ["n"]), [("a", 2, None), *others])
@@ -104,13 +106,14 @@ def test_changes_carry_over_the_seams_of_a_long_series(spark, cluster_like, seed
 
 
 def test_the_period_before_is_never_taken_across_a_gap(spark):
-    rows = literal_frame(spark, [("a", 1, 5), ("a", 2, 6), ("a", 4, 7), ("b", 3, 8)], "e STRING, p INT, x INT")
+    values = [("a", 1, 5), ("a", 2, 6), ("a", 4, 7), ("b", 3, 8)]
+    rows = literal_frame(spark, values, "e STRING, p INT, x INT")
     found = rows.select("x", periods.period_before("x", ["e"], "p"))
     assert_same_rows(found, [(5, None), (6, 5), (7, None), (8, None)])
 
 
 def test_movers_need_a_name_and_both_endpoints(spark):
-    scores = {"A": (10, 40), "B": (80, 85), "C": (50, 45), "D": (0, None), "E": (None, 99), "F": (0, 99)}
+    scores = dict(A=(10, 40), B=(80, 85), C=(50, 45), D=(0, None), E=(None, 99), F=(0, 99))
     rows = [
         (entity, None if entity == "F" else f"{entity}{period}", period, float(score))
         for entity, pair in scores.items()
@@ -120,13 +123,19 @@ def test_movers_need_a_name_and_both_endpoints(spark):
     frame = literal_frame(spark, rows, "entity STRING, name STRING, period INT, score DOUBLE")
     shown = ("place", "name", "improvement")
     assert tuples(movers.top_movers(frame, NAMED, count=2), *shown) == [(1, "A1", 30), (2, "B1", 5)]
-    assert tuples(movers.top_movers(frame, NAMED, "score_end", 2), *shown) == [(1, "B1", 5), (2, "C1", -5)]
+    finishers = movers.top_movers(frame, NAMED, by="score_end", count=2)
+    assert tuples(finishers, *shown) == [(1, "B1", 5), (2, "C1", -5)]
     assert movers.top_movers(frame.limit(0), NAMED).isEmpty()
 
 
 @pytest.mark.parametrize(
     "values, bins",
-    [([0.0, 1.0, 4.0, 4.0], 4), ([3.0, 3.0], 30), (list(np.arange(1310, 7611) / 100), 30), ([1.0, 2.0], 1)],
+    [
+        ([0.0, 1.0, 4.0, 4.0], 4),
+        ([3.0, 3.0], 30),
+        (list(np.arange(1310, 7611) / 100), 30),
+        ([1.0, 2.0], 1),
+    ],
 )
 def test_histogram_equals_numpy_on_the_edges(spark, values, bins):
     rows = literal_frame(spark, [(value,) for value in [*values, None]], "x DOUBLE")
@@ -136,7 +145,7 @@ def test_histogram_equals_numpy_on_the_edges(spark, values, bins):
 
 
 def test_correlations_use_the_rows_that_have_both_values(spark):
-    rows = [(1.0, 2.0, 0.7, None), (2.0, 4.0, 0.7, None), (3.0, None, 0.7, None), (4.0, 8.0, 0.7, None)]
+    rows = [(x, y, 0.7, None) for x, y in [(1.0, 2.0), (2.0, 4.0), (3.0, None), (4.0, 8.0)]]
     frame = literal_frame(spark, rows * 7, "x DOUBLE, y DOUBLE, z DOUBLE, w DOUBLE")
     found = {(a, b): rest for a, b, *rest in tuples(profile.correlations(frame, frame.columns))}
     assert len(found) == 10
@@ -150,7 +159,8 @@ def test_merging_panels_tells_what_happened_to_each_row(spark):
     schema = "entity STRING, name STRING, period INT, x DOUBLE"
     stored = [("a", "A", 1, 1.0), ("b", None, 1, 2.0), ("c", "C", 1, 3.0), ("d", None, 1, None)]
     batch = [("a", "other", 1, None), ("b", "B", 1, 2.0), ("c", None, 1, 0.0), ("e", None, 1, None)]
-    found = merge.merge_panels(*(literal_frame(spark, rows, schema) for rows in (stored, batch)), NAMED)
+    frames = [literal_frame(spark, rows, schema) for rows in (stored, batch)]
+    found = merge.merge_panels(*frames, NAMED)
     assert_same_rows(
         found,
         [

@@ -51,7 +51,8 @@ def test_slicers_are_an_equi_join(spark, awkward_dir, cluster_like):
 
 
 def test_ranked_rows_are_neither_shuffled_nor_sorted(spark, cluster_like):
-    ranked = with_ranks(spark.range(1000).selectExpr("id", "id div 10 AS score"), "score", {"rank": []})
+    rows = spark.range(1000).selectExpr("id", "id div 10 AS score")
+    ranked = with_ranks(rows, "score", {"rank": []})
     assert shuffles(ranked) == [] and "Sort" not in plan_of(ranked)
 
 
@@ -79,10 +80,13 @@ def test_a_scan_with_enough_splits_is_not_spread(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     with pytest.raises(PanelError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
-    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    session = SimpleNamespace(sparkContext=context, conf=settings)
     assert runtime.scratch_path(session, "calls").startswith("hdfs:///shared/calls-")
     assert chosen == ["hdfs:///shared/"]

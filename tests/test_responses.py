@@ -50,13 +50,14 @@ def test_verdicts(spark):
 
 def test_a_bad_status_outweighs_a_good_body(spark):
     for status in (None, 204, 500):
-        assert tuples(opened(spark, ["[{}, [1]]"], status), "verdict", "listing") == [("failed", None)]
+        page = opened(spark, ["[{}, [1]]"], status)
+        assert tuples(page, "verdict", "listing") == [("failed", None)]
 
 
 def test_each_record_gets_the_first_reason_that_applies(spark):
     reasons = {
         '{"countryiso3code": "A", "date": 2013, "value": 0}': None,
-        '{"country": [1, {"value": 2}], "countryiso3code": " ", "date": "2022", "value": "1"}': None,
+        '{"country": [{"value": 2}], "countryiso3code": " ", "date": "2022", "value": "1"}': None,
         '{"countryiso3code": "", "date": "x", "value": null}': "no_value",
         "null": "no_value",
         "[1]": "no_value",
@@ -80,7 +81,8 @@ def test_aggregates_are_told_from_countries_exactly(spark):
         {"id": "wld"},
     ]
     triaged = responses.triage_countries(opened(spark, [json.dumps([{}, records])]))
-    kept = tuples(responses.accepted(triaged), "record_no", "code", "name", "region", "income_level")
+    shown = ["record_no", "code", "name", "region", "income_level"]
+    kept = tuples(responses.accepted(triaged), *shown)
     assert kept == [(1, "AAA", "Älpha ", "North", None), (5, "wld", None, None, None)]
     reasons = tuples(responses.bad_records(triaged), "country_code", "reason")
     assert reasons == [("AGG", "aggregate"), ("WLD", "aggregate"), ("", "no_code")]

@@ -55,7 +55,8 @@ def test_weights_follow_the_variance(spark):
 def test_a_constant_or_empty_feature_counts_for_nothing(spark, other, expected):
     scored = score_panel(one_period(spark, [(2.0, other), (3.0, other), (4.0, other)]), XY)
     assert [feature.weight for feature in scored.model.features] == expected
-    assert_same_rows(scored.rows.select("y", "score"), [(other, 0.0), (other, 50.0), (other, 100.0)])
+    found = scored.rows.select("y", "score")
+    assert_same_rows(found, [(other, 0.0), (other, 50.0), (other, 100.0)])
 
 
 @pytest.mark.parametrize("points", [[], [(None, None)], [(1.0, 2.0)], [(1.0, None), (1.0, 2.0)]])
@@ -91,7 +92,8 @@ def test_a_saved_model_scores_new_rows_without_clipping(spark):
 
     fresh = panel_of(spark, [("A", 1, 3.0, None), ("B", 1, None, 1.0), ("B", 2, 0.0, None)])
     found = model.apply(fresh, XY).select("entity", "period", "score", model.out_of_range())
-    assert_same_rows(found, [("A", 1, 216.67, True), ("B", 1, 33.33, False), ("B", 2, 33.33, False)])
+    expected = [("A", 1, 216.67, True), ("B", 1, 33.33, False), ("B", 2, 33.33, False)]
+    assert_same_rows(found, expected)
     with pytest.raises(SchemaMismatch, match="y"):
         model.apply(fresh.drop("y"), XY)
 

@@ -45,10 +45,9 @@ def latest(scored, labelled):
 def assert_lawful(points: np.ndarray, rows: pd.DataFrame, slack: float) -> None:
     labels = rows.segment_id.to_numpy()
     means = pd.DataFrame(points).groupby(labels).mean().to_numpy()
-    baseline = brute_force.cost(points, brute_force.percentile_kmeans(points, 5))
     assert sorted(set(zip(labels, rows.segment_name))) == list(enumerate(SEGMENT_NAMES))
     assert rows.groupby("segment_id").score.mean().is_monotonic_increasing
-    assert brute_force.cost(points, labels) <= slack * baseline
+    assert brute_force.cost(points, labels) <= slack * brute_force.baseline_cost(points, 5)
     assert (brute_force.nearest(points, means) == labels).mean() >= 0.99
 
 
@@ -145,7 +144,7 @@ def test_more_segments_never_cost_more(spark, data_dir, latest):
         assert row.points == len(points)
         assert row.total_cost == pytest.approx(brute_force.cost(points, np.zeros(len(points))))
         assert row.explained == pytest.approx(1 - row.cost / row.total_cost)
-        assert row.cost <= 1.02 * brute_force.cost(points, brute_force.percentile_kmeans(points, row.k))
+        assert row.cost <= 1.02 * brute_force.baseline_cost(points, row.k)
         assert 1 <= row.smallest <= row.points / row.k <= row.largest
 
 
@@ -174,7 +173,8 @@ def test_dashboard_visuals_show_the_same_segments(spark, data_dir, scored, label
         for name in [*SEGMENT_NAMES, None]:
             scores = rows.score[rows.segment_name == name if name else ~rows.has_segment]
             mean = scores.mean() if len(scores) else None
-            counts.append((selection, name, len(scores), mean, len(rows), int(rows.has_segment.sum())))
+            totals = len(rows), int(rows.has_segment.sum())
+            counts.append((selection, name, len(scores), mean, *totals))
     assert_same_rows(dashboard.segment_counts(spark, data_dir), counts)
 
     tiers = [
@@ -184,11 +184,14 @@ def test_dashboard_visuals_show_the_same_segments(spark, data_dir, scored, label
             *np.bincount(rows.segment_id.fillna(5).astype(int), minlength=6).tolist(),
             len(rows),
         )
-        for (selection, level), rows in sliced.groupby(["selection_id", "income_level"], dropna=False)
+        for (selection, level), rows in sliced.groupby(
+            ["selection_id", "income_level"], dropna=False
+        )
     ]
     assert_same_rows(dashboard.tier_by_segment(spark, data_dir), tiers)
 
-    points = sliced[["selection_id", *KEY, "score", "segment_name"]].merge(scored[[*KEY, FEATURES[0]]])
+    points = sliced[["selection_id", *KEY, "score", "segment_name"]]
+    points = points.merge(scored[[*KEY, "gdp_per_capita_usd"]])
     points["colour"] = points.segment_name.map(SEGMENT_COLOURS)
     assert_same_rows(dashboard.feature_vs_score(spark, data_dir), arrow(points))
 
@@ -209,7 +212,7 @@ def test_seeded_split_of_many_points_is_good_and_ignores_partitioning(
     labels = brute_force.nearest(many_points, split.centres)
     assert split.sizes.tolist() == np.bincount(labels).tolist()
     assert split.cost == pytest.approx(brute_force.cost(many_points, labels))
-    assert split.cost <= 1.02 * brute_force.cost(many_points, brute_force.percentile_kmeans(many_points, 5))
+    assert split.cost <= 1.02 * brute_force.baseline_cost(many_points, 5)
     assert (brute_force.nearest(many_points, split.means) == labels).mean() >= 0.995
 
     request.getfixturevalue("cluster_like")
@@ -222,14 +225,16 @@ def test_seeded_split_of_many_points_is_good_and_ignores_partitioning(
 
 def test_the_fixed_procedure_stops_at_its_limit(spark, many_points, monkeypatch):
     monkeypatch.setattr(kmeans, "REPRODUCIBLE_ITERATIONS", 7)
-    split = kmeans.from_percentiles(literal_frame(spark, many_points, "x DOUBLE, y DOUBLE"), ["x", "y"], 5)
-    assert split.sizes.tolist() == np.bincount(brute_force.percentile_kmeans(many_points, 5, 7)).tolist()
+    rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE")
+    split = kmeans.from_percentiles(rows, ["x", "y"], 5)
+    labels = brute_force.percentile_kmeans(many_points, 5, limit=7)
+    assert split.sizes.tolist() == np.bincount(labels).tolist()
 
 
 def test_a_bad_start_is_repaired_from_the_split_with_fewer_groups(spark, monkeypatch):
     spots = [0.0, 0.1, 0.2, 100.0, 200.0]
     starts = {3: [[0.1], [100.0], [200.0]], 4: [[0.0], [0.1], [0.2], [150.0]]}
-    monkeypatch.setattr(seeding.Coreset, "starts", lambda _, groups, *rest: [np.array(starts[groups])])
+    monkeypatch.setattr(seeding.Coreset, "starts", lambda _, k, *rest: [np.array(starts[k])])
     splits = kmeans.best_of_starts(literal_frame(spark, zip(spots), "x DOUBLE"), ["x"], [3, 4])
     assert splits[4].cost < splits[3].cost and splits[4].sizes.all()
 

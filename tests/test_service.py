@@ -11,7 +11,7 @@ import pytest
 from pyspark import cloudpickle
 
 from panelgauge import YearRange
-from panelgauge.jobs.download import download, resume_download
+from panelgauge.jobs.download import FAILED_CALLS, download, read_service, resume_download
 from panelgauge.plans import deliveries
 from panelgauge.runtime import literal_frame
 from panelgauge.sources import service, tables
@@ -39,7 +39,7 @@ class FakeService:
         return Answer(200, json.dumps([{"pages": pages}, [record] if pages != 0 else None]))
 
 
-def test_a_request_is_read_to_its_last_page_or_not_at_all(spark):
+def test_a_request_is_read_to_its_last_page_or_not_at_all(spark, warehouse):
     lengths = {"long": 40, "unsaid": None, "none": 0, "cut": 3, "refused": 3, "down": 3}
     broken = {
         ("cut", 3): Answer(200, "[{}, ["),
@@ -48,14 +48,14 @@ def test_a_request_is_read_to_its_last_page_or_not_at_all(spark):
     }
     remote = PagedService(FakeService(lengths, broken), YearRange(1990, 1995), timeout=7.0, pause=0)
     requests = literal_frame(spark, enumerate(lengths), "request_id BIGINT, indicator_code STRING")
-    read = service.read_figures(requests, remote)
+    figures = read_service(requests, remote, warehouse)
 
     assert_same_rows(
-        read.figures.select("indicator_code", "page_no", "year", "value"),
+        figures.select("indicator_code", "page_no", "year", "value"),
         [("unsaid", 1, 1995, 7.0), *(("long", page, 1995, 7.0) for page in range(1, 41))],
     )
     assert_same_rows(
-        read.failed_calls.drop("request_id"),
+        warehouse.read(FAILED_CALLS).drop("request_id"),
         [("cut", 3, 200, "malformed"), ("refused", 2, 403, "failed"), ("down", 1, None, "failed")],
     )
     assert service.read_figures(requests.limit(0), remote).figures.isEmpty()
@@ -111,7 +111,7 @@ def test_http_outcomes_become_answers(monkeypatch):
         status = 200
 
     outcomes = [
-        Success("﻿[é]".encode()),
+        Success("\ufeff[é]".encode()),
         urllib.error.HTTPError("", 503, "", None, io.BytesIO(b"busy")),
         TimeoutError(),
     ]

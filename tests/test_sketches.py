@@ -81,7 +81,8 @@ def test_country_estimates_are_within_five_percent(spark, data_dir):
            WHERE country_code <> '' AND year BETWEEN 2013 AND 2022 AND isfinite(value)
            GROUP BY CUBE (indicator_code, year)""",
     )
-    found = {row[:2]: row[2:] for row in tuples(deliveries.approx_countries_tracked(spark, data_dir))}
+    estimates = tuples(deliveries.approx_countries_tracked(spark, data_dir))
+    found = {row[:2]: row[2:] for row in estimates}
     assert len(found) == exact.num_rows
     for code, year, rows, countries in tuples(exact):
         assert found[code, year][0] == rows

@@ -25,8 +25,9 @@ ROWS = awkward.make_tables()
 class Landing:
     """A folder in which files arrive, read by a stream that is started anew for each drain."""
 
-    def __init__(self, spark, folder: Path, table: tables.Table, job) -> None:
-        self.spark, self.folder, self.table, self.job = spark, folder / "landing", table, job
+    def __init__(self, spark, folder: Path, table: tables.Table, job, *arguments) -> None:
+        self.spark, self.folder, self.table = spark, folder / "landing", table
+        self.job, self.arguments = job, arguments
         self.folder.mkdir()
         self.files = 0
 
@@ -36,7 +37,7 @@ class Landing:
 
     def drain(self) -> None:
         stream = batches.arriving(self.spark, str(self.folder), self.table, files_per_batch=1)
-        self.job(stream).trigger(availableNow=True).start().awaitTermination()
+        self.job(stream, *self.arguments).trigger(availableNow=True).start().awaitTermination()
 
     def deliver_everything(self) -> None:
         """In four batches, one of them empty, with a restart after the first."""
@@ -80,7 +81,7 @@ def test_a_batch_counts_once_wherever_the_crash_falls(spark, tmp_path, warehouse
 
 def test_parsed_pages_equal_the_batch_parse(spark, awkward_dir, tmp_path):
     root = str(tmp_path / "parsed")
-    landing = Landing(spark, tmp_path, tables.INDICATOR_PAGES, lambda s: pages.parse_pages(s, root))
+    landing = Landing(spark, tmp_path, tables.INDICATOR_PAGES, pages.parse_pages, root)
     landing.deliver_everything()
     assert_same_rows(pages.parsed_figures(spark, root), defined(awkward_dir, "parse_observations"))
 
@@ -96,7 +97,7 @@ def test_parsed_pages_equal_the_batch_parse(spark, awkward_dir, tmp_path):
 
 def test_the_earliest_listing_wins_even_if_it_arrives_last(spark, awkward_dir, tmp_path, warehouse):
     adopt(warehouse, awkward_dir, tables.DIM_COUNTRY)
-    landing = Landing(spark, tmp_path, tables.COUNTRY_PAGES, lambda s: pages.load_dimension(s, warehouse))
+    landing = Landing(spark, tmp_path, tables.COUNTRY_PAGES, pages.load_dimension, warehouse)
     landing.deliver_everything()
     landing.deliver(ROWS[tables.COUNTRY_PAGES])
     landing.drain()
@@ -125,7 +126,7 @@ def test_the_live_panel_equals_the_batch_panel(spark, awkward_dir, tmp_path, war
     )
 
 
-def test_rescoring_on_arrival_ends_with_a_fit_on_all_merged_facts(spark, awkward_dir, tmp_path, warehouse):
+def test_rescoring_ends_with_a_fit_on_all_merged_facts(spark, awkward_dir, tmp_path, warehouse):
     def job(feed):
         return panel.rescore_on_arrival(feed, warehouse, CODES_BY_FEATURE)
 
@@ -135,7 +136,8 @@ def test_rescoring_on_arrival_ends_with_a_fit_on_all_merged_facts(spark, awkward
     merged = defined(awkward_dir, "upsert_facts").drop_columns(["country_name", "outcome"])
     assert_same_rows(warehouse.read(tables.FACT_ECONOMIC), merged)
     scores = brute_force.scores(merged.to_pandas(), "country_code", list(FEATURES))
-    assert_same_rows(warehouse.read(tables.FACT_SCORES), pa.Table.from_pandas(scores, preserve_index=False))
+    expected = pa.Table.from_pandas(scores, preserve_index=False)
+    assert_same_rows(warehouse.read(tables.FACT_SCORES), expected)
     final = scores[scores.year == scores.year.max()]
     movers = tuples(warehouse.read(tables.MOVERS), "country_code", "score_end")
     assert len(movers) == 10 and set(movers) <= set(zip(final.country_code, final.score))
@@ -171,11 +173,14 @@ def test_live_cards_forget_superseded_scores_and_follow_the_dimension(
 
 
 def test_the_monitor_counts_each_record_once_on_its_utc_day(spark, tmp_path, warehouse):
-    landing = Landing(spark, tmp_path, tables.OBSERVATIONS, lambda s: monitor.monitor_feed(s, warehouse))
+    landing = Landing(spark, tmp_path, tables.OBSERVATIONS, monitor.monitor_feed, warehouse)
     landing.deliver_everything()
 
     days = defaultdict(Counter)
     for row in {row[0]: row for row in ROWS[tables.OBSERVATIONS]}.values():
         days[row[-1].date(), row[1]][kind_of(row)] += 1
-    expected = [(*key, n.total(), n[None], n["missing_value"], n["bad_key"]) for key, n in days.items()]
+    expected = [
+        (*key, kinds.total(), kinds[None], kinds["missing_value"], kinds["bad_key"])
+        for key, kinds in days.items()
+    ]
     assert_same_rows(warehouse.read(monitor.DAILY_COUNTS), expected)

@@ -17,7 +17,8 @@ NOTES = Table("notes", "year INT, item STRING")
 TEXTS = Table("texts", "first STRING, id BIGINT, x DOUBLE, last STRING", file_format="csv")
 
 # Made up to trip a CSV writer or reader.
-HARD_TEXTS = [*NAMES, '"', '""', '\\"', ",", "\r", "\n", "\r\n", "﻿mark", "\0", " \t", "#", "first"]
+HARD_TEXTS = [*NAMES, '"', '""', '\\"', ",", "\r", "\n", "\r\n"]
+HARD_TEXTS += ["\ufeffmark", "\0", '"\0', " \t", "#", "first"]
 HARD_NUMBERS = [0.1 + 0.2, -1.7976931348623157e308, 5e-324, 2e-3, 1e23, None]
 
 
