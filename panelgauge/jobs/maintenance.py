@@ -124,5 +124,5 @@ def _next_id(draft: Draft) -> int:
 
 
 def _require_no_effect(changed_again: DataFrame) -> None:
-    if not changed_again.isEmpty():
-        raise PanelError("loading the same batch again changed the table, so it is not published")
+    if count := changed_again.count():
+        raise PanelError(f"loading the batch again changed {count} rows; nothing is published")

@@ -33,7 +33,8 @@ def _one_per_key(
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
     payload = F.struct(*[name for name in rows.columns if name not in key])
-    winners = rows.groupBy(*key).agg(pick(payload, F.struct(*order)).alias("_winner"))
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    winners = rows.groupBy(*key).agg(pick(payload, position).alias("_winner"))
     return winners.select(*key, "_winner.*").select(*rows.columns)
 
 
@@ -60,10 +61,10 @@ def repeated_keys(
 
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
     """Raise `DuplicateKey`, with an example, if any key occurs twice."""
-    counted = rows.groupBy(*key).agg(F.count("*").alias("occurrences"))
-    example = counted.where(F.col("occurrences") > 1).first()
-    if example is not None:
-        raise DuplicateKey(f"{what} repeats a key: {example.asDict()}")
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    count, example = repeated.agg(F.count("*"), F.min(F.struct(*key))).first()
+    if count:
+        raise DuplicateKey(f"{what} repeats {count} of its keys, such as {example.asDict()}")
 
 
 def number_rows(

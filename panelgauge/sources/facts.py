@@ -17,7 +17,7 @@ def with_null_gaps(facts: DataFrame) -> DataFrame:
 
 def current_rows(facts: DataFrame) -> DataFrame:
     """One row per country and year: the one loaded last, whole, with its gaps as nulls."""
-    return last_per_key(with_null_gaps(facts), COUNTRIES.key, ["id"])
+    return with_null_gaps(last_per_key(facts, COUNTRIES.key, ["id"]))
 
 
 def superseded_rows(facts: DataFrame) -> DataFrame:

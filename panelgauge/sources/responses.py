@@ -100,7 +100,9 @@ def _listing_is_quoted(body: Column, parts: Column) -> Column:
 
     A body of two elements that ends in two brackets needs no closer look, which is the usual case.
     """
-    plainly_a_list = (F.size(parts) == 2) & F.right(body, F.lit(32)).rlike(r"\]\s*\]\s*\z")
+    # Cut as bytes, because counting characters would walk through the whole body.
+    ending = F.substring(body.cast("binary"), -32, 32).cast("string")
+    plainly_a_list = (F.size(parts) == 2) & ending.rlike(r"\]\s*\]\s*\z")
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$[1]", "variant"))
     return ~plainly_a_list & kind.eqNullSafe("STRING")
 
