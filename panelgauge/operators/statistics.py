@@ -76,15 +76,7 @@ def subset_statistics(
     ).where("_belongs")
     scales = _fit_scales(members, spec, subsets)
     sums = _product_sums(members, spec, scales)
-    return [_from_sums(sums.get(index), spec, fitted) for index, fitted in enumerate(scales)]
-
-
-def symmetric_matrix(lower_triangle: Sequence[float], size: int) -> np.ndarray:
-    """Restore a symmetric matrix from its lower triangle, given row by row."""
-    rows, columns = np.tril_indices(size)
-    matrix = np.zeros((size, size))
-    matrix[rows, columns] = matrix[columns, rows] = lower_triangle
-    return matrix
+    return [_from_sums(spec, *fitted) for fitted in zip(scales, sums, strict=True)]
 
 
 def _fit_scales(
@@ -110,12 +102,12 @@ def _fit_scales(
 
 def _product_sums(
     members: DataFrame, spec: PanelSpec, scales: Sequence[Mapping[str, FeatureScale]]
-) -> dict[int, Row]:
-    """One row per subset with the sums and the sums of products of its scaled features.
+) -> list[dict[str, Row]]:
+    """Per subset and scaled feature: its sum, and the sums of its products with all features.
 
     They are taken around the median, where a filled gap is zero. A median is never more than one
-    standard deviation from the mean, so these plain sums are as accurate as a running covariance,
-    at half the cost.
+    standard deviation from the mean, so these plain sums are as accurate as a running covariance.
+    Making each feature a group keeps the generated code small enough to compile for wide panels.
     """
 
     def by_subset(values: Iterable[float]) -> str:
@@ -128,29 +120,33 @@ def _product_sums(
         return f"coalesce(({quoted(name)} - {median}) / {span}, 0D)"
 
     slots = [f"z{place}" for place in range(len(spec.features))]
-    sums = ", ".join(f"sum({slot})" for slot in slots)
-    products = ", ".join(f"sum({a} * {b})" for i, a in enumerate(slots) for b in slots[: i + 1])
+    products = ", ".join(f"sum(z * {slot})" for slot in slots)
     totals = (
         members.selectExpr("_subset", quoted(spec.period), *map(centred, spec.features))
         .toDF("subset", "period", *slots)
-        .groupBy("subset")
+        .selectExpr("*", f"posexplode(array({', '.join(slots)})) AS (place, z)")
+        .groupBy("subset", "place")
         .agg(
             F.count("*").alias("rows"),
             F.max("period").alias("last_period"),
-            F.expr(f"array({sums})").alias("sums"),
+            F.sum("z").alias("total"),
             F.expr(f"array({products})").alias("products"),
         )
     )
-    return {row.subset: row for row in totals.collect()}
+    by_feature: list[dict[str, Row]] = [{} for _ in scales]
+    for row in totals.collect():
+        by_feature[row.subset][spec.features[row.place]] = row
+    return by_feature
 
 
 def _from_sums(
-    totals: Row | None, spec: PanelSpec, scales: Mapping[str, FeatureScale]
+    spec: PanelSpec, scales: Mapping[str, FeatureScale], sums: Mapping[str, Row]
 ) -> PanelStatistics:
-    if totals is None:
+    if not scales:
         return PanelStatistics(0, None, (), np.zeros((0, 0)))
-    places = [spec.features.index(name) for name in scales]
-    sums = np.array(totals.sums)[places]
-    products = symmetric_matrix(totals.products, len(spec.features))[np.ix_(places, places)]
-    covariance = (products - np.outer(sums, sums) / totals.rows) / max(totals.rows - 1, 1)
-    return PanelStatistics(totals.rows, totals.last_period, tuple(scales.values()), covariance)
+    lines, places = [sums[name] for name in scales], [spec.features.index(name) for name in scales]
+    rows, last_period = lines[0].rows, lines[0].last_period
+    totals = np.array([line.total for line in lines])
+    products = np.array([line.products for line in lines])[:, places]
+    covariance = (products - np.outer(totals, totals) / rows) / max(rows - 1, 1)
+    return PanelStatistics(rows, last_period, tuple(scales.values()), covariance)

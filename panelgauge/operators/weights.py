@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from panelgauge.errors import NothingToScore
 from panelgauge.functions.text import quoted
-from panelgauge.operators.statistics import symmetric_matrix
 
 LOADING_TIE = 1e-12
 
@@ -83,7 +82,9 @@ def weights_by_group(filled: DataFrame, features: Sequence[str], by: Sequence[st
 def _weights_from_moments(ranges: pd.Series, covariances: pd.Series) -> pd.Series:
     def weights(spans: np.ndarray, triangle: np.ndarray) -> np.ndarray:
         stretch = np.divide(1.0, spans, out=np.zeros(len(spans)), where=spans > 0)
-        scaled = symmetric_matrix(triangle, len(spans)) * np.outer(stretch, stretch)
-        return principal_components(scaled).weights
+        rows, columns = np.tril_indices(len(spans))
+        covariance = np.zeros((len(spans), len(spans)))
+        covariance[rows, columns] = covariance[columns, rows] = triangle
+        return principal_components(covariance * np.outer(stretch, stretch)).weights
 
     return pd.Series(list(map(weights, ranges, covariances)))

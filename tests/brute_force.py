@@ -30,6 +30,19 @@ def scores(panel: pd.DataFrame, entity: str, features: list[str]) -> pd.DataFram
     return filled.assign(score=np.round(scale(values) @ weights(values) * 100, 2))
 
 
+def movers(scored: pd.DataFrame) -> list[tuple]:
+    """The rows of the movers table for a table of country scores."""
+    named = scored.dropna(subset="country_name")
+    first, last = (named[named.year == year] for year in (named.year.min(), named.year.max()))
+    rows = [
+        (row.country_code, row.country_name_x, row.score_x, row.score_y)
+        for row in first.merge(last, on="country_code").itertuples()
+    ]
+    gains = [(*row, round(row[3] - row[2], 2)) for row in rows]
+    gains.sort(key=lambda row: (-row[4], row[0]))
+    return [(place, *row) for place, row in enumerate(gains[:10], start=1)]
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
 

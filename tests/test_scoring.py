@@ -1,6 +1,7 @@
 """Filling, weights and scores: cases worked out by hand, laws, and a brute-force version."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,20 @@ def test_units_origins_and_partitioning_change_no_score(spark, sample_dir, clust
     assert_same_rows(score_panel(panel, COUNTRIES).rows, defined(sample_dir, "composite_score"))
 
 
+def test_a_wide_panel_equals_brute_force(spark):
+    chance = np.random.default_rng(8)
+    values = chance.normal(size=(300, 30)) @ chance.normal(size=(30, 30))
+    values[chance.random(values.shape) < 0.4] = np.nan
+    features = [f"measure {place}" for place in range(30)]
+    panel = pd.DataFrame(values, columns=features)
+    panel["entity"], panel["period"] = divmod(panel.index, 3)
+
+    rows = spark.createDataFrame(pa.Table.from_pandas(panel))
+    scored = score_panel(rows, PanelSpec("entity", "period", tuple(features)))
+    expected = brute_force.scores(panel, "entity", features)
+    assert_same_rows(scored.rows, pa.Table.from_pandas(expected, preserve_index=False))
+
+
 def test_a_saved_model_scores_new_rows_without_clipping(spark):
     fitted = score_panel(one_period(spark, CROSS), XY).model
     model = ScoreModel.from_frame(fitted.to_frame(spark).orderBy(F.desc("feature")))
