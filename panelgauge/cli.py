@@ -92,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--stop-after", help="a step, such as rescore/scores")
     add(_reports, data=False)
     add(_refresh)
+    add(_views, data=False)
     add(_export)
     sub = add(_update)
     sub.add_argument("kind", choices=UPDATES)
@@ -165,6 +166,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return serving.dashboard_refresh(spark, options.data, options.warehouse)
 
 
+def _views(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Define views in the catalog through which a dashboard always sees the latest results."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.attach(serving.LIVE_VIEWS.values())
+    serving.expose_live_views(warehouse)
+    return spark.sql(f"SHOW VIEWS IN {warehouse.database} LIKE 'live_*'")
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Export the panel, the scores and the movers as CSV."""
     return serving.csv_export(spark, options.data, options.warehouse)

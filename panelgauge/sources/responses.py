@@ -113,21 +113,30 @@ def _records(opened: DataFrame, feed: str, schema: str, keep_text: bool) -> Data
     A list is parsed in one go. Only if it holds something that is no object, which would void the
     whole list, are its records parsed one by one.
     """
-    texts = F.from_json("listing", "ARRAY<STRING>")
-    records = F.coalesce(
-        F.from_json("listing", f"ARRAY<STRUCT<{schema}>>"),
-        F.transform(texts, lambda text: F.from_json(text, schema)),
-        F.array(F.lit(None)),
-    )
+    parsed = _compute_once(opened, _objects=F.from_json("listing", f"ARRAY<STRUCT<{schema}>>"))
+    texts = _record_texts(only_objects=F.isnotnull("_objects"))
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, schema))
+    records = F.coalesce("_objects", one_by_one, F.array(F.lit(None)))
     raw = F.coalesce(texts, F.array("body")) if keep_text else F.array().cast("array<string>")
     pairs = F.posexplode(F.arrays_zip(records.alias("record"), raw.alias("raw")))
     kept = [name for name in opened.columns if name not in ("body", "listing", "pages_announced")]
     number = F.when(is_usable(), F.col("_place") + 1)
-    return opened.select(*kept, pairs.alias("_place", "_pair")).select(
+    return parsed.select(*kept, pairs.alias("_place", "_pair")).select(
         *kept, F.lit(feed).alias("feed"), number.alias("record_no"), "_pair.*"
     )
 
 
+def _record_texts(only_objects: Column) -> Column:
+    """The JSON text of each record. Spark unquotes one that is a string, which is undone here."""
+
+    def requoted(text: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+
+    texts = F.from_json("listing", "ARRAY<STRING>")
+    values = F.coalesce(F.try_parse_json("listing").cast("array<variant>"), F.array())
+    return F.when(only_objects, texts).otherwise(F.zip_with(texts, values, requoted))
+
+
 def triage_countries(opened: DataFrame, *, keep_text: bool = True) -> DataFrame:
     """Flatten opened pages of the country list to `code`, `name`, `region` and `income_level`."""
     code = F.col("record.id")

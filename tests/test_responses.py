@@ -61,6 +61,7 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         '{"countryiso3code": "", "date": "x", "value": null}': "no_value",
         "null": "no_value",
         "[1]": "no_value",
+        json.dumps('{"countryiso3code": "A", "date": 2013, "value": 0}'): "no_value",
         '{"date": "x", "value": "x"}': "no_code",
         '{"countryiso3code": "A", "date": 2017.0, "value": "x"}': "bad_year",
         '{"countryiso3code": "A", "date": "1999", "value": ""}': "bad_value",
@@ -70,6 +71,8 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
     }
     triaged = responses.triage_figures(opened(spark, [f"[{{}}, [{', '.join(reasons)}]]"]))
     assert tuples(triaged, "record_no", "reason") == list(enumerate(reasons.values(), start=1))
+    texts = [json.loads(raw) for (raw,) in tuples(responses.bad_records(triaged), "raw_record")]
+    assert texts[:4] == [json.loads(text) for text, reason in reasons.items() if reason][:4]
 
 
 def test_aggregates_are_told_from_countries_exactly(spark):
