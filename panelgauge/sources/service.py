@@ -104,7 +104,16 @@ class _CallReader(DataSourceReader):
         pending, size = [], 0
         for call in self._calls(partition.value):
             answer = self.service.call(call)
-            pending.append({**vars(call), **vars(answer), "fetched_at": datetime.now(UTC)})
+            pending.append(
+                {
+                    "request_id": call.request_id,
+                    "indicator_code": answer.indicator_code or call.indicator_code,
+                    "page_no": call.page_no,
+                    "http_status": answer.http_status,
+                    "fetched_at": datetime.now(UTC),
+                    "body": answer.body,
+                }
+            )
             size += len(answer.body or "")
             if size >= BATCH_CHARACTERS or len(pending) >= CALLS_PER_TASK:
                 yield pyarrow.RecordBatch.from_pylist(pending, self.schema)

@@ -23,10 +23,15 @@ class Call:
 
 @dataclass(frozen=True)
 class Answer:
-    """What came back, as it was sent. Both fields are None if nothing did."""
+    """What came back, as it was sent; None throughout if nothing did.
+
+    A transport that knows which indicator was actually served may say so. Otherwise the answer is
+    filed under the one that was asked for.
+    """
 
     http_status: int | None = None
     body: str | None = None
+    indicator_code: str | None = None
 
 
 # Takes the call, the years wanted and a timeout in seconds. It is pickled and runs in the tasks.

@@ -217,6 +217,9 @@ def _indicator_pages(chance: random.Random) -> list[tuple]:
                 fetched_at = START + timedelta(hours=chance.randrange(3))
                 page_id = len(rows) + 1
                 rows.append((page_id, request_id, indicator, page_no, status, fetched_at, body))
+    for page_no, indicator in enumerate(INDICATORS[:2], start=1):
+        body = json.dumps([{"pages": 2}, [record() for _ in range(20)]])
+        rows.append((len(rows) + 1, -7, indicator, page_no, 200, START, body))
     return rows[::-1]
 
 

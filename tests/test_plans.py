@@ -90,3 +90,13 @@ def test_a_cluster_must_name_its_shared_folder():
     session = SimpleNamespace(sparkContext=context, conf=settings)
     assert runtime.scratch_path(session, "calls").startswith("hdfs:///shared/calls-")
     assert chosen == ["hdfs:///shared/"]
+
+
+def test_a_local_session_may_do_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime.tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and folder.startswith(str(tmp_path))
