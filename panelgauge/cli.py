@@ -15,6 +15,8 @@ from panelgauge.errors import PanelError
 from panelgauge.jobs import charts, download, full_run, ingest, maintenance, report_pack, serving
 from panelgauge.jobs.rescore import rescore_stored_facts, write_rescore
 from panelgauge.plans.registry import QUERIES
+from panelgauge.reporting import measures
+from panelgauge.reporting.slicers import Slicers
 from panelgauge.runtime import build_session
 from panelgauge.sources import tables
 from panelgauge.sources.catalog import Catalog
@@ -32,6 +34,19 @@ UPDATES = {
     "append": maintenance.append_facts,
     "upsert": maintenance.upsert_facts,
 }
+CARDS = {
+    "cards": measures.cards,
+    "period_change": measures.period_change,
+    "top_entity": measures.top_entity,
+}
+VISUALS = {
+    "entity_means": measures.entity_means,
+    "score_bands": measures.score_bands,
+    "trend": measures.trend,
+    "segment_counts": measures.segment_counts,
+    "tier_by_segment": measures.tier_by_segment,
+    "scatter": measures.scatter,
+}
 STREAM_INPUTS = {
     "parse": tables.INDICATOR_PAGES,
     "dimension": tables.COUNTRY_PAGES,
@@ -106,6 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
     sub.add_argument("--files-per-batch", type=int)
     add(_query, warehouse=False).add_argument("name", choices=QUERIES, metavar="name")
+    sub = add(_measure, data=False)
+    sub.add_argument("name", choices=["rows", *CARDS, *VISUALS])
+    sub.add_argument("--years", nargs="+", type=int, default=())
+    for slicer in ("--regions", "--income-levels", "--countries"):
+        sub.add_argument(slicer, nargs="+", default=())
+    sub.add_argument("--search", default="", help="text that the country's name must contain")
+    sub.add_argument(
+        "--by", nargs="+", choices=["region", "income_level"], default=(), help="split a card"
+    )
     add(_sql, data=False).add_argument("statement")
     sub = add(_tables, data=False)
     sub.add_argument("--superseded", action="store_true", help="print the folders no longer in use")
@@ -213,6 +237,19 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return QUERIES[options.name](spark, options.data)
 
 
+def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show a card or visual of the dashboard from the stored scores, under the given slicers."""
+    scores = Warehouse(spark, options.warehouse).read(tables.FACT_SCORES)
+    slicers = Slicers(
+        options.years, options.regions, options.income_levels, options.countries, options.search
+    )
+    if options.name in CARDS:
+        return CARDS[options.name](scores, slicers.as_selection(spark), options.by)
+    if options.name in VISUALS:
+        return VISUALS[options.name](slicers.apply(scores), Slicers().as_selection(spark))
+    return slicers.apply(scores)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a SQL statement on the star schema."""
     release = Warehouse(spark, options.warehouse).current()

@@ -1,4 +1,7 @@
-"""The dashboard's cards and visuals, each computed for every row of a table of saved selections."""
+"""The dashboard's cards and visuals, each computed for every row of a table of saved selections.
+
+The cards can also be broken down `by` attributes of the countries, such as the region.
+"""
 
 from __future__ import annotations
 
@@ -22,11 +25,11 @@ MAX_BROADCAST_TOPS = 1_000_000
 SEGMENT_HEADINGS = ("fragile", "developing", "transition", "emerging", "high_income")
 
 
-def cards(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def cards(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, distinct countries and the rounded mean score of each selection."""
     measured = (
         slice_rows(scores, selections)
-        .groupBy("selection_id")
+        .groupBy("selection_id", *by)
         .agg(
             _row_count(),
             F.count_distinct("country_code").alias("countries_tracked"),
@@ -36,27 +39,27 @@ def cards(scores: DataFrame, selections: DataFrame) -> DataFrame:
     return _for_every(selections, measured, zeros=["row_count", "countries_tracked"])
 
 
-def period_change(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def period_change(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean score of each selection's last year against that of the year before.
 
     The year before obeys every slicer but the one on years, so that one is applied last.
     """
     any_year = selections.withColumn("slice_years", F.lit(None).cast("array<int>"))
-    yearly = _yearly_means(slice_rows(scores, any_year), ["selection_id"])
+    yearly = _yearly_means(slice_rows(scores, any_year), ["selection_id", *by])
     chosen = (
         yearly.join(selections.select("selection_id", "slice_years"), "selection_id")
         .where(passes_list("slice_years"))
-        .select("selection_id", "year", "avg_current", "avg_previous", "score_change")
+        .select("selection_id", *by, "year", "avg_current", "avg_previous", "score_change")
     )
-    current = last_per_key(chosen, ["selection_id"], ["year"])
+    current = last_per_key(chosen, ["selection_id", *by], ["year"])
     return _for_every(selections, current.withColumnRenamed("year", "current_year"))
 
 
-def top_entity(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def top_entity(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The best scorer of each selection's last year, and how many rows tie with it."""
     sliced = slice_rows(scores, selections)
-    yearly = sliced.groupBy("selection_id", "year").agg(F.max("score").alias("score"))
-    best = _tied_rows(sliced, last_per_key(yearly, ["selection_id"], ["year"]))
+    yearly = sliced.groupBy("selection_id", *by, "year").agg(F.max("score").alias("score"))
+    best = _tied_rows(sliced, last_per_key(yearly, ["selection_id", *by], ["year"]))
     renamed = best.withColumnsRenamed({"year": "current_year", "score": "top_score"})
     return _for_every(selections, renamed, zeros=["tied_rows"])
 
@@ -239,8 +242,11 @@ def _yearly_means(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def _tied_rows(rows: DataFrame, tops: DataFrame) -> DataFrame:
     """For each of `tops`: how many rows equal it, and their first name that isn't blank."""
     name = F.when(F.trim("country_name") != "", F.col("country_name"))
+    # Compared as structs, in which a null attribute equals a null one.
+    key = F.struct(*tops.columns)
+    wanted = broadcast_if_small(tops.select(key.alias("_top")), MAX_BROADCAST_TOPS)
     return (
-        rows.join(broadcast_if_small(tops, MAX_BROADCAST_TOPS), tops.columns)
+        rows.join(wanted, key == F.col("_top"), "left_semi")
         .groupBy(*tops.columns)
         .agg(F.count("*").alias("tied_rows"), F.min(name).alias("top_country"))
     )

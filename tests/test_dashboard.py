@@ -61,6 +61,22 @@ def test_cards_look_at_the_last_selected_year(spark, scores, years, change, top)
     assert_same_rows(measures.top_entity(scores, selection), [(7, *top)])
 
 
+def test_cards_can_be_broken_down_with_null_as_a_group(spark, scores):
+    everything, by = Slicers().as_selection(spark), ["region"]
+    assert_same_rows(
+        measures.cards(scores, everything, by).drop("selection_id"),
+        [("North", 4, 2, 52.5), (None, 1, 1, 60.0), ("South", 2, 2, 10.01)],
+    )
+    assert_same_rows(
+        measures.period_change(scores, everything, by).select(*by, "current_year", "score_change"),
+        [("North", 2, 5.0), (None, 2, None), ("South", 4, None)],
+    )
+    assert_same_rows(
+        measures.top_entity(scores, everything, by).drop("selection_id"),
+        [("North", 2, 60.0, 1, "Beta"), (None, 2, 60.0, 1, None), ("South", 4, 10.02, 1, None)],
+    )
+
+
 def test_cards_round_a_tie_up_and_reports_round_it_to_even(spark, scores):
     selection = Slicers(regions=["South"]).as_selection(spark)
     assert tuples(measures.cards(scores, selection)) == [(1, 2, 2, 10.01)]
