@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,28 +13,24 @@ from panelgauge.runtime import broadcast_if_small
 MAX_BROADCAST_STEPS = 1_000_000
 
 
-def with_ranks(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ranks by falling `value`; ties share a rank and leave a gap.
+def with_rank(rows: DataFrame, name: str, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add each row's rank by falling `value`; ties share a rank and leave a gap.
 
-    `scopes` maps each new column to the columns it ranks within, where null is a group like any
-    other. `value` must be coarse: a two-decimal score has at most 10,001 different values. The
-    windows run over the counts of those values rather than over the rows, which then look up their
-    ranks.
+    Ranks count `within` groups, of which null is one like any other. `value` must be coarse: a
+    two-decimal score has at most 10,001 different values. The window runs over the counts of those
+    values rather than over the rows, which then look up their ranks.
     """
-    keys = [*dict.fromkeys(name for scope in scopes.values() for name in scope), value]
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-
-    ranks = []
-    for name, scope in scopes.items():
-        falling = Window.partitionBy(*scope).orderBy(F.desc(value))
-        at_least = F.sum("_rows").over(falling)
-        tied = F.sum("_rows").over(falling.rangeBetween(Window.currentRow, Window.currentRow))
-        ranks.append((at_least - tied + 1).alias(name))
-    ladder = counts.select(*[F.col(key).alias(f"_{key}") for key in keys], *ranks)
-
+    keys = [*within, value]
+    falling = Window.partitionBy(*within).orderBy(F.desc(value))
+    rank = F.sum("_rows").over(falling) - F.col("_rows") + 1
+    ladder = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .select(*[F.col(key).alias(f"_{key}") for key in keys], rank.alias(name))
+    )
     same_step = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
     ranked = rows.join(broadcast_if_small(ladder, MAX_BROADCAST_STEPS), same_step)
-    return ranked.select(*rows.columns, *scopes)
+    return ranked.select(*rows.columns, name)
 
 
 def top_rows(rows: DataFrame, value: str, tie_break: str, count: int) -> DataFrame:

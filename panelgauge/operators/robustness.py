@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelgauge.functions.numbers import exact_mean, round_half_even
 from panelgauge.operators.impute import has_figures, prefill
 from panelgauge.operators.periods import period_bounds
-from panelgauge.operators.ranking import with_ranks
+from panelgauge.operators.ranking import with_rank
 from panelgauge.operators.scoring import ScoreModel
 from panelgauge.operators.statistics import PanelStatistics, Subset, subset_statistics
 from panelgauge.runtime import literal_frame, materialize
@@ -73,8 +73,8 @@ def feature_sensitivity(panel: DataFrame, spec: PanelSpec) -> DataFrame:
         .select("score", F.posexplode("refits").alias("place", "refit"))
         .where(F.isnotnull("refit"))
     )
-    ranked = with_ranks(pairs, "score", {"rank": ["place"]})
-    ranked = with_ranks(ranked, "refit", {"refit_rank": ["place"]})
+    ranked = with_rank(pairs, "rank", "score", ["place"])
+    ranked = with_rank(ranked, "refit_rank", "refit", ["place"])
 
     shift = round_half_even(F.abs(F.col("score") - F.col("refit")))
     rank_shift = F.abs(F.col("rank") - F.col("refit_rank"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelgauge.operators.ranking import with_ranks
+from panelgauge.operators.ranking import with_rank
 from panelgauge.operators.scoring import score_panel
 from panelgauge.sources.sales import CUSTOMERS, customer_attributes, customer_panel
 from panelgauge.sources.tables import CUSTOMER, LINEITEM, NATION, ORDERS, REGION, read_input
@@ -19,7 +19,7 @@ def customer_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_panel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the latest year, ranked by their composite score."""
     latest = score_panel(customer_year_panel(spark, data_dir), CUSTOMERS).latest
-    ranked = with_ranks(latest.select(*CUSTOMERS.key, "score"), "score", {"global_rank": []})
+    ranked = with_rank(latest.select(*CUSTOMERS.key, "score"), "global_rank", "score")
     tables = (read_input(spark, data_dir, table) for table in (CUSTOMER, NATION, REGION))
     return ranked.join(customer_attributes(*tables), "entity_id", "left").select(
         "entity_id", "entity_name", "region", "tier", "year", "score", "global_rank"

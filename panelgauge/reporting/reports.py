@@ -11,7 +11,7 @@ from panelgauge.economy import COUNTRIES
 from panelgauge.functions.numbers import exact_mean, finite, round_half_even, rounded_mean
 from panelgauge.operators.movers import MOVERS
 from panelgauge.operators.periods import period_before
-from panelgauge.operators.ranking import top_rows, with_ranks
+from panelgauge.operators.ranking import top_rows, with_rank
 
 LEADERS = 30
 COUNTRY = ["country_code", "country_name"]
@@ -31,7 +31,7 @@ MISSING_HEADINGS = {
 def ranking(latest: DataFrame) -> DataFrame:
     """All countries by falling score; ties share a rank."""
     rows = latest.select(*COUNTRY, "region", "income_level", "score", "segment_name")
-    return with_ranks(rows, "score", {"global_rank": []}).orderBy("global_rank", "country_code")
+    return with_rank(rows, "global_rank", "score").orderBy("global_rank", "country_code")
 
 
 def region_summary(latest: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def completeness(facts: DataFrame) -> DataFrame:
 def rank_history(scores: DataFrame) -> DataFrame:
     """Each country's overall and regional rank in every year, and its change over that year."""
     rows = scores.select(*COUNTRIES.key, "region", "score")
-    ranked = with_ranks(rows, "score", {"global_rank": ["year"], "region_rank": ["year", "region"]})
+    ranked = with_rank(rows, "global_rank", "score", ["year"])
+    ranked = with_rank(ranked, "region_rank", "score", ["year", "region"])
     score_before = period_before("score", ["country_code"], "year")
     rank_before = period_before("global_rank", ["country_code"], "year")
     return ranked.withColumns(
@@ -125,7 +126,7 @@ def regional_improvers(changes: DataFrame, count: int = MOVERS) -> DataFrame:
     """Each region's most improved countries among `endpoint_changes`; ties at the edge all stay."""
     rows = changes.select(*COUNTRY, "region", *MOVEMENT)
     return (
-        with_ranks(rows, "improvement", {"region_rank": ["region"]})
+        with_rank(rows, "region_rank", "improvement", ["region"])
         .where(F.col("region_rank") <= count)
         .withColumn("region_rank", F.col("region_rank").cast("int"))
     )

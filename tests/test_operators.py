@@ -71,14 +71,20 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, cluster_like, c
     assert [number for number, _ in numbered] == list(range(41, 41 + count))
 
 
-def test_ranks_equal_pandas_with_a_large_tie_and_null_groups(spark, cluster_like):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_ranks_equal_pandas_with_a_large_tie_and_null_groups(
+    spark, cluster_like, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_STEPS", broadcast_limit)
     chance = random.Random(1)
     rows = [
         (n, chance.choice("AB"), chance.choice([1, 2, None]), chance.choice([50, n % 97]) / 4)
         for n in range(900)
     ]
     frame = literal_frame(spark, rows, "n INT, a STRING, b INT, score DOUBLE")
-    found = ranking.with_ranks(frame, "score", {"overall": [], "in_a": ["a"], "in_ab": ["a", "b"]})
+    found = frame
+    for name, within in {"overall": [], "in_a": ["a"], "in_ab": ["a", "b"]}.items():
+        found = ranking.with_rank(found, name, "score", within)
 
     table = pd.DataFrame(rows, columns=frame.columns).assign(everything=0)
     expected = [

@@ -8,7 +8,7 @@ import pytest
 from panelgauge import runtime
 from panelgauge.errors import PanelError, TooManyRows
 from panelgauge.operators.periods import latest_period
-from panelgauge.operators.ranking import with_ranks
+from panelgauge.operators.ranking import with_rank
 from panelgauge.plans import dashboard, deliveries, facts, scores
 from panelgauge.reporting.slicers import Slicers
 from panelgauge.sources.tables import FACT_ECONOMIC, read_input
@@ -52,7 +52,7 @@ def test_slicers_are_an_equi_join(spark, awkward_dir, cluster_like):
 
 def test_ranked_rows_are_neither_shuffled_nor_sorted(spark, cluster_like):
     rows = spark.range(1000).selectExpr("id", "id div 10 AS score")
-    ranked = with_ranks(rows, "score", {"rank": []})
+    ranked = with_rank(rows, "rank", "score")
     assert shuffles(ranked) == [] and "Sort" not in plan_of(ranked)
 
 
