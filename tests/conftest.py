@@ -12,8 +12,6 @@ from tests import awkward
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
