@@ -1,4 +1,4 @@
-"""Downloading from the remote service. Responses are landed as sent, for the ingest to judge."""
+"""Downloading from the remote service. Responses are landed as sent, for the ingest to check."""
 
 from __future__ import annotations
 
@@ -56,8 +56,8 @@ def resume_download(spark: SparkSession, service: PagedService, landing_dir: str
     """
 
     def lacking() -> DataFrame:
-        judged = opened_pages(spark, landing_dir, INDICATOR_PAGES).drop("body", "listing")
-        return materialize(responses.lacking_pages(materialize(judged)))
+        checked = opened_pages(spark, landing_dir, INDICATOR_PAGES).drop("body", "listing")
+        return materialize(responses.lacking_pages(materialize(checked)))
 
     for wave in (F.col("page_no") == 1, F.col("page_no") > 1):
         _land(fetch_pages(lacking().where(wave), service), landing_dir, INDICATOR_PAGES)

@@ -19,9 +19,9 @@ from panelgauge.sources.warehouse import Warehouse
 
 
 def response_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Judge every landed page; failed and malformed ones are quarantined with their bodies."""
+    """Check every landed page; failed and malformed ones are quarantined with their bodies."""
 
-    def judge(feed: str, table: Table) -> DataFrame:
+    def check(feed: str, table: Table) -> DataFrame:
         return opened_pages(spark, data_dir, table).select(
             F.lit(feed).alias("feed"),
             "page_id",
@@ -31,7 +31,7 @@ def response_audit(spark: SparkSession, data_dir: str, root: str | None = None)
             F.when(~responses.is_usable(), F.col("body")).alias("body"),
         )
 
-    both = judge("countries", COUNTRY_PAGES).union(judge("indicators", INDICATOR_PAGES))
+    both = check("countries", COUNTRY_PAGES).union(check("indicators", INDICATOR_PAGES))
     audit = materialize(both)
     unusable = audit.where(~responses.is_usable()).withColumnRenamed("verdict", "reason")
     with Warehouse(spark, root).publishing() as draft:

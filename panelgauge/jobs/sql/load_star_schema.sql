@@ -1,7 +1,7 @@
--- uses: judged_figures, parse_entities
+-- uses: checked_figures, parse_entities
 WITH winners AS (
     SELECT *
-    FROM judged_figures JOIN indicator_catalog USING (indicator_code)
+    FROM checked_figures JOIN indicator_catalog USING (indicator_code)
     WHERE is_core AND reason IS NULL
     QUALIFY 1 = row_number() OVER (
         PARTITION BY indicator_code, country_code, year

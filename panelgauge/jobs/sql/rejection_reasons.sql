@@ -1,5 +1,5 @@
 -- The rejected records without their raw text, whose layout is free.
--- uses: judged_figures
+-- uses: checked_figures
 SELECT page_id, record_no, indicator_code, country_code, reason
-FROM judged_figures
+FROM checked_figures
 WHERE reason IS NOT NULL

@@ -1,7 +1,7 @@
--- uses: judged_pages
+-- uses: checked_pages
 SELECT
     feed,
     page_id,
     verdict,
     (CASE verdict WHEN 'ok' THEN len(records) WHEN 'empty' THEN 0 END)::INT AS records
-FROM judged_pages
+FROM checked_pages

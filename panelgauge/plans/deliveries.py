@@ -24,7 +24,7 @@ TAILS_AND_QUARTILES = (1, 25, 50, 75, 99)
 
 
 def opened_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of landed pages, judged. Parsing costs far more than reading, so all cores help."""
+    """A table of landed pages, checked. Parsing costs far more than reading, so all cores help."""
     return responses.open_pages(spread(read_input(spark, data_dir, table), "page_id"))
 
 
@@ -45,8 +45,8 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each download still lacks, so that only those are fetched again."""
-    judged = materialize(opened_pages(spark, data_dir, INDICATOR_PAGES).drop("body", "listing"))
-    return responses.lacking_pages(judged).drop("indicator_code")
+    checked = materialize(opened_pages(spark, data_dir, INDICATOR_PAGES).drop("body", "listing"))
+    return responses.lacking_pages(checked).drop("indicator_code")
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:

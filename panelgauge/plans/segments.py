@@ -60,7 +60,7 @@ def segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost of two to eight segments, to judge whether five suits the data."""
+    """The cost of two to eight segments, to see whether five suits the data."""
     return sweep_segment_counts(scored_countries(spark, data_dir, names=False), SWEPT_COUNTS)
 
 

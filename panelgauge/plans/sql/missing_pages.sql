@@ -1,6 +1,6 @@
--- uses: judged_pages
+-- uses: checked_pages
 WITH landed AS (
-    SELECT *, verdict IN ('ok', 'empty') AS usable FROM judged_pages WHERE feed = 'indicators'
+    SELECT *, verdict IN ('ok', 'empty') AS usable FROM checked_pages WHERE feed = 'indicators'
 ), requests AS (
     SELECT request_id, greatest(max(pages_announced) FILTER (usable), 1) AS pages_expected
     FROM landed

@@ -1,4 +1,4 @@
-"""Landed JSON responses: judging pages, and flattening their records into typed rows.
+"""Landed JSON responses: checking pages, and flattening their records into typed rows.
 
 A good body is `[header, [record, ...]]`. Nothing here fails on bad input, and nothing is dropped
 silently: `triage_*` gives every bad page and every record a row, with a `reason` unless it is
@@ -41,7 +41,7 @@ def is_usable() -> Column:
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
-    """Judge each page as `failed`, `malformed`, `empty` or `ok`.
+    """Tell whether each page is `failed`, `malformed`, `empty` or `ok`.
 
     Adds that `verdict` and, for usable pages, `listing` (the list of records as JSON text) and
     `pages_announced` (the header's page count).

@@ -1,4 +1,4 @@
-"""Judging pages and records. The bodies here, the broken ones too, are made up for the tests."""
+"""Checking pages and records. The bodies here, the broken ones too, are made up for the tests."""
 
 import json
 
