@@ -29,8 +29,10 @@ SEED = 42
 MAX_ITERATIONS = 300
 REPRODUCIBLE_ITERATIONS = 100
 
-# A seeded run has settled when at most this share of the points would still change group.
+# A seeded run has settled when at most this share of the points would still change group, and that
+# would save at most this share of the cost. A few remote points can hold much of it.
 SETTLED_SHARE = 0.005
+SETTLED_SAVING = 0.0005
 
 # With more partitions than this, their sums are added up by the cluster before being collected.
 DIRECT_PARTITIONS = 64
@@ -163,7 +165,9 @@ class _Points:
         for _ in range(limit - 1):
             steps = self._scan([(splits[run].means, splits[run].centres) for run in running])
             for run, (split, moved) in zip(list(running), steps):
-                settled = moved <= settled_share * split.sizes.sum()
+                few_move = moved <= settled_share * split.sizes.sum()
+                saves_little = split.cost >= splits[run].cost * (1 - SETTLED_SAVING)
+                settled = not moved or (few_move and saves_little)
                 if settled or (keep_groups and not split.sizes.all()):
                     running.remove(run)
                 else:

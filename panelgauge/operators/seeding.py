@@ -20,6 +20,7 @@ from panelgauge.functions.geometry import nearest_of, squared_distances
 from panelgauge.functions.numbers import add_up
 
 CORESET_SIZE = 2048
+DRAWS_PER_CENTRE = 4
 POLISH_STEPS = 50
 HASH_VALUES = 2**52
 
@@ -66,11 +67,16 @@ class Coreset:
         return np.array(axes).T
 
     def _spread_out(self, groups: int, random: np.random.Generator) -> np.ndarray:
-        chosen: list[int] = []
-        chances = self.weights
-        for _ in range(groups):
-            chosen.append(random.choice(self.size, p=chances / chances.sum()))
-            chances = self.weights * nearest_of(self.points, self.points[:, chosen].T)[1]
+        """Greedy k-means++: draw a few points by their cost, and add the one that saves most."""
+
+        def costs(centres: list[int]) -> np.ndarray:
+            return self.weights * nearest_of(self.points, self.points[:, centres].T)[1]
+
+        chosen = [random.choice(self.size, p=self.weights / self.weights.sum())]
+        while len(chosen) < groups:
+            chances = costs(chosen)
+            drawn = random.choice(self.size, DRAWS_PER_CENTRE, p=chances / chances.sum())
+            chosen.append(min(drawn, key=lambda point: costs([*chosen, point]).sum()))
         return self.points[:, chosen].T
 
     def _polish(self, guess: np.ndarray) -> np.ndarray:
