@@ -76,6 +76,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later scans skip columns and partitions.
+
+    The new folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    system, location = locate(spark, path)
+    system.deleteOnExit(location)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     """Compute a join's smaller side, and mark it for broadcast only if its counted size allows.
 

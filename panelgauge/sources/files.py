@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from panelgauge.functions.text import quoted
-from panelgauge.runtime import literal_frame
+from panelgauge.runtime import literal_frame, locate
 from panelgauge.sources.tables import Table
 
 # RFC 4180 in UTF-8: quotes are doubled, fields may span lines, and no white space is trimmed.
@@ -60,24 +60,24 @@ def folders_query(spark: SparkSession, table: Table, paths: Sequence[str]) -> st
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     found = system.globStatus(location)
     return found[len(found) - 1].getPath().toString() if found else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    system, pattern = _locate(spark, f"{folder}/*")
+    system, pattern = locate(spark, f"{folder}/*")
     return [entry.getPath().getName() for entry in system.globStatus(pattern) or ()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -87,7 +87,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a file appear with its whole content at once. False if the name is taken."""
-    system, target = _locate(spark, path)
+    system, target = locate(spark, path)
     pending = target.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
@@ -95,8 +95,3 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     return not system.exists(target) and system.rename(pending, target)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
