@@ -35,6 +35,21 @@ def add_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
+def with_own_columns(
+    docs: DataFrame, apply: Callable[[DataFrame], DataFrame], text: Column | None = None
+) -> DataFrame:
+    """Run an operator on `doc_id` and `text`, and return its rows with the input's columns.
+
+    The other columns ride along under neutral names, so that the operator replaces none of them.
+    With `text`, that becomes the new text, and `n_chars` its length.
+    """
+    kept = ("doc_id", "text")
+    neutral = [name if name in kept else f"_{place}" for place, name in enumerate(docs.columns)]
+    changed = {} if text is None else {"text": text, "n_chars": F.length(text).cast("long")}
+    columns = [changed.get(name, stand_in) for name, stand_in in zip(docs.columns, neutral)]
+    return apply(docs.toDF(*neutral)).select(*columns).toDF(*docs.columns)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once, however often and however deep it is used."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -49,6 +49,13 @@ def join_sparse(rows: DataFrame, partners: DataFrame, *key: str) -> DataFrame:
     return KeyFilter(partners, *key).maybe(rows).join(partners, list(key))
 
 
+def attach(rows: DataFrame, key: Column, extras: DataFrame, name: str) -> DataFrame:
+    """A left join that adds, as `name`, the second column of `extras`, whose first is the key."""
+    listed, theirs = KeyFilter(extras, extras.columns[0]), spare_name(rows, "_key")
+    joined = listed.maybe(rows, key).join(extras.toDF(theirs, name), key == F.col(theirs), "left")
+    return joined.drop(theirs).union(listed.surely_not(rows, key).withColumn(name, F.lit(None)))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` isn't among the `ids`, which are read twice."""
     listed, name = KeyFilter(ids, "doc_id"), spare_name(docs, "_listed")

@@ -20,9 +20,8 @@ from panelgauge.llm.arrays import (
     sliced_udf,
 )
 from panelgauge.llm.columns import add_fields, whole_text
-from panelgauge.llm.shingles import Words, mix
+from panelgauge.llm.shingles import WHITE_SPACE, Words, mix
 
-WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 FAMILIES = ("navigation", "boilerplate", "punctuation")
 

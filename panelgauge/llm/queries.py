@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgauge.llm import bpe
+from panelgauge.llm.decontamination import contamination
 from panelgauge.llm.language import fit_language_model
+from panelgauge.llm.near_duplicates import near_duplicate_groups
+from panelgauge.llm.personal_data import PERSONAL_PATTERNS, disclosing_terms, sanitise
+from panelgauge.llm.positional_index import PositionalIndex
 from panelgauge.llm.quality import FAMILIES, clean_lines
-from panelgauge.llm.tables import read_documents
+from panelgauge.llm.repeated_passages import remove_repeated_passages
+from panelgauge.llm.secret_scan import BASE_PATTERNS, fit_randomness, label_corpus, scan_secrets
+from panelgauge.llm.spans import Pattern, describe
+from panelgauge.llm.tables import BENCHMARK, read_documents
 from panelgauge.llm.token_store import TokenStore, write_token_store
 from panelgauge.llm.vocabulary import Vocabulary
 from panelgauge.runtime import scratch_path
+from panelgauge.sources.tables import read_input
 
 END_ID = 0
 
@@ -68,3 +78,64 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials or random-looking tokens, without their values."""
+    docs = read_documents(spark, data_dir)
+    return _span_report(scan_secrets(docs, fit_randomness(label_corpus(docs))), BASE_PATTERNS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or terms that give it away, without their values."""
+    docs = read_documents(spark, data_dir)
+    return _span_report(sanitise(docs, disclosing_terms(docs)), PERSONAL_PATTERNS)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the benchmark each document quotes, and how many more items it nearly quotes."""
+    index = PositionalIndex.build(read_documents(spark, data_dir), scratch_path(spark, "postings"))
+    return contamination(index, read_input(spark, data_dir, BENCHMARK)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it is kept."""
+    return near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that occurred before it, and the ranges that it lost."""
+    lengths = F.transform("removed", lambda lost: lost.end - lost.start)
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "has_repeats",
+        F.size("removed").cast("long").alias("n_removed"),
+        F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+        .cast("long")
+        .alias("removed_chars"),
+        "removed",
+        "clean_text",
+    )
+
+
+def _span_report(scanned: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """The spans of the fixed patterns, counted and hashed, and all spans written out."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda found: found.kind.isin(*kinds))
+
+    kinds = [pattern.kind for pattern in patterns]
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(describe(of_kinds(*kinds)), 256).alias("base_sha256"),
+        describe(F.col("spans")).alias("spans"),
+    )
