@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from panelgauge.errors import TooFewPoints
 from panelgauge.functions.geometry import nearest_centre, nearest_of
 from panelgauge.operators.quantiles import column_quantiles
-from panelgauge.operators.seeding import Coreset, draw_coreset
+from panelgauge.operators.seeding import first_cheapest, spread_out
 from panelgauge.runtime import materialize
 
 STARTS = 10
@@ -77,18 +77,30 @@ def best_of_starts(
 ) -> dict[int, Clustering]:
     """Split the rows into non-empty groups, for each count up to the number of distinct points.
 
-    Starts come from a small weighted summary. All of them are then measured on all points in one
-    scan, and the cheapest for each count is iterated on all points until it settles.
+    One start lies at evenly spaced percentiles, and the others are drawn by k-means++. All of them
+    are iterated on all points until they settle, and only then is the cheapest chosen.
     """
     with _distinct_points(rows, coordinates) as points:
-        coreset = draw_coreset(points.rows, points.axes, seed)
-        counts = sorted(count for count in set(group_counts) if count <= coreset.size)
+        distinct = points.rows.count()
+        counts = sorted(count for count in set(group_counts) if count <= distinct)
         if not counts:
             return {}
-        trials = points.split([c for count in counts for c in coreset.starts(count, starts, seed)])
-        best = [_cheapest([t for t in trials if len(t.centres) == count]) for count in counts]
-        fitted = points.iterate(best, SETTLED_SHARE, MAX_ITERATIONS, keep_groups=True)
-        return dict(zip(counts, _with_falling_costs(points, coreset, fitted)))
+        drawn = points.spread_out([np.zeros((0, len(coordinates)))] * (starts - 1), counts[-1], seed)
+        beginnings = _percentile_centres(rows, coordinates, counts)
+        beginnings += [centres[:count] for count in counts for centres in drawn]
+        runs = [
+            run if run.sizes.all() else _regrown(points, run, len(run.centres), seed)
+            for run in points.settle(beginnings)
+        ]
+
+        fitted: list[Clustering] = []
+        for count in counts:
+            rivals = [run for run in runs if len(run.centres) == count and run.sizes.all()]
+            best = rivals[first_cheapest([run.cost for run in rivals])]
+            if fitted and best.cost > fitted[-1].cost:
+                best = _regrown(points, fitted[-1], count, seed)
+            fitted.append(best)
+        return dict(zip(counts, fitted))
 
 
 def from_percentiles(rows: DataFrame, coordinates: Sequence[str], groups: int) -> Clustering:
@@ -97,33 +109,26 @@ def from_percentiles(rows: DataFrame, coordinates: Sequence[str], groups: int) -
     Centre i starts at every coordinate's exact (i + 0.5) / groups percentile. Iteration stops when
     no point changes group, or after a hundred assignments.
     """
-    probabilities = [(index + 0.5) / groups for index in range(groups)]
-    distributions = column_quantiles(rows, coordinates, probabilities)
-    if not all(distributions):
-        raise TooFewPoints("there are no points to split")
-    centres = np.array([distribution.quantiles for distribution in distributions]).T
+    (centres,) = _percentile_centres(rows, coordinates, [groups])
     with _distinct_points(rows, coordinates) as points:
         first = points.split([centres])
         return points.iterate(first, 0.0, REPRODUCIBLE_ITERATIONS, keep_groups=False)[0]
 
 
-def _cheapest(trials: Sequence[Clustering]) -> Clustering:
-    """The first of the cheapest trials; a difference that is only rounding doesn't decide."""
-    lowest = min(trial.cost for trial in trials)
-    return next(trial for trial in trials if trial.cost <= lowest * (1 + 1e-9))
+def _percentile_centres(
+    rows: DataFrame, coordinates: Sequence[str], counts: Sequence[int]
+) -> list[np.ndarray]:
+    probabilities = [(index + 0.5) / count for count in counts for index in range(count)]
+    distributions = column_quantiles(rows, coordinates, probabilities)
+    if not all(distributions):
+        raise TooFewPoints("there are no points to split")
+    centres = np.array([distribution.quantiles for distribution in distributions]).T
+    return np.split(centres, np.cumsum(counts)[:-1])
 
 
-def _with_falling_costs(
-    points: _Points, coreset: Coreset, fitted: Sequence[Clustering]
-) -> list[Clustering]:
-    """Refit any split that costs more than the one with fewer groups, starting from that one."""
-    result = [fitted[0]]
-    for split in fitted[1:]:
-        if split.cost > result[-1].cost:
-            grown = points.split([coreset.extend(result[-1].means, len(split.centres))])
-            split = points.iterate(grown, SETTLED_SHARE, MAX_ITERATIONS, keep_groups=True)[0]
-        result.append(split)
-    return result
+def _regrown(points: _Points, split: Clustering, groups: int, seed: int) -> Clustering:
+    """A split into `groups` that goes on from the means of another, and so costs no more."""
+    return points.settle(points.spread_out([split.means[split.sizes > 0]], groups, seed))[0]
 
 
 @contextmanager
@@ -148,6 +153,13 @@ class _Points:
     axes: list[str]
     partitions: int
 
+    def spread_out(self, beginnings: Sequence[np.ndarray], groups: int, seed: int) -> list:
+        return spread_out(self.rows, beginnings, groups, seed, self.partitions > DIRECT_PARTITIONS)
+
+    def settle(self, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
+        first = self.split(centre_sets)
+        return self.iterate(first, SETTLED_SHARE, MAX_ITERATIONS, keep_groups=True)
+
     def split(self, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
         """Assign all points once for each set of centres."""
         return [split for split, _ in self._scan([(centres, None) for centres in centre_sets])]
@@ -168,7 +180,8 @@ class _Points:
                 few_move = moved <= settled_share * split.sizes.sum()
                 saves_little = split.cost >= splits[run].cost * (1 - SETTLED_SAVING)
                 settled = not moved or (few_move and saves_little)
-                if settled or (keep_groups and not split.sizes.all()):
+                loses_group = splits[run].sizes.all() and not split.sizes.all()
+                if settled or (keep_groups and loses_group):
                     running.remove(run)
                 else:
                     splits[run] = split

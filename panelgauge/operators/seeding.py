@@ -1,120 +1,107 @@
-"""Starting centres for k-means, chosen on a weighted summary of fixed size.
+"""Starting centres for k-means: greedy k-means++ on all points, for many starts in shared scans.
 
-The summary is a lightweight coreset (Bachem, Lucic and Krause, 2018), drawn by priority sampling
-(Duffield, Lund and Thorup, 2007). It favours remote points, which decide the cost. The draw hashes
-the coordinates, so it is the same for any order and partitioning of the rows. It only proposes
-starts: groups, sizes and costs always come from all points.
+A point is drawn with a chance in proportion to its cost by a race: each gets an exponential
+waiting time with its cost as the rate, and the earliest wins. The times come from a hash of the
+seed, the start, the step and the coordinates, so no order or partitioning of rows changes a draw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.errors import TooFewPoints
-from panelgauge.functions.geometry import nearest_of, squared_distances
-from panelgauge.functions.numbers import add_up
+from panelgauge.functions.geometry import nearest_of
 
-CORESET_SIZE = 2048
 DRAWS_PER_CENTRE = 4
-POLISH_STEPS = 50
-HASH_VALUES = 2**52
-
-
-@dataclass(frozen=True)
-class Coreset:
-    """Distinct points, as one row per axis, each weighted by the rows that it stands for."""
-
-    points: np.ndarray
-    weights: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.weights)
-
-    def starts(self, groups: int, count: int, seed: int) -> list[np.ndarray]:
-        """Up to `count` different starts: one at evenly spaced percentiles, the rest k-means++."""
-        random = np.random.default_rng([seed, groups])
-        guesses = [self.extend(self._polish(self._percentiles(groups)), groups)]
-        guesses += [self._spread_out(groups, random) for _ in range(count - 1)]
-        polished = [np.unique(self._polish(guess), axis=0) for guess in guesses]
-        return list({c.tobytes(): self.extend(c, groups) for c in polished}.values())
-
-    def extend(self, centres: np.ndarray, groups: int) -> np.ndarray:
-        """Drop centres that attract no point and add the costliest points, up to `groups`."""
-        while True:
-            nearest, distances = nearest_of(self.points, centres)
-            centres = centres[np.unique(nearest)]
+DRAW_SCHEMA = "slot BIGINT, cost DOUBLE, winner ARRAY<DOUBLE>"
+ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+
+# The number of a start, and centres that it might go on from.
+_Option = tuple[int, np.ndarray]
+
+
+def spread_out(
+    points: DataFrame, beginnings: Sequence[np.ndarray], groups: int, seed: int, combine: bool
+) -> list[np.ndarray]:
+    """Extend each set of centres, which may be empty, to `groups` of them.
+
+    `points` has the coordinates and then a `weight`. Each scan prices the candidates of the scan
+    before, and draws the next ones for each. With `combine`, the cluster merges the partitions'
+    results before they are collected.
+    """
+    hashed = points.select("*", F.xxhash64(*points.columns[:-1]))
+    options: list[_Option] = list(enumerate(beginnings))
+    finished: dict[int, np.ndarray] = {}
+    while options:
+        costs, drawn = _price_and_draw(hashed, options, seed, combine)
+        priced, options = options, []
+        for start in dict(priced):
+            own = [index for index, (owner, _) in enumerate(priced) if owner == start]
+            best = own[first_cheapest(costs[own])]
+            centres = priced[best][1]
             if len(centres) == groups:
-                return centres
-            if not distances.any():
+                finished[start] = centres
+            elif not costs[best]:
                 raise TooFewPoints(f"fewer than {groups} points are measurably apart")
-            costliest = np.argmax(self.weights * distances)
-            centres = np.vstack([centres, self.points[:, costliest]])
-
-    def _percentiles(self, groups: int) -> np.ndarray:
-        probabilities = (np.arange(groups) + 0.5) / groups
-        axes = []
-        for axis in self.points:
-            order = np.argsort(axis)
-            last_ranks = np.cumsum(self.weights[order]) - 1
-            ranks = np.column_stack([last_ranks - self.weights[order] + 1, last_ranks]).ravel()
-            axes.append(np.interp(probabilities * last_ranks[-1], ranks, axis[order].repeat(2)))
-        return np.array(axes).T
-
-    def _spread_out(self, groups: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++: draw a few points by their cost, and add the one that saves most."""
-
-        def costs(centres: list[int]) -> np.ndarray:
-            return self.weights * nearest_of(self.points, self.points[:, centres].T)[1]
-
-        chosen = [random.choice(self.size, p=self.weights / self.weights.sum())]
-        while len(chosen) < groups:
-            chances = costs(chosen)
-            drawn = random.choice(self.size, DRAWS_PER_CENTRE, p=chances / chances.sum())
-            chosen.append(min(drawn, key=lambda point: costs([*chosen, point]).sum()))
-        return self.points[:, chosen].T
-
-    def _polish(self, guess: np.ndarray) -> np.ndarray:
-        """Let a guess settle on the summary, which saves scans of all points later."""
-        centres, previous = guess.copy(), None
-        weighted = self.points * self.weights
-        for _ in range(POLISH_STEPS):
-            nearest = nearest_of(self.points, centres)[0]
-            if np.array_equal(nearest, previous):
-                break
-            sizes = np.bincount(nearest, self.weights, len(centres))
-            sums = np.array([np.bincount(nearest, axis, len(centres)) for axis in weighted]).T
-            centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-            previous = nearest
-        return centres
-
-
-def draw_coreset(points: DataFrame, axes: Sequence[str], seed: int) -> Coreset:
-    """Summarise distinct points with a `weight` column in at most `CORESET_SIZE` of them."""
-    spread = add_up(map(F.var_pop, axes))
-    count, variance, *middle = points.agg(F.count("*"), spread, *map(F.avg, axes)).first()
-    if not count:
-        return Coreset(np.zeros((len(axes), 0)), np.zeros(0))
-
-    remoteness = squared_distances(axes, np.array([middle]))[0] / (variance or 1.0)
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *axes), F.lit(HASH_VALUES)) + 1) / HASH_VALUES
-    # Importance is at least 1, so twice the points needed are expected to pass this floor. Without
-    # it, every partition would send in a full list of its own.
-    floor = count / (2 * (CORESET_SIZE + 1))
-    drawn = (
-        points.withColumn("importance", F.col("weight") * (1 + remoteness))
-        .withColumn("priority", F.col("importance") / uniform)
-        .where(F.col("priority") >= floor)
-        .orderBy(F.desc("priority"), *axes)
-        .limit(CORESET_SIZE + 1)
-        .select(*axes, "weight", "importance", "priority")
-    )
-    table = np.array(drawn.collect())
-    threshold = table[-1, -1] if len(table) > CORESET_SIZE else 0.0
-    *coordinates, weights, importance, _ = table[:CORESET_SIZE].T
-    return Coreset(np.array(coordinates), weights * np.maximum(1.0, threshold / importance))
+            else:
+                options += [(start, np.vstack([centres, point])) for point in drawn[best]]
+    return [finished[start] for start in range(len(beginnings))]
+
+
+def first_cheapest(costs: Sequence[float]) -> int:
+    """The place of the first of the lowest costs; a difference from rounding doesn't decide."""
+    return int(np.argmax(np.asarray(costs) <= min(costs) * (1 + 1e-9)))
+
+
+def _price_and_draw(
+    points: DataFrame, options: Sequence[_Option], seed: int, combine: bool
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Per option: the cost of all points, and the candidates for its next centre."""
+    results = points.mapInArrow(partial(_race, options=options, seed=seed), DRAW_SCHEMA)
+    if combine:
+        results = results.groupBy("slot").agg(F.sum("cost"), F.min("winner"))
+    costs, winners = np.zeros(len(options) * DRAWS_PER_CENTRE), {}
+    for slot, cost, winner in results.collect():
+        costs[slot] += cost
+        winners[slot] = min(winner, winners.get(slot, winner))
+    drawn = np.split(np.array([winners[slot][1:] for slot in range(len(costs))]), len(options))
+    # A first centre is a single plain draw, or all starts would begin near the middle.
+    candidates = [some if len(centres) else some[:1] for (_, centres), some in zip(options, drawn)]
+    return costs[::DRAWS_PER_CENTRE], candidates
+
+
+def _race(
+    batches: Iterator[pa.RecordBatch], options: Sequence[_Option], seed: int
+) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition to one row per option and draw: the cost, the best time and its point."""
+    costs, winners = np.zeros(len(options)), {}
+    for batch in batches:
+        *axes, weights, hashes = (column.to_numpy() for column in batch.columns)
+        points, waits = np.array(axes), {}
+        for index, (start, centres) in enumerate(options):
+            if start not in waits:
+                waits[start] = _waiting_times(hashes, [seed, start, len(centres)])
+            rates = weights * nearest_of(points, centres)[1] if len(centres) else weights
+            costs[index] += rates.sum()
+            with np.errstate(divide="ignore", over="ignore"):
+                times = waits[start] / rates
+            for draw, first in enumerate(times.argmin(axis=1)):
+                slot, entry = index * DRAWS_PER_CENTRE + draw, [times[draw, first], *points[:, first]]
+                winners[slot] = min(entry, winners.get(slot, entry))
+    if winners:
+        columns = [list(winners), costs.repeat(DRAWS_PER_CENTRE), list(winners.values())]
+        yield pa.record_batch(columns, names=["slot", "cost", "winner"])
+
+
+def _waiting_times(hashes: np.ndarray, occasion: list[int]) -> np.ndarray:
+    """One row of exponential variates for each draw, fixed by the points' hashes."""
+    salts = np.random.SeedSequence(occasion).generate_state(DRAWS_PER_CENTRE, np.uint64)
+    mixed = (hashes.view(np.uint64) ^ salts[:, None]) * ODD_MULTIPLIER
+    mixed = (mixed ^ (mixed >> 32)) * ODD_MULTIPLIER
+    return -np.log(((mixed >> 12) + 0.5) / 2**52)

@@ -198,7 +198,7 @@ def test_dashboard_visuals_show_the_same_segments(spark, data_dir, scored, label
 
 @pytest.fixture(scope="module")
 def many_points():
-    """Far more points than the seeding looks at: a long tail, outliers, and a third in one spot."""
+    """Many distinct points: a long tail, outliers, and a third in one spot."""
     chance = np.random.default_rng(3)
     tail = np.column_stack([chance.lognormal(8, 1.2, 20_000), chance.normal(50, 900, 20_000)])
     return np.vstack([tail, np.tile([4000.0, 0.0], (10_000, 1)), [[3e6, 0.0], [3.1e6, 1.0]]])
@@ -233,12 +233,33 @@ def test_the_fixed_procedure_stops_at_its_limit(spark, many_points, monkeypatch)
 
 def test_a_bad_start_is_repaired_from_the_split_with_fewer_groups(spark, monkeypatch):
     spots = [0.0, 0.1, 0.2, 100.0, 200.0]
-    starts = {3: [[0.1], [100.0], [200.0]], 4: [[0.0], [0.1], [0.2], [150.0]]}
-    monkeypatch.setattr(seeding.Coreset, "starts", lambda _, k, *rest: [np.array(starts[k])])
-    splits = kmeans.best_of_starts(literal_frame(spark, zip(spots), "x DOUBLE"), ["x"], [3, 4])
+    starts = [np.array([[0.1], [100.0], [200.0]]), np.array([[0.0], [0.1], [0.2], [150.0]])]
+    monkeypatch.setattr(kmeans, "_percentile_centres", lambda *_: starts)
+    rows = literal_frame(spark, zip(spots), "x DOUBLE")
+    splits = kmeans.best_of_starts(rows, ["x"], [3, 4], starts=1)
     assert splits[4].cost < splits[3].cost and splits[4].sizes.all()
 
 
+def test_the_winner_need_not_be_the_cheapest_start_after_one_scan(spark, monkeypatch):
+    points = np.array([[0.0], [1.0], [10.0], [11.0], [24.0], [25.0]])
+    stuck, slow = np.array([[0.5], [17.5]]), np.array([[24.0], [25.0]])
+    at_first = [brute_force.cost(points, brute_force.nearest(points, c)) for c in (stuck, slow)]
+    assert at_first[0] < at_first[1]
+
+    monkeypatch.setattr(kmeans, "_percentile_centres", lambda *_: [stuck])
+    monkeypatch.setattr(kmeans, "spread_out", lambda *_: [slow])
+    split = kmeans.best_of_starts(literal_frame(spark, points, "x DOUBLE"), ["x"], [2], starts=2)[2]
+    assert split.sizes.tolist() == [4, 2] and split.cost < at_first[0]
+
+
+def test_every_point_can_be_drawn_by_every_start(spark):
+    crowd = spark.range(20_000).selectExpr("id / 20000 AS x", "1D AS weight")
+    points = crowd.union(spark.sql("SELECT 1e6D, 1D"))
+    starts = seeding.spread_out(points, [np.zeros((0, 1))] * 9, 2, seed=1, combine=False)
+    assert [centres[1, 0] for centres in starts] == [1e6] * 9
+    assert len({centres[0, 0] for centres in starts}) == 9
+
+
 def test_too_few_distinct_points_are_an_error_unless_groups_may_be_empty(spark):
     rows = [(entity, 1, float(entity % 2)) for entity in range(40)] + [(99, 0, 0.5)]
     panel = literal_frame(spark, rows, "entity INT, period INT, x DOUBLE")
