@@ -6,13 +6,24 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelgauge.economy import FEATURES, RESCORE_FEATURES
 from panelgauge.errors import PanelError
-from panelgauge.jobs import charts, download, full_run, ingest, maintenance, report_pack, serving
+from panelgauge.jobs import (
+    backfill,
+    charts,
+    dashboard_data,
+    download,
+    full_run,
+    ingest,
+    maintenance,
+    report_pack,
+    serving,
+)
 from panelgauge.jobs.rescore import rescore_stored_facts, write_rescore
 from panelgauge.plans.registry import QUERIES
 from panelgauge.reporting import measures
@@ -30,9 +41,9 @@ from panelgauge.streaming.batches import arriving
 log = logging.getLogger(__name__)
 
 UPDATES = {
-    "dimension": maintenance.dimension_insert_ignore,
-    "append": maintenance.append_facts,
-    "upsert": maintenance.upsert_facts,
+    "dimension": maintenance.add_listed_countries,
+    "append": maintenance.append_feed,
+    "upsert": maintenance.merge_feed,
 }
 CARDS = {
     "cards": measures.cards,
@@ -107,6 +118,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--stop-after", help="a step, such as rescore/scores")
     add(_reports, data=False)
     add(_refresh)
+    add(_pages)
+    add(_backfill).add_argument(
+        "--months", nargs="+", type=date.fromisoformat, help="first days, such as 2023-07-01"
+    )
     add(_views, data=False)
     add(_export)
     sub = add(_update)
@@ -145,7 +160,7 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         max_tasks=options.max_tasks,
     )
     if options.resume:
-        return download.resume_download(spark, service, options.data)
+        return download.resume_download(spark, service, options.data).lacking
     return download.download(spark, Catalog.read(spark, options.data), service, options.data)
 
 
@@ -166,9 +181,9 @@ def _rescore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the data of the six charts from the stored scores."""
-    with Warehouse(spark, options.warehouse).publishing() as draft:
-        charts.write_charts(draft, Catalog.read(spark, options.data).labels)
-    return charts.chart_items(draft)
+    warehouse, labels = Warehouse(spark, options.warehouse), Catalog.read(spark, options.data).labels
+    charts.write_charts(warehouse.current(), warehouse.outputs, labels)
+    return charts.chart_items(warehouse.outputs)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -180,9 +195,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the eight reports from the stored tables."""
+    release = Warehouse(spark, options.warehouse).current()
+    return report_pack.publish_reports(release, release.read(tables.FACT_ECONOMIC))
+
+
+def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the data of the dashboard's pages for all saved selections from the stored tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.attach([tables.FACT_SCORES, tables.MOVERS])
-    return report_pack.publish_reports(warehouse, warehouse.read(tables.FACT_ECONOMIC))
+    selections = tables.read_input(spark, options.data, tables.DASHBOARD_SELECTIONS)
+    return dashboard_data.write_pages(warehouse.current(), selections, warehouse.outputs)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the scores as of the end of each month of the feed."""
+    return backfill.score_backfill(spark, options.data, options.warehouse, options.months)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -264,3 +290,5 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     listing = warehouse.superseded() if options.superseded else warehouse.current().folders
     for name, folders in sorted(listing.items()):
         print(name, *[warehouse.path(name, folder) for folder in folders], sep="\t")
+    for name in [] if options.superseded else warehouse.outputs.names():
+        print(name, f"{warehouse.outputs.root}/{name}", sep="\t")

@@ -11,7 +11,6 @@ from panelgauge.functions.numbers import finite
 
 FOUR_DIGITS = r"\A *[0-9]{4} *\z"
 DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-WHOLE_NUMBER = r"\A[0-9]+(?:\.0+)?\z"
 
 
 def parse_year(text: Column) -> Column:
@@ -25,8 +24,10 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_count(text: Column) -> Column:
-    """A whole number that isn't negative and fits an int, else null."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("double").try_cast("int"))
+    """A whole number that isn't negative, however written, else null. Beyond 2**62 it is that."""
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    is_count = (number >= 0) & (number == F.rint(number))
+    return F.when(is_count, F.least(number, F.lit(2.0**62)).cast("long"))
 
 
 def has_text(text: Column) -> Column:

@@ -13,8 +13,9 @@ from panelgauge.operators.periods import latest_period
 from panelgauge.plans.facts import current_facts
 from panelgauge.reporting import charts
 from panelgauge.sources.catalog import Catalog
+from panelgauge.sources.outputs import Outputs
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_SCORES, MOVERS, Table
-from panelgauge.sources.warehouse import Draft, Release, Warehouse
+from panelgauge.sources.warehouse import Release, Warehouse
 
 DISTRIBUTION = Table(
     "chart_distribution",
@@ -39,31 +40,31 @@ def chart_datasets(spark: SparkSession, data_dir: str, root: str | None = None)
     """Score the facts in `data_dir` and write all chart data from that one fit; return it."""
     with Warehouse(spark, root).publishing() as draft:
         write_results(draft, current_facts(spark, data_dir), draft.read_or_empty(DIM_COUNTRY))
-        write_charts(draft, Catalog.read(spark, data_dir).labels)
-    return chart_items(draft)
+        write_charts(draft, draft.warehouse.outputs, Catalog.read(spark, data_dir).labels)
+    return chart_items(draft.warehouse.outputs)
 
 
-def write_charts(draft: Draft, labels: Mapping[str, str]) -> None:
+def write_charts(release: Release, outputs: Outputs, labels: Mapping[str, str]) -> None:
     """Replace the six datasets. `labels` gives the features' names on the heat map."""
-    scores = draft.read(FACT_SCORES)
+    scores = release.read(FACT_SCORES)
     latest = latest_period(scores, "year")
-    draft.replace(
+    outputs.replace(
         {
             CORRELATION: charts.feature_correlations(scores, labels),
             DISTRIBUTION: charts.score_distribution(latest),
             SEGMENT_MEANS: charts.segment_means(latest),
-            IMPROVERS: charts.improver_bars(draft.read(MOVERS)),
+            IMPROVERS: charts.improver_bars(release.read(MOVERS)),
             TREND: charts.global_trend(scores),
             SEGMENT_SHARES: charts.segment_shares(latest),
         }
     )
 
 
-def chart_items(release: Release) -> DataFrame:
+def chart_items(outputs: Outputs) -> DataFrame:
     """The stored datasets in one long table, with one row per chart and item."""
 
     def items(table: Table, item: str, **amount: str) -> DataFrame:
-        return release.read(table).select(
+        return outputs.read(table).select(
             F.lit(table.name.removeprefix("chart_")).alias("chart"),
             F.expr(item).cast("string").alias("item"),
             *[F.col(source).alias(name) for name, source in amount.items()],

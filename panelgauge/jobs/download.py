@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from panelgauge.plans.deliveries import opened_pages
 from panelgauge.runtime import literal_frame, materialize
 from panelgauge.sources import files, responses
 from panelgauge.sources.catalog import Catalog
-from panelgauge.sources.service import PagedService, fetch_pages, fetch_requests, read_figures
+from panelgauge.sources.service import (
+    PagedService,
+    fetch_pages,
+    fetch_requests,
+    open_answers,
+    read_figures,
+)
 from panelgauge.sources.tables import COUNTRY_PAGES, INDICATOR_PAGES, Table, input_path, read_input
 from panelgauge.sources.warehouse import Warehouse
 
@@ -43,25 +50,60 @@ def download(
 
     feed = F.when(is_country_list, "countries").otherwise("indicators").alias("feed")
     return (
-        responses.open_pages(answers)
+        open_answers(answers)
         .groupBy(feed, "indicator_code", "verdict")
         .agg(F.count("*").alias("pages"), F.sum(responses.record_count()).alias("records"))
     )
 
 
-def resume_download(spark: SparkSession, service: PagedService, landing_dir: str) -> DataFrame:
-    """Fetch only the indicator pages that earlier downloads lack; return those that still do.
+@dataclass(frozen=True)
+class Resumption:
+    """The `calls` that a resumed download made, as they landed, and the pages still `lacking`."""
+
+    calls: DataFrame
+    lacking: DataFrame
 
-    First pages go first, since they reveal which others there are.
-    """
 
-    def lacking() -> DataFrame:
-        checked = opened_pages(spark, landing_dir, INDICATOR_PAGES).drop("body", "listing")
-        return materialize(responses.lacking_pages(materialize(checked)))
+def resume_download(
+    spark: SparkSession, service: PagedService, landing_dir: str, planned: DataFrame | None = None
+) -> Resumption:
+    """Fetch only the indicator pages that the landed and the `planned` requests lack.
 
-    for wave in (F.col("page_no") == 1, F.col("page_no") > 1):
-        _land(fetch_pages(lacking().where(wave), service), landing_dir, INDICATOR_PAGES)
-    return lacking()
+    First pages go first, and any answer may reveal more pages. Each lacking page is called once,
+    and its answer is appended whether good or bad, so a later run goes on from there.
+    """
+    first_id = _next_free(spark, landing_dir, INDICATOR_PAGES, "page_id")
+    if planned is not None:
+        planned = planned.dropna(subset="indicator_code")
+
+    def checked_from(page_id: int | None) -> DataFrame:
+        pages = opened_pages(spark, landing_dir, INDICATOR_PAGES)
+        pages = pages if page_id is None else pages.where(F.col("page_id") >= page_id)
+        sizes = {"records": responses.record_count(), "body_bytes": F.octet_length("body")}
+        return materialize(pages.withColumns(sizes).drop("body", "listing"))
+
+    checked, uncalled = checked_from(None), F.coalesce(F.col("last_page_id") < first_id, F.lit(True))
+    while True:
+        lacking = materialize(responses.lacking_pages(checked, planned))
+        due = lacking.where(uncalled)
+        if (lowest := due.agg(F.min("page_no")).first()[0]) is None:
+            break
+        answers = fetch_pages(due.where(F.col("page_no") == 1) if lowest == 1 else due, service)
+        checked = checked.union(checked_from(_land(answers, landing_dir, INDICATOR_PAGES)))
+
+    incomplete = lacking.select("request_id", F.lit(False).alias("request_complete")).distinct()
+    if count := incomplete.count():
+        log.warning("%d requests are still incomplete", count)
+    call = ["request_id", "page_no"]
+    calls = (
+        checked.where(F.col("page_id") >= first_id)
+        .withColumn("body_bytes", F.col("body_bytes").cast("long"))
+        .select(*call, "indicator_code", "http_status", "verdict", "records", "body_bytes")
+        .join(checked.groupBy(*call).agg(F.count("*").alias("attempts")), call)
+        .join(incomplete, "request_id", "left")
+        .fillna({"request_complete": True})
+    )
+    return Resumption(calls, lacking.drop("last_page_id"))
 
 
 def read_service(requests: DataFrame, service: PagedService, warehouse: Warehouse) -> DataFrame:
@@ -74,10 +116,12 @@ def read_service(requests: DataFrame, service: PagedService, warehouse: Warehous
     return read.figures
 
 
-def _land(answers: DataFrame, landing_dir: str, table: Table) -> None:
+def _land(answers: DataFrame, landing_dir: str, table: Table) -> int:
+    """Append answers under new page ids, and return the first of those."""
     start = _next_free(answers.sparkSession, landing_dir, table, "page_id")
     pages = number_rows(answers, ["request_id", "page_no"], "page_id", start)
     table.conform(pages).write.parquet(input_path(landing_dir, table), mode="append")
+    return start
 
 
 def _next_free(spark: SparkSession, landing_dir: str, table: Table, column: str) -> int:

@@ -47,8 +47,9 @@ def run_stages(
         write_rescore(draft, facts, dimension, progress=progress_of("rescore"))
 
     def charts(draft: Draft) -> None:
-        write_charts(draft, Catalog.read(warehouse.spark, data_dir).labels)
+        write_charts(draft, warehouse.outputs, Catalog.read(warehouse.spark, data_dir).labels)
 
+    warehouse.rebind()
     ran = []
     for name, stage in {"ingest": ingest, "rescore": rescore, "charts": charts}.items():
         if warehouse.current().marks.get(f"stage:{name}") != run_id:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from panelgauge.jobs.results import Progress, log_progress, write_results
 from panelgauge.operators.keys import number_rows, require_unique
 from panelgauge.operators.pivot import cells_to_panel, latest_cells
 from panelgauge.plans.deliveries import opened_pages
-from panelgauge.runtime import materialize, run_together
+from panelgauge.runtime import run_together, store
 from panelgauge.sources import responses, tables
 from panelgauge.sources.catalog import Catalog
 from panelgauge.sources.dimension import with_attributes
@@ -45,7 +46,8 @@ def write_ingest(draft: Draft, data_dir: str, progress: Progress = log_progress)
     progress("load")
     facts = draft.read(tables.FACT_ECONOMIC)
     write_results(draft, facts, draft.read(tables.DIM_COUNTRY), progress=progress)
-    draft.replace({tables.PANEL_CSV: facts, tables.SCORES_CSV: draft.read(tables.FACT_SCORES)})
+    scores = draft.read(tables.FACT_SCORES)
+    draft.warehouse.outputs.replace({tables.PANEL_CSV: facts, tables.SCORES_CSV: scores})
     progress("exports")
 
 
@@ -56,31 +58,39 @@ def write_star_schema(draft: Draft, data_dir: str, years: YearRange = YEARS) ->
         responses.triage_countries(opened_pages(spark, data_dir, tables.COUNTRY_PAGES)),
         responses.triage_figures(opened_pages(spark, data_dir, tables.INDICATOR_PAGES), years),
     ]
-    countries, figures = run_together(spark, [partial(materialize, rows) for rows in triaged])
+    countries, figures = run_together(spark, [partial(_by_outcome, rows) for rows in triaged])
 
     codes = Catalog.read(spark, data_dir).codes
-    cells = latest_cells(
-        responses.accepted(figures), COUNTRIES, "indicator_code", codes, RECORD_PRECEDENCE
-    )
+    cells = latest_cells(figures.accepted, COUNTRIES, "indicator_code", codes, RECORD_PRECEDENCE)
     facts = number_rows(cells_to_panel(cells, COUNTRIES), COUNTRIES.key)
     require_unique(facts, COUNTRIES.key, tables.FACT_ECONOMIC.name)
 
-    bad_pages = responses.bad_pages(figures).unionByName(responses.bad_pages(countries))
-    bad_records = responses.bad_records(figures).unionByName(
-        responses.bad_records(countries), allowMissingColumns=True
-    )
+    rejected = figures.rejected.unionByName(countries.rejected, allowMissingColumns=True)
     draft.create([tables.DIM_COUNTRY, tables.DIM_YEAR, tables.FACT_ECONOMIC])
     draft.replace(
         {
             tables.FACT_ECONOMIC: facts,
-            tables.DIM_COUNTRY: responses.first_listings(responses.accepted(countries)),
+            tables.DIM_COUNTRY: responses.first_listings(countries.accepted),
             tables.DIM_YEAR: year_dimension(spark, years),
-            tables.QUARANTINED_PAGES: bad_pages,
-            tables.QUARANTINED_RECORDS: bad_records,
+            tables.QUARANTINED_PAGES: responses.bad_pages(rejected),
+            tables.QUARANTINED_RECORDS: responses.bad_records(rejected),
         }
     )
 
 
+class _Records(NamedTuple):
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def _by_outcome(triaged: DataFrame) -> _Records:
+    """Store parsed records so that the load and the quarantine each read only their own."""
+    outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+    stored = store(triaged.withColumn("outcome", outcome), "records", partition_by=["outcome"])
+    good, bad = (stored.where(F.col("outcome") == name) for name in _Records._fields)
+    return _Records(responses.accepted(good), bad)
+
+
 def year_dimension(spark: SparkSession, years: YearRange) -> DataFrame:
     numbers = spark.range(years.first, years.last + 1, numPartitions=1)
     return numbers.select(F.col("id").cast("int").alias("year"))

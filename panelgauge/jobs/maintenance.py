@@ -7,7 +7,7 @@ its batch a second time, and publishes only if that had no effect.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from panelgauge.economy import COUNTRIES
 from panelgauge.errors import PanelError
 from panelgauge.operators.keys import number_rows, require_unique
 from panelgauge.operators.merge import changed_rows, merge_panels, unseen_rows
+from panelgauge.operators.periods import distinct_periods
 from panelgauge.plans.deliveries import parse_entities, wide_panel
 from panelgauge.runtime import materialize
 from panelgauge.sources.facts import current_rows, with_null_gaps
@@ -23,9 +24,27 @@ from panelgauge.sources.responses import first_listings
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_ECONOMIC, Table, read_input
 from panelgauge.sources.warehouse import Draft, Warehouse
 
+# Holds a digest of the fact table's folders when they last had one row per country and year.
+UNIQUE_MARK = "unique:fact_economic"
 
-def dimension_insert_ignore(
-    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = True
+
+def dimension_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: `add_listed_countries` on a new warehouse, with the check of a second load."""
+    return add_listed_countries(spark, data_dir, repeat=True)
+
+
+def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: `append_feed` on a new warehouse, with the check of a second load."""
+    return append_feed(spark, data_dir, repeat=True)
+
+
+def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: `merge_feed` on a new warehouse, with the check of a second load."""
+    return merge_feed(spark, data_dir, repeat=True)
+
+
+def add_listed_countries(
+    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = False
 ) -> DataFrame:
     """Add newly listed countries to the dimension; return it, with the new rows marked."""
     warehouse = adopt(Warehouse(spark, root), data_dir, DIM_COUNTRY)
@@ -38,8 +57,8 @@ def dimension_insert_ignore(
     return draft.read(DIM_COUNTRY).join(marks, "code", "left").fillna({"inserted": False})
 
 
-def append_facts(
-    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = True
+def append_feed(
+    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = False
 ) -> DataFrame:
     """Append the feed's new country-years to the facts; return them, with the new rows marked."""
     warehouse = adopt(Warehouse(spark, root), data_dir, FACT_ECONOMIC)
@@ -53,17 +72,17 @@ def append_facts(
     return facts.withColumn("appended", F.col("id") >= first_new_id)
 
 
-def upsert_facts(
-    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = True
+def merge_feed(
+    spark: SparkSession, data_dir: str, root: str | None = None, *, repeat: bool = False
 ) -> DataFrame:
     """Merge the feed's new and revised figures into the facts; return them with each `outcome`."""
-    warehouse = adopt(Warehouse(spark, root), data_dir, FACT_ECONOMIC, current_rows)
+    warehouse = adopt_current_facts(Warehouse(spark, root), data_dir)
     batch = materialize(wide_panel(spark, data_dir))
     require_unique(batch, COUNTRIES.key, "the batch")
     with warehouse.publishing() as draft:
-        changed = changed_rows(merge_facts(draft, batch))
+        changed = merge_facts(draft, batch)
         if repeat:
-            _require_no_effect(changed_rows(merge_facts(draft, batch)))
+            _require_no_effect(merge_facts(draft, batch))
     return (
         draft.read(FACT_ECONOMIC)
         .join(changed.select(*COUNTRIES.key, "outcome"), COUNTRIES.key, "left")
@@ -72,17 +91,21 @@ def upsert_facts(
     )
 
 
-def adopt(
-    warehouse: Warehouse,
-    data_dir: str,
-    table: Table,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Warehouse:
+def adopt(warehouse: Warehouse, data_dir: str, table: Table) -> Warehouse:
     """Start a table as a copy of the input table, unless the warehouse already has it."""
     if not warehouse.current().has(table):
         with warehouse.publishing() as draft:
             draft.create([table])
-            draft.replace({table: prepare(read_input(warehouse.spark, data_dir, table))})
+            draft.replace({table: read_input(warehouse.spark, data_dir, table)})
+    return warehouse
+
+
+def adopt_current_facts(warehouse: Warehouse, data_dir: str) -> Warehouse:
+    """Like `adopt` for the facts, but without the rows that were reloaded."""
+    if not warehouse.current().has(FACT_ECONOMIC):
+        with warehouse.publishing() as draft:
+            draft.create([FACT_ECONOMIC])
+            _store_current(draft, read_input(warehouse.spark, data_dir, FACT_ECONOMIC))
     return warehouse
 
 
@@ -106,17 +129,31 @@ def append_new_facts(draft: Draft, batch: DataFrame) -> DataFrame:
 
 
 def merge_facts(draft: Draft, batch: DataFrame) -> DataFrame:
-    """Lay a panel over the current facts, and return all of them with their `outcome`.
+    """Lay a panel over the current facts, and return the changed rows with their `outcome`.
 
-    Stored rows keep their ids. The table is only rewritten if something changed.
+    Stored rows keep their ids. Only the batch's years are merged, and only those that changed are
+    rewritten. Facts that another job wrote are first cleared of reloads, once.
     """
-    merged = materialize(merge_panels(current_rows(draft.read(FACT_ECONOMIC)), batch, COUNTRIES))
-    if not changed_rows(merged).isEmpty():
+    if draft.marks.get(UNIQUE_MARK) != _facts_digest(draft):
+        _store_current(draft, draft.read(FACT_ECONOMIC))
+    stored = draft.read(FACT_ECONOMIC).where(F.col("year").isin(distinct_periods(batch, "year")))
+    merged = materialize(merge_panels(stored, batch, COUNTRIES))
+    if years := distinct_periods(changed_rows(merged), "year"):
         inserted = merged.where(F.isnull("id")).drop("id")
         numbered = number_rows(inserted, COUNTRIES.key, start=_next_id(draft))
-        merged = merged.where(F.isnotnull("id")).unionByName(numbered)
-        draft.replace({FACT_ECONOMIC: merged})
-    return merged
+        staying = merged.where(F.isnotnull("id") & F.col("year").isin(years))
+        draft.replace_partitions(FACT_ECONOMIC, years, staying.unionByName(numbered))
+        draft.marks[UNIQUE_MARK] = _facts_digest(draft)
+    return changed_rows(merged)
+
+
+def _store_current(draft: Draft, facts: DataFrame) -> None:
+    draft.replace({FACT_ECONOMIC: current_rows(facts)})
+    draft.marks[UNIQUE_MARK] = _facts_digest(draft)
+
+
+def _facts_digest(draft: Draft) -> str:
+    return hashlib.sha256(" ".join(draft.paths(FACT_ECONOMIC)).encode()).hexdigest()
 
 
 def _next_id(draft: Draft) -> int:

@@ -11,7 +11,7 @@ from panelgauge.jobs.results import publish_scores
 from panelgauge.operators.periods import latest_period
 from panelgauge.reporting import reports
 from panelgauge.sources.tables import FACT_ECONOMIC, FACT_SCORES, MOVERS, Table, read_input
-from panelgauge.sources.warehouse import Warehouse
+from panelgauge.sources.warehouse import Release, Warehouse
 
 # The column of each report whose sum lets a recipient check that all of it arrived.
 CONTROL_COLUMNS = {
@@ -28,18 +28,16 @@ CONTROL_COLUMNS = {
 
 def report_pack(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the facts in `data_dir`, write the eight reports, and return their manifest."""
-    warehouse = Warehouse(spark, root)
-    publish_scores(warehouse, data_dir)
-    return publish_reports(warehouse, read_input(spark, data_dir, FACT_ECONOMIC))
+    release = publish_scores(Warehouse(spark, root), data_dir)
+    return publish_reports(release, read_input(spark, data_dir, FACT_ECONOMIC))
 
 
-def publish_reports(warehouse: Warehouse, raw_facts: DataFrame) -> DataFrame:
+def publish_reports(release: Release, raw_facts: DataFrame) -> DataFrame:
     """Replace the reports; return each one's row count and control total, as written.
 
     The files of a report, taken in the order of their names, hold its rows in report order.
     """
-    scores = warehouse.spark.table(warehouse.sql_name(FACT_SCORES))
-    movers = warehouse.spark.table(warehouse.sql_name(MOVERS))
+    scores, movers = release.read(FACT_SCORES), release.read(MOVERS)
     latest = latest_period(scores, "year")
     results = {
         "latest_ranking": reports.ranking(latest),
@@ -52,12 +50,12 @@ def publish_reports(warehouse: Warehouse, raw_facts: DataFrame) -> DataFrame:
         "completeness": reports.completeness(raw_facts),
     }
     targets = {name: Table.like(f"report_{name}", rows) for name, rows in results.items()}
-    with warehouse.publishing() as draft:
-        draft.replace({targets[name]: rows for name, rows in results.items()})
+    outputs = release.warehouse.outputs
+    outputs.replace({targets[name]: rows for name, rows in results.items()})
 
     def line(name: str) -> DataFrame:
         total = F.coalesce(F.sum(F.col(CONTROL_COLUMNS[name]).cast("double")), F.lit(0.0))
-        return draft.read(targets[name]).agg(
+        return outputs.read(targets[name]).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             total.alias("control_total"),

@@ -42,11 +42,7 @@ def write_rescore(
     if unknown := [name for name in features if name not in FEATURES]:
         raise SchemaMismatch(f"the facts have no feature {unknown}")
     write_results(draft, current_rows(facts), dimension, features, progress)
-    draft.replace(
-        {
-            tables.SCORES_CSV: draft.read(tables.FACT_SCORES),
-            tables.MOVERS_CSV: draft.read(tables.MOVERS),
-            tables.SUPERSEDED_FACTS: superseded_rows(facts),
-        }
-    )
+    draft.replace({tables.SUPERSEDED_FACTS: superseded_rows(facts)})
+    scores, movers = draft.read(tables.FACT_SCORES), draft.read(tables.MOVERS)
+    draft.warehouse.outputs.replace({tables.SCORES_CSV: scores, tables.MOVERS_CSV: movers})
     progress("exports")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.economy import COUNTRIES, FEATURES, SEGMENT_NAMES
+from panelgauge.operators.keys import require_unique
 from panelgauge.operators.movers import top_movers
 from panelgauge.operators.scoring import score_panel
 from panelgauge.operators.segments import segment_panel
 from panelgauge.plans.facts import current_facts
-from panelgauge.runtime import materialize
 from panelgauge.sources.dimension import with_attributes
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_SCORES, MOVERS, SCORE_MODEL, read_input
 from panelgauge.sources.warehouse import Draft, Release, Warehouse
@@ -34,32 +34,43 @@ def write_results(
     dimension: DataFrame,
     features: Sequence[str] = FEATURES,
     progress: Progress = log_progress,
+    *,
+    segmented: bool = True,
 ) -> None:
     """Replace the scores, the movers and the model with those of one fit on `features`.
 
     `facts` has one row per country and year, and each score row takes over its fact's `id`. Every
-    year is rewritten, because a new figure moves the medians, ranges and weights of all.
+    year is rewritten, because a new figure moves the medians, ranges and weights of all. Unless
+    `segmented`, the segment columns are null.
     """
     scored = score_panel(with_attributes(facts, dimension), COUNTRIES.with_features(features))
     for feature in scored.model.features:
         log.info("weight of %s: %.4f", feature.name, feature.weight)
-    scores = segment_panel(scored, SEGMENT_NAMES).all_periods()
+    # The key is checked before the segments are joined, so that the join only runs for the write.
+    require_unique(scored.rows, FACT_SCORES.key, FACT_SCORES.name)
+    if segmented:
+        scores = segment_panel(scored, SEGMENT_NAMES).all_periods()
+    else:
+        blank = {"segment_id": F.lit(None).cast("int"), "segment_name": F.lit(None).cast("string")}
+        scores = scored.rows.withColumns(blank)
 
     draft.create([FACT_SCORES, MOVERS])
-    draft.replace({FACT_SCORES: scores, SCORE_MODEL: scored.model.to_frame(facts.sparkSession)})
+    model = scored.model.to_frame(facts.sparkSession)
+    draft.replace({FACT_SCORES.unchecked(): scores, SCORE_MODEL: model})
     progress("scores")
-    movers = materialize(top_movers(draft.read(FACT_SCORES), COUNTRIES))
-    draft.replace({MOVERS: movers.withColumn("id", F.col("place").cast("long"))})
+    movers = top_movers(draft.read(FACT_SCORES), COUNTRIES)
+    draft.replace({MOVERS.unchecked(): movers.withColumn("id", F.col("place").cast("long"))})
     progress("movers")
 
 
 def publish_scores(
-    warehouse: Warehouse, data_dir: str, features: Sequence[str] = FEATURES
+    warehouse: Warehouse, data_dir: str, features: Sequence[str] = FEATURES, segmented: bool = True
 ) -> Release:
     """Score the facts in `data_dir`; publish scores, movers and the dimension as one release."""
     spark = warehouse.spark
     with warehouse.publishing() as draft:
         draft.create([DIM_COUNTRY])
         draft.replace({DIM_COUNTRY: read_input(spark, data_dir, DIM_COUNTRY)})
-        write_results(draft, current_facts(spark, data_dir), draft.read(DIM_COUNTRY), features)
+        facts = current_facts(spark, data_dir)
+        write_results(draft, facts, draft.read(DIM_COUNTRY), features, segmented=segmented)
     return draft

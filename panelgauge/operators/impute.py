@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelgauge.operators.quantiles import column_quantiles
-from panelgauge.runtime import materialize
+from panelgauge.runtime import store
 from panelgauge.spec import PanelSpec
 
 REPORTED = "reported"
@@ -41,7 +41,8 @@ def prefill(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 
     The order matters: an empty row that was filled first would bend the overall medians.
     """
-    return materialize(fill_from_history(panel.where(has_figures(spec.features)), spec))
+    filled = fill_from_history(panel.where(has_figures(spec.features)), spec)
+    return store(filled, "prefilled", partition_by=[spec.period])
 
 
 def overall_medians(prefilled: DataFrame, features: Sequence[str]) -> dict[str, float]:

@@ -17,6 +17,11 @@ def period_bounds(rows: DataFrame, period: str) -> tuple[int | None, int | None]
     return first, last
 
 
+def distinct_periods(rows: DataFrame, period: str) -> list:
+    """The years, months or days that occur. The calendar bounds their number."""
+    return [value for (value,) in rows.select(period).distinct().collect()]
+
+
 def latest_period(rows: DataFrame, period: str) -> DataFrame:
     """The rows of the last period of the whole table, not each entity's own last row."""
     return rows.where(F.col(period) == period_bounds(rows, period)[1])

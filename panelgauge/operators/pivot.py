@@ -21,16 +21,18 @@ def latest_cells(
     indicator: str,
     codes: Mapping[str, str],
     precedence: Sequence[str],
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """For each entity, period and feature, keep the `value` that comes last by `precedence`.
 
     `codes` maps each feature to its value in the `indicator` column; other indicators are ignored.
+    Deliveries that differ in the columns `by` are kept apart.
     """
     labels = [spec.label] if spec.label else []
     code, cell = F.col(indicator), F.struct(*precedence, "value", *labels)
     return (
         deliveries.where(code.isin(*[codes[name] for name in spec.features]))
-        .groupBy(*spec.key)
+        .groupBy(*by, *spec.key)
         .agg(*[F.max(F.when(code == codes[name], cell)).alias(name) for name in spec.features])
     )
 

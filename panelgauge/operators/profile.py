@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelgauge.functions.text import double_literal
-from panelgauge.operators.quantiles import column_quantiles, series_quantiles
-from panelgauge.runtime import collect_bounded, literal_frame, materialize
+from panelgauge.operators.quantiles import column_quantiles, quantile_table
+from panelgauge.runtime import literal_frame, materialize
 from panelgauge.spec import PanelSpec
 
 QUARTILES = (0.25, 0.5, 0.75)
-MAX_PROFILE_LINES = 10_000
 
 
 def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
@@ -78,33 +77,71 @@ def feature_values(panel: DataFrame, spec: PanelSpec) -> DataFrame:
 def profile_features(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """Counts, extremes, mean and exact quartiles per feature and period; null is all periods."""
     stored = materialize(panel.select(spec.period, *spec.features))
-    period = F.col(spec.period)
-    # Each feature and period gets a number of its own; the periods' total lies below them all.
-    slot = F.coalesce(period.cast("long"), F.lit(-(2**32)))
-    values = (
-        stored.select(spec.period, F.posexplode(F.array(*spec.features)).alias("place", "value"))
-        .withColumn(spec.period, F.explode(F.array(period, F.lit(None))))
-        .withColumn("series", slot * len(spec.features) + F.col("place"))
+    values = _by_period_and_overall(stored, spec)
+    totals = values.groupBy("series").agg(
+        F.count("value").alias("present"),
+        F.count_if(F.isnull("value")).alias("missing"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
     )
-    totals = values.groupBy("series", "place", spec.period).agg(
-        F.count("value"), F.count_if(F.isnull("value")), F.avg("value")
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75"])]
+    return totals.join(quantile_table(values, QUARTILES), "series", "left").select(
+        *_series_key(spec), "present", "missing", "min_value", *quartiles, "max_value", "mean_value"
     )
-    lines = collect_bounded(totals, MAX_PROFILE_LINES, "the profile")
-    found = series_quantiles(values.select("series", "value"), QUARTILES)
-
-    def five_numbers(series: int) -> tuple:
-        known = found.get(series)
-        return (known.low, *known.quantiles, known.high) if known else (None,) * 5
-
-    return literal_frame(
-        panel.sparkSession,
-        [
-            (spec.features[place], when, present, missing, *five_numbers(series), mean)
-            for series, place, when, present, missing, mean in lines
-        ],
-        "feature STRING, period INT, present BIGINT, missing BIGINT, min_value DOUBLE,"
-        " p25 DOUBLE, p50 DOUBLE, p75 DOUBLE, max_value DOUBLE, mean_value DOUBLE",
-    ).withColumnRenamed("period", spec.period)
+
+
+def backtest_filling(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Hide each figure in turn, fill it with the median of the entity's others, and sum up errors.
+
+    There is one row per feature and period with any figure; a null period is all periods. An
+    entity's only figure of a feature is `untested`.
+    """
+
+    def error(name: str) -> Column:
+        history = F.col(f"_history_{name}")
+        own, others = F.array_position(history, F.col(name)) - 1, F.size(history) - 1
+
+        def other(place: Column) -> Column:
+            return F.get(history, place + (place >= own).cast("int"))
+
+        estimate = other(F.shiftright(others - 1, 1)) / 2 + other(F.shiftright(others, 1)) / 2
+        tested = F.when(others > 0, estimate - F.col(name))
+        return F.when(F.isnotnull(name), F.struct(tested.alias("error"))).alias(name)
+
+    entity = Window.partitionBy(spec.entity)
+    histories = {
+        f"_history_{name}": F.sort_array(F.collect_list(name).over(entity)) for name in spec.features
+    }
+    stored = materialize(panel.withColumns(histories).select(spec.period, *map(error, spec.features)))
+    errors = _by_period_and_overall(stored, spec).dropna().select("series", "value.error")
+    errors = errors.withColumn("value", F.abs("error"))
+    totals = errors.groupBy("series").agg(
+        F.count("error").alias("tested"),
+        F.count_if(F.isnull("error")).alias("untested"),
+        F.avg("error").alias("bias"),
+        F.avg("value").alias("mean_abs_error"),
+        F.max("value").alias("max_abs_error"),
+    )
+    median = F.col("quantiles")[0].alias("median_abs_error")
+    return totals.join(quantile_table(errors, [0.5]), "series", "left").select(
+        *_series_key(spec), "tested", "untested", "bias", "mean_abs_error", median, "max_abs_error"
+    )
+
+
+def _by_period_and_overall(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Each `value` twice: in the `series` of its feature and period, and in that of all periods."""
+    return (
+        panel.select(spec.period, F.posexplode(F.array(*spec.features)))
+        .toDF("period", "place", "value")
+        .withColumn("period", F.explode(F.array("period", F.lit(None))))
+        .select(F.struct("place", "period").alias("series"), "value")
+    )
+
+
+def _series_key(spec: PanelSpec) -> list[Column]:
+    feature = F.lit(list(spec.features))[F.col("series.place")]
+    return [feature.alias("feature"), F.col("series.period").alias(spec.period)]
 
 
 def outliers(panel: DataFrame, spec: PanelSpec, reach: float = 3.0) -> DataFrame:

@@ -14,16 +14,17 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelgauge.runtime import literal_frame
+from panelgauge.runtime import broadcast_if_small, literal_frame, materialize
 
 CELLS_PER_LOG_UNIT = 64
 PARTS_PER_SPLIT = 4096
 
 # With very many series, cells are split into fewer parts, so that a scan returns about this many.
 PARTS_PER_SCAN = 2**20
+MAX_BROADCAST_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -78,12 +79,11 @@ def series_quantiles(
     """The distribution of the finite `value`s of each non-null `series`; nulls are skipped.
 
     Quantile p lies at position p * (n - 1) and is interpolated linearly. The number of series must
-    be modest. `values` is scanned several times, so it should be stored or materialized.
+    be fixed by the code; `quantile_table` takes any. `values` is scanned several times, so it
+    should be stored or materialized.
     """
-    value = F.col("value")
-    values = values.where(value.isNotNull())
-    magnitude = F.floor(F.log(F.abs(value)) * CELLS_PER_LOG_UNIT)
-    coarse = _histograms(values, "series", [F.signum(value), magnitude])
+    values = values.dropna(subset="value")
+    coarse = _histograms(values, "series", _grid_cell())
 
     positions = {
         series: [probability * (int(histogram.running[-1]) - 1) for probability in probabilities]
@@ -118,8 +118,62 @@ def series_quantiles(
     }
 
 
+def quantile_table(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Like `series_quantiles`, as rows of `series` and an array `quantiles`; nothing is collected.
+
+    The cells that hold wanted ranks are a table here, and a window never spans more than a grid.
+    """
+    values = values.select("series", "value").dropna()
+    extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
+    positions = [probability * (F.col("total") - 1) for probability in probabilities]
+    ranks = F.array(*[to_rank(place) for place in positions for to_rank in (F.floor, F.ceil)])
+    below, size = F.col("below"), F.col("size")
+    ranks_inside = F.array_distinct(F.filter(ranks, lambda r: r.between(below, below + size - 1)))
+
+    def wanted(parts: DataFrame, *cell: str) -> DataFrame:
+        earlier = F.sum("n").over(Window.partitionBy(*cell).orderBy("low")) - F.col("n")
+        placed = parts.select("series", "total", below + earlier, "low", "high", "n")
+        named = placed.toDF("series", "total", "below", "start", "stop", "size")
+        return named.where(F.size(ranks_inside) > 0)
+
+    coarse = values.groupBy("series", *_grid_cell()).agg(*extent)
+    total = F.sum("n").over(Window.partitionBy("series"))
+    cells = materialize(wanted(coarse.withColumns({"total": total, "below": F.lit(0)}), "series"))
+    while not (wide := cells.where("start < stop")).isEmpty():
+        parts = (
+            values.join(broadcast_if_small(wide, MAX_BROADCAST_CELLS), "series")
+            .where("value BETWEEN start AND stop")
+            .groupBy("series", "total", "below", _part(PARTS_PER_SPLIT))
+            .agg(*extent)
+        )
+        cells = materialize(cells.where("start = stop").union(wanted(parts, "series", "below")))
+
+    def value_at(position: Column) -> Column:
+        lower, upper = (F.col("by_rank")[to_rank(position)] for to_rank in (F.floor, F.ceil))
+        fraction = position % 1
+        return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+
+    return (
+        cells.withColumn("rank", F.explode(ranks_inside))
+        .groupBy("series", "total")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rank", "start"))).alias("by_rank"))
+        .select("series", F.array(*map(value_at, positions)).alias("quantiles"))
+    )
+
+
+def _grid_cell() -> list[Column]:
+    return [F.signum("value"), F.floor(F.log(F.abs("value")) * CELLS_PER_LOG_UNIT)]
+
+
+def _part(parts: int) -> Column:
+    """Which of a cell's equal parts a value lies in; in a cell of few values, the value itself."""
+    value, start, stop = F.col("value"), F.col("start"), F.col("stop")
+    equal_part = F.floor((value - start) / (stop - start) * parts)
+    return F.when(F.col("size") <= parts, value).otherwise(equal_part)
+
+
 def _split(values: DataFrame, cells: Sequence[_Cell]) -> dict[_Cell, _Histogram]:
-    """Count the values of each cell in equal parts, or one by one if there are only a few."""
+    """Count the values of each cell in its parts."""
     # At most two rows for each series and probability.
     bounds = literal_frame(
         values.sparkSession,
@@ -127,11 +181,8 @@ def _split(values: DataFrame, cells: Sequence[_Cell]) -> dict[_Cell, _Histogram]
         f"cell INT, series {values.schema['series'].dataType.simpleString()},"
         " start DOUBLE, stop DOUBLE, size BIGINT",
     )
-    value, start, stop = F.col("value"), F.col("start"), F.col("stop")
-    inside = values.join(F.broadcast(bounds), "series").where(value.between(start, stop))
-    parts = max(2, min(PARTS_PER_SPLIT, PARTS_PER_SCAN // len(cells)))
-    equal_part = F.floor((value - start) / (stop - start) * parts)
-    part = F.when(F.col("size") <= parts, value).otherwise(equal_part)
+    inside = values.join(F.broadcast(bounds), "series").where("value BETWEEN start AND stop")
+    part = _part(max(2, min(PARTS_PER_SPLIT, PARTS_PER_SCAN // len(cells))))
     return {cells[index]: found for index, found in _histograms(inside, "cell", [part]).items()}
 
 

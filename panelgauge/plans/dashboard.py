@@ -10,7 +10,6 @@ from panelgauge.plans.facts import described
 from panelgauge.plans.scores import described_scores, scored_countries
 from panelgauge.plans.segments import segmented_countries
 from panelgauge.reporting import measures
-from panelgauge.reporting.slicers import slice_rows
 from panelgauge.sources.tables import DASHBOARD_SELECTIONS, read_input
 
 
@@ -28,9 +27,7 @@ def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored rows that each selection lets through; also the per-country trend lines."""
-    return slice_rows(_scores(spark, data_dir), _selections(spark, data_dir)).select(
-        "selection_id", *COUNTRIES.key, "country_name", "region", "income_level", "score"
-    )
+    return measures.country_lines(_scores(spark, data_dir), _selections(spark, data_dir))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each download still lacks, so that only those are fetched again."""
     checked = materialize(opened_pages(spark, data_dir, INDICATOR_PAGES).drop("body", "listing"))
-    return responses.lacking_pages(checked).drop("indicator_code")
+    return responses.lacking_pages(checked).drop("indicator_code", "last_page_id")
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,11 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.withColumnRenamed("history_filled", "country_filled")
 
 
+def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong the country's median would be for each reported figure, per feature and year."""
+    return profile.backtest_filling(country_panel(spark, data_dir, names=False), COUNTRIES)
+
+
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extreme raw figures, any of which squeezes all other countries on its feature's scale."""
     return profile.outliers(country_panel(spark, data_dir, names=False), COUNTRIES)

@@ -21,6 +21,7 @@ QUERIES = {
         facts.feature_profile,
         facts.completeness,
         facts.imputation_audit,
+        facts.imputation_backtest,
         facts.approx_feature_standing,
         facts.feature_outliers,
         facts.feed_reconciliation,

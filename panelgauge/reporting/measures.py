@@ -64,6 +64,29 @@ def top_entity(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ())
     return _for_every(selections, renamed, zeros=["tied_rows"])
 
 
+def split_cards(scores: DataFrame, selections: DataFrame, splits: Sequence[str]) -> DataFrame:
+    """All four cards for each value of each attribute in `splits`, wherever a selection has rows."""
+    groups = [F.struct(F.lit(n).alias("split_by"), F.col(n).alias("group_value")) for n in splits]
+    grouped, key = scores.withColumn("group", F.explode(F.array(*groups))), ["selection_id", "group"]
+    change = period_change(grouped, selections, ["group"]).select(*key, "score_change")
+    return (
+        cards(grouped, selections, ["group"])
+        .join(top_entity(grouped, selections, ["group"]), key)
+        .join(change, key)
+        .select(
+            "selection_id",
+            "group.*",
+            "row_count",
+            "countries_tracked",
+            "avg_score",
+            "current_year",
+            "score_change",
+            "top_score",
+            "top_country",
+        )
+    )
+
+
 def yearly_cards(scores: DataFrame) -> DataFrame:
     """The four headline cards for each year, as if that year alone were selected."""
     tops = scores.groupBy("year").agg(F.max("score").alias("score"))
@@ -90,6 +113,13 @@ def entity_means(scores: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
+def country_lines(scores: DataFrame, selections: DataFrame) -> DataFrame:
+    """The trend line of each country: the scored rows that each selection lets through."""
+    return slice_rows(scores, selections).select(
+        "selection_id", "country_code", "year", "country_name", "region", "income_level", "score"
+    )
+
+
 def score_bands(scores: DataFrame, selections: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
     """Rows per band of the score; a band includes its start."""
     start = (F.floor(F.col("score") / width) * width).cast("int").alias("band_start")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgauge.functions.text import has_text
-from panelgauge.runtime import literal_frame
+from panelgauge.runtime import literal_frame, materialize
 from panelgauge.sources.tables import DASHBOARD_SELECTIONS
 
 # The column that each list restricts, from the list that usually selects least to the widest.
@@ -24,6 +24,9 @@ LIST_FILTERS = {
     "income_levels": "income_level",
 }
 
+MAX_BROADCAST_ENTRIES = 1_000_000
+SALTS = 64
+
 
 @dataclass(frozen=True)
 class Slicers:
@@ -68,7 +71,7 @@ def slice_rows(scores: DataFrame, selections: DataFrame) -> DataFrame:
     probes = scores.withColumn("_lower_name", F.lower("country_name")).select(
         "*", F.posexplode(F.array(*lookups, F.lit(""))).alias("_list", "_entry")
     )
-    matched = probes.join(_index(selections), ["_list", "_entry"])
+    matched = _look_up(probes, materialize(_index(selections)))
     for choices in LIST_FILTERS:
         matched = matched.where(passes_list(choices))
     search = F.col("name_search")
@@ -76,6 +79,19 @@ def slice_rows(scores: DataFrame, selections: DataFrame) -> DataFrame:
     return found.select("selection_id", *scores.columns)
 
 
+def _look_up(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on list and entry, of which all but the names have few values, each with many rows."""
+    entries = F.lit(1)
+    for choices in LIST_FILTERS:
+        entries += F.greatest(F.size(choices), F.lit(0))
+    if (index.agg(F.sum(entries)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES:
+        return probes.join(F.broadcast(index), ["_list", "_entry"])
+    salts = F.when(F.col("_list") == 0, 1).otherwise(SALTS)
+    salted = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), salts))
+    copies = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, ["_list", "_entry", "_salt"])
+
+
 def _index(selections: DataFrame) -> DataFrame:
     """One row per entry of each selection's narrowest list, with the filters left to check."""
     lists = list(enumerate(LIST_FILTERS))

@@ -19,6 +19,13 @@ FIGURE_KEY = ["indicator_code", "country_code", "year"]
 # Of two deliveries of a figure, the one fetched later counts, whichever arrived first.
 PRECEDENCE = ["fetched_at", "record_id"]
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def fetch_day() -> Column:
+    """The UTC day on which a row was fetched, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / MICROS_PER_DAY).cast("int"))
+
 
 def defect(years: YearRange = YEARS) -> Column:
     """Why a row of the feed is unusable: `missing_value` or `bad_key`. Null for a valid row."""
@@ -39,15 +46,16 @@ def _has_value() -> Column:
 
 
 def latest_figures(feed: DataFrame, years: YearRange = YEARS) -> DataFrame:
-    """The winning valid delivery of each figure, and in how many `versions` the figure came."""
+    """The winning valid delivery of each figure, and in how many `versions` the figure came.
+
+    A resend equals its original, so the distinct rows are the versions.
+    """
     details = [name for name in feed.columns if name not in [*FIGURE_KEY, *PRECEDENCE]]
     return (
         valid_rows(feed, years)
+        .distinct()
         .groupBy(*FIGURE_KEY)
-        .agg(
-            F.max(F.struct(*PRECEDENCE, *details)).alias("winner"),
-            F.count_distinct("record_id").alias("versions"),
-        )
+        .agg(F.max(F.struct(*PRECEDENCE, *details)).alias("winner"), F.count("*").alias("versions"))
         .select(*FIGURE_KEY, "winner.*", "versions")
     )
 

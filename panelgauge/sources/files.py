@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,37 +28,62 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_folder(rows: DataFrame, table: Table, path: str) -> None:
-    """Write rows in the table's layout to a path that must not exist yet."""
+def write_folder(rows: DataFrame, table: Table, path: str, mode: str = "errorifexists") -> None:
+    """Write rows in the table's layout, by default to a path that must not exist yet."""
     options = FORMAT_OPTIONS[table.file_format]
-    rows.write.save(path, table.file_format, partitionBy=list(table.partition_by), **options)
+    rows.write.save(path, table.file_format, mode, list(table.partition_by), **options)
 
 
 def read_folders(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
-    """The rows of all the folders, with the table's declared columns in their declared order."""
+    """The rows of folders, or of single partitions of them, with the table's declared columns."""
     if not paths:
         return literal_frame(spark, [], table.ddl)
-    reader = spark.read.format(table.file_format).options(**FORMAT_OPTIONS[table.file_format])
-    reader = reader.schema(table.ddl)
+
+    def load(some: Sequence[str], **options: str) -> DataFrame:
+        options |= FORMAT_OPTIONS[table.file_format]
+        return spark.read.load(list(some), table.file_format, table.ddl, **options)
+
     if not table.partition_by:
-        return reader.load(list(paths))
-    return reduce(DataFrame.unionByName, map(reader.load, paths)).select(*table.schema.names)
+        return load(paths)
+    by_folder = groupby(paths, lambda path: _split_partition(table, path)[0])
+    scans = [load(list(some), basePath=folder) for folder, some in by_folder]
+    return reduce(DataFrame.unionByName, scans).select(*table.schema.names)
 
 
 def folders_query(spark: SparkSession, table: Table, paths: Sequence[str]) -> str:
     """`read_folders` for a Parquet table as SQL text, from which a view can be defined."""
-    columns = [(quoted(field.name), field.dataType.simpleString()) for field in table.schema]
-    typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns)
-    blank = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+    types = {field.name: field.dataType.simpleString() for field in table.schema}
+
+    def select(constants: dict[str, str]) -> str:
+        return "SELECT " + ", ".join(
+            f"CAST({constants.get(name, quoted(name))} AS {kind}) AS {quoted(name)}"
+            for name, kind in types.items()
+        )
+
+    def scan(path: str) -> str:
+        value = _split_partition(table, path)[1]
+        constant = "NULL" if value == NULL_PARTITION else repr(value)
+        constants = {table.partition_by[0]: constant} if value else {}
+        return f"{select(constants)} FROM parquet.{quoted(path)}"
+
     # A partitioned write of no rows leaves no file from which SQL could learn the columns.
-    scans = [
-        f"SELECT {typed} FROM parquet.{quoted(path)}"
-        for path in paths
-        if last_match(spark, f"{path}/[!_.]*")
-    ]
-    return " UNION ALL ".join(scans) or f"SELECT {blank} WHERE false"
+    scans = [scan(path) for path in paths if last_match(spark, f"{path}/[!_.]*")]
+    return " UNION ALL ".join(scans) or f"{select(dict.fromkeys(types, 'NULL'))} WHERE false"
+
+
+def partition_name(table: Table, value: int | date | None) -> str:
+    """The name of the folder in which Spark puts the rows with one partition value."""
+    return f"{table.partition_by[0]}={NULL_PARTITION if value is None else value}"
+
+
+def _split_partition(table: Table, path: str) -> tuple[str, str]:
+    """The folder that a path lies in and its partition value, or the path itself and nothing."""
+    folder, _, name = path.rpartition("/")
+    column, _, value = name.partition("=")
+    return (folder, value) if column in table.partition_by else (path, "")
 
 
 def absolute(spark: SparkSession, path: str) -> str:

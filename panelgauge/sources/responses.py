@@ -33,6 +33,12 @@ LISTING_ORDER = ["page_id", "record_no"]
 HTTP_OK = 200
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 PAGES_PER_BLOCK = 1000
+LAST_PAGE_NO = 2**31 - 1
+
+# The JSON text up to the next number outside a string, and that number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+# Only numbers with many digits or an exponent can change on their way through a double.
+FRAGILE_NUMBER = r"[0-9](?:[0-9.]{16}|[eE])"
 
 
 def is_usable() -> Column:
@@ -40,6 +46,11 @@ def is_usable() -> Column:
     return F.col("verdict").isin("ok", "empty")
 
 
+def has_too_many_pages() -> Column:
+    """True for a page that announces more pages than can be numbered. Its request can't finish."""
+    return F.coalesce(F.col("pages_announced") > LAST_PAGE_NO, F.lit(False))
+
+
 def open_pages(pages: DataFrame) -> DataFrame:
     """Tell whether each page is `failed`, `malformed`, `empty` or `ok`.
 
@@ -59,7 +70,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
     announced = parse_count(F.get_json_object(F.get(parts, 0), "$.pages"))
     return (
         pages.transform(_compute_once, _framed=F.when(answered, _parse_framed(body)))
-        .withColumn("_parts", _unframe(F.col("_framed")))
+        .withColumn("_parts", _unframe(F.col("_framed"), body))
         .transform(_compute_once, verdict=verdict)
         .select(
             *pages.columns,
@@ -85,16 +96,21 @@ def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _parse_framed(body: Column) -> Column:
-    """Parse `[body, ["end"]]`, because on its own Spark ignores whatever follows a JSON value."""
-    framed = F.concat(F.lit("["), body, F.lit(',["end"]]'))
+    """Parse `[body, ["end", hash]]`, because on its own Spark ignores what follows a JSON value."""
+    framed = F.concat(F.lit("["), body, F.lit(',["end","'), _mark(body), F.lit('"]]'))
     return F.from_json(framed, "ARRAY<ARRAY<STRING>>", STRICT_JSON)
 
 
-def _unframe(framed: Column) -> Column:
-    is_whole = (F.size(framed) == 2) & (F.get(framed, 1) == F.array(F.lit("end")))
+def _unframe(framed: Column, body: Column) -> Column:
+    is_whole = (F.size(framed) == 2) & (F.get(framed, 1) == F.array(F.lit("end"), _mark(body)))
     return F.when(is_whole, F.get(framed, 0))
 
 
+def _mark(body: Column) -> Column:
+    """A word that a body can't hold, short of holding its own hash."""
+    return F.hex(F.xxhash64(body))
+
+
 def _listing_is_quoted(body: Column, parts: Column) -> Column:
     """True if element 1 is a string that merely looks like a list.
 
@@ -114,10 +130,13 @@ def _records(opened: DataFrame, feed: str, schema: str, keep_text: bool) -> Data
     whole list, are its records parsed one by one.
     """
     parsed = _compute_once(opened, _objects=F.from_json("listing", f"ARRAY<STRUCT<{schema}>>"))
-    texts = _record_texts(only_objects=F.isnotnull("_objects"))
+    texts = _record_texts(F.col("listing"))
     one_by_one = F.transform(texts, lambda text: F.from_json(text, schema))
     records = F.coalesce("_objects", one_by_one, F.array(F.lit(None)))
-    raw = F.coalesce(texts, F.array("body")) if keep_text else F.array().cast("array<string>")
+    raw = F.array().cast("array<string>")
+    if keep_text:
+        is_fragile = is_usable() & F.col("body").rlike(FRAGILE_NUMBER)
+        raw = F.coalesce(F.when(is_fragile, _verbatim_texts()), texts, F.array("body"))
     pairs = F.posexplode(F.arrays_zip(records.alias("record"), raw.alias("raw")))
     kept = [name for name in opened.columns if name not in ("body", "listing", "pages_announced")]
     number = F.when(is_usable(), F.col("_place") + 1)
@@ -126,15 +145,27 @@ def _records(opened: DataFrame, feed: str, schema: str, keep_text: bool) -> Data
     )
 
 
-def _record_texts(only_objects: Column) -> Column:
+def _record_texts(listing: Column) -> Column:
     """The JSON text of each record. Spark unquotes one that is a string, which is undone here."""
 
     def requoted(text: Column, value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
 
-    texts = F.from_json("listing", "ARRAY<STRING>")
-    values = F.coalesce(F.try_parse_json("listing").cast("array<variant>"), F.array())
-    return F.when(only_objects, texts).otherwise(F.zip_with(texts, values, requoted))
+    texts = F.from_json(listing, "ARRAY<STRING>")
+    values = F.coalesce(F.try_parse_json(listing).cast("array<variant>"), F.array())
+    return F.when(F.isnotnull("_objects"), texts).otherwise(F.zip_with(texts, values, requoted))
+
+
+def _verbatim_texts() -> Column:
+    """Record texts with their numbers as sent. Those pass through the parser as marked strings."""
+
+    def with_mark(mark: Column) -> Column:
+        marked = F.regexp_replace("body", NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+        texts = _record_texts(F.get(F.from_json(marked, "ARRAY<STRING>"), 1))
+        number = F.concat(F.lit('"'), mark, F.lit('([^"]*)"'))
+        return F.transform(texts, lambda text: F.regexp_replace(text, number, "$1"))
+
+    return F.transform(F.array(_mark(F.col("body"))), with_mark)[0]
 
 
 def triage_countries(opened: DataFrame, *, keep_text: bool = True) -> DataFrame:
@@ -209,34 +240,43 @@ def page_numbers(requests: DataFrame, first: int, last: str) -> DataFrame:
 
     Pages are dealt out in blocks, so a request with very many of them isn't expanded by one task.
     """
-    block_end = F.least(F.col("_block").cast("long") + (PAGES_PER_BLOCK - 1), F.col(last))
+    block_end = F.least(F.col("_block") + (PAGES_PER_BLOCK - 1), F.col(last))
+    blocks = F.sequence(F.lit(first), F.col(last).cast("long"), F.lit(PAGES_PER_BLOCK))
     return (
         requests.where(F.col(last) >= first)
-        .withColumn("_block", F.explode(F.sequence(F.lit(first), last, F.lit(PAGES_PER_BLOCK))))
+        .withColumn("_block", F.explode(blocks))
         .repartition("request_id", "_block")
-        .withColumn("page_no", F.explode(F.sequence("_block", block_end.cast("int"))))
+        .withColumn("page_no", F.explode(F.sequence("_block", block_end).cast("array<int>")))
         .drop("_block")
     )
 
 
-def lacking_pages(opened: DataFrame) -> DataFrame:
+def lacking_pages(opened: DataFrame, planned: DataFrame | None = None) -> DataFrame:
     """The pages that each request announced but that have never landed in usable form.
 
-    `opened` is read twice, so it should be materialized.
+    A `planned` request of which nothing landed lacks its first page. A page that announces too
+    many pages is itself lacking. `opened` is read twice, so it should be materialized.
     """
+    is_good = is_usable() & ~has_too_many_pages()
     landed = opened.groupBy("request_id", "page_no").agg(
         F.count("*").alias("attempts"),
         F.max_by("http_status", "page_id").alias("last_status"),
-        F.bool_or(is_usable()).alias("usable"),
+        F.max("page_id").alias("last_page_id"),
+        F.bool_or(is_good).alias("usable"),
     )
     requests = opened.groupBy("request_id").agg(
-        F.min("indicator_code").alias("indicator_code"),
-        F.greatest(F.max("pages_announced"), F.lit(1)).alias("pages_expected"),
+        F.min_by("indicator_code", "page_id").alias("indicator_code"),
+        F.max(F.when(is_good, F.col("pages_announced"))).cast("int").alias("pages_expected"),
     )
+    if planned is not None:
+        named = planned.select("request_id", F.col("indicator_code").alias("asked"))
+        requests = requests.join(named, "request_id", "full")
+        requests = requests.withColumn("indicator_code", F.coalesce("asked", "indicator_code"))
+    requests = requests.withColumn("pages_expected", F.greatest("pages_expected", F.lit(1)))
     return (
         page_numbers(requests, 1, "pages_expected")
         .join(landed, ["request_id", "page_no"], "left")
         .where(~F.col("usable").eqNullSafe(True))
         .fillna({"attempts": 0})
-        .drop("usable")
+        .drop("usable", "asked")
     )

@@ -149,11 +149,20 @@ def fetch_pages(calls: DataFrame, service: PagedService) -> DataFrame:
 def fetch_requests(requests: DataFrame, service: PagedService) -> DataFrame:
     """Every page of every request, each given once by its `request_id` and `indicator_code`."""
     first = fetch_pages(requests.withColumn("page_no", F.lit(1)), service)
-    lengths = responses.open_pages(first).select("request_id", "indicator_code", "pages_announced")
+    opened = responses.open_pages(first).where(~responses.has_too_many_pages())
+    lengths = opened.select("request_id", "indicator_code", "pages_announced")
     later = responses.page_numbers(materialize(lengths), 2, "pages_announced")
     return first.unionByName(fetch_pages(later, service))
 
 
+def open_answers(answers: DataFrame) -> DataFrame:
+    """Like `open_pages`, with the verdict `too_many_pages` for a request that wasn't followed."""
+    unfollowed = (F.col("page_no") == 1) & responses.has_too_many_pages()
+    verdict = F.when(unfollowed, "too_many_pages").otherwise(F.col("verdict"))
+    listing = F.when(~unfollowed, F.col("listing"))
+    return responses.open_pages(answers).withColumns({"verdict": verdict, "listing": listing})
+
+
 @dataclass(frozen=True)
 class ServiceRead:
     """The valid figures of the complete requests, and the calls that kept the others out."""
@@ -164,7 +173,7 @@ class ServiceRead:
 
 def read_figures(requests: DataFrame, service: PagedService) -> ServiceRead:
     """Read indicator requests as a table. Half a request would pass for gaps, so it is left out."""
-    opened = responses.open_pages(fetch_requests(requests, service))
+    opened = open_answers(fetch_requests(requests, service))
     triaged = materialize(responses.triage_figures(opened, service.years, keep_text=False))
     failed = triaged.where(F.isnull("record_no")).select(*CALL_COLUMNS, "http_status", "reason")
     incomplete = failed.select("request_id").distinct()

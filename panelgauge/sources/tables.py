@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +31,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    def unchecked(self) -> Table:
+        """The same table for a writer that has already made sure of the key."""
+        return replace(self, key=())
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in order. Nothing is cast: a wrong type is an error."""
         found = dict(rows.dtypes)
@@ -74,6 +78,7 @@ DASHBOARD_SELECTIONS = Table(
     "selection_id BIGINT, slice_years ARRAY<INT>, regions ARRAY<STRING>,"
     " income_levels ARRAY<STRING>, country_names ARRAY<STRING>, name_search STRING",
 )
+DOWNLOAD_REQUESTS = Table("download_requests", "request_id BIGINT, indicator_code STRING")
 
 # Deliveries, as they landed.
 COUNTRY_PAGES = Table("country_pages", f"page_id BIGINT, {_RESPONSE}")

@@ -7,8 +7,8 @@ folder, and a small numbered *release* file, written last, names the folders tha
     <root>/<table>/<folder>/part-*
     <root>/_releases/0000000007.json
 
-Nothing is ever changed or deleted, so a reader of an older release is never disturbed. One job
-writes to a warehouse at a time.
+No table's files are ever changed or deleted, so a reader of an older release is never disturbed.
+One job writes to a warehouse at a time. What is made for outside readers lies in `<root>/outputs`.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -28,18 +28,23 @@ from panelgauge.functions.text import quoted
 from panelgauge.operators.keys import require_unique
 from panelgauge.runtime import run_together, scratch_path
 from panelgauge.sources import files
+from panelgauge.sources.outputs import Outputs
 from panelgauge.sources.tables import Table
 
 
 @dataclass
 class Release:
-    """The tables as of one moment, with the `marks` in which jobs record how far they got."""
+    """The tables as of one moment, with the `marks` in which jobs record how far they got.
+
+    An entry of `folders` is a whole folder or one partition of it. `exposed` has the columns and
+    the partitioning of each table that has a name in SQL.
+    """
 
     warehouse: Warehouse
     number: int
     folders: dict[str, list[str]]
     marks: dict[str, int | str]
-    exposed: list[str]
+    exposed: dict[str, list]
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders
@@ -67,7 +72,7 @@ class Draft(Release):
             number=base.number + 1,
             folders=dict(base.folders),
             marks=dict(base.marks),
-            exposed=list(base.exposed),
+            exposed=dict(base.exposed),
         )
         self.touched: dict[str, Table] = {}
 
@@ -76,8 +81,7 @@ class Draft(Release):
         for table in tables:
             self.folders.setdefault(table.name, [])
             self.touched[table.name] = table
-            if table.name not in self.exposed:
-                self.exposed.append(table.name)
+            self.exposed[table.name] = [table.ddl, list(table.partition_by)]
 
     def drop(self, tables: Iterable[Table]) -> None:
         """Forget the content of the tables. Earlier releases keep theirs."""
@@ -90,6 +94,38 @@ class Draft(Release):
         self.drop(contents)
         self.append(contents)
 
+    def replace_newest(self, table: Table, count: int, rows: DataFrame) -> None:
+        """Put rows in the place of the table's last `count` folders."""
+        folders = self.folders.get(table.name, [])
+        self.folders[table.name] = folders[: max(len(folders) - count, 0)]
+        self.append({table: rows})
+
+    def replace_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
+        """Forget the partitions with these values, and add the rows. All other files stay."""
+        replaced = set(self.pieces(table, values))
+        self.folders[table.name] = [f for f in self.folders[table.name] if f not in replaced]
+        self.append({table: rows})
+
+    def read_partitions(self, table: Table, values: Collection) -> DataFrame:
+        """The rows with these partition values, without so much as listing the other files."""
+        paths = [self.warehouse.path(table.name, piece) for piece in self.pieces(table, values)]
+        return files.read_folders(self.warehouse.spark, table, paths)
+
+    def pieces(self, table: Table, values: Collection) -> list[str]:
+        """The entries for these partition values. From now on the table is listed by partition."""
+
+        def partitions(folder: str) -> list[str]:
+            names = files.child_names(self.warehouse.spark, self.warehouse.path(table.name, folder))
+            return [f"{folder}/{name}" for name in names if "=" in name]
+
+        self.folders[table.name] = [
+            piece
+            for entry in self.folders.get(table.name, [])
+            for piece in ([entry] if "/" in entry else partitions(entry))
+        ]
+        wanted = {files.partition_name(table, value) for value in values}
+        return [piece for piece in self.folders[table.name] if piece.split("/")[1] in wanted]
+
     def append(self, contents: Mapping[Table, DataFrame]) -> None:
         """Add rows to each table, after checking them against its schema and its key.
 
@@ -119,6 +155,10 @@ class Warehouse:
         self.root = files.absolute(spark, root or scratch_path(spark, "warehouse"))
         self.database = database or f"panel_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
+    @property
+    def outputs(self) -> Outputs:
+        return Outputs(self.spark, self.path("outputs"))
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -146,7 +186,8 @@ class Warehouse:
     def superseded(self) -> dict[str, list[str]]:
         """Per table, the folders of earlier releases and failed drafts, for whoever frees space."""
         release, unused = self.current(), {}
-        for name, in_use in release.folders.items():
+        for name, entries in release.folders.items():
+            in_use = {entry.split("/")[0] for entry in entries}
             for folder in files.child_names(self.spark, self.path(name)):
                 if folder not in in_use and folder < f"{release.number + 1:010d}":
                     unused.setdefault(name, []).append(folder)
@@ -159,6 +200,12 @@ class Warehouse:
         """Name existing tables in this session's catalog, if it isn't the one that created them."""
         self._bind(self.current(), list(tables))
 
+    def rebind(self) -> None:
+        """Point all SQL names at the latest release, in case its writer died before doing so."""
+        release = self.current()
+        exposed = release.exposed.items()
+        self._bind(release, [Table(name, ddl, (), tuple(by)) for name, (ddl, by) in exposed])
+
     def _bind(self, release: Release, tables: list[Table]) -> None:
         """Point each table's SQL name at its current folders, in one step per table."""
         if tables:

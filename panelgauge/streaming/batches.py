@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelgauge.sources import files
 from panelgauge.sources.tables import Table
 from panelgauge.sources.warehouse import Draft, Warehouse
 
-# A table that gets a folder per batch is rewritten as one when it has this many.
-FOLDERS_BEFORE_COMPACTION = 32
+# This many folders of about the same size are merged into one.
+FOLDERS_BEFORE_COMPACTION = 16
 
 Update = Callable[[Draft, DataFrame], None]
 
@@ -42,20 +43,37 @@ def publish_batches(
             with warehouse.publishing() as draft:
                 update(draft, batch)
                 draft.marks[mark] = batch_id
+        else:
+            warehouse.rebind()
 
     checkpoint = warehouse.path("_streams", name)
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
-def is_fragmented(draft: Draft, table: Table) -> bool:
-    return draft.has(table) and len(draft.paths(table)) >= FOLDERS_BEFORE_COMPACTION
-
-
 def accumulate(
-    draft: Draft, table: Table, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    compact: Callable[[DataFrame], DataFrame] = lambda stacked: stacked,
 ) -> None:
-    """Append rows to a table, and now and then rewrite all of it through `compact`."""
-    if is_fragmented(draft, table):
-        draft.replace({table: compact(draft.read(table).union(table.conform(rows)))})
-    else:
-        draft.append({table: rows})
+    """Append rows to a table, and now and then merge its newest folders through `compact`.
+
+    Folders merge as the digits of a counter carry: a full set of batches becomes one folder, a
+    full set of those a larger one, and so on. A row is rewritten a logarithmic number of times.
+    """
+    mark = f"batches:{table.name}"
+    count = draft.marks[mark] = draft.marks.get(mark, 0) + 1
+    merged = 0
+    while count % FOLDERS_BEFORE_COMPACTION == 0:
+        count, merged = count // FOLDERS_BEFORE_COMPACTION, merged + FOLDERS_BEFORE_COMPACTION - 1
+    if merged:
+        newest = files.read_folders(rows.sparkSession, table, draft.paths(table)[-merged:])
+        rows = compact(newest.union(table.conform(rows)))
+    draft.replace_newest(table, merged, rows)
+
+
+def accumulate_partitions(draft: Draft, table: Table, values: list, rows: DataFrame) -> None:
+    """Append rows to some partitions, and merge those of them that have come apart in pieces."""
+    split = [v for v in values if len(draft.pieces(table, [v])) + 1 >= FOLDERS_BEFORE_COMPACTION]
+    stacked = draft.read_partitions(table, split).union(table.conform(rows))
+    draft.replace_partitions(table, split, stacked.hint("rebalance", *table.partition_by))

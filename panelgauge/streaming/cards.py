@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelgauge.economy import COUNTRIES
 from panelgauge.jobs.models import load_model
+from panelgauge.operators.pivot import cells_to_panel, combine_cells
 from panelgauge.runtime import materialize
 from panelgauge.sources.dimension import with_attributes
 from panelgauge.sources.feed import feed_cells
@@ -47,14 +48,15 @@ def update_cards(draft: Draft, batch: DataFrame, codes: Mapping[str, str]) -> No
         return scores.select("region", "year", "score", F.lit(sign).cast("long").alias("countries"))
 
     cells = materialize(feed_cells(batch, codes))
-    before = CARDS_PANEL.read(draft, countries=cells)
-    CARDS_PANEL.merge(draft, cells)
-
     basis = " ".join(draft.folders[SCORE_MODEL.name] + draft.folders[DIM_COUNTRY.name])
     if draft.marks.get(BASIS_MARK) == basis:
-        after = CARDS_PANEL.read(draft, countries=cells)
+        stored = materialize(CARDS_PANEL.cells_of(draft, cells))
+        before = cells_to_panel(stored, COUNTRIES)
+        after = cells_to_panel(combine_cells(stored.unionByName(cells), COUNTRIES), COUNTRIES)
         entries = draft.read(SCORE_TALLY).union(tally(before, -1)).union(tally(after, +1))
+        CARDS_PANEL.merge(draft, cells)
     else:
+        CARDS_PANEL.merge(draft, cells)
         entries = tally(CARDS_PANEL.read(draft), +1)
         draft.marks[BASIS_MARK] = basis
 

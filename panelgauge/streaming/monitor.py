@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelgauge.operators.periods import period_bounds
+from panelgauge.operators.periods import distinct_periods
 from panelgauge.runtime import materialize
-from panelgauge.sources.feed import defect
+from panelgauge.sources.feed import defect, fetch_day
 from panelgauge.sources.tables import Table
 from panelgauge.sources.warehouse import Draft, Warehouse
-from panelgauge.streaming.batches import accumulate, publish_batches
+from panelgauge.streaming.batches import accumulate_partitions, publish_batches
 
-COUNTED_RECORDS = Table("counted_records", "fetch_day DATE, record_id BIGINT")
+COUNTED_RECORDS = Table(
+    "counted_records", "fetch_day DATE, record_id BIGINT", partition_by=("fetch_day",)
+)
 DAILY_COUNTS = Table(
     "feed_daily_counts",
     "fetch_day DATE, indicator_code STRING, records BIGINT, valid_records BIGINT,"
     " missing_values BIGINT, bad_keys BIGINT",
 )
-MICROS_PER_DAY = 86_400_000_000
 
 
 def monitor_feed(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -31,22 +32,19 @@ def count_batch(draft: Draft, batch: DataFrame) -> None:
     """Add the records that no earlier batch had to the daily counts.
 
     Spark's streaming deduplication would hold every id in executor state for ever, and send all
-    copies of a record to one task. The ids are kept in a table instead, sorted by day. Copies of a
-    record share its day, so a batch only reads the ids of the days that it spans.
+    copies of a record to one task. The ids are kept in a table instead, partitioned by day. Copies
+    of a record share its day, so a batch only reads and compacts the ids of its own days.
     """
-    day_number = F.floor(F.unix_micros("fetched_at") / MICROS_PER_DAY).cast("int")
     records = batch.select(
-        F.date_from_unix_date(day_number).alias("fetch_day"),
+        fetch_day().alias("fetch_day"),
         "record_id",
         "indicator_code",
         defect().alias("defect"),
     )
-    counted = draft.read_or_empty(COUNTED_RECORDS)
-    nearby = counted.where(F.col("fetch_day").between(*period_bounds(records, "fetch_day")))
-    new = materialize(records.dropDuplicates(["record_id"]).join(nearby, "record_id", "left_anti"))
-
-    ids = new.select(*counted.columns).sortWithinPartitions("fetch_day")
-    accumulate(draft, COUNTED_RECORDS, ids, lambda stacked: stacked.orderBy(*stacked.columns))
+    days = distinct_periods(records, "fetch_day")
+    counted = draft.read_partitions(COUNTED_RECORDS, days)
+    new = materialize(records.dropDuplicates(["record_id"]).join(counted, "record_id", "left_anti"))
+    accumulate_partitions(draft, COUNTED_RECORDS, days, new)
 
     kind, day = F.col("defect"), ["fetch_day", "indicator_code"]
     added = new.groupBy(*day).agg(

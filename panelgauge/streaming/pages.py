@@ -14,7 +14,7 @@ from panelgauge.sources.responses import LISTING_ORDER
 from panelgauge.sources.tables import DIM_COUNTRY, Table
 from panelgauge.sources.warehouse import Draft, Warehouse
 from panelgauge.spec import YearRange
-from panelgauge.streaming.batches import is_fragmented, publish_batches
+from panelgauge.streaming.batches import accumulate, publish_batches
 
 PARSED_FIGURES = Table(
     "parsed_figures",
@@ -84,7 +84,7 @@ def merge_listings(draft: Draft, pages: DataFrame) -> None:
     changed, overtaking = winners.agg(F.count("*"), F.count("stored")).first()
 
     draft.create([DIM_COUNTRY])
-    if overtaking or is_fragmented(draft, DIM_COUNTRY):
+    if overtaking:
         draft.replace(
             {
                 table: unseen_rows(rows, winners, ["code"]).unionByName(table.conform(winners))
@@ -92,4 +92,5 @@ def merge_listings(draft: Draft, pages: DataFrame) -> None:
             }
         )
     elif changed:
-        draft.append({DIM_COUNTRY: winners, STREAMED_LISTINGS: winners})
+        for table in (DIM_COUNTRY.unchecked(), STREAMED_LISTINGS):
+            accumulate(draft, table, winners)

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelgauge.economy import COUNTRIES, FEATURES
+from panelgauge.errors import NothingToScore
 from panelgauge.jobs.maintenance import merge_facts
 from panelgauge.jobs.results import write_results
-from panelgauge.operators.merge import changed_rows
 from panelgauge.operators.pivot import cells_to_panel, combine_cells
 from panelgauge.runtime import materialize
 from panelgauge.sources import tables
@@ -28,27 +29,39 @@ class FeedPanel:
 
     That is what stops a late row from overwriting a newer figure. A batch only appends its own
     cells, and reading combines them, so a merge costs as much as the batch, not as the table.
+    Countries are hashed into a fixed number of `buckets`, so that a few can be read on their own.
     """
 
     name: str
+    buckets: int = 16
 
     @property
     def table(self) -> tables.Table:
         cells = ", ".join(f"{feature} {_CELL}" for feature in FEATURES)
-        return tables.Table(self.name, f"country_code STRING, year INT, {cells}")
+        columns = f"country_code STRING, year INT, {cells}, bucket INT"
+        return tables.Table(self.name, columns, partition_by=("bucket",))
 
     def merge(self, draft: Draft, cells: DataFrame) -> None:
-        accumulate(draft, self.table, cells, lambda stacked: combine_cells(stacked, COUNTRIES))
+        def compact(stacked: DataFrame) -> DataFrame:
+            return self._bucketed(combine_cells(stacked, COUNTRIES))
 
-    def read(self, release: Release, countries: DataFrame | None = None) -> DataFrame:
-        """The panel, or all its years of the countries that occur in `countries`."""
-        cells = release.read_or_empty(self.table)
-        if countries is not None:
-            cells = cells.join(countries.select("country_code").distinct(), "country_code", "semi")
-        return cells_to_panel(combine_cells(cells, COUNTRIES), COUNTRIES)
+        accumulate(draft, self.table, self._bucketed(cells), compact)
 
+    def read(self, release: Release) -> DataFrame:
+        return cells_to_panel(combine_cells(release.read_or_empty(self.table), COUNTRIES), COUNTRIES)
 
-LIVE_PANEL = FeedPanel("live_panel")
+    def cells_of(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        """The combined cells of all years of the countries that occur in `batch`."""
+        countries = batch.select("country_code").distinct()
+        touched = self._bucketed(batch).select("bucket").distinct().collect()
+        stored = draft.read_partitions(self.table, [bucket for (bucket,) in touched])
+        return combine_cells(stored.join(countries, "country_code", "semi"), COUNTRIES)
+
+    def _bucketed(self, cells: DataFrame) -> DataFrame:
+        return cells.withColumn("bucket", F.pmod(F.hash("country_code"), F.lit(self.buckets)))
+
+
+LIVE_PANEL = FeedPanel("live_panel", buckets=1)
 RESCORE_PANEL = FeedPanel("rescore_feed")
 
 
@@ -60,7 +73,7 @@ def upsert_panel(
     def update(draft: Draft, batch: DataFrame) -> None:
         LIVE_PANEL.merge(draft, feed_cells(batch, codes))
         invalid = batch.withColumn("reason", defect()).dropna(subset="reason")
-        accumulate(draft, tables.QUARANTINED_OBSERVATIONS, invalid, lambda stacked: stacked)
+        accumulate(draft, tables.QUARANTINED_OBSERVATIONS, invalid)
 
     return publish_batches(feed, warehouse, "upsert_panel", update)
 
@@ -71,14 +84,23 @@ def rescore_on_arrival(
     """Merge arriving figures into the stored facts, refit, and publish facts, scores and movers.
 
     Any figure can move every score, so a batch that changes something costs a whole refit. Give
-    this stream a long trigger interval, and use `live_cards` in between.
+    this stream a long trigger interval, and use `live_cards` in between. It fits no segments, which
+    the first few figures of a new year could not carry. While there is nothing to score, the facts
+    are still merged, and scores and movers are empty.
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
         cells = materialize(feed_cells(batch, codes))
         RESCORE_PANEL.merge(draft, cells)
-        merged = merge_facts(draft, RESCORE_PANEL.read(draft, countries=cells))
-        if not draft.has(tables.FACT_SCORES) or not changed_rows(merged).isEmpty():
-            write_results(draft, merged.drop("outcome"), draft.read_or_empty(tables.DIM_COUNTRY))
+        delivered = cells_to_panel(RESCORE_PANEL.cells_of(draft, cells), COUNTRIES)
+        changed = merge_facts(draft, materialize(delivered.join(cells, COUNTRIES.key, "semi")))
+        if draft.has(tables.FACT_SCORES) and changed.isEmpty():
+            return
+        facts, dimension = draft.read(tables.FACT_ECONOMIC), draft.read_or_empty(tables.DIM_COUNTRY)
+        try:
+            write_results(draft, facts, dimension, segmented=False)
+        except NothingToScore:
+            draft.create([tables.FACT_SCORES, tables.MOVERS])
+            draft.drop([tables.FACT_SCORES, tables.MOVERS])
 
     return publish_batches(feed, warehouse, "rescore_on_arrival", update)

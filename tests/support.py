@@ -1,5 +1,6 @@
 """Comparing results, and running the SQL definitions."""
 
+import configparser
 import math
 from functools import cache
 from pathlib import Path
@@ -25,6 +26,17 @@ def defined(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, definition(name))
 
 
+def assert_declared_columns(name: str, rows: DataFrame) -> None:
+    """A named query has the column names, order and types that its readers rely on."""
+    declared = configparser.ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    assert rows.dtypes == [tuple(part.split()) for part in declared["results"][name].split(",")]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows, *columns: str) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table, in their own order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -4,7 +4,8 @@ import pytest
 
 from panelgauge.jobs import ingest, maintenance, models, quarantine, report_pack, serving
 from panelgauge.plans import customers, dashboard, deliveries, facts, reports, scores
-from tests.support import assert_same_rows, defined
+from panelgauge.plans.registry import QUERIES as NAMED_QUERIES
+from tests.support import assert_declared_columns, assert_same_rows, defined
 
 QUERIES = [
     deliveries.parse_entities,
@@ -68,7 +69,18 @@ QUERIES = [
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_equals_its_definition(spark, data_dir, query):
-    result, expected = query(spark, data_dir).toArrow(), defined(data_dir, query.__name__)
+    rows = query(spark, data_dir)
+    assert_declared_columns(query.__name__, rows)
+    result, expected = rows.toArrow(), defined(data_dir, query.__name__)
     assert sorted(result.column_names) == sorted(expected.column_names)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [models.approx_median_fill, *(query for query in NAMED_QUERIES.values() if query not in QUERIES)],
+    ids=lambda query: query.__name__,
+)
+def test_query_without_a_definition_has_its_declared_columns(spark, awkward_dir, query):
+    assert_declared_columns(query.__name__, query(spark, awkward_dir))

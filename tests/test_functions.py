@@ -68,9 +68,10 @@ def test_years_are_four_ascii_digits(spark):
     assert evaluate(spark, text.parse_year, dates, "STRING") == [2017, 2017, *[None] * 7]
 
 
-def test_counts_are_whole_and_fit_an_int(spark):
-    counts = ["5", "5.0", "5.5", "-1", "99999999999", "five"]
-    assert evaluate(spark, text.parse_count, counts, "STRING") == [5, 5, None, None, None, None]
+def test_counts_are_whole_and_never_lost_for_their_size(spark):
+    counts = {"5": 5, "5.0": 5, "2.0E7": 20_000_000, "99999999999": 99_999_999_999, "1e999": 2**62}
+    counts |= dict.fromkeys(["5.5", "-1", "five"])
+    assert evaluate(spark, text.parse_count, list(counts), "STRING") == list(counts.values())
 
 
 def test_percent_labels_round_like_python(spark):

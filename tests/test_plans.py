@@ -6,16 +6,16 @@ from types import SimpleNamespace
 import pytest
 
 from panelgauge import runtime
+from panelgauge.economy import COUNTRIES
 from panelgauge.errors import PanelError, TooManyRows
+from panelgauge.operators.movers import endpoint_changes
 from panelgauge.operators.periods import latest_period
 from panelgauge.operators.ranking import with_rank
 from panelgauge.plans import dashboard, deliveries, facts, scores
+from panelgauge.reporting import slicers
 from panelgauge.reporting.slicers import Slicers
 from panelgauge.sources.tables import FACT_ECONOMIC, read_input
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_same_rows, defined, plan_of
 
 
 def shuffles(rows) -> list[str]:
@@ -37,7 +37,7 @@ def test_filters_and_columns_reach_the_feed_scan(spark, awkward_dir):
 
 def test_a_page_is_parsed_once_whatever_is_filtered_afterwards(spark, awkward_dir):
     plan = plan_of(deliveries.parse_observations(spark, awkward_dir).where("value > 0"))
-    assert plan.count('["end"]') == 1
+    assert plan.count('["end",') == 1
     assert not any("from_json" in line for line in plan.splitlines() if "Generate" not in line)
 
 
@@ -50,6 +50,31 @@ def test_slicers_are_an_equi_join(spark, awkward_dir, cluster_like):
     assert not re.search("Cartesian|NestedLoop", plan_of(dashboard.slice_panel(spark, awkward_dir)))
 
 
+def test_score_rows_are_not_shuffled_by_slicer_values(spark, awkward_dir, cluster_like, monkeypatch):
+    assert shuffles(dashboard.slice_panel(spark, awkward_dir)) == []
+    monkeypatch.setattr(slicers, "MAX_BROADCAST_ENTRIES", 0)
+    salted = dashboard.slice_panel(spark, awkward_dir)
+    exchanges = [line for line in plan_of(salted).splitlines() if "Exchange" in line]
+    assert exchanges and all("_salt" in line for line in exchanges)
+    assert_same_rows(salted, defined(awkward_dir, "slice_panel"))
+
+
+def test_the_feed_is_sorted_only_for_its_last_aggregate(spark, awkward_dir, cluster_like):
+    assert plan_of(deliveries.latest_observations(spark, awkward_dir)).count(" Sort [") == 2
+
+
+def test_scans_of_the_filled_panel_skip_years_and_columns(spark, awkward_dir):
+    scored = scores.scored_countries(spark, awkward_dir)
+
+    def years_read(rows) -> list[str]:
+        return sorted(re.findall(r"PartitionFilters: \[[^\]]*= (\d{4})\)", plan_of(rows)))
+
+    assert years_read(scored.latest) == ["2023"]
+    assert years_read(endpoint_changes(scored.rows, COUNTRIES)) == ["2012", "2023"]
+    one_feature = plan_of(scored.rows.select("life_expectancy"))
+    assert "ReadSchema: struct<life_expectancy:double>" in one_feature
+
+
 def test_ranked_rows_are_neither_shuffled_nor_sorted(spark, cluster_like):
     rows = spark.range(1000).selectExpr("id", "id div 10 AS score")
     ranked = with_rank(rows, "rank", "score")

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from panelgauge.jobs import quarantine
 from panelgauge.runtime import literal_frame
 from panelgauge.sources import responses, tables
@@ -24,6 +26,7 @@ VERDICTS = {
     "[{}, [1]] and more": ("malformed", None),
     "[{}, [1]]]": ("malformed", None),
     "[{}, [1]], [2]": ("malformed", None),
+    '[{},[1]],["end"]] junk': ("malformed", None),
     "[{}, [1,]]": ("malformed", None),
     "[{}, [NaN]]": ("malformed", None),
     "[{}, ['a']]": ("malformed", None),
@@ -72,7 +75,26 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
     triaged = responses.triage_figures(opened(spark, [f"[{{}}, [{', '.join(reasons)}]]"]))
     assert tuples(triaged, "record_no", "reason") == list(enumerate(reasons.values(), start=1))
     texts = [json.loads(raw) for (raw,) in tuples(responses.bad_records(triaged), "raw_record")]
-    assert texts[:4] == [json.loads(text) for text, reason in reasons.items() if reason][:4]
+    assert texts == [json.loads(text) for text, reason in reasons.items() if reason]
+
+
+def test_a_rejected_record_keeps_its_numbers_as_they_were_sent(spark):
+    objects = ['{"date":1e999,"n":[-0.12345678901234567890123,7],"s":"1e9 \\" 2"}', '{"n":1.50}']
+    mixed = [*objects, "12345678901234567890.5", '"3e3"', "true"]
+    bodies = [f'[{{"pages": 1}}, [{", ".join(records)}]]' for records in (objects, mixed)]
+    rejected = responses.bad_records(responses.triage_figures(opened(spark, bodies)))
+    assert tuples(rejected, "raw_record") == list(zip(objects + mixed))
+
+
+def test_a_large_page_count_never_passes_for_one_page(spark):
+    counts = ["3000000000", "20000000.0", '"2"']
+    pages = opened(spark, [f'[{{"pages": {count}}}, []]' for count in counts])
+    assert tuples(pages, "pages_announced") == [(3_000_000_000,), (20_000_000,), (2,)]
+
+    pages = pages.selectExpr("*", "page_id AS request_id", "1 AS page_no", "'A' AS indicator_code")
+    lacking = responses.lacking_pages(pages).groupBy("request_id")
+    extents = lacking.agg(F.min("page_no"), F.max("page_no"))
+    assert_same_rows(extents, [(0, 1, 1), (1, 2, 20_000_000), (2, 2, 2)])
 
 
 def test_aggregates_are_told_from_countries_exactly(spark):

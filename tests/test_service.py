@@ -18,7 +18,8 @@ from panelgauge.sources import service, tables
 from panelgauge.sources.catalog import Catalog, Indicator
 from panelgauge.sources.service import PagedService
 from panelgauge.sources.transport import Answer, Call, HttpTransport
-from tests.support import assert_same_rows, tuples
+from tests import awkward
+from tests.support import assert_declared_columns, assert_same_rows, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,6 +42,7 @@ class FakeService:
 
 def test_a_request_is_read_to_its_last_page_or_not_at_all(spark, warehouse):
     lengths = {"long": 40, "unsaid": None, "none": 0, "cut": 3, "refused": 3, "down": 3}
+    lengths["endless"] = 3_000_000_000
     broken = {
         ("cut", 3): Answer(200, "[{}, ["),
         ("refused", 2): Answer(403, "[{}, []]"),
@@ -56,7 +58,12 @@ def test_a_request_is_read_to_its_last_page_or_not_at_all(spark, warehouse):
     )
     assert_same_rows(
         warehouse.read(FAILED_CALLS).drop("request_id"),
-        [("cut", 3, 200, "malformed"), ("refused", 2, 403, "failed"), ("down", 1, None, "failed")],
+        [
+            ("cut", 3, 200, "malformed"),
+            ("refused", 2, 403, "failed"),
+            ("down", 1, None, "failed"),
+            ("endless", 1, 200, "too_many_pages"),
+        ],
     )
     assert service.read_figures(requests.limit(0), remote).figures.isEmpty()
 
@@ -88,13 +95,37 @@ def test_a_download_is_completed_by_fetching_only_what_it_lacks(spark, tmp_path)
     )
     assert_same_rows(deliveries.parse_entities(spark, landing).select("code"), [("C1",), ("C2",)])
 
-    assert resume_download(spark, PagedService(FakeService(lengths), pause=0), landing).isEmpty()
+    resumed = resume_download(spark, PagedService(FakeService(lengths), pause=0), landing)
+    assert resumed.lacking.isEmpty()
+    assert_same_rows(
+        resumed.calls.select("indicator_code", "page_no", "verdict", "attempts", "request_complete"),
+        [("A", 2, "ok", 2, True), ("B", 1, "ok", 2, True), ("B", 2, "ok", 1, True)],
+    )
     figures = deliveries.parse_observations(spark, landing).select("indicator_code", "country_code")
     assert_same_rows(figures, [("A", "C1"), ("A", "C2"), ("A", "C3"), ("B", "C1"), ("B", "C2")])
     page_ids = tuples(tables.read_input(spark, landing, tables.INDICATOR_PAGES), "page_id")
     assert sorted(page_ids) == list(zip(range(1, 8)))
 
 
+def test_a_planned_request_is_begun_and_each_lacking_page_called_once_a_run(spark, tmp_path):
+    awkward.write_table(tmp_path, tables.INDICATOR_PAGES, [])
+    landing = str(tmp_path / "landing")
+    stored = tables.read_input(spark, str(tmp_path), tables.INDICATOR_PAGES)
+    stored.write.parquet(tables.input_path(landing, tables.INDICATOR_PAGES))
+    planned = literal_frame(spark, [(1, "A"), (2, None)], tables.DOWNLOAD_REQUESTS.ddl)
+    grown = {("A", 2): Answer(200, '[{"pages": 3}, []]'), ("A", 3): Answer(500, "é")}
+    remote = PagedService(FakeService({"A": 2}, grown), pause=0)
+
+    calls = resume_download(spark, remote, landing, planned).calls
+    assert_declared_columns("resume_download", calls)
+    assert_same_rows(
+        calls.select("page_no", "verdict", "records", "request_complete"),
+        [(1, "ok", 1, False), (2, "empty", 0, False), (3, "failed", None, False)],
+    )
+    again = resume_download(spark, remote, landing, planned).calls
+    assert tuples(again) == [(1, 3, "A", 500, "failed", None, 2, 2, False)]
+
+
 def test_http_calls_name_the_page_and_the_years():
     transport, years = HttpTransport("https://service.invalid/v2/"), YearRange(2013, 2022)
     assert transport.url(Call(1, None, 2), years) == (

@@ -1,6 +1,7 @@
 """Streams end where the batch queries do, whatever the order of arrival and despite crashes."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from math import isfinite
 from pathlib import Path
 
@@ -9,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelgauge.economy import FEATURES
-from panelgauge.jobs.maintenance import adopt
+from panelgauge.jobs.maintenance import adopt, adopt_current_facts
 from panelgauge.jobs.models import save_model
 from panelgauge.plans.scores import scored_countries
 from panelgauge.runtime import literal_frame
 from panelgauge.sources import files, tables
+from panelgauge.sources.warehouse import Warehouse
 from panelgauge.streaming import batches, cards, monitor, pages, panel
 from tests import awkward, brute_force
 from tests.awkward import CODES_BY_FEATURE
@@ -184,3 +186,99 @@ def test_the_monitor_counts_each_record_once_on_its_utc_day(spark, tmp_path, war
         for key, kinds in days.items()
     ]
     assert_same_rows(warehouse.read(monitor.DAILY_COUNTS), expected)
+
+
+def figure(record_id: int, code: str, year: int, value: float | None, day: int = 0) -> tuple:
+    fetched_at = awkward.START + timedelta(days=day)
+    return (record_id, awkward.INDICATORS[0], code, code, year, value, fetched_at)
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """The name of the table and the paths of each read from the warehouse."""
+    seen, read_folders = [], files.read_folders
+
+    def recorded(spark, table, paths):
+        seen.extend([(table.name, paths)] if paths else [])
+        return read_folders(spark, table, paths)
+
+    monkeypatch.setattr(batches, "FOLDERS_BEFORE_COMPACTION", 100)
+    monkeypatch.setattr(files, "read_folders", recorded)
+    return seen
+
+
+@pytest.mark.parametrize(
+    "stored, first",
+    [
+        ([(1, "A", "A", 2021, 40.0, *[None] * 5)], figure(1, "A", 2022, 0.0)),
+        ([], figure(9, "A", 2022, None)),
+    ],
+    ids=["one figure of a new year", "nothing to score yet"],
+)
+def test_a_tiny_first_batch_does_not_stop_the_rescoring(spark, tmp_path, warehouse, stored, first):
+    def job(feed):
+        return panel.rescore_on_arrival(feed, warehouse, CODES_BY_FEATURE)
+
+    awkward.write_table(tmp_path, tables.FACT_ECONOMIC, stored)
+    adopt_current_facts(warehouse, str(tmp_path))
+    landing = Landing(spark, tmp_path, tables.OBSERVATIONS, job)
+    landing.deliver([first])
+    landing.drain()
+    values = {"A": 0.0, "B": 50.0, "C": 200.0}
+    landing.deliver([figure(n, code, 2022, values[code]) for n, code in enumerate(values, start=1)])
+    landing.drain()
+    expected = [("A", 2022, 0.0), ("B", 2022, 25.0), ("C", 2022, 100.0)]
+    scores = warehouse.read(tables.FACT_SCORES).select("country_code", "year", "score")
+    assert_same_rows(scores, expected + [("A", 2021, 20.0)] * len(stored))
+
+
+def test_a_skipped_batch_brings_the_sql_names_up_to_date(spark, tmp_path, warehouse):
+    def update(draft, batch):
+        draft.create([tables.DIM_YEAR])
+        draft.replace({tables.DIM_YEAR: batch})
+
+    def crash(*_):
+        raise OSError("a crash made up for the test")
+
+    arguments = batches.publish_batches, warehouse, "copy", update
+    landing = Landing(spark, tmp_path, tables.DIM_YEAR, *arguments)
+    landing.deliver([(1,)])
+    landing.drain()
+    landing.deliver([(2,)])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "_bind", crash)
+        landing.drain()
+    landing.drain()
+    assert tuples(spark.table(warehouse.sql_name(tables.DIM_YEAR))) == [(2,)]
+
+
+def test_compaction_leaves_large_old_folders_alone(spark, warehouse):
+    log, history = tables.Table("log", "n INT"), []
+    with warehouse.publishing() as draft:
+        for number in range(7):
+            batches.accumulate(draft, log, literal_frame(spark, [(number,)], log.ddl))
+            history.append(draft.paths(log))
+    assert list(map(len, history)) == [1, 1, 2, 1, 2, 2, 3]
+    assert len({paths[0] for paths in history[3:]}) == 1
+    assert_same_rows(warehouse.read(log), list(zip(range(7))))
+
+
+def test_a_monitor_batch_reads_only_its_own_days(spark, warehouse, reads):
+    for days in (range(5), (0, 4)):
+        rows = [figure(day, "A", 2022, 1.0, day) for day in days]
+        with warehouse.publishing() as draft:
+            monitor.count_batch(draft, literal_frame(spark, rows, tables.OBSERVATIONS.ddl))
+    (paths,) = [paths for name, paths in reads if name == monitor.COUNTED_RECORDS.name]
+    assert sorted(path.rpartition("=")[2] for path in paths) == ["2023-07-01", "2023-07-05"]
+    assert tuples(warehouse.read(monitor.DAILY_COUNTS), "records") == [(1,)] * 5
+
+
+def test_live_cards_read_only_the_touched_buckets_and_only_once(spark, awkward_dir, warehouse, reads):
+    adopt(warehouse, awkward_dir, tables.DIM_COUNTRY)
+    save_model(warehouse, scored_countries(spark, awkward_dir).model)
+    for rows in (ROWS[tables.OBSERVATIONS], [figure(-1, "C20", 2022, 1.0)]):
+        reads.clear()
+        with warehouse.publishing() as draft:
+            batch = literal_frame(spark, rows, tables.OBSERVATIONS.ddl)
+            cards.update_cards(draft, batch, CODES_BY_FEATURE)
+    assert [len(paths) for name, paths in reads if name == cards.CARDS_PANEL.name] == [1]
