@@ -34,6 +34,9 @@ SYMBOLS = 1024
 FEATURES = 6
 # A state's counts are padded with this many lines that are spread like those of its kind.
 PRIOR_LINES = 2.0
+# The share of each feature's distribution that all states have in common. It caps the evidence of
+# the last three, which describe a line's form, so that an odd line can't outvote its marker.
+COMMON_SHARES = np.array([0.0, 0.0, 0.0, 0.05, 0.1, 0.1])
 
 
 @dataclass(frozen=True)
@@ -184,10 +187,12 @@ def _turns(lines: Column, states: Column, roles: Sequence[str]) -> Column:
 
 
 def _log_transitions(counts: np.ndarray) -> np.ndarray:
-    """Any turn may open at any time, but only the current one can be continued."""
+    """Any role that training saw may open a turn at any time; only the current one continues."""
+    lines_of_role = counts.sum(axis=0).reshape(-1, 2).sum(axis=1)
+    known = (lines_of_role > 0) | (not counts.any())
     before, after = np.indices(counts.shape)
     continues = (after % 2 == 1) & (after // 2 == before // 2)
-    possible = continues | (after % 2 == 0)
+    possible = continues | ((after % 2 == 0) & known[after // 2])
     padded = np.where(possible, counts + 1 + continues, 0)
     chances = padded / padded.sum(axis=1, keepdims=True)
     return np.log(chances, where=possible, out=np.full(counts.shape, -np.inf))
@@ -201,6 +206,7 @@ def _log_emissions(counts: np.ndarray) -> np.ndarray:
         return seen / seen.sum(axis=1, keepdims=True)
 
     overall = counts.sum(axis=(2, 3), keepdims=True)
-    by_kind = shares(counts.sum(axis=2, keepdims=True) + PRIOR_LINES * shares(overall + 1e-3))
-    logs = np.log(shares(counts + PRIOR_LINES * by_kind))
+    common, weight = shares(overall + 1e-3), COMMON_SHARES.reshape(-1, 1, 1, 1)
+    by_kind = shares(counts.sum(axis=2, keepdims=True) + PRIOR_LINES * common)
+    logs = np.log((1 - weight) * shares(counts + PRIOR_LINES * by_kind) + weight * common)
     return np.where(overall > 0, logs, 0).reshape(FEATURES * SYMBOLS, -1)
