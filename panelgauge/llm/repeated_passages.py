@@ -47,8 +47,9 @@ def remove_repeated_passages(
     A paragraph is a line of at least `min_words` words, and goes if it is linked to an earlier one
     at a Jaccard similarity of `threshold`. Any other run of that many words that occurred before,
     apart from spacing and the case of A to Z, is cut too, but for less than 30% of `min_words` at
-    either end. Earlier means a lower `doc_id`, null first, or an earlier place in the same text.
-    The text with the first copy keeps it, and also `has_repeats`.
+    either end; a run of 72% of that length may be, and a shorter one never is. Earlier means a
+    lower `doc_id`, null first, or an earlier place in the same text. The text with the first copy
+    keeps it, and also `has_repeats`.
 
     A null text is empty. Repeated rows count as one document, and long texts are searched whole.
     """

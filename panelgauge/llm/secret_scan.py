@@ -104,7 +104,9 @@ def label_corpus(docs: DataFrame, max_docs: int = 300) -> DataFrame:
         F.translate(F.initcap(name), " ", ""),
         *[F.translate(name, " ", separator) for separator in ("", "-", "/")],
     ]
-    random = [digest, F.upper(digest), base64, F.lower(base64), F.upper(base64)]
+    # Sixteen digits have few pairs, which long samples would make far likelier than all others.
+    hexadecimal = F.substring(digest, 1, 16)
+    random = [hexadecimal, F.upper(hexadecimal), base64, F.lower(base64), F.upper(base64)]
     random.append(F.translate(base64, "+/", "-_"))
 
     def one_of(styles: list[Column], is_random: bool) -> Column:
