@@ -65,7 +65,8 @@ def write_star_schema(draft: Draft, data_dir: str, years: YearRange = YEARS) ->
     facts = number_rows(cells_to_panel(cells, COUNTRIES), COUNTRIES.key)
     require_unique(facts, COUNTRIES.key, tables.FACT_ECONOMIC.name)
 
-    rejected = figures.rejected.unionByName(countries.rejected, allowMissingColumns=True)
+    listings = countries.rejected.withColumnRenamed("code", "country_code")
+    rejected = figures.rejected.unionByName(listings, allowMissingColumns=True)
     draft.create([tables.DIM_COUNTRY, tables.DIM_YEAR, tables.FACT_ECONOMIC])
     draft.replace(
         {

@@ -166,7 +166,7 @@ class Warehouse:
         """The latest release. Read related tables from one of these, so that they match."""
         latest = files.last_match(self.spark, self.path("_releases", "*.json"))
         if latest is None:
-            return Release(self, 0, {}, {}, [])
+            return Release(self, 0, {}, {}, {})
         return Release(self, **json.loads(files.read_text(self.spark, latest)))
 
     def read(self, table: Table) -> DataFrame:
