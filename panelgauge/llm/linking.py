@@ -8,6 +8,9 @@
    are compared with the other leaves in tiles of bounded size, which return only new links.
 
 The groups are therefore exactly those that testing all pairs in all buckets would give.
+
+Wherever rows are joined to an aggregate of their own group, that aggregate is stored first. Only
+then can adaptive execution split the partition of a hot bucket, hub or component.
 """
 
 from __future__ import annotations
@@ -67,9 +70,13 @@ class Linker:
         labels = connected_components(self._confirmed(stars, sets))
         merges = connected_components(self._links_between_leaves(stars, sets, labels))
 
-        firsts = _first_keys(nodes, labels, merges)
-        first = F.coalesce("first", "key").alias("first")
-        return sketches.join(firsts, "fingerprint", "left").select("key", "size", first)
+        # Empty sets stay out of the join, where they would all share one fingerprint.
+        return (
+            sketches.where(F.col("size") > 0)
+            .join(_first_keys(nodes, labels, merges), "fingerprint", "left")
+            .select("key", "size", F.coalesce("first", "key").alias("first"))
+            .union(sketches.where(F.col("size") == 0).select("key", "size", "key"))
+        )
 
     def reaches_threshold(self, shared, total):
         """Whether sets whose sizes add up to `total` are linked by `shared` shingles, exactly."""
@@ -209,7 +216,7 @@ def _in_split_stars(leaves: DataFrame) -> DataFrame:
         F.sum("weight").alias("weight"),
         (F.sum("weight") - F.max("weight")).alias("stray_weight"),
     )
-    return leaves.join(stars.where(F.col("stray_weight") > 0), "hub")
+    return leaves.join(materialize(stars.where(F.col("stray_weight") > 0)), "hub")
 
 
 def _tiles(leaves: DataFrame, tile_shingles: int) -> DataFrame:
