@@ -21,6 +21,7 @@ from panelgauge.llm.spans import Pattern, find_spans, gaps_between, placeholder,
 from panelgauge.runtime import materialize, store
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+DIGITS = tuple("0123456789")
 GENERALISED, REMOVED = "generalised", "removed"
 
 
@@ -54,11 +55,11 @@ PERSONAL_PATTERNS = (
     Pattern(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        clue="@",
+        clues=("@",),
     ),
-    Pattern("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip_address, r"[0-9]\."),
-    Pattern("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
-    Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number),
+    Pattern("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip_address, DIGITS),
+    Pattern("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number, DIGITS),
+    Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, ("+",)),
 )
 
 

@@ -27,9 +27,9 @@ BASE_PATTERNS = (
         "assign",
         ASSIGNMENT,
         accept=lambda match: F.length(F.regexp_extract(match, ASSIGNMENT, 1)) >= 6,
-        clue="[:=]",
+        clues=(":", "="),
     ),
-    Pattern("access", r"AKIA[A-Z0-9]{16,}"),
+    Pattern("access", r"AKIA[A-Z0-9]{16,}", clues=("AKIA",)),
     Pattern("hex", r"[0-9a-f]{24,}"),
 )
 

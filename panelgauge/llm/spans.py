@@ -7,8 +7,11 @@ A span is a struct of `start` and `end`, in code points with the end exclusive,
 from __future__ import annotations
 
 import codecs
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +26,13 @@ BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 class Pattern:
     """The leftmost non-overlapping matches of a Java regex that pass `accept`.
 
-    Every match must contain the regex `clue`, a cheap test that spares most texts the search.
+    If every match contains one of the strings in `clues`, texts with none are spared the search.
     """
 
     kind: str
     regex: str
     accept: Callable[[Column], Column] | None = None
-    clue: str | None = None
+    clues: tuple[str, ...] = ()
 
     def find(self, text: Column, rank: int) -> Column:
         def place(values: Column, gaps: Column) -> Column:
@@ -47,8 +50,7 @@ class Pattern:
                 found = F.filter(found, lambda match: self.accept(match.value))
             return F.when(F.size(values) > 0, found).otherwise(F.array())
 
-        spans = bind(F.regexp_extract_all(text, F.lit(self.regex), 0), locate)
-        return F.when(text.rlike(self.clue), spans).otherwise(F.array()) if self.clue else spans
+        return bind(F.regexp_extract_all(text, F.lit(self.regex), 0), locate)
 
 
 def span(start: Column, end: Column, kind: Column, rank: int, value: Column) -> Column:
@@ -60,7 +62,12 @@ def find_spans(text: Column, patterns: Sequence[Pattern]) -> Column:
     """The sorted spans of all patterns. Those of different patterns may overlap."""
 
     def find_all(whole: Column) -> Column:
-        return F.concat(*[pattern.find(whole, rank) for rank, pattern in enumerate(patterns)])
+        parts = []
+        for clues, ranked in groupby(enumerate(patterns), lambda entry: entry[1].clues):
+            spans = F.concat(*[pattern.find(whole, rank) for rank, pattern in ranked])
+            promising = reduce(operator.or_, map(whole.contains, clues), F.lit(not clues))
+            parts.append(F.when(promising, spans).otherwise(F.array()))
+        return F.concat(*parts)
 
     return F.sort_array(bind(text, find_all))
 
