@@ -22,7 +22,8 @@ MAX_BROADCAST_SLOTS = 1_000_000
 
 def terms(text: Column) -> Column:
     """The 64-bit hashes of a text's words: runs of digits, a to z in either case, and non-ASCII."""
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
     return F.transform(F.regexp_extract_all(folded, F.lit(WORD), 0), lambda word: F.xxhash64(word))
 
 
