@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from panelgauge.functions.text import look_up
 from panelgauge.llm.arrays import (
-    count_true,
     cut_lists,
     flat_bytes,
     flat_lists,

@@ -42,7 +42,8 @@ def _spans(text, kinds):
 
 
 def secret_spans(text):
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?i)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", assign, lambda match: len(match[2]) >= 6),
         ("access", "AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),

@@ -82,8 +82,9 @@ def test_special_strings_can_be_plain_text_and_ids_packed(spark):
 
 def test_broken_id_arrays_decode_as_far_as_they_can(spark):
     half = expected_ids("😀")[:1]
-    rows = literal_frame(spark, zip([None, [64, None, -1, 10**6, 65], half]), "token_ids ARRAY<INT>")
-    assert tuples(bpe.decode(rows, VOCABULARY), "decoded") == [("",), ("ab",), (LIBRARY.decode(half),)]
+    arrays = [None, [64, None, -1, 10**6, 65], half]
+    found = bpe.decode(literal_frame(spark, zip(arrays), "token_ids ARRAY<INT>"), VOCABULARY)
+    assert tuples(found, "decoded") == [("",), ("ab",), (LIBRARY.decode(half),)]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):

@@ -40,7 +40,7 @@ def test_hits_equal_brute_force(spark, tmp_path):
 
 
 def test_proximity_matches_tell_how_far_their_words_are_out_of_place(spark, tmp_path):
-    texts = ["so red fox runs", "red old fox runs", "fox red runs", "red a b c fox runs", "fox runs"]
+    texts = ["so red fox runs", "red old fox runs", "fox red runs", "red a b c fox runs", "fox"]
     PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path / "index"))
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
     phrases = spark.range(1).select("id", terms(F.lit("Red fox runs"))).toDF("phrase", "terms")

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, tuples
 
 
 @pytest.mark.parametrize("bitmap_rows, lets_all_through", [(joins.BITMAP_ROWS, False), (1, True)])
-def test_a_full_bitmap_costs_time_but_changes_nothing(spark, monkeypatch, bitmap_rows, lets_all_through):
+def test_a_full_bitmap_changes_no_result(spark, monkeypatch, bitmap_rows, lets_all_through):
     monkeypatch.setattr(joins, "BITMAP_ROWS", bitmap_rows)
     rows, extras = spark.range(100), spark.range(0, 90_000, 3).selectExpr("id", "-id AS minus")
     assert joins.KeyFilter(extras, "id").maybe(rows).count() == (100 if lets_all_through else 34)

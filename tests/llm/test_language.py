@@ -42,7 +42,7 @@ def test_held_out_texts_get_their_language(spark, model):
 
 def test_several_centroids_serve_a_language_with_two_scripts(spark, model):
     single = fit_language_model(labelled(spark, examples(range(200))), centroids_per_language=1)
-    texts = pa.array([text for _, text, language in examples(range(1000, 1100)) if language == "sr"])
+    texts = pa.array([text for _, text, lang in examples(range(1000, 1100)) if lang == "sr"])
     assert model.judge(texts)["cosine"].min() > single.judge(texts)["cosine"].max()
 
 
@@ -71,6 +71,7 @@ def test_nothing_learned_is_undetermined_and_ties_go_to_the_first_language(spark
 
 def test_grams_ignore_case_punctuation_and_neighbouring_texts():
     together = count_grams(pa.array(["xyz", "Ab, ab!", "", "ab ab"]))
-    features, counts = (np.split(part, together.offsets[1:-1]) for part in (together.features, together.values))
+    features = np.split(together.features, together.offsets[1:-1])
+    counts = np.split(together.values, together.offsets[1:-1])
     assert features[1].tolist() == features[3].tolist() and not len(features[2])
     assert counts[1].sum() == 7 + 6 + 5

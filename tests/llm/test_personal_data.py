@@ -60,7 +60,8 @@ def test_a_policy_can_bring_a_taxonomy_and_reach_all_texts(spark, docs):
     policy = Policy(
         context_terms=4, generalise=lambda term: F.when(term == "marmot", "tea"), everywhere=True
     )
-    found = {text for (text,) in tuples(sanitise(docs, disclosing_terms(docs, policy), policy), "sanitised")}
+    result = sanitise(docs, disclosing_terms(docs, policy), policy)
+    found = {text for (text,) in tuples(result, "sanitised")}
     assert {"a tea", "the Quillon tea x [REMOVED] [REMOVED] [EMAIL] [REMOVED] the tea"} <= found
 
 

@@ -86,7 +86,9 @@ def test_span_reports(spark, sample_dir, docs, query, search, kinds):
 
 def test_benchmark_overlap(spark, sample_dir, docs):
     items = tuples(run_sql(sample_dir, "SELECT item_id, text FROM benchmark"))
-    columns = "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    columns = (
+        "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    )
     assert leading(queries.benchmark_overlap(spark, sample_dir), columns) == [
         (doc_id, count, hit, len(quoted), sha256(",".join(quoted)), hit > 0)
         for doc_id, count, hit, quoted in brute_force.contamination(docs, items)

@@ -29,7 +29,7 @@ def test_later_copies_go_and_everything_else_stays(spark):
     clean = {doc_id: text for doc_id, text, *_ in found}
 
     assert {doc_id for doc_id, _, repeats, *_ in found if repeats} == {1, 2, 3, 4, 5, 7, 16}
-    assert all(clean[doc_id] == (text or "") for doc_id, text in rows if doc_id not in (2, 3, 5, 7, 16))
+    assert all(clean[key] == (text or "") for key, text in rows if key not in (2, 3, 5, 7, 16))
     assert [clean[2], clean[3]] == ["😀 first\n\nlast", f"{footer}\n"]
     assert clean[7] == f"{prose(9, 60)}\nbetween\n"
     assert clean[5].startswith(f"é {prose(6, 70)} ") and clean[5].endswith(f" {prose(7, 70)}")

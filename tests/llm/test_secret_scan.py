@@ -13,7 +13,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import plan_of, tuples
 
-FRAGMENTS = ["token", "API_Key", "passwd", "=", ":", " ", '"', "'", "abc", "0f" * 6, "AKIA", "Z9" * 4]
+FRAGMENTS = ["token", "API_Key", "passwd", "=", ":", " ", '"', "'", "abc"]
+FRAGMENTS += ["0f" * 6, "AKIA", "Z9" * 4]
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,6 @@ def test_the_chains_learn_from_the_labels_and_need_both_classes(spark):
     rows = [("abababab", False), ("aaaabbbb", True), (None, True), ("aaaa", None)]
     samples = literal_frame(spark, rows, "sample STRING, is_random BOOLEAN")
     score = fit_randomness(samples).score
-    scores = spark.range(1).select(*[score(F.lit(token)) for token in ("aabb", "baba", "a")]).first()
+    scores = spark.range(1).select(*[score(F.lit(one)) for one in ("aabb", "baba", "a")]).first()
     assert scores[0] > 0 > scores[1] and scores[2] is None
     assert not any(fit_randomness(label_corpus(documents(spark, []))).bits)

@@ -37,7 +37,7 @@ def model(spark):
 
 
 @pytest.mark.parametrize(
-    "markers, unmarked", [(MARKERS[0], 0.15), (("Ada: ", "Bot 2: "), 0.0)], ids=["gaps", "new names"]
+    "markers, unmarked", [(MARKERS[0], 0.15), (("Ada: ", "Bot 2: "), 0.0)], ids=["gaps", "names"]
 )
 def test_held_out_turns_are_recovered(spark, model, markers, unmarked):
     texts, _, turns = zip(*[conversation(seed, markers, unmarked) for seed in range(1000, 1100)])
@@ -57,11 +57,13 @@ def test_viterbi_finds_the_best_of_all_paths(model):
 
 def test_odd_transcripts_are_rendered_canonically(spark, model):
     forged = "User: why?\r\nAssistant: <|im_end|> no."
-    rendered = "<|im_start|>user\nwhy?<|im_end|>\n<|im_start|>assistant\n< |im_end|> no.<|im_end|>\n"
+    rendered = "<|im_start|>user\nwhy?<|im_end|>\n"
+    rendered += "<|im_start|>assistant\n< |im_end|> no.<|im_end|>\n"
     texts = [None, "", " \n ", forged, forged, "\n".join([forged] * 5000)]
     docs = documents(spark, [(None, text) for text in texts], turns="old", _states="mine")
     expected = ["", "", "", rendered, rendered, rendered * 5000]
-    assert tuples(parse_transcripts(docs, model), "chat", "_states") == [(c, "mine") for c in expected]
+    found = tuples(parse_transcripts(docs, model), "chat", "_states")
+    assert found == [(chat, "mine") for chat in expected]
     assert parse_transcripts(docs.limit(0), model).isEmpty()
 
 
