@@ -181,7 +181,8 @@ def _rescore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the data of the six charts from the stored scores."""
-    warehouse, labels = Warehouse(spark, options.warehouse), Catalog.read(spark, options.data).labels
+    warehouse = Warehouse(spark, options.warehouse)
+    labels = Catalog.read(spark, options.data).labels
     charts.write_charts(warehouse.current(), warehouse.outputs, labels)
     return charts.chart_items(warehouse.outputs)
 

@@ -82,7 +82,8 @@ def resume_download(
         sizes = {"records": responses.record_count(), "body_bytes": F.octet_length("body")}
         return materialize(pages.withColumns(sizes).drop("body", "listing"))
 
-    checked, uncalled = checked_from(None), F.coalesce(F.col("last_page_id") < first_id, F.lit(True))
+    checked = checked_from(None)
+    uncalled = F.isnull("last_page_id") | (F.col("last_page_id") < first_id)
     while True:
         lacking = materialize(responses.lacking_pages(checked, planned))
         due = lacking.where(uncalled)

@@ -85,7 +85,8 @@ def best_of_starts(
         counts = sorted(count for count in set(group_counts) if count <= distinct)
         if not counts:
             return {}
-        drawn = points.spread_out([np.zeros((0, len(coordinates)))] * (starts - 1), counts[-1], seed)
+        no_centres = np.zeros((0, len(coordinates)))
+        drawn = points.spread_out([no_centres] * (starts - 1), counts[-1], seed)
         beginnings = _percentile_centres(rows, coordinates, counts)
         beginnings += [centres[:count] for count in counts for centres in drawn]
         runs = [

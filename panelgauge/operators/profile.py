@@ -99,7 +99,7 @@ def backtest_filling(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """
 
     def error(name: str) -> Column:
-        history = F.col(f"_history_{name}")
+        history = F.col("_histories")[spec.features.index(name)]
         own, others = F.array_position(history, F.col(name)) - 1, F.size(history) - 1
 
         def other(place: Column) -> Column:
@@ -110,10 +110,9 @@ def backtest_filling(panel: DataFrame, spec: PanelSpec) -> DataFrame:
         return F.when(F.isnotnull(name), F.struct(tested.alias("error"))).alias(name)
 
     entity = Window.partitionBy(spec.entity)
-    histories = {
-        f"_history_{name}": F.sort_array(F.collect_list(name).over(entity)) for name in spec.features
-    }
-    stored = materialize(panel.withColumns(histories).select(spec.period, *map(error, spec.features)))
+    histories = [F.sort_array(F.collect_list(name).over(entity)) for name in spec.features]
+    recalled = panel.withColumn("_histories", F.array(*histories))
+    stored = materialize(recalled.select(spec.period, *map(error, spec.features)))
     errors = _by_period_and_overall(stored, spec).dropna().select("series", "value.error")
     errors = errors.withColumn("value", F.abs("error"))
     totals = errors.groupBy("series").agg(

@@ -92,7 +92,8 @@ def _race(
             with np.errstate(divide="ignore", over="ignore"):
                 times = waits[start] / rates
             for draw, first in enumerate(times.argmin(axis=1)):
-                slot, entry = index * DRAWS_PER_CENTRE + draw, [times[draw, first], *points[:, first]]
+                slot = index * DRAWS_PER_CENTRE + draw
+                entry = [times[draw, first], *points[:, first]]
                 winners[slot] = min(entry, winners.get(slot, entry))
     if winners:
         columns = [list(winners), costs.repeat(DRAWS_PER_CENTRE), list(winners.values())]

@@ -65,9 +65,10 @@ def top_entity(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ())
 
 
 def split_cards(scores: DataFrame, selections: DataFrame, splits: Sequence[str]) -> DataFrame:
-    """All four cards for each value of each attribute in `splits`, wherever a selection has rows."""
+    """All four cards for each value of each attribute in `splits`, where a selection has rows."""
     groups = [F.struct(F.lit(n).alias("split_by"), F.col(n).alias("group_value")) for n in splits]
-    grouped, key = scores.withColumn("group", F.explode(F.array(*groups))), ["selection_id", "group"]
+    grouped = scores.withColumn("group", F.explode(F.array(*groups)))
+    key = ["selection_id", "group"]
     change = period_change(grouped, selections, ["group"]).select(*key, "score_change")
     return (
         cards(grouped, selections, ["group"])

@@ -48,7 +48,8 @@ class FeedPanel:
         accumulate(draft, self.table, self._bucketed(cells), compact)
 
     def read(self, release: Release) -> DataFrame:
-        return cells_to_panel(combine_cells(release.read_or_empty(self.table), COUNTRIES), COUNTRIES)
+        cells = combine_cells(release.read_or_empty(self.table), COUNTRIES)
+        return cells_to_panel(cells, COUNTRIES)
 
     def cells_of(self, draft: Draft, batch: DataFrame) -> DataFrame:
         """The combined cells of all years of the countries that occur in `batch`."""

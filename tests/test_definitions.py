@@ -79,7 +79,7 @@ def test_query_equals_its_definition(spark, data_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [models.approx_median_fill, *(query for query in NAMED_QUERIES.values() if query not in QUERIES)],
+    [models.approx_median_fill, *(one for one in NAMED_QUERIES.values() if one not in QUERIES)],
     ids=lambda query: query.__name__,
 )
 def test_query_without_a_definition_has_its_declared_columns(spark, awkward_dir, query):

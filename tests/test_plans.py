@@ -50,7 +50,7 @@ def test_slicers_are_an_equi_join(spark, awkward_dir, cluster_like):
     assert not re.search("Cartesian|NestedLoop", plan_of(dashboard.slice_panel(spark, awkward_dir)))
 
 
-def test_score_rows_are_not_shuffled_by_slicer_values(spark, awkward_dir, cluster_like, monkeypatch):
+def test_scores_are_not_shuffled_by_slicer_values(spark, awkward_dir, cluster_like, monkeypatch):
     assert shuffles(dashboard.slice_panel(spark, awkward_dir)) == []
     monkeypatch.setattr(slicers, "MAX_BROADCAST_ENTRIES", 0)
     salted = dashboard.slice_panel(spark, awkward_dir)

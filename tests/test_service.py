@@ -97,8 +97,9 @@ def test_a_download_is_completed_by_fetching_only_what_it_lacks(spark, tmp_path)
 
     resumed = resume_download(spark, PagedService(FakeService(lengths), pause=0), landing)
     assert resumed.lacking.isEmpty()
+    shown = ["indicator_code", "page_no", "verdict", "attempts", "request_complete"]
     assert_same_rows(
-        resumed.calls.select("indicator_code", "page_no", "verdict", "attempts", "request_complete"),
+        resumed.calls.select(*shown),
         [("A", 2, "ok", 2, True), ("B", 1, "ok", 2, True), ("B", 2, "ok", 1, True)],
     )
     figures = deliveries.parse_observations(spark, landing).select("indicator_code", "country_code")

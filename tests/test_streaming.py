@@ -273,7 +273,7 @@ def test_a_monitor_batch_reads_only_its_own_days(spark, warehouse, reads):
     assert tuples(warehouse.read(monitor.DAILY_COUNTS), "records") == [(1,)] * 5
 
 
-def test_live_cards_read_only_the_touched_buckets_and_only_once(spark, awkward_dir, warehouse, reads):
+def test_live_cards_read_only_the_touched_buckets_once(spark, awkward_dir, warehouse, reads):
     adopt(warehouse, awkward_dir, tables.DIM_COUNTRY)
     save_model(warehouse, scored_countries(spark, awkward_dir).model)
     for rows in (ROWS[tables.OBSERVATIONS], [figure(-1, "C20", 2022, 1.0)]):

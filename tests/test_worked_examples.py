@@ -109,7 +109,8 @@ def test_the_backtest_equals_leaving_out_each_figure_in_turn(spark, awkward_dir)
         ["variable", "year"]
     ).error:
         sizes, tested = errors.abs(), int(errors.count())
-        measured = [errors.mean(), sizes.mean(), sizes.median(), sizes.max()] if tested else [None] * 4
+        measured = [errors.mean(), sizes.mean(), sizes.median(), sizes.max()]
+        measured = [value if tested else None for value in measured]
         expected.append((feature, int(year) or None, tested, len(errors) - tested, *measured))
     assert_same_rows(facts.imputation_backtest(spark, awkward_dir), expected)
 
@@ -173,8 +174,9 @@ def test_the_dashboard_pages_hold_what_the_named_queries_return(spark, awkward_d
 def test_each_month_is_scored_on_what_was_known_at_its_end(spark, tmp_path, warehouse):
     # June has one figure, so nothing varies. August brings nothing valid, and September a revision.
     feed = [(6, "A", 0.0), (7, "B", 5.0), (7, "C", 10.0), (8, "C", None), (9, "C", 20.0)]
+    late = datetime(2023, 6, 30, 23, tzinfo=UTC)
     rows = [
-        (number, awkward.INDICATORS[0], code, None, 2020, value, datetime(2023, month, 30, 23, 0, 0, 0, UTC))
+        (number, awkward.INDICATORS[0], code, None, 2020, value, late.replace(month=month))
         for number, (month, code, value) in enumerate(feed)
     ]
     source = awkward.write_tables(tmp_path)
@@ -184,7 +186,7 @@ def test_each_month_is_scored_on_what_was_known_at_its_end(spark, tmp_path, ware
     for month, (score, change) in of_b.items():
         same = None if change is None else 0.0
         lines = [("A", 0.0, same), ("B", score, change), ("C", 100.0, same)]
-        expected += [(date(2023, month, 1), code, 2020, now, 1, moved) for code, now, moved in lines]
+        expected += [(date(2023, month, 1), code, 2020, now, 1, by) for code, now, by in lines]
 
     found = backfill.score_backfill(spark, source, warehouse.root)
     assert_declared_columns("score_backfill", found)
