@@ -32,6 +32,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # The values of each feature are hashed into this many symbols, which bounds the model's size.
 SYMBOLS = 1024
 FEATURES = 6
+# What a line without a marker has for the marker's details, so that the lack counts only once.
+NOT_APPLICABLE = 0
 # A state's counts are padded with this many lines that are spread like those of its kind.
 PRIOR_LINES = 2.0
 # The share of each feature's distribution that all states have in common. It caps the evidence of
@@ -134,6 +136,10 @@ def _lines(text: Column) -> Column:
 def _symbols(lines: Column) -> Column:
     """For each line, the symbol of each of its features."""
 
+    def symbol(value: Column) -> Column:
+        hashed = 1 + F.crc32(value.cast("string")) % (SYMBOLS - 1)
+        return F.coalesce(hashed.cast("int"), F.lit(NOT_APPLICABLE))
+
     def marker_of(line: Column) -> Column:
         marker = F.regexp_extract(line, MARKER, 0)
         return F.struct(
@@ -148,14 +154,13 @@ def _symbols(lines: Column) -> Column:
             speaker = F.when(visible, markers[index].speaker).otherwise("")
             values = (
                 speaker,
-                F.when(visible, markers[index].shape).otherwise(""),
-                F.array_position(speakers, speaker),
+                F.when(speaker != "", markers[index].shape),
+                F.when(speaker != "", F.array_position(speakers, speaker)),
                 F.coalesce(F.trim(F.get(lines, index - 1)), F.lit("")) == "",
                 F.floor(F.log2(F.length(line) + 1)),
                 F.regexp_replace(F.right(F.rtrim(line), F.lit(1)), r"[\p{L}\p{N}]", "a"),
             )
-            hashed = [F.pmod(F.hash(value), SYMBOLS) for value in values]
-            return F.array(*[place * SYMBOLS + symbol for place, symbol in enumerate(hashed)])
+            return F.array(*[place * SYMBOLS + symbol(one) for place, one in enumerate(values)])
 
         return F.transform(lines, features)
 
@@ -200,7 +205,8 @@ def _log_transitions(counts: np.ndarray) -> np.ndarray:
 
 def _log_emissions(counts: np.ndarray) -> np.ndarray:
     """Each state leans on all roles' lines of its kind, and a symbol never seen favours none."""
-    counts = counts.reshape(FEATURES, SYMBOLS, -1, 2)
+    counts = counts.reshape(FEATURES, SYMBOLS, -1, 2).copy()
+    counts[:, NOT_APPLICABLE] = 0
 
     def shares(seen: np.ndarray) -> np.ndarray:
         return seen / seen.sum(axis=1, keepdims=True)
