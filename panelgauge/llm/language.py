@@ -46,6 +46,8 @@ SIZE_CLASSES = FEATURE_BITS + 2
 COSINE_STEPS = 100
 MIN_TEXTS_PER_CLASS = 20
 MIN_COSINE = 0.05
+# Training texts helped to shape the centroids, so new ones are allowed to lie a little farther off.
+FLOOR_MARGIN = 0.9
 
 PREDICTION_SCHEMA = (
     "language STRING, nearest_language STRING, cosine DOUBLE, rejected BOOLEAN, size_class INT"
@@ -254,4 +256,4 @@ def _rejection_floors(model: LanguageModel, examples: DataFrame, share: float) -
     # A size with few training texts borrows the floor of the next smaller one that has enough.
     known = np.where(totals >= MIN_TEXTS_PER_CLASS, np.arange(SIZE_CLASSES), 0)
     floors = np.take_along_axis(floors, np.maximum.accumulate(known, axis=1), axis=1)
-    return np.maximum(floors, MIN_COSINE)
+    return np.maximum(floors * FLOOR_MARGIN, MIN_COSINE)
