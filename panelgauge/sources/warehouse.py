@@ -94,11 +94,13 @@ class Draft(Release):
         self.drop(contents)
         self.append(contents)
 
-    def replace_newest(self, table: Table, count: int, rows: DataFrame) -> None:
-        """Put rows in the place of the table's last `count` folders."""
-        folders = self.folders.get(table.name, [])
-        self.folders[table.name] = folders[: max(len(folders) - count, 0)]
-        self.append({table: rows})
+    def take_newest(self, table: Table, count: int) -> DataFrame:
+        """Forget the table's last `count` folders, and return their rows to be written anew."""
+        entries = self.folders.get(table.name, [])
+        newest = list(dict.fromkeys(entry.split("/")[0] for entry in reversed(entries)))[:count]
+        taken = [entry for entry in entries if entry.split("/")[0] in newest]
+        self.folders[table.name] = entries[: len(entries) - len(taken)]
+        return self._read_entries(table, taken)
 
     def replace_partitions(self, table: Table, values: Collection, rows: DataFrame) -> None:
         """Forget the partitions with these values, and add the rows. All other files stay."""
@@ -108,8 +110,7 @@ class Draft(Release):
 
     def read_partitions(self, table: Table, values: Collection) -> DataFrame:
         """The rows with these partition values, without so much as listing the other files."""
-        paths = [self.warehouse.path(table.name, piece) for piece in self.pieces(table, values)]
-        return files.read_folders(self.warehouse.spark, table, paths)
+        return self._read_entries(table, self.pieces(table, values))
 
     def pieces(self, table: Table, values: Collection) -> list[str]:
         """The entries for these partition values. From now on the table is listed by partition."""
@@ -135,6 +136,10 @@ class Draft(Release):
         writes = [partial(self._add, table, rows) for table, rows in checked.items()]
         run_together(self.warehouse.spark, writes)
 
+    def _read_entries(self, table: Table, entries: list[str]) -> DataFrame:
+        paths = [self.warehouse.path(table.name, entry) for entry in entries]
+        return files.read_folders(self.warehouse.spark, table, paths)
+
     def _add(self, table: Table, rows: DataFrame) -> None:
         if table.key:
             stored = [self.read(table)] if self.folders.get(table.name) else []

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelgauge.sources import files
 from panelgauge.sources.tables import Table
 from panelgauge.sources.warehouse import Draft, Warehouse
 
@@ -67,9 +66,8 @@ def accumulate(
     while count % FOLDERS_BEFORE_COMPACTION == 0:
         count, merged = count // FOLDERS_BEFORE_COMPACTION, merged + FOLDERS_BEFORE_COMPACTION - 1
     if merged:
-        newest = files.read_folders(rows.sparkSession, table, draft.paths(table)[-merged:])
-        rows = compact(newest.union(table.conform(rows)))
-    draft.replace_newest(table, merged, rows)
+        rows = compact(draft.take_newest(table, merged).union(table.conform(rows)))
+    draft.append({table: rows})
 
 
 def accumulate_partitions(draft: Draft, table: Table, values: list, rows: DataFrame) -> None:

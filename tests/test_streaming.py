@@ -253,14 +253,15 @@ def test_a_skipped_batch_brings_the_sql_names_up_to_date(spark, tmp_path, wareho
 
 
 def test_compaction_leaves_large_old_folders_alone(spark, warehouse):
-    log, history = tables.Table("log", "n INT"), []
+    log, history = tables.Table("log", "n INT, part INT", partition_by=("part",)), []
     with warehouse.publishing() as draft:
         for number in range(7):
-            batches.accumulate(draft, log, literal_frame(spark, [(number,)], log.ddl))
-            history.append(draft.paths(log))
+            rows = literal_frame(spark, [(number, 0), (number, 1)], log.ddl)
+            batches.accumulate(draft, log, rows)
+            history.append(draft.pieces(log, [0]))
     assert list(map(len, history)) == [1, 1, 2, 1, 2, 2, 3]
     assert len({paths[0] for paths in history[3:]}) == 1
-    assert_same_rows(warehouse.read(log), list(zip(range(7))))
+    assert_same_rows(warehouse.read(log), [(n, part) for n in range(7) for part in (0, 1)])
 
 
 def test_a_monitor_batch_reads_only_its_own_days(spark, warehouse, reads):
