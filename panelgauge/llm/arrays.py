@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,25 @@ def sliced_udf(
     returned = StructType.fromDDL(schema)
     fields = to_arrow_schema(returned)
 
+    def computed(batch: pa.Array) -> Iterator[pa.Array]:
+        for values in slices(batch, size):
+            yield pa.RecordBatch.from_pydict(compute(values), fields).to_struct_array()
+
     @F.arrow_udf(returned)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for values in slices(batch, size):
-                yield pa.RecordBatch.from_pydict(compute(values), fields).to_struct_array()
+        yield from chain.from_iterable(map(computed, batches))
+        release_memory()
 
     return in_slices
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Runs of whole values with about `size` bytes of text, or elements of lists, in each."""
     if pa.types.is_list(values.type):
