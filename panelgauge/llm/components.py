@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelgauge.llm.joins import join_totals
 from panelgauge.runtime import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if not nodes.where((F.col("component") < F.col("node")) & (F.col("degree") > 1)).count():
             return nodes.drop("degree")
-        edges = materialize(_small_star(materialize(_large_star(edges, nodes))))
+        edges = materialize(_small_star(_large_star(edges, nodes)))
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -36,7 +37,6 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its lower neighbours, on the lowest of those."""
-    lowest = materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")))
-    joined = edges.join(lowest, "high")
+    joined = join_totals(edges, edges.groupBy("high").agg(F.min("low").alias("lowest")), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelgauge.llm.columns import spare_name
+from panelgauge.llm.columns import once, spare_name
 
 # At most 2**16 rows of 16 longs each: 67 million bits in 8 MiB.
 BITMAP_ROWS = 1 << 16
@@ -49,6 +49,15 @@ def join_sparse(rows: DataFrame, partners: DataFrame, *key: str) -> DataFrame:
     return KeyFilter(partners, *key).maybe(rows).join(partners, list(key))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of their own groups, of which one may be very large.
+
+    Adaptive execution only splits a hot partition if both sides come straight from a shuffle, so
+    the aggregate's key is generated anew to hide that it is partitioned already.
+    """
+    return rows.join(totals.withColumn(key, once(F.col(key))), key)
+
+
 def attach(rows: DataFrame, key: Column, extras: DataFrame, name: str) -> DataFrame:
     """A left join that adds, as `name`, the second column of `extras`, whose first is the key."""
     listed, theirs = KeyFilter(extras, extras.columns[0]), spare_name(rows, "_key")

@@ -8,9 +8,6 @@
    are compared with the other leaves in tiles of bounded size, which return only new links.
 
 The groups are therefore exactly those that testing all pairs in all buckets would give.
-
-Wherever rows are joined to an aggregate of their own group, that aggregate is stored first. Only
-then can adaptive execution split the partition of a hot bucket, hub or component.
 """
 
 from __future__ import annotations
@@ -27,7 +24,7 @@ from pyspark.sql import functions as F
 from panelgauge.llm.arrays import cut_lists, flat_lists, offsets_of, sliced_udf
 from panelgauge.llm.columns import add_fields
 from panelgauge.llm.components import connected_components
-from panelgauge.llm.joins import KeyFilter, join_sparse
+from panelgauge.llm.joins import KeyFilter, join_sparse, join_totals
 from panelgauge.llm.minhash import Banding
 from panelgauge.llm.shingles import ShingleSets, Shingling
 from panelgauge.runtime import materialize, store
@@ -190,13 +187,13 @@ def _stars(nodes: DataFrame) -> DataFrame:
     crowded = materialize(cells.groupBy("bucket").count().where(F.col("count") > 1))
     members = materialize(join_sparse(cells, crowded, "bucket"))
     company = members.groupBy("node").agg(F.sum(F.col("count") - 1).alias("company"))
-    hubs = materialize(
+    hubs = (
         members.join(company, "node")
         .groupBy("bucket")
         .agg(F.max(F.struct("company", "node", "size")).alias("best"))
         .select("bucket", F.col("best.node").alias("hub"), F.col("best.size").alias("hub_size"))
     )
-    edges = members.join(hubs, "bucket").where(F.col("node") != F.col("hub"))
+    edges = join_totals(members, hubs, "bucket").where(F.col("node") != F.col("hub"))
     return materialize(edges.select("hub", "hub_size", "node", "size").distinct())
 
 
@@ -216,7 +213,7 @@ def _in_split_stars(leaves: DataFrame) -> DataFrame:
         F.sum("weight").alias("weight"),
         (F.sum("weight") - F.max("weight")).alias("stray_weight"),
     )
-    return leaves.join(materialize(stars.where(F.col("stray_weight") > 0)), "hub")
+    return join_totals(leaves, stars.where(F.col("stray_weight") > 0), "hub")
 
 
 def _tiles(leaves: DataFrame, tile_shingles: int) -> DataFrame:
@@ -242,5 +239,5 @@ def _first_keys(nodes: DataFrame, labels: DataFrame, merges: DataFrame) -> DataF
         .join(merges.toDF("component", "merged"), "component", "left")
         .select("fingerprint", "key", F.coalesce("merged", "component").alias("component"))
     )
-    firsts = materialize(placed.groupBy("component").agg(F.min("key").alias("first")))
-    return placed.join(firsts, "component").select("fingerprint", "first")
+    firsts = placed.groupBy("component").agg(F.min("key").alias("first"))
+    return join_totals(placed, firsts, "component").select("fingerprint", "first")
