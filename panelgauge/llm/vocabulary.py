@@ -70,12 +70,13 @@ class Vocabulary:
     ) -> pa.ListArray:
         """The ids of each text, given a function from strings to all their ids in a row.
 
-        The split pattern always starts afresh at a space before a visible character. Texts are
-        cut there, and only the distinct pieces, joined into runs again, go to `encode_all`.
+        The split pattern always starts afresh at a space before a visible character, and at a full
+        stop or comma after a letter. Texts are cut there, and only the distinct pieces, joined into
+        runs again, go to `encode_all`.
         """
         content, offsets = flat_bytes(texts)
         is_bound = self._fresh_starts(content, offsets)
-        is_bound[offsets] = True
+        is_bound[offsets] = is_bound[self._stops_after_letters(content)] = True
         bounds = np.flatnonzero(is_bound).astype(np.int32)
         pieces = cut_bytes(content, bounds, pa.string()).dictionary_encode()
         encoded = self._encode_pieces(encode_all, pieces.dictionary).take(pieces.indices)
@@ -93,6 +94,12 @@ class Vocabulary:
         token_starts = offsets_of(np.diff(flat_bytes(self.tokens)[1])[ids])
         return cut_lists(ids, np.searchsorted(token_starts, offsets))
 
+    def _stops_after_letters(self, content: np.ndarray) -> np.ndarray:
+        stops = set(b".,") - set("".join(self.special).encode())
+        flags = content[1:].tobytes().translate(bytes(value in stops for value in range(256)))
+        before = np.flatnonzero(np.frombuffer(flags, bool))
+        return before[(content[before] >= ord("a")) & (content[before] <= ord("z"))] + 1
+
     def _fresh_starts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         unsafe = WHITE_SPACE_LEADS + bytes(text.encode()[0] for text in self.special)
         visible = bytes(value > ord(" ") and value not in unsafe for value in range(256))

@@ -19,6 +19,7 @@ VOCABULARY = Vocabulary.load()
 LIBRARY = Tokenizer.from_str(VOCABULARY.source)
 TABLE = bpe.MergeTable(VOCABULARY)
 FRAGMENTS = [" ", " ", "\n", " ", "　", "a", "aa", "the", "'s", "1", "=", "é", "՘"]
+FRAGMENTS += [".", ","]
 TRICKY = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|"]), max_size=30).map("".join)
 
 
