@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelgauge.jobs import quarantine
 from panelgauge.runtime import literal_frame
 from panelgauge.sources import responses, tables
-from tests.support import assert_same_rows, defined, run_sql, tuples
+from tests.support import assert_declared_columns, assert_same_rows, defined, run_sql, tuples
 
 VERDICTS = {
     '[{}, [{"a": 1}, null, 3]]': ("ok", 3),
@@ -120,7 +120,9 @@ def test_a_long_request_is_expanded_completely(spark):
 
 
 def test_rejected_records_are_quarantined_with_their_text(spark, data_dir, warehouse):
-    found = quarantine.rejected_records(spark, data_dir, warehouse.root).toArrow()
+    rows = quarantine.rejected_records(spark, data_dir, warehouse.root)
+    assert_declared_columns("rejected_records", rows)
+    found = rows.toArrow()
     assert_same_rows(found, defined(data_dir, "rejection_reasons"))
     assert warehouse.read(tables.QUARANTINED_RECORDS).count() == found.num_rows
 
