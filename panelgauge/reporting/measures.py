@@ -15,7 +15,7 @@ from panelgauge.functions.numbers import exact_mean, hundredths, rounded_mean, r
 from panelgauge.operators.keys import last_per_key
 from panelgauge.operators.periods import period_before
 from panelgauge.reporting.charts import segment_colour
-from panelgauge.reporting.slicers import passes_list, slice_rows
+from panelgauge.reporting.slicers import passes_list, slice_rows, slice_totals
 from panelgauge.runtime import broadcast_if_small
 
 BAND_WIDTH = 5
@@ -45,7 +45,7 @@ def period_change(scores: DataFrame, selections: DataFrame, by: Sequence[str] =
     The year before obeys every slicer but the one on years, so that one is applied last.
     """
     any_year = selections.withColumn("slice_years", F.lit(None).cast("array<int>"))
-    yearly = _yearly_means(slice_rows(scores, any_year), ["selection_id", *by])
+    yearly = _yearly_means(slice_totals(scores, any_year, [*by, "year"]), ["selection_id", *by])
     chosen = (
         yearly.join(selections.select("selection_id", "slice_years"), "selection_id")
         .where(passes_list("slice_years"))
@@ -91,9 +91,12 @@ def split_cards(scores: DataFrame, selections: DataFrame, splits: Sequence[str])
 def yearly_cards(scores: DataFrame) -> DataFrame:
     """The four headline cards for each year, as if that year alone were selected."""
     tops = scores.groupBy("year").agg(F.max("score").alias("score"))
+    totals = scores.groupBy("year").agg(
+        F.count("*").alias("rows"), F.sum(hundredths(F.col("score"))).alias("total")
+    )
     average = rounded_quotient(F.col("total"), F.col("rows"), ties_to_even=False)
     return (
-        _yearly_means(scores, [])
+        _yearly_means(totals, [])
         .join(_tied_rows(scores, tops), "year")
         .select(
             "year",
@@ -123,22 +126,23 @@ def country_lines(scores: DataFrame, selections: DataFrame) -> DataFrame:
 
 def score_bands(scores: DataFrame, selections: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
     """Rows per band of the score; a band includes its start."""
-    start = (F.floor(F.col("score") / width) * width).cast("int").alias("band_start")
-    return slice_rows(scores, selections).groupBy("selection_id", start).agg(_row_count())
+    start = (F.floor(F.col("score") / width) * width).cast("int")
+    totals = slice_totals(scores.withColumn("band_start", start), selections, ["band_start"])
+    return totals.select("selection_id", "band_start", F.col("rows").alias("row_count"))
 
 
 def trend(scores: DataFrame, selections: DataFrame) -> DataFrame:
     """The mean score of each selected year that has rows."""
-    sliced = slice_rows(scores, selections)
-    return sliced.groupBy("selection_id", "year").agg(_mean_score(), _row_count())
+    return slice_totals(scores, selections, ["year"]).select(
+        "selection_id", "year", _mean_of_totals(), F.col("rows").alias("row_count")
+    )
 
 
 def segment_counts(scores: DataFrame, selections: DataFrame) -> DataFrame:
     """The donut and bar: rows and mean score for every segment, and for the rows without one."""
-    measured = (
-        slice_rows(scores, selections)
-        .groupBy("selection_id", F.coalesce("segment_id", F.lit(len(SEGMENT_NAMES))).alias("slot"))
-        .agg(_row_count(), _mean_score())
+    slotted = scores.withColumn("slot", F.coalesce("segment_id", F.lit(len(SEGMENT_NAMES))))
+    measured = slice_totals(slotted, selections, ["slot"]).select(
+        "selection_id", "slot", F.col("rows").alias("row_count"), _mean_of_totals()
     )
     names = F.posexplode(F.lit([*SEGMENT_NAMES, None])).alias("slot", "segment_name")
     selection = Window.partitionBy("selection_id")
@@ -155,14 +159,17 @@ def segment_counts(scores: DataFrame, selections: DataFrame) -> DataFrame:
 
 def tier_by_segment(scores: DataFrame, selections: DataFrame) -> DataFrame:
     """The stacked bar: each income level's rows, with one column per segment."""
-    segment = F.col("segment_id")
+
+    def rows_in(segment: int | None) -> Column:
+        return F.sum(F.when(F.col("segment_id").eqNullSafe(segment), F.col("rows")).otherwise(0))
+
     return (
-        slice_rows(scores, selections)
+        slice_totals(scores, selections, ["income_level", "segment_id"])
         .groupBy("selection_id", "income_level")
         .agg(
-            *[F.count_if(segment == i).alias(name) for i, name in enumerate(SEGMENT_HEADINGS)],
-            F.count_if(segment.isNull()).alias("unsegmented"),
-            F.count("*").alias("total_rows"),
+            *[rows_in(segment).alias(name) for segment, name in enumerate(SEGMENT_HEADINGS)],
+            rows_in(None).alias("unsegmented"),
+            F.sum("rows").alias("total_rows"),
         )
     )
 
@@ -240,18 +247,19 @@ def _mean_score() -> Column:
     return exact_mean(F.col("score")).alias("mean_score")
 
 
+def _mean_of_totals() -> Column:
+    return (F.col("total") / (F.col("rows") * 100)).alias("mean_score")
+
+
 def _for_every(selections: DataFrame, measured: DataFrame, zeros: Sequence[str] = ()) -> DataFrame:
     """Give the selections that match nothing their row too."""
     joined = selections.select("selection_id").join(measured, "selection_id", "left")
     return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in zeros})
 
 
-def _yearly_means(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _yearly_means(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each year's mean score beside that of the year before, and their rounded difference."""
-    totals = rows.groupBy(*by, "year").agg(
-        F.sum(hundredths(F.col("score"))).cast("decimal(18)").alias("total"),
-        F.count("*").alias("rows"),
-    )
+    totals = totals.withColumn("total", F.col("total").cast("decimal(18)"))
     total, count = F.col("total"), F.col("rows")
     total_before, count_before = F.col("total_before"), F.col("rows_before")
     change = rounded_quotient(

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelgauge.functions.numbers import hundredths
 from panelgauge.functions.text import has_text
 from panelgauge.runtime import literal_frame, materialize
 from panelgauge.sources.tables import DASHBOARD_SELECTIONS
@@ -67,11 +68,34 @@ def slice_rows(scores: DataFrame, selections: DataFrame) -> DataFrame:
     name, year, region and income level. A row therefore only meets the selections that ask for one
     of its values or have no list at all, however many are saved.
     """
+    return _matches(scores, selections)
+
+
+def slice_totals(scores: DataFrame, selections: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of `rows`, and their `total` score in hundredths, per selection and group.
+
+    A selection that doesn't look at names takes or leaves all rows of a year, region and income
+    level together. It meets their pooled sums, so its cost doesn't grow with the countries.
+    """
+    cell = list(dict.fromkeys(["year", "region", "income_level", *by]))
+    sums = [F.sum(name).alias(name) for name in ("rows", "total")]
+    single = scores.select(
+        *cell, "country_name", F.lit(1).alias("rows"), hundredths(F.col("score")).alias("total")
+    )
+    pooled = single.groupBy(*cell).agg(*sums).withColumn("_pooled", F.lit(True))
+    both = single.withColumn("_pooled", F.lit(False)).unionByName(pooled, allowMissingColumns=True)
+    needs_names = _is_set("country_names") | has_text(F.col("name_search"))
+    matched = _matches(both, selections.withColumn("_pooled", ~needs_names), ["_pooled"])
+    return matched.groupBy("selection_id", *by).agg(*sums)
+
+
+def _matches(scores: DataFrame, selections: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
+    """Each row with every selection that it passes and that has the same `shared` columns."""
     lookups = [F.col(column).cast("string") for column in LIST_FILTERS.values()]
     probes = scores.withColumn("_lower_name", F.lower("country_name")).select(
         "*", F.posexplode(F.array(*lookups, F.lit(""))).alias("_list", "_entry")
     )
-    matched = _look_up(probes, materialize(_index(selections)))
+    matched = _look_up(probes, materialize(_index(selections)), ["_list", "_entry", *shared])
     for choices in LIST_FILTERS:
         matched = matched.where(passes_list(choices))
     search = F.col("name_search")
@@ -79,17 +103,17 @@ def slice_rows(scores: DataFrame, selections: DataFrame) -> DataFrame:
     return found.select("selection_id", *scores.columns)
 
 
-def _look_up(probes: DataFrame, index: DataFrame) -> DataFrame:
+def _look_up(probes: DataFrame, index: DataFrame, key: list[str]) -> DataFrame:
     """Join on list and entry, of which all but the names have few values, each with many rows."""
     entries = F.lit(1)
     for choices in LIST_FILTERS:
         entries += F.greatest(F.size(choices), F.lit(0))
     if (index.agg(F.sum(entries)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES:
-        return probes.join(F.broadcast(index), ["_list", "_entry"])
+        return probes.join(F.broadcast(index), key)
     salts = F.when(F.col("_list") == 0, 1).otherwise(SALTS)
     salted = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), salts))
     copies = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, ["_list", "_entry", "_salt"])
+    return salted.join(copies, [*key, "_salt"])
 
 
 def _index(selections: DataFrame) -> DataFrame:

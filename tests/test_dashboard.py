@@ -1,9 +1,12 @@
 """Slicers and measures on cases worked out by hand."""
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 
 from panelgauge.reporting import measures, reports
-from panelgauge.reporting.slicers import Slicers, slice_rows
+from panelgauge.reporting.slicers import Slicers, slice_rows, slice_totals
 from panelgauge.runtime import literal_frame
 from tests.support import assert_same_rows, tuples
 
@@ -45,6 +48,33 @@ def test_a_filter_and_a_saved_selection_agree(spark, scores, slicers, expected):
         assert_same_rows(selected.select("country_code"), list(zip(expected)))
 
 
+@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "salted"])
+def test_totals_count_each_row_once_with_or_without_names(
+    spark, scores, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("panelgauge.reporting.slicers.MAX_BROADCAST_ENTRIES", broadcast_limit)
+    settings = [
+        Slicers(),
+        Slicers(slice_years=[2], income_levels=["High"]),
+        Slicers(regions=["North"], name_search="BET"),
+        Slicers(country_names=["Epsilon"]),
+        Slicers(regions=["East"]),
+    ]
+    saved = reduce(DataFrame.union, [one.as_selection(spark, n) for n, one in enumerate(settings)])
+    assert_same_rows(
+        slice_totals(scores, saved, ["region"]),
+        [
+            (0, "North", 4, 21000),
+            (0, None, 1, 6000),
+            (0, "South", 2, 2001),
+            (1, "North", 1, 5000),
+            (1, None, 1, 6000),
+            (2, "North", 2, 7000),
+            (3, "South", 1, 999),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     "years, change, top",
     [
