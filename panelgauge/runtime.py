@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import os
 import shutil
 import tempfile
 import uuid
@@ -35,6 +36,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Loopback TCP delays every Python task, which adds up over the many short scans of k-means. On a
+# cluster this is left to its settings, as a container's folder may be too long a path for a socket.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,13 +47,17 @@ def build_session(
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("panelgauge")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _runs_here(master) else {})
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """True if all tasks run inside this session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _runs_here(spark.sparkContext.master)
+
+
+def _runs_here(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
