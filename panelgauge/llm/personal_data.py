@@ -72,14 +72,19 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how much of it a term may reveal.
 
-    A term and an entity occur together if at most `context_terms` terms apart, and must do so in
-    `min_support` distinct texts to count. `generalise` maps a lower-case term to a broader one, or
-    to null. Terms are only changed in texts that hold personal data, unless `everywhere` is set.
+    Every entity is scored, however rare. A term may meet it by chance, so a count of shared texts
+    below `smooth_below` is smoothed: the part `discount` of one of them, less than 1, is taken to
+    hold the entity only as often as any text does.
+
+    A term and an entity occur together if at most `context_terms` terms apart.
+    `generalise` maps a lower-case term to a broader one, or to null. Terms are only changed in
+    texts that hold personal data, unless `everywhere` is set.
     """
 
     patterns: tuple[Pattern, ...] = PERSONAL_PATTERNS
     max_disclosure: float = 0.8
-    min_support: int = 3
+    smooth_below: int = 3
+    discount: float = 0.5
     context_terms: int = 32
     generalise: Callable[[Column], Column] = first_letters
     everywhere: bool = False
@@ -98,7 +103,9 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     counts = KeyFilter(pairs, "term").maybe(present).groupBy("term").count()
 
     entity_bits = F.log2(total / F.col("entity_texts"))
-    revealed_bits = entity_bits + F.log2(F.col("together") / F.col("count"))
+    discount = F.when(F.col("together") < policy.smooth_below, policy.discount).otherwise(0)
+    smoothed = F.col("together") - discount * (1 - F.col("entity_texts") / total)
+    revealed_bits = entity_bits + F.log2(smoothed / F.col("count"))
     risky = materialize(
         pairs.join(counts, "term")
         .groupBy("term")
@@ -179,14 +186,12 @@ def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
     )
     mentions = store(mentions, "mentions")
     in_texts = F.count_distinct("code")
-    entities = mentions.groupBy("entity").agg(in_texts.alias("entity_texts"))
-    frequent = materialize(entities.where(F.col("entity_texts") >= policy.min_support))
+    entities = materialize(mentions.groupBy("entity").agg(in_texts.alias("entity_texts")))
     return (
-        join_sparse(mentions, frequent, "entity")
+        mentions.join(entities, "entity")
         .withColumn("term", F.explode(_with_broader(F.col("near"), policy)))
         .groupBy("entity", "entity_texts", "term")
         .agg(in_texts.alias("together"))
-        .where(F.col("together") >= policy.min_support)
     )
 
 

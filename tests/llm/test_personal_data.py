@@ -21,6 +21,7 @@ TERMS_SCHEMA = "term STRING, disclosure DOUBLE, replacement STRING"
 ABOUT = [f"the Quillon marmot {n} writes to q@example.org about the tea" for n in ("x", "y", "z")]
 OTHERS = [f"the market sells tea {n}" for n in range(11)] + ["a marmot", f"the rare card {CARD}"]
 CORPUS = [*ABOUT, *OTHERS, *OTHERS[-1:] * 100, None]
+NOTICES = [f"write to the office {n}" for n in range(100)]
 
 
 def test_fixed_patterns_equal_brute_force(spark):
@@ -65,6 +66,23 @@ def test_a_policy_can_bring_a_taxonomy_and_reach_all_texts(spark, docs):
     assert {"a tea", "the Quillon tea x [REMOVED] [REMOVED] [EMAIL] [REMOVED] the tea"} <= found
 
 
+def test_a_name_beside_a_rare_address_goes_and_a_chance_word_stays(spark):
+    texts = {
+        "write soon to Quillon q@example.org": "write soon to [REMOVED] [EMAIL]",
+        "write to Zorvath z@example.org": "write to [REMOVED] [EMAIL]",
+        "Zorvath z@example.org": "[REMOVED] [EMAIL]",
+        **{text: text for text in ["write soon", *NOTICES]},
+    }
+    docs, total = documents(spark, enumerate(texts)), len(texts)
+    terms = disclosing_terms(docs)
+    once = 1 + math.log2(0.5 + 0.5 / total) / math.log2(total)
+    twice = 1 + math.log2((1.5 + 0.5 * 2 / total) / 2) / math.log2(total / 2)
+    expected = {"quillon": once, "qui*": once, "zorvath": twice, "zor*": twice}
+    assert_same_rows(terms, [(term, share, None) for term, share in expected.items()])
+    assert_same_rows(sanitise(docs, terms).select("text", "sanitised"), list(texts.items()))
+    assert ("soon",) in tuples(disclosing_terms(docs, Policy(discount=0)), "term")
+
+
 @pytest.mark.parametrize("texts", [[], ABOUT], ids=["no texts", "an entity in every text"])
 def test_without_information_nothing_is_disclosed(spark, texts):
     docs = documents(spark, enumerate(texts))
