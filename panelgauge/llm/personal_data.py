@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelgauge.llm.columns import add_fields, between, bind, once, running, spare_name, whole_text
+from panelgauge.llm.columns import add_fields, bind, once, running, spare_name, whole_text
 from panelgauge.llm.joins import KeyFilter, attach, join_sparse
 from panelgauge.llm.spans import Pattern, find_spans, gaps_between, placeholder, rewrite, span
 from panelgauge.runtime import materialize, store
@@ -76,7 +76,7 @@ class Policy:
     below `smooth_below` is smoothed: the part `discount` of one of them, less than 1, is taken to
     hold the entity only as often as any text does.
 
-    A term and an entity occur together if at most `context_terms` terms apart.
+    A term and an entity occur together if one text holds both, however far apart.
     `generalise` maps a lower-case term to a broader one, or to null. Terms are only changed in
     texts that hold personal data, unless `everywhere` is set.
     """
@@ -85,7 +85,6 @@ class Policy:
     max_disclosure: float = 0.8
     smooth_below: int = 3
     discount: float = 0.5
-    context_terms: int = 32
     generalise: Callable[[Column], Column] = first_letters
     everywhere: bool = False
 
@@ -98,8 +97,10 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     in every text carries no information. The result doesn't name the entities.
     """
     texts, total = _distinct_texts(docs)
-    pairs = materialize(_co_occurrences(texts, policy))
-    present = texts.select(F.explode(_with_broader(_terms(F.col("text")), policy)).alias("term"))
+    found = texts.select("text", once(find_spans(F.col("text"), policy.patterns)).alias("spans"))
+    holders = store(_contents(found.where(F.size("spans") > 0), policy), "holders")
+    pairs = store(_co_occurrences(holders).distinct(), "co-occurrences")
+    present = _contents(found, policy).select(F.explode_outer("terms").alias("term"))
     counts = KeyFilter(pairs, "term").maybe(present).groupBy("term").count()
 
     entity_bits = F.log2(total / F.col("entity_texts"))
@@ -163,35 +164,41 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     return distinct.select(whole_text().alias("text")), codes.count()
 
 
-def _co_occurrences(texts: DataFrame, policy: Policy) -> DataFrame:
-    """In how many texts each entity occurs, and in how many `together` with each term."""
-    spans, reach = F.col("spans"), policy.context_terms
+def _contents(found: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's `code`, its distinct `entities`, and the distinct `terms` outside them."""
 
-    def contexts(by_gap: Column) -> Column:
-        def around(words: Column) -> Column:
-            def mention(place: Column, index: Column) -> Column:
-                value = F.translate(F.lower(spans[index].value), " ()-", "")
-                entity = F.xxhash64(spans[index].kind, value).alias("entity")
-                return F.struct(entity, between(words, place - reach, place + reach).alias("near"))
+    def entity(mention: Column) -> Column:
+        return F.xxhash64(mention.kind, F.translate(F.lower(mention.value), " ()-", ""))
 
-            sizes = F.transform(spans, lambda _, index: F.size(by_gap[index]))
-            return F.transform(running(sizes), mention)
+    outside = F.array_join(gaps_between(F.col("text"), F.col("spans")), " ")
+    return found.select(
+        F.xxhash64("text").alias("code"),
+        F.array_distinct(F.transform("spans", entity)).alias("entities"),
+        _with_broader(_terms(outside), policy).alias("terms"),
+    )
 
-        return bind(F.flatten(by_gap), around)
 
-    found = texts.select("text", once(find_spans(F.col("text"), policy.patterns)).alias("spans"))
-    by_gap = F.transform(gaps_between(F.col("text"), spans), _terms)
-    mentions = found.where(F.size(spans) > 0).select(
-        F.xxhash64("text").alias("code"), F.inline(bind(by_gap, contexts))
+def _co_occurrences(contents: DataFrame) -> DataFrame:
+    """In how many texts each entity occurs, and in how many `together` with each term.
+
+    Entities in just the same texts have the same counts, so one stands for all of them. A long
+    list of addresses then costs its terms once, and not once for each address.
+    """
+    entity = F.explode("entities").alias("entity")
+    entities = materialize(
+        contents.select("code", entity)
+        .groupBy("entity")
+        .agg(F.count("*").alias("entity_texts"), F.bit_xor("code").alias("which_texts"))
+        .groupBy("entity_texts", "which_texts")
+        .agg(F.min("entity").alias("entity"))
+        .drop("which_texts")
     )
-    mentions = store(mentions, "mentions")
-    in_texts = F.count_distinct("code")
-    entities = materialize(mentions.groupBy("entity").agg(in_texts.alias("entity_texts")))
     return (
-        mentions.join(entities, "entity")
-        .withColumn("term", F.explode(_with_broader(F.col("near"), policy)))
+        join_sparse(contents.select("terms", entity), entities, "entity")
+        .select("entity", "entity_texts", F.explode("terms").alias("term"))
         .groupBy("entity", "entity_texts", "term")
-        .agg(in_texts.alias("together"))
+        .agg(F.count("*").alias("together"))
+        .drop("entity")
     )
 
 

@@ -58,12 +58,10 @@ def test_terms_are_measured_then_generalised_or_removed(spark, docs):
 
 
 def test_a_policy_can_bring_a_taxonomy_and_reach_all_texts(spark, docs):
-    policy = Policy(
-        context_terms=4, generalise=lambda term: F.when(term == "marmot", "tea"), everywhere=True
-    )
+    policy = Policy(generalise=lambda term: F.when(term == "marmot", "tea"), everywhere=True)
     result = sanitise(docs, disclosing_terms(docs, policy), policy)
     found = {text for (text,) in tuples(result, "sanitised")}
-    assert {"a tea", "the Quillon tea x [REMOVED] [REMOVED] [EMAIL] [REMOVED] the tea"} <= found
+    assert {"a tea", "the [REMOVED] tea x [REMOVED] [REMOVED] [EMAIL] [REMOVED] the tea"} <= found
 
 
 def test_a_name_beside_a_rare_address_goes_and_a_chance_word_stays(spark):
@@ -83,6 +81,14 @@ def test_a_name_beside_a_rare_address_goes_and_a_chance_word_stays(spark):
     assert ("soon",) in tuples(disclosing_terms(docs, Policy(discount=0)), "term")
 
 
+def test_all_counts_cover_whole_texts_outside_their_entities(spark):
+    body = "write to the office " * 30
+    letters = [f"Quillon {n} {body}q@example.org 10.0.0.1" for n in range(3)]
+    inside = [f"write to quillon@host{n}.example" for n in range(9)]
+    docs = documents(spark, enumerate([*letters, *inside, *NOTICES]))
+    assert_same_rows(disclosing_terms(docs), [("quillon", 1.0, None), ("qui*", 1.0, None)])
+
+
 @pytest.mark.parametrize("texts", [[], ABOUT], ids=["no texts", "an entity in every text"])
 def test_without_information_nothing_is_disclosed(spark, texts):
     docs = documents(spark, enumerate(texts))
