@@ -5,7 +5,8 @@ exact Jaccard similarity and clustered into components, of which only the first
 
 A passage that is quoted in the middle of a longer paragraph, or runs over several short ones, makes
 no two paragraphs similar. For those, each stretch of text is also signed with the minimum hash of
-its long shingles (winnowing: Schleimer et al., 2003), and the shingles that collide are cut out.
+its long shingles (winnowing: Schleimer et al., 2003), and the shingles that collide are seeds,
+from which each repeat is followed to its first and last word.
 """
 
 from __future__ import annotations
@@ -21,15 +22,15 @@ from pyspark.sql import functions as F
 
 from panelgauge.llm.arrays import cut_lists, flat_bytes, ranges, run_offsets, sliced_udf
 from panelgauge.llm.columns import add_fields, bind, running, spare_name, whole_text
-from panelgauge.llm.joins import KeyFilter, attach
+from panelgauge.llm.joins import KeyFilter, attach, join_sparse
 from panelgauge.llm.linking import Linker
 from panelgauge.llm.minhash import Banding, ManyPermutations
 from panelgauge.llm.shingles import BASES, WHITE_SPACE, Shingling, Words
-from panelgauge.llm.spans import gaps_between
+from panelgauge.llm.spans import BYTE_ORDER_MARK, gaps_between
 from panelgauge.runtime import materialize, store
 
-SIGNS_SCHEMA = "signs ARRAY<STRUCT<hash BIGINT, check INT, start INT, length INT>>"
-# Long shingles have this share of a passage's least length. The rest is what a cut can miss.
+SIGNS_SCHEMA = "signs ARRAY<STRUCT<hash BIGINT, check BIGINT, start INT, length INT>>"
+# Long shingles have this share of a passage's least length. It only affects the cost.
 LONG_SHINGLE_SHARE = 0.72
 
 
@@ -46,10 +47,9 @@ def remove_repeated_passages(
 
     A paragraph is a line of at least `min_words` words, and goes if it is linked to an earlier one
     at a Jaccard similarity of `threshold`. Any other run of that many words that occurred before,
-    apart from spacing and the case of A to Z, is cut too, but for less than 30% of `min_words` at
-    either end; a run of 72% of that length may be, and a shorter one never is. Earlier means a
-    lower `doc_id`, null first, or an earlier place in the same text. The text with the first copy
-    keeps it, and also `has_repeats`.
+    apart from spacing and the case of A to Z, is cut whole, and a shorter one never is. Earlier
+    means a lower `doc_id`, null first, or an earlier place in the same text. The text with the
+    first copy keeps it, and also `has_repeats`.
 
     A null text is empty. Repeated rows count as one document, and long texts are searched whole.
     """
@@ -60,7 +60,7 @@ def remove_repeated_passages(
     linker = Linker(shingling, ManyPermutations(banding.hashes), banding, threshold)
 
     paragraphs = linker.groups(_paragraphs(texts, min_words)).select("key", "first")
-    copies = paragraphs.union(_long_shingles(texts, min_words)).where("key != first")
+    copies = paragraphs.union(_repeated_runs(texts, min_words)).where("key != first")
     name = spare_name(docs, "_removed")
     marked = attach(docs, document, materialize(_ranges_by_document(copies)), name)
 
@@ -91,38 +91,79 @@ def _paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
     return lines.where(F.octet_length("text") >= 2 * min_words - 1)
 
 
-def _long_shingles(texts: DataFrame, min_words: int) -> DataFrame:
-    """The place of each winnowed shingle that may be repeated, and of its `first` occurrence."""
-    width = round(min_words * LONG_SHINGLE_SHARE)
+def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """Places that cover all repeated runs of `min_words` words, each with its `first` occurrence.
+
+    Equal runs have equal seeds. If the seeds' whole stretches are equal too, one comparison
+    settles all their runs. Otherwise the first stretch of each wording is compared run by run,
+    so a repeat is also found if its seed first occurred amid other words.
+    """
+    seed_words = round(min_words * LONG_SHINGLE_SHARE)
+    stretches, wordings = _collisions(texts.withColumn("shift", F.lit(0)), seed_words, min_words)
+    disputed = _colliding(wordings).select("first.*")
+    runs, _ = _collisions(_excerpts(texts, disputed), min_words, min_words)
+    return stretches.union(runs)
+
+
+def _collisions(texts: DataFrame, width: int, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """The places of stretches with colliding seeds, and the `first` place of each wording.
+
+    A text begins `shift` code points into its document.
+    """
     winnow = sliced_udf(partial(_winnow, width, min_words - width + 1), SIGNS_SCHEMA)
-    signs = add_fields(texts, winnow(F.col("text"))).select("document", F.inline("signs"))
-    signs = store(signs, "long-shingles")
-    repeated = signs.groupBy("hash").count().where(F.col("count") > 1)
+    signs = add_fields(texts, winnow(F.col("text"))).select("document", "shift", F.inline("signs"))
+    signs = signs.withColumn("start", F.col("start") + F.col("shift")).drop("shift")
     place = _place(F.col("start"), F.col("start") + F.col("length"))
-    colliding = store(KeyFilter(repeated, "hash").maybe(signs), "colliding-shingles")
+    colliding = store(_colliding(store(signs, "long-shingles")), "colliding-shingles")
     colliding = colliding.select("hash", "check", place)
-    firsts = materialize(colliding.groupBy("hash", "check").agg(F.min("key").alias("first")))
-    return colliding.join(firsts, ["hash", "check"]).select("key", "first")
+    firsts = store(colliding.groupBy("hash", "check").agg(F.min("key").alias("first")), "firsts")
+    return colliding.join(firsts, ["hash", "check"]).select("key", "first"), firsts
+
+
+def _colliding(signs: DataFrame) -> DataFrame:
+    """All rows that share their `hash` with another, and a few more."""
+    return KeyFilter(signs.groupBy("hash").count().where(F.col("count") > 1), "hash").maybe(signs)
+
+
+def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The `text` at each place and its `shift`, cut from UTF-32 to spare a scan for each."""
+
+    def cut(wide: Column) -> Column:
+        def excerpt(place: Column) -> Column:
+            content = F.substr(wide, place.start * 4 + 1, (place.end - place.start) * 4)
+            text = F.decode(F.concat(F.lit(BYTE_ORDER_MARK), content), "UTF-32")
+            return F.struct(place.start.alias("shift"), text.alias("text"))
+
+        return F.transform("places", excerpt)
+
+    listed = places.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("places"))
+    found = join_sparse(texts, store(listed, "places"), "document")
+    return found.select("document", F.inline(bind(F.encode("text", "UTF-32"), cut)))
 
 
 def _winnow(width: int, stretch: int, texts: pa.Array) -> dict:
-    """Of every `stretch` consecutive shingles of `width` words, the one with the lowest hash."""
+    """Of every `stretch` consecutive shingles of `width` words, the one with the lowest hash.
+
+    `hash` is that seed's. `check` and the place cover all the shingles that it was chosen from.
+    """
     words = Words.of(pc.ascii_lower(texts))
     starts, offsets = words.windows(width)
     hashes = words.hash_runs(starts, starts + width)
     stretches = ranges(offsets[:-1], np.maximum(np.diff(offsets) - stretch + 1, 0))
     lowest = sliding_window_view(np.pad(hashes, (0, stretch)), stretch).argmin(axis=1)
     chosen = stretches + lowest[stretches]
-    chosen = chosen[run_offsets(chosen)[:-1]]
-    first, bounds = starts[chosen], np.searchsorted(chosen, offsets)
+    changes = run_offsets(chosen)
+    seeds, first = chosen[changes[:-1]], starts[stretches[changes[:-1]]]
+    end = starts[stretches[changes[1:] - 1]] + stretch - 1 + width
 
     word_starts, word_ends = _word_places(texts, words)
     fields = {
-        "hash": hashes[chosen].view(np.int64),
-        "check": words.hash_runs(first, first + width, BASES[1]).astype(np.int32),
+        "hash": hashes[seeds].view(np.int64),
+        "check": words.hash_runs(first, end, BASES[1]).view(np.int64),
         "start": word_starts[first],
-        "length": word_ends[first + width - 1] - word_starts[first],
+        "length": word_ends[end - 1] - word_starts[first],
     }
+    bounds = np.searchsorted(seeds, offsets)
     return {"signs": cut_lists(pa.record_batch(fields).to_struct_array(), bounds)}
 
 

@@ -1,5 +1,8 @@
 """Removing repeated paragraphs, and passages that are embedded in other text."""
 
+import random
+import re
+
 from panelgauge.llm.repeated_passages import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -40,5 +43,28 @@ def test_later_copies_go_and_everything_else_stays(spark):
         assert len(text) + lost == len(dict(rows)[doc_id] or "")
 
 
+def test_exactly_the_runs_of_full_length_are_cut(spark):
+    passage, chance = prose(1, 200).split(), random.Random(1)
+    # The first quotes are too short to go, and hold the first copies of the later ones' seeds.
+    quotes = [(start, 49) for start in range(0, 30, 3)] + [(5, 60), (5, 60), (10, 50)]
+    quotes += [(chance.randrange(120), chance.randint(36, 80)) for _ in range(40)]
+    texts = [
+        " ".join(["😀", prose(100 + n, 70), *passage[start : start + count], prose(200 + n, 70)])
+        for n, (start, count) in enumerate(quotes)
+    ]
+    seen, expected = set(), []
+    for text in texts:
+        words, lost = list(re.finditer(r"\S+", text)), set()
+        for first, last in zip(words, words[49:]):
+            if (run := text[first.start() : last.end()]) in seen:
+                lost.update(range(first.start(), last.end()))
+            seen.add(run)
+        expected.append("".join(letter for place, letter in enumerate(text) if place not in lost))
+
+    found = remove_repeated_passages(documents(spark, enumerate(texts)))
+    assert sorted(tuples(found, "doc_id", "clean_text")) == list(enumerate(expected))
+    assert expected[:11] == texts[:11] and expected[11] == f"😀 {prose(111, 70)}  {prose(211, 70)}"
+
+
 def test_no_documents_stay_none(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
