@@ -1,5 +1,7 @@
 """What the corpus operators should find, by the most direct means, for small inputs."""
 
+import hashlib
+import heapq
 import re
 import string
 from collections import Counter, defaultdict
@@ -123,3 +125,76 @@ def near_duplicates(docs, width):
     links = [pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))]
     lowest = lowest_reachable(sets, links)
     return [(key, len(sets[key]), lowest[key], key == lowest[key]) for key, _ in docs]
+
+
+def infilling(doc_id, text):
+    """The number of units, the form, the lengths of prefix and middle, and the output."""
+    text = text or ""
+    units = re.findall(r"[A-Za-z]+|[^A-Za-z]", text)
+    digest = hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    draws = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (units[:low], units[low:high], units[high:]))
+    if draws[3] % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def turn_faults(rows):
+    """A conversation's rows of turn, role and text in order, each with its first fault."""
+    ordered = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    faults, seen = [], set()
+    for turn, role, text in ordered:
+        spoken, fault = "".join(words(text)), None
+        if not spoken:
+            fault = "blank"
+        elif (role, text) in seen:
+            fault = "duplicate"
+        elif spoken[-1] not in ".!?":
+            fault = "truncated"
+        seen.add((role, text))
+        faults.append((turn, role or "", text, fault))
+    return faults
+
+
+def cheapest_repair(rows, rerole=3, delete=4, insert=3, truncated=3):
+    """Cost, audit and turns, by trying sequences of edits in the order of cost and then audit."""
+    waiting, tried, speakers = [(0, "", 0, ())], set(), ("user", "assistant")
+    while True:
+        cost, audit, used, turns = heapq.heappop(waiting)
+        initials = "".join(role[:1] or "?" for role, _ in turns)
+        if used == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(turns)
+        # Of the ways to the same point, a later one can only win if the audits differ in length.
+        point = used, initials[-1:], len(audit)
+        if point in tried or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        tried.add(point)
+        edits = [(insert, "I", 0, [(role, "")]) for role in speakers]
+        for _, own, text, fault in rows[used : used + 1]:
+            edits.append((delete, "D", 1, []))
+            if fault in (None, "truncated"):
+                extra = truncated if fault else 0
+                edits.append((extra, "K", 1, [(own, text)]))
+                edits += [(extra + rerole, "R", 1, [(role, text)]) for role in speakers]
+        for price, letter, step, added in edits:
+            heapq.heappush(waiting, (cost + price, audit + letter, used + step, (*turns, *added)))
+
+
+def repair_report(rows, **costs):
+    """The counts of faults, the cost, the audit and the hash of one conversation."""
+    rows = turn_faults(rows)
+    numbers = {turn for turn, *_ in rows} - {None}
+    faults = Counter(fault for *_, fault in rows)
+    pairs = [one[1][:1] + other[1][:1] for one, other in zip(rows, rows[1:])]
+    cost, audit, turns = cheapest_repair(rows, **costs)
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *[faults[name] for name in ("blank", "duplicate", "truncated")],
+        sum(pair not in ("su", "ua", "au") for pair in pairs),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(map(":".join, turns)).encode()).hexdigest(),
+    )
