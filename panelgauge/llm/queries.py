@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelgauge.llm import bpe
 from panelgauge.llm.decontamination import contamination
+from panelgauge.llm.fill_in_middle import fill_in_middle, restore
 from panelgauge.llm.language import fit_language_model
 from panelgauge.llm.near_duplicates import near_duplicate_groups
 from panelgauge.llm.personal_data import PERSONAL_PATTERNS, disclosing_terms, sanitise
@@ -16,6 +17,7 @@ from panelgauge.llm.positional_index import PositionalIndex
 from panelgauge.llm.quality import FAMILIES, clean_lines
 from panelgauge.llm.repeated_passages import remove_repeated_passages
 from panelgauge.llm.secret_scan import BASE_PATTERNS, fit_randomness, label_corpus, scan_secrets
+from panelgauge.llm.sharding import shuffle_into_shards
 from panelgauge.llm.spans import Pattern, describe
 from panelgauge.llm.tables import BENCHMARK, read_documents
 from panelgauge.llm.token_store import TokenStore, write_token_store
@@ -126,6 +128,36 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a uniform shuffle into 16 shards, with its size and CRC there.
+
+    The shards are balanced by rows, so there is no `grown_shard` for one shard more.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(read_documents(spark, data_dir), shards=16).select(
+        "doc_id",
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with the hashes of that and of its restoration."""
+    return fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _span_report(scanned: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """The spans of the fixed patterns, counted and hashed, and all spans written out."""
 

@@ -93,3 +93,26 @@ def test_benchmark_overlap(spark, sample_dir, docs):
         (doc_id, count, hit, len(quoted), sha256(",".join(quoted)), hit > 0)
         for doc_id, count, hit, quoted in brute_force.contamination(docs, items)
     ]
+
+
+def test_shuffled_shards(spark, sample_dir, docs):
+    columns = "size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"
+    found = leading(queries.shuffled_shards(spark, sample_dir), columns)
+    assert [row[:4] for row in found] == [
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for doc_id, text in docs
+    ]
+    sizes = np.diff(np.arange(17) * len(docs) // 16)
+    places = [(shard, slot, None) for shard, size in enumerate(sizes) for slot in range(size)]
+    assert sorted(row[4:] for row in found) == places
+
+
+def test_infilling_examples(spark, sample_dir, docs):
+    columns = (
+        "n bigint, form string, prefix_chars bigint, middle_chars bigint, output_sha256 string,"
+        " restored_sha256 string"
+    )
+    examples = [brute_force.infilling(*row) for row in docs]
+    assert leading(queries.infilling_examples(spark, sample_dir), columns) == [
+        (doc_id, *shape, sha256(output), sha256(text))
+        for (doc_id, text), (*shape, output) in zip(docs, examples)
+    ]
