@@ -1,4 +1,4 @@
-"""Distances to fixed centres, as columns and for Arrow batches.
+"""Distances to one fixed set of centres, and to many sets that change from scan to scan.
 
 Both forms add the same terms in the same order, so they agree to the last bit about which centre
 is nearest.
@@ -6,35 +6,61 @@ is nearest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.functions.text import double_literal, quoted
 
+# The JVM compiles no method of more than 8,000 bytes, and interprets it some thirty times slower.
+TERMS_PER_METHOD = 35
+
 
 def squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     """An array of a row's squared Euclidean distance to each centre."""
-
-    def distance(centre: np.ndarray) -> str:
-        pairs = zip(map(quoted, coordinates), map(double_literal, centre), strict=True)
-        offsets = [f"({name} - {at})" for name, at in pairs]
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
-    return F.expr(f"array({', '.join(map(distance, centres))})")
+    distances = [_distance(coordinates, map(double_literal, centre)) for centre in centres]
+    return F.expr(f"array({', '.join(distances)})")
 
 
 def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     """The index of the centre nearest to a row; the lower one on a tie."""
-    distances = squared_distances(coordinates, centres)
+    return place_of_least(squared_distances(coordinates, centres))
+
+
+def place_of_least(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def nearest_of(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centre and the squared distance to it, for points given as one row per axis."""
-    distances = np.zeros((len(centres), points.shape[1]))
-    for axis, at in zip(points, centres.T):
-        distances += np.square(axis - at[:, None])
-    return distances.argmin(axis=0), distances.min(axis=0)
+def with_each_set(
+    points: DataFrame, coordinates: Sequence[str], sets: Sequence[np.ndarray]
+) -> DataFrame:
+    """Each point once for every set of centres, with the `set_no` and the squared `distances`.
+
+    Shorter sets are filled up with repeats of their centres. The centres enter the plan as one
+    array value and not as numbers in the generated code, so scans with other centres reuse the
+    class that the first one compiled.
+    """
+    count, width = max(map(len, sets)), len(coordinates)
+    values = json.dumps([np.resize(centres, count * width).tolist() for centres in sets])
+    each_set = F.posexplode(F.from_json(F.lit(values), "ARRAY<ARRAY<DOUBLE>>"))
+    paired = points.select("*", each_set.alias("set_no", "_at"))
+
+    def distance(centre: int) -> str:
+        places = (f"_at[{centre * width + axis}]" for axis in range(width))
+        return f"{_distance(coordinates, places)} AS _to{centre}"
+
+    # Spark gives each generator a method of its own.
+    step = max(TERMS_PER_METHOD // width, 1)
+    for first in range(0, count, step):
+        some = ", ".join(map(distance, range(count)[first : first + step]))
+        paired = paired.selectExpr("*", f"inline(array(struct({some})))")
+    distances = ", ".join(f"_to{centre}" for centre in range(count))
+    return paired.selectExpr("*", f"array({distances}) AS distances")
+
+
+def _distance(coordinates: Sequence[str], centre: Iterable[str]) -> str:
+    pairs = zip(coordinates, centre, strict=True)
+    return " + ".join(f"pow({quoted(name)} - {at}, 2D)" for name, at in pairs)

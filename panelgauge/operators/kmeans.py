@@ -2,8 +2,8 @@
 
 MLlib's k-means draws its starts partition by partition, so the same seed gives other segments on
 another cluster; it also can't be started from given centres or run several starts in one scan.
-Here every iteration is one scan in which tasks reduce their points to a few sums per group, for
-all runs at once.
+Here every step is one hash aggregate in the JVM, in which all points meet the centres of all runs,
+and which returns a few sums for each run and group.
 """
 
 from __future__ import annotations
@@ -14,31 +14,28 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.errors import TooFewPoints
-from panelgauge.functions.geometry import nearest_centre, nearest_of
+from panelgauge.functions.geometry import nearest_centre, place_of_least, with_each_set
 from panelgauge.operators.quantiles import column_quantiles
 from panelgauge.operators.seeding import first_cheapest, spread_out
-from panelgauge.runtime import materialize
+from panelgauge.runtime import materialize, run_together
 
 STARTS = 10
 SEED = 42
 MAX_ITERATIONS = 300
 REPRODUCIBLE_ITERATIONS = 100
 
-# A seeded run has settled when at most this share of the points would still change group, and that
-# would save at most this share of the cost. A few remote points can hold much of it.
-SETTLED_SHARE = 0.005
-SETTLED_SAVING = 0.0005
-
-# With more partitions than this, their sums are added up by the cluster before being collected.
-DIRECT_PARTITIONS = 64
+# Centres go beyond their groups' means by this part of the means' last move. Along a long tail they
+# drift one way for dozens of plain steps, and this takes about a third as many.
+MOMENTUM = 0.8
 
-# The centres to assign points to, and those of the assignment before, if there was one.
-_Run = tuple[np.ndarray, np.ndarray | None]
+# A seeded run has settled when a plain step saves at most this share of the cost. The one that wins
+# goes on until at most this share of the points would still change group.
+SETTLED_SAVING = 0.0005
+SETTLED_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -46,13 +43,14 @@ class Clustering:
     """A split of points by their nearest `centres`, with each group's size, mean and cost.
 
     A group's cost is the sum of the squared distances to its mean. An empty group's mean is its
-    centre.
+    centre. `members` has a checksum of each group's points.
     """
 
     centres: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     costs: np.ndarray
+    members: np.ndarray
 
     @property
     def cost(self) -> float:
@@ -85,9 +83,12 @@ def best_of_starts(
         counts = sorted(count for count in set(group_counts) if count <= distinct)
         if not counts:
             return {}
-        no_centres = np.zeros((0, len(coordinates)))
-        drawn = points.spread_out([no_centres] * (starts - 1), counts[-1], seed)
-        beginnings = _percentile_centres(rows, coordinates, counts)
+        no_centres = [np.zeros((0, len(coordinates)))] * (starts - 1)
+        seedings = [
+            partial(points.spread_out, no_centres, counts[-1], seed),
+            partial(_percentile_centres, rows, coordinates, counts),
+        ]
+        drawn, beginnings = run_together(rows.sparkSession, seedings)
         beginnings += [centres[:count] for count in counts for centres in drawn]
         runs = [
             run if run.sizes.all() else _regrown(points, run, len(run.centres), seed)
@@ -100,7 +101,7 @@ def best_of_starts(
             best = rivals[first_cheapest([run.cost for run in rivals])]
             if fitted and best.cost > fitted[-1].cost:
                 best = _regrown(points, fitted[-1], count, seed)
-            fitted.append(best)
+            fitted.append(points.polish(best))
         return dict(zip(counts, fitted))
 
 
@@ -112,8 +113,13 @@ def from_percentiles(rows: DataFrame, coordinates: Sequence[str], groups: int) -
     """
     (centres,) = _percentile_centres(rows, coordinates, [groups])
     with _distinct_points(rows, coordinates) as points:
-        first = points.split([centres])
-        return points.iterate(first, 0.0, REPRODUCIBLE_ITERATIONS, keep_groups=False)[0]
+        (split,) = points.split([centres])
+        for _ in range(REPRODUCIBLE_ITERATIONS - 1):
+            (following,) = points.split([split.means])
+            if np.array_equal(following.members, split.members):
+                break
+            split = following
+        return split
 
 
 def _percentile_centres(
@@ -138,97 +144,90 @@ def _distinct_points(rows: DataFrame, coordinates: Sequence[str]) -> Iterator[_P
     axes = [f"x{place}" for place in range(len(coordinates))]
     weight = F.count("*").cast("double").alias("weight")
     distinct = materialize(rows.select(*coordinates).toDF(*axes).groupBy(*axes).agg(weight))
-    partitions = distinct.rdd.getNumPartitions()
     distinct.persist()
     try:
-        yield _Points(distinct, axes, partitions)
+        # Spark spares an aggregate its shuffle only if it knows that there is a single partition.
+        is_single = distinct.rdd.getNumPartitions() == 1
+        yield _Points(distinct.coalesce(1) if is_single else distinct, axes)
     finally:
         distinct.unpersist()
 
 
 @dataclass(frozen=True)
 class _Points:
-    """Rows of the `axes` followed by `weight`."""
+    """Distinct rows of the `axes`, each with a `weight`."""
 
     rows: DataFrame
     axes: list[str]
-    partitions: int
 
     def spread_out(self, beginnings: Sequence[np.ndarray], groups: int, seed: int) -> list:
-        return spread_out(self.rows, beginnings, groups, seed, self.partitions > DIRECT_PARTITIONS)
+        return spread_out(self.rows, self.axes, beginnings, groups, seed) if beginnings else []
 
     def settle(self, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
-        first = self.split(centre_sets)
-        return self.iterate(first, SETTLED_SHARE, MAX_ITERATIONS, keep_groups=True)
-
-    def split(self, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
-        """Assign all points once for each set of centres."""
-        return [split for split, _ in self._scan([(centres, None) for centres in centre_sets])]
+        """Iterate each set of centres until a plain step saves next to nothing.
 
-    def iterate(
-        self, first: Sequence[Clustering], settled_share: float, limit: int, keep_groups: bool
-    ) -> list[Clustering]:
-        """Move centres to their groups' means until few enough points would change group.
-
-        The split returned is the one whose share of misplaced points was measured. With
-        `keep_groups`, a run stops short of an assignment that would leave a group empty.
+        A step that costs more or empties a group is taken back. After such a step, or one that
+        saves little, a run loses its momentum, and if it had none it stops.
         """
-        splits = list(first)
-        running = list(range(len(splits)))
-        for _ in range(limit - 1):
-            steps = self._scan([(splits[run].means, splits[run].centres) for run in running])
-            for run, (split, moved) in zip(list(running), steps):
-                few_move = moved <= settled_share * split.sizes.sum()
-                saves_little = split.cost >= splits[run].cost * (1 - SETTLED_SAVING)
-                settled = not moved or (few_move and saves_little)
-                loses_group = splits[run].sizes.all() and not split.sizes.all()
-                if settled or (keep_groups and loses_group):
-                    running.remove(run)
-                else:
-                    splits[run] = split
-            if not running:
+        splits = self.split(centre_sets)
+        drifts = {run: np.zeros_like(split.means) for run, split in enumerate(splits)}
+        for _ in range(MAX_ITERATIONS - 1):
+            if not drifts:
                 break
+            steps = self.split([splits[run].means + MOMENTUM * d for run, d in drifts.items()])
+            for run, after in zip(list(drifts), steps):
+                before = splits[run]
+                if _improves(before, after):
+                    splits[run] = after
+                if splits[run].cost < before.cost * (1 - SETTLED_SAVING):
+                    drifts[run] = after.means - before.means
+                elif drifts[run].any():
+                    drifts[run] = np.zeros_like(before.means)
+                else:
+                    del drifts[run]
         return splits
 
-    def _scan(self, runs: Sequence[_Run]) -> list[tuple[Clustering, float]]:
-        """Per run: the split by its centres, and how many points changed group to get there."""
-        measures = ["size", "moved", "cost", *self.axes]
-        schema = ", ".join(["slot BIGINT", *[f"{name} DOUBLE" for name in measures]])
-        sums = self.rows.mapInArrow(partial(_sum_groups, runs=runs, measures=measures), schema)
-        if self.partitions > DIRECT_PARTITIONS:
-            sums = sums.groupBy("slot").sum(*measures)
-
-        ends = np.cumsum([len(centres) for centres, _ in runs])
-        totals = np.zeros((ends[-1], len(measures)))
-        for slot, *values in sums.collect():
-            totals[slot] += values
-
-        results = []
-        for (centres, _), groups in zip(runs, np.split(totals, ends[:-1])):
-            sizes, moved, costs = groups[:, :3].T
-            shifts = groups[:, 3:] / sizes.clip(min=1)[:, None]
-            costs = (costs - sizes * (shifts**2).sum(axis=1)).clip(min=0)
-            split = Clustering(centres, sizes.astype(np.int64), centres + shifts, costs)
-            results.append((split, float(moved.sum())))
-        return results
-
-
-def _sum_groups(
-    batches: Iterator[pa.RecordBatch], runs: Sequence[_Run], measures: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to one row per run and group.
-
-    Offsets from the centre are summed rather than coordinates, which keeps small spreads accurate
-    far from the origin.
-    """
-    totals = [np.zeros((len(measures), len(centres))) for centres, _ in runs]
-    for batch in batches:
-        columns = np.array([column.to_numpy() for column in batch.columns])
-        points, weights = columns[:-1], columns[-1]
-        for total, (centres, earlier) in zip(totals, runs):
-            groups, distances = nearest_of(points, centres)
-            moved = 0 if earlier is None else groups != nearest_of(points, earlier)[0]
-            for place, values in enumerate([1, moved, distances, *(points - centres[groups].T)]):
-                total[place] += np.bincount(groups, weights * values, len(centres))
-    merged = np.hstack(totals)
-    yield pa.record_batch([np.arange(merged.shape[1]), *merged], names=["slot", *measures])
+    def polish(self, split: Clustering) -> Clustering:
+        """Take plain steps until nearly all points lie nearest to their own group's mean."""
+        for _ in range(MAX_ITERATIONS):
+            if self._misplaced(split) <= SETTLED_SHARE * split.sizes.sum():
+                break
+            (following,) = self.split([split.means])
+            if not _improves(split, following):
+                break
+            split = following
+        return split
+
+    def split(self, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
+        """Assign all points once for each set of centres."""
+        terms = ["1", "array_min(distances)", *self.axes]
+        sums = F.expr(f"array({', '.join(f'sum(weight * {term})' for term in terms)})")
+        groups = (
+            with_each_set(self.rows, self.axes, centre_sets)
+            .groupBy("set_no", place_of_least(F.col("distances")))
+            .agg(sums, F.expr(f"bit_xor(xxhash64({', '.join(self.axes)}))"))
+        )
+        totals = [np.zeros((len(centres), len(terms))) for centres in centre_sets]
+        members = [np.zeros(len(centres), np.int64) for centres in centre_sets]
+        for run, group, values, checksum in groups.collect():
+            totals[run][group], members[run][group] = values, checksum
+        return list(map(_from_sums, centre_sets, totals, members))
+
+    def _misplaced(self, split: Clustering) -> float:
+        """How many points are nearer to another group's mean than to that of their own."""
+        count = len(split.centres)
+        own, nearest = (place_of_least(F.slice("distances", at, count)) for at in (1, count + 1))
+        both = with_each_set(self.rows, self.axes, [np.vstack([split.centres, split.means])])
+        return both.agg(F.sum(F.when(own != nearest, F.col("weight")))).collect()[0][0] or 0.0
+
+
+def _from_sums(centres: np.ndarray, sums: np.ndarray, members: np.ndarray) -> Clustering:
+    """A split from each group's weight, cost around its centre, and sum along every axis."""
+    sizes, occupied, means = sums[:, 0], sums[:, 0] > 0, centres.astype(float)
+    means[occupied] = sums[occupied, 2:] / sizes[occupied, None]
+    costs = (sums[:, 1] - sizes * ((means - centres) ** 2).sum(axis=1)).clip(min=0)
+    return Clustering(centres, sizes.astype(np.int64), means, costs, members)
+
+
+def _improves(before: Clustering, after: Clustering) -> bool:
+    return after.cost <= before.cost and (after.sizes.all() or not before.sizes.all())

@@ -1,57 +1,47 @@
 """Starting centres for k-means: greedy k-means++ on all points, for many starts in shared scans.
 
 A point is drawn with a chance in proportion to its cost by a race: each gets an exponential
-waiting time with its cost as the rate, and the earliest wins. The times come from a hash of the
-seed, the start, the step and the coordinates, so no order or partitioning of rows changes a draw.
+waiting time with its cost as the rate, and the earliest wins. The points run in a few heats, whose
+winners are the candidates for a centre. Heats and times come from a hash of the seed, the start,
+the step and the coordinates, so no order or partitioning of rows changes a draw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.errors import TooFewPoints
-from panelgauge.functions.geometry import nearest_of
+from panelgauge.functions.geometry import with_each_set
+from panelgauge.functions.text import quoted
 
-DRAWS_PER_CENTRE = 4
-DRAW_SCHEMA = "slot BIGINT, cost DOUBLE, winner ARRAY<DOUBLE>"
-ODD_MULTIPLIER = 0x9E3779B97F4A7C15
-
-# The number of a start, and centres that it might go on from.
-_Option = tuple[int, np.ndarray]
+HEATS = 4
 
 
 def spread_out(
-    points: DataFrame, beginnings: Sequence[np.ndarray], groups: int, seed: int, combine: bool
+    points: DataFrame, axes: Sequence[str], beginnings: Sequence[np.ndarray], groups: int, seed: int
 ) -> list[np.ndarray]:
-    """Extend each set of centres, which may be empty, to `groups` of them.
+    """Extend equally long sets of centres, which may be empty, to `groups` centres each.
 
-    `points` has the coordinates and then a `weight`. Each scan prices the candidates of the scan
-    before, and draws the next ones for each. With `combine`, the cluster merges the partitions'
-    results before they are collected.
+    `points` has the `axes` and a `weight`. Each scan is one aggregate that prices the candidates of
+    the scan before, and draws the next ones for each of them.
     """
-    hashed = points.select("*", F.xxhash64(*points.columns[:-1]))
-    options: list[_Option] = list(enumerate(beginnings))
-    finished: dict[int, np.ndarray] = {}
-    while options:
-        costs, drawn = _price_and_draw(hashed, options, seed, combine)
-        priced, options = options, []
-        for start in dict(priced):
-            own = [index for index, (owner, _) in enumerate(priced) if owner == start]
-            best = own[first_cheapest(costs[own])]
-            centres = priced[best][1]
-            if len(centres) == groups:
-                finished[start] = centres
-            elif not costs[best]:
-                raise TooFewPoints(f"fewer than {groups} points are measurably apart")
-            else:
-                options += [(start, np.vstack([centres, point])) for point in drawn[best]]
-    return [finished[start] for start in range(len(beginnings))]
+    options = [[centres] for centres in beginnings]
+    while True:
+        results = iter(_price_and_draw(points, axes, sum(options, []), seed))
+        chosen = []
+        for own in options:
+            costs, drawn = zip(*(next(results) for _ in own))
+            best = first_cheapest(costs)
+            chosen.append((own[best], drawn[best]))
+        if len(chosen[0][0]) == groups:
+            return [centres for centres, _ in chosen]
+        options = [[np.vstack([centres, point]) for point in drawn] for centres, drawn in chosen]
+        if not all(options):
+            raise TooFewPoints(f"fewer than {groups} points are measurably apart")
 
 
 def first_cheapest(costs: Sequence[float]) -> int:
@@ -60,49 +50,22 @@ def first_cheapest(costs: Sequence[float]) -> int:
 
 
 def _price_and_draw(
-    points: DataFrame, options: Sequence[_Option], seed: int, combine: bool
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Per option: the cost of all points, and the candidates for its next centre."""
-    results = points.mapInArrow(partial(_race, options=options, seed=seed), DRAW_SCHEMA)
-    if combine:
-        results = results.groupBy("slot").agg(F.sum("cost"), F.min("winner"))
-    costs, winners = np.zeros(len(options) * DRAWS_PER_CENTRE), {}
-    for slot, cost, winner in results.collect():
-        costs[slot] += cost
-        winners[slot] = min(winner, winners.get(slot, winner))
-    drawn = np.split(np.array([winners[slot][1:] for slot in range(len(costs))]), len(options))
+    points: DataFrame, axes: Sequence[str], options: Sequence[np.ndarray], seed: int
+) -> list[tuple[float, list]]:
+    """Per set of centres: the cost of all points, and the candidates for its next centre."""
+    step, names = len(options[0]), list(map(quoted, axes))
     # A first centre is a single plain draw, or all starts would begin near the middle.
-    candidates = [some if len(centres) else some[:1] for (_, centres), some in zip(options, drawn)]
-    return costs[::DRAWS_PER_CENTRE], candidates
-
-
-def _race(
-    batches: Iterator[pa.RecordBatch], options: Sequence[_Option], seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to one row per option and draw: the cost, the best time and its point."""
-    costs, winners = np.zeros(len(options)), {}
-    for batch in batches:
-        *axes, weights, hashes = (column.to_numpy() for column in batch.columns)
-        points, waits = np.array(axes), {}
-        for index, (start, centres) in enumerate(options):
-            if start not in waits:
-                waits[start] = _waiting_times(hashes, [seed, start, len(centres)])
-            rates = weights * nearest_of(points, centres)[1] if len(centres) else weights
-            costs[index] += rates.sum()
-            with np.errstate(divide="ignore", over="ignore"):
-                times = waits[start] / rates
-            for draw, first in enumerate(times.argmin(axis=1)):
-                slot = index * DRAWS_PER_CENTRE + draw
-                entry = [times[draw, first], *points[:, first]]
-                winners[slot] = min(entry, winners.get(slot, entry))
-    if winners:
-        columns = [list(winners), costs.repeat(DRAWS_PER_CENTRE), list(winners.values())]
-        yield pa.record_batch(columns, names=["slot", "cost", "winner"])
-
-
-def _waiting_times(hashes: np.ndarray, occasion: list[int]) -> np.ndarray:
-    """One row of exponential variates for each draw, fixed by the points' hashes."""
-    salts = np.random.SeedSequence(occasion).generate_state(DRAWS_PER_CENTRE, np.uint64)
-    mixed = (hashes.view(np.uint64) ^ salts[:, None]) * ODD_MULTIPLIER
-    mixed = (mixed ^ (mixed >> 32)) * ODD_MULTIPLIER
-    return -np.log(((mixed >> 12) + 0.5) / 2**52)
+    rate, heats = ("weight * array_min(distances)", HEATS) if step else ("weight", 1)
+    winner = ", ".join(f"min_by({name}, wait)" for name in names)
+    races = (
+        with_each_set(points, axes, options)
+        .selectExpr("*", f"xxhash64({seed}, {step}, set_no, {', '.join(names)}) AS lot")
+        .selectExpr("*", f"try_divide(-ln(((lot >>> 12) + 0.5D) / {2**52}), {rate}) AS wait")
+        .groupBy("set_no", F.expr(f"pmod(lot, {heats})"))
+        .agg(F.expr(f"sum({rate})"), F.expr(f"array({winner})"))
+    )
+    costs, candidates = [0.0] * len(options), [[] for _ in options]
+    for option, _, cost, point in sorted(races.collect()):
+        costs[option] += cost
+        candidates[option] += [point] if cost else []
+    return list(zip(costs, candidates))

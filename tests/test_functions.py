@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelgauge.functions import geometry, numbers, text
 from panelgauge.runtime import literal_frame
+from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
 
@@ -93,8 +94,12 @@ def test_both_forms_of_distance_agree_even_on_ties(spark):
     rows = literal_frame(spark, points, "x DOUBLE, y DOUBLE")
     nearest = geometry.nearest_centre(["x", "y"], centres)
     found = [group for (group,) in tuples(rows.select(nearest))]
-    assert found == geometry.nearest_of(points.T, centres)[0].tolist()
-    assert 2 not in found
+    assert found == brute_force.nearest(points, centres).tolist() and 2 not in found
+
+    sets = [centres[:1], np.tile(centres, (5, 1))]
+    paired = geometry.with_each_set(rows, ["x", "y"], sets).where("set_no = 1")
+    same = F.col("distances") == geometry.squared_distances(["x", "y"], sets[1])
+    assert tuples(paired.select(same.alias("same"))) == [(True,)] * len(points)
 
 
 @pytest.mark.parametrize("wrong", [[(1, 1.00001)], [(1, None)], [(2, 1.0)], [(1, 1.0)] * 2])

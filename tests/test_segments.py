@@ -1,5 +1,7 @@
 """Segments: the fixed procedure against a brute-force run, and the seeded one against its laws."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,11 +10,12 @@ import pytest
 from panelgauge import PanelSpec, score_panel, segment_panel
 from panelgauge.economy import FEATURES, SEGMENT_COLOURS, SEGMENT_NAMES
 from panelgauge.errors import TooFewPoints
+from panelgauge.functions.geometry import with_each_set
 from panelgauge.operators import kmeans, seeding
 from panelgauge.plans import dashboard, reports, segments
 from panelgauge.runtime import literal_frame
 from tests import brute_force
-from tests.support import assert_same_rows, defined, run_sql, tuples
+from tests.support import assert_same_rows, defined, plan_of, run_sql, tuples
 
 KEY = ["country_code", "year"]
 
@@ -204,9 +207,7 @@ def many_points():
     return np.vstack([tail, np.tile([4000.0, 0.0], (10_000, 1)), [[3e6, 0.0], [3.1e6, 1.0]]])
 
 
-def test_seeded_split_of_many_points_is_good_and_ignores_partitioning(
-    spark, many_points, request, monkeypatch
-):
+def test_seeded_split_of_many_points_is_good_and_ignores_partitioning(spark, many_points, request):
     rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE")
     split = kmeans.best_of_starts(rows, ["x", "y"], [5])[5]
     labels = brute_force.nearest(many_points, split.centres)
@@ -216,13 +217,46 @@ def test_seeded_split_of_many_points_is_good_and_ignores_partitioning(
     assert (brute_force.nearest(many_points, split.means) == labels).mean() >= 0.995
 
     request.getfixturevalue("cluster_like")
-    monkeypatch.setattr(kmeans, "DIRECT_PARTITIONS", 1)
     shuffled = literal_frame(spark, many_points[::-1], "x DOUBLE, y DOUBLE").repartition(11)
     again = kmeans.best_of_starts(shuffled, ["x", "y"], [5])[5]
     assert again.sizes.tolist() == split.sizes.tolist()
     assert again.means == pytest.approx(split.means)
 
 
+def test_all_starts_see_all_points_in_steps_without_python(spark, many_points, monkeypatch):
+    rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE")
+    plans, steps, collect, split = [], [], type(rows).collect, kmeans._Points.split
+
+    def recorded_collect(frame):
+        plans.append(plan_of(frame))
+        return collect(frame)
+
+    def recorded_split(points, centre_sets):
+        steps.append(split(points, centre_sets))
+        return list(steps[-1])
+
+    monkeypatch.setattr(type(rows), "collect", recorded_collect)
+    monkeypatch.setattr(kmeans._Points, "split", recorded_split)
+    kmeans.best_of_starts(rows, ["x", "y"], [5])
+    assert len(steps[0]) == kmeans.STARTS and len(steps) < len(plans) < 40
+    assert {run.sizes.sum() for step in steps for run in step} == {len(many_points)}
+    assert not re.search("Python|Arrow|Pandas|Sort|Join", " ".join(plans))
+
+
+@pytest.mark.parametrize("centres, axes", [(5, 7), (8, 7), (5, 31)])
+def test_steps_share_generated_code_that_is_small_enough_to_compile(spark, centres, axes):
+    names = [f"x{axis}" for axis in range(axes)]
+    points = spark.range(9).selectExpr(*[f"double(nullif(id, 1)) AS {name}" for name in names])
+
+    def code(seed: int) -> str:
+        sets = np.random.default_rng(seed).random((seed, centres, axes))
+        query = with_each_set(points, names, sets).select("distances")._jdf.queryExecution()
+        return spark._jvm.PythonSQLUtils.explainString(query, "codegen")
+
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code(1)))) < 8000
+    assert code(1).split("Generated code:")[1] == code(3).split("Generated code:")[1]
+
+
 def test_the_fixed_procedure_stops_at_its_limit(spark, many_points, monkeypatch):
     monkeypatch.setattr(kmeans, "REPRODUCIBLE_ITERATIONS", 7)
     rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE")
@@ -255,7 +289,7 @@ def test_the_winner_need_not_be_the_cheapest_start_after_one_scan(spark, monkeyp
 def test_every_point_can_be_drawn_by_every_start(spark):
     crowd = spark.range(20_000).selectExpr("id / 20000 AS x", "1D AS weight")
     points = crowd.union(spark.sql("SELECT 1e6D, 1D"))
-    starts = seeding.spread_out(points, [np.zeros((0, 1))] * 9, 2, seed=1, combine=False)
+    starts = seeding.spread_out(points, ["x"], [np.zeros((0, 1))] * 9, 2, seed=1)
     assert [centres[1, 0] for centres in starts] == [1e6] * 9
     assert len({centres[0, 0] for centres in starts}) == 9
 
