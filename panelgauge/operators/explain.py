@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelgauge.functions.numbers import add_up
 from panelgauge.operators.impute import REPORTED, mark_reported
-from panelgauge.operators.movers import top_movers
 from panelgauge.operators.scoring import ScoredPanel, score_panel
 from panelgauge.spec import PanelSpec
 
@@ -38,7 +37,7 @@ def mover_breakdown(scored: ScoredPanel) -> DataFrame:
         for end in ("start", "end")
     ]
     # The movers are a top list of fixed length.
-    movers = top_movers(scored.rows, spec)
+    movers = scored.movers()
     movers = movers.select("place", spec.entity, "period_start", "period_end")
     return (
         scored.rows.join(F.broadcast(movers), spec.entity)

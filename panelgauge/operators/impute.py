@@ -3,16 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from panelgauge.operators.quantiles import column_quantiles
-from panelgauge.runtime import store
+from panelgauge.operators.quantiles import Bracket, column_quantiles, sketch_median
+from panelgauge.runtime import bucket_count, store_bucketed
 from panelgauge.spec import PanelSpec
 
 REPORTED = "reported"
 
+Periods = tuple[int | None, int | None]
+
+
+@dataclass(frozen=True)
+class Prefilled:
+    """A stored panel whose gaps are filled from history, and what was seen while writing it.
+
+    `periods` are the first and the last one, and `named_periods` those of the rows with a display
+    name, if the panel has names. Each feature with a value has a bracket around its median.
+    """
+
+    rows: DataFrame
+    periods: Periods
+    named_periods: Periods
+    brackets: Mapping[str, Bracket]
+
 
 def has_figures(features: Sequence[str]) -> Column:
     """True for a row in which at least one of the features has a value."""
@@ -36,19 +53,40 @@ def fill_from_history(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
-def prefill(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+def prefill(panel: DataFrame, spec: PanelSpec) -> Prefilled:
     """Drop rows without any figure, fill from history, and store the result for the fit's scans.
 
-    The order matters: an empty row that was filled first would bend the overall medians.
+    The order matters: an empty row that was filled first would bend the overall medians. The
+    shuffle by entity is kept as buckets, so no later step by entity shuffles the panel again.
     """
-    filled = fill_from_history(panel.where(has_figures(spec.features)), spec)
-    return store(filled, "prefilled", partition_by=[spec.period])
+    buckets, seen = bucket_count(panel), Observation()
+    by_entity = panel.where(has_figures(spec.features)).repartition(buckets, spec.entity)
+    period = F.col(spec.period)
+    named = F.when(F.isnotnull(spec.label), period) if spec.label in panel.columns else period
+    filled = fill_from_history(by_entity, spec).observe(
+        seen,
+        F.array(F.min(period), F.max(period)).alias("periods"),
+        F.array(F.min(named), F.max(named)).alias("named_periods"),
+        F.array(*map(sketch_median, spec.features)).alias("sketches"),
+    )
+    rows = store_bucketed(filled, "prefilled", spec.entity, buckets, [spec.period])
+    # If Spark finds that there are no rows, it may skip the observation along with them.
+    found = seen.get
+    sketches = zip(spec.features, found.get("sketches", ()))
+    return Prefilled(
+        rows,
+        *(tuple(found.get(name, (None, None))) for name in ("periods", "named_periods")),
+        {name: Bracket.of(sketch) for name, sketch in sketches if sketch.ends},
+    )
 
 
-def overall_medians(prefilled: DataFrame, features: Sequence[str]) -> dict[str, float]:
+def overall_medians(prefilled: Prefilled, features: Sequence[str]) -> dict[str, float]:
     """The exact median of every feature that has a value."""
-    found = zip(features, column_quantiles(prefilled, features, [0.5]), strict=True)
-    return {name: values.quantiles[0] for name, values in found if values}
+    known = [name for name in features if name in prefilled.brackets]
+    if not known:
+        return {}
+    found = column_quantiles(prefilled.rows, known, [0.5], [prefilled.brackets[n] for n in known])
+    return {name: values.quantiles[0] for name, values in zip(known, found, strict=True)}
 
 
 def fill_constants(panel: DataFrame, values: Mapping[str, float]) -> DataFrame:
@@ -59,7 +97,7 @@ def fill_constants(panel: DataFrame, values: Mapping[str, float]) -> DataFrame:
 def fill_gaps(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """The panel without empty rows or gaps. A feature without any value stays null."""
     prefilled = prefill(panel, spec)
-    return fill_constants(prefilled, overall_medians(prefilled, spec.features))
+    return fill_constants(prefilled.rows, overall_medians(prefilled, spec.features))
 
 
 def audit_filling(panel: DataFrame, spec: PanelSpec, by: Sequence[str]) -> DataFrame:
@@ -67,7 +105,7 @@ def audit_filling(panel: DataFrame, spec: PanelSpec, by: Sequence[str]) -> DataF
     prefilled = prefill(mark_reported(panel, spec), spec)
     medians = overall_medians(prefilled, spec.features)
     places = range(len(spec.features))
-    counts = prefilled.groupBy(*by).agg(
+    counts = prefilled.rows.groupBy(*by).agg(
         F.count("*").alias("rows"),
         F.array(*[F.count_if(F.col(REPORTED)[place]) for place in places]).alias(REPORTED),
         F.array(*[F.count(name) for name in spec.features]).alias("known"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.functions.numbers import round_half_even
+from panelgauge.operators.impute import Periods
 from panelgauge.operators.periods import period_bounds
 from panelgauge.operators.ranking import top_rows
 from panelgauge.spec import PanelSpec
@@ -13,15 +14,17 @@ from panelgauge.spec import PanelSpec
 MOVERS = 10
 
 
-def endpoint_changes(scores: DataFrame, spec: PanelSpec) -> DataFrame:
+def endpoint_changes(
+    scores: DataFrame, spec: PanelSpec, periods: Periods | None = None
+) -> DataFrame:
     """One row per entity that is scored in both the first and the last period of the table.
 
     If the panel has display names, rows without one are left out first, and an entity keeps the
-    name of the first period.
+    name of the first period. A caller that knows both `periods` spares the scan for them.
     """
     labels = [spec.label] if spec.label else []
     named = scores.dropna(subset=labels)
-    first, last = period_bounds(named, spec.period)
+    first, last = periods or period_bounds(named, spec.period)
     period, score = F.col(spec.period), F.col("score")
     starts = named.where(period == first).select(
         spec.entity, *labels, period.alias("period_start"), score.alias("score_start")
@@ -34,7 +37,11 @@ def endpoint_changes(scores: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def top_movers(
-    scores: DataFrame, spec: PanelSpec, by: str = "improvement", count: int = MOVERS
+    scores: DataFrame,
+    spec: PanelSpec,
+    by: str = "improvement",
+    count: int = MOVERS,
+    periods: Periods | None = None,
 ) -> DataFrame:
     """The entities with the largest `improvement`, even a negative one, or the best `score_end`."""
-    return top_rows(endpoint_changes(scores, spec), by, spec.entity, count)
+    return top_rows(endpoint_changes(scores, spec, periods), by, spec.entity, count)

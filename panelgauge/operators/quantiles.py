@@ -5,16 +5,20 @@ the values in cells of a logarithmic grid, which shows the cell that holds each
 further scan splits only those cells, until each holds a single value. A scan shuffles nothing but
 cell counts, and their number is bounded by the grid rather than by the data. A first cell spans
 fewer than 2**48 doubles, so about four splits are enough for any input; one or two are usual.
+
+Where a sketch has already bracketed a quantile, the first scan splits the bracket at once, which
+saves a scan. A bracket that misses only costs that saving.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelgauge.runtime import broadcast_if_small, literal_frame, materialize
@@ -26,6 +30,30 @@ PARTS_PER_SPLIT = 4096
 PARTS_PER_SCAN = 2**20
 MAX_BROADCAST_CELLS = 1_000_000
 
+# A sketch is off by at most one part in this many of the ranks, and takes a few KB per task.
+SKETCH_ACCURACY = 100
+
+
+@dataclass(frozen=True)
+class Bracket:
+    """A range of about `size` distinct values at most, in which a quantile is expected."""
+
+    start: float
+    stop: float
+    size: int
+
+    @classmethod
+    def of(cls, sketch: Row) -> Bracket:
+        """From a result of `sketch_median`."""
+        return cls(*sketch.ends, math.ceil(sketch.values * 5 / SKETCH_ACCURACY))
+
+
+def sketch_median(column: str) -> Column:
+    """Aggregate: the number of `values`, and two `ends` between which their median lies."""
+    margin = 1.5 / SKETCH_ACCURACY
+    ends = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
+    return F.struct(F.count(column).alias("values"), ends.alias("ends"))
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -65,25 +93,28 @@ class _Histogram:
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[Column | str], probabilities: Sequence[float]
+    rows: DataFrame,
+    columns: Sequence[Column | str],
+    probabilities: Sequence[float],
+    brackets: Sequence[Bracket] = (),
 ) -> list[Distribution | None]:
     """The distribution of each double column, or None for a column without values."""
     values = rows.select(F.posexplode(F.array(*columns)).alias("series", "value"))
-    found = series_quantiles(values, probabilities)
+    found = series_quantiles(values, probabilities, dict(enumerate(brackets)))
     return [found.get(index) for index in range(len(columns))]
 
 
 def series_quantiles(
-    values: DataFrame, probabilities: Sequence[float]
+    values: DataFrame, probabilities: Sequence[float], brackets: Mapping[int, Bracket] | None = None
 ) -> dict[Hashable, Distribution]:
     """The distribution of the finite `value`s of each non-null `series`; nulls are skipped.
 
     Quantile p lies at position p * (n - 1) and is interpolated linearly. The number of series must
     be fixed by the code; `quantile_table` takes any. `values` is scanned several times, so it
-    should be stored or materialized.
+    should be stored or materialized. Series that are numbered from 0 may have `brackets`.
     """
     values = values.dropna(subset="value")
-    coarse = _histograms(values, "series", _grid_cell())
+    coarse = _first_histograms(values, brackets)
 
     positions = {
         series: [probability * (int(histogram.running[-1]) - 1) for probability in probabilities]
@@ -165,6 +196,21 @@ def _grid_cell() -> list[Column]:
     return [F.signum("value"), F.floor(F.log(F.abs("value")) * CELLS_PER_LOG_UNIT)]
 
 
+def _first_histograms(
+    values: DataFrame, brackets: Mapping[int, Bracket] | None
+) -> dict[Hashable, _Histogram]:
+    """Count each series' values in the cells of the grid, but inside its bracket in fine parts."""
+    if not brackets:
+        return _histograms(values, "series", _grid_cell())
+    listed = json.dumps([brackets.get(n) for n in range(max(brackets) + 1)], default=asdict)
+    table = F.from_json(F.lit(listed), "ARRAY<STRUCT<start: DOUBLE, stop: DOUBLE, size: BIGINT>>")
+    bounded = values.withColumn("bracket", F.get(table, "series")).select("*", "bracket.*")
+    side = F.expr("CASE WHEN value < start THEN -1 WHEN value <= stop THEN 0 ELSE 1 END")
+    part = _part(max(2, min(PARTS_PER_SPLIT, PARTS_PER_SCAN // len(brackets))))
+    is_split = (side == 0) & F.expr("start < stop")
+    return _histograms(bounded, "series", [*_grid_cell(), side, F.when(is_split, part)])
+
+
 def _part(parts: int) -> Column:
     """Which of a cell's equal parts a value lies in; in a cell of few values, the value itself."""
     value, start, stop = F.col("value"), F.col("start"), F.col("stop")

@@ -25,7 +25,7 @@ def score_within(panel: DataFrame, spec: PanelSpec, member: str) -> DataFrame:
     subsets = [Subset.whole(spec), Subset(spec.features, F.col(member))]
     everything, members = subset_statistics(prefilled, spec, subsets)
     return (
-        prefilled.where(member)
+        prefilled.rows.where(member)
         .select(*spec.key, _score(members).alias("score"), _score(everything).alias("score_all"))
         .withColumn("shift", round_half_even(F.col("score") - F.col("score_all")))
     )
@@ -45,7 +45,7 @@ def refit_drift(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     subsets = [Subset(list(twins), earlier), Subset.whole(spec)]
     before, after = subset_statistics(prefilled, doubled, subsets)
     return (
-        prefilled.where(earlier)
+        prefilled.rows.where(earlier)
         .select(*spec.key, _score(before).alias("score_before"), _score(after).alias("score_after"))
         .withColumn("drift", round_half_even(F.col("score_after") - F.col("score_before")))
     )
@@ -68,7 +68,7 @@ def feature_sensitivity(panel: DataFrame, spec: PanelSpec) -> DataFrame:
         for subset, refit in zip(reduced, refits, strict=True)
     ]
     pairs = materialize(
-        prefilled.where(F.col(spec.period) == full.last_period)
+        prefilled.rows.where(F.col(spec.period) == full.last_period)
         .select(_score(full).alias("score"), F.array(*scores).alias("refits"))
         .select("score", F.posexplode("refits").alias("place", "refit"))
         .where(F.isnotnull("refit"))

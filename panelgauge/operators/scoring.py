@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from panelgauge.errors import NothingToScore, SchemaMismatch
 from panelgauge.functions.numbers import add_up, round_half_even
-from panelgauge.operators.impute import fill_constants, fill_from_history, prefill
+from panelgauge.operators.impute import Periods, fill_constants, fill_from_history, prefill
+from panelgauge.operators.movers import MOVERS, endpoint_changes, top_movers
 from panelgauge.operators.statistics import FeatureScale, PanelStatistics, panel_statistics
 from panelgauge.operators.weights import principal_components
 from panelgauge.runtime import collect_bounded, literal_frame
@@ -98,17 +99,28 @@ class ScoreModel:
 
 @dataclass(frozen=True)
 class ScoredPanel:
-    """A panel with filled features and `score`, and the model that was fitted on it."""
+    """A panel with filled features and `score`, and the model that was fitted on it.
+
+    `periods` are the first and the last one, and `named_periods` those of the rows with a name.
+    """
 
     rows: DataFrame
     spec: PanelSpec
     model: ScoreModel
-    last_period: int
+    periods: Periods
+    named_periods: Periods
 
     @property
     def latest(self) -> DataFrame:
         """The rows of the last period of the whole panel, not each entity's own last row."""
-        return self.rows.where(F.col(self.spec.period) == self.last_period)
+        return self.rows.where(F.col(self.spec.period) == self.periods[1])
+
+    def changes(self) -> DataFrame:
+        """The `endpoint_changes`. Only two periods are read, and they meet bucket by bucket."""
+        return endpoint_changes(self.rows, self.spec, self.named_periods)
+
+    def movers(self, by: str = "improvement", count: int = MOVERS) -> DataFrame:
+        return top_movers(self.rows, self.spec, by, count, self.named_periods)
 
 
 def score_panel(panel: DataFrame, spec: PanelSpec) -> ScoredPanel:
@@ -117,13 +129,13 @@ def score_panel(panel: DataFrame, spec: PanelSpec) -> ScoredPanel:
     Columns that `spec` doesn't name pass through unchanged.
     """
     prefilled = prefill(panel, spec)
-    statistics = panel_statistics(prefilled, spec)
-    model = ScoreModel.fit(statistics)
-    return ScoredPanel(model.transform(prefilled), spec, model, statistics.last_period)
+    model = ScoreModel.fit(panel_statistics(prefilled, spec))
+    scores = model.transform(prefilled.rows)
+    return ScoredPanel(scores, spec, model, prefilled.periods, prefilled.named_periods)
 
 
 def scale_panel(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     """Fill the panel and bring each feature to the range 0 to 1, fitted on all periods."""
     prefilled = prefill(panel, spec)
     scales = panel_statistics(prefilled, spec).scales
-    return prefilled.withColumns({scale.name: scale.scaled() for scale in scales})
+    return prefilled.rows.withColumns({scale.name: scale.scaled() for scale in scales})

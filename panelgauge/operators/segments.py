@@ -48,7 +48,10 @@ class Segmentation:
         return self.scored.latest.withColumn("segment_id", segment).withColumn("segment_name", name)
 
     def all_periods(self) -> DataFrame:
-        """Every scored row with its entity's segment; nulls if that lacks the latest period."""
+        """Every scored row with its entity's segment; nulls if that lacks the latest period.
+
+        Both sides come from the panel's buckets, so neither is shuffled at any size.
+        """
         entity = self.scored.spec.entity
         return self.scored.rows.join(self.latest().select(entity, *SEGMENT_COLUMNS), entity, "left")
 

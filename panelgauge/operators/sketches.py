@@ -30,7 +30,7 @@ def fill_gaps_approximately(panel: DataFrame, spec: PanelSpec) -> tuple[DataFram
 
     Returns the filled panel, and one row per feature that says what was filled with what.
     """
-    prefilled = prefill(panel, spec)
+    prefilled = prefill(panel, spec).rows
     rows, known, medians = prefilled.agg(
         F.count("*"),
         F.array(*map(F.count, spec.features)),

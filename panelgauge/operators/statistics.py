@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelgauge.functions.text import double_literal, quoted
-from panelgauge.operators.quantiles import series_quantiles
+from panelgauge.operators.impute import Prefilled
+from panelgauge.operators.quantiles import Bracket, series_quantiles
 from panelgauge.spec import PanelSpec
 
 
@@ -61,26 +62,26 @@ class Subset:
         return cls(spec.features, F.lit(True))
 
 
-def panel_statistics(prefilled: DataFrame, spec: PanelSpec) -> PanelStatistics:
+def panel_statistics(prefilled: Prefilled, spec: PanelSpec) -> PanelStatistics:
     """Summarise the output of `prefill` as if its last gaps held the overall medians."""
     return subset_statistics(prefilled, spec, [Subset.whole(spec)])[0]
 
 
 def subset_statistics(
-    prefilled: DataFrame, spec: PanelSpec, subsets: Sequence[Subset]
+    prefilled: Prefilled, spec: PanelSpec, subsets: Sequence[Subset]
 ) -> list[PanelStatistics]:
     """Summarise several subsets of the features of `spec` in the scans that one would take."""
     conditions = F.posexplode(F.array(*[subset.condition for subset in subsets]))
-    members = prefilled.select(
+    members = prefilled.rows.select(
         spec.period, *spec.features, conditions.alias("_subset", "_belongs")
     ).where("_belongs")
-    scales = _fit_scales(members, spec, subsets)
+    scales = _fit_scales(members, spec, subsets, prefilled.brackets)
     sums = _product_sums(members, spec, scales)
     return [_from_sums(spec, *fitted) for fitted in zip(scales, sums, strict=True)]
 
 
 def _fit_scales(
-    members: DataFrame, spec: PanelSpec, subsets: Sequence[Subset]
+    members: DataFrame, spec: PanelSpec, subsets: Sequence[Subset], brackets: Mapping[str, Bracket]
 ) -> list[dict[str, FeatureScale]]:
     wanted = {
         index * len(spec.features) + spec.features.index(name): (index, name)
@@ -92,7 +93,9 @@ def _fit_scales(
         .withColumn("series", F.col("_subset") * len(spec.features) + F.col("place"))
         .where(F.col("series").isin(*wanted))
     )
-    distributions = series_quantiles(values, [0.5])
+    # The median of a subset often lies near that of the whole panel.
+    expected = {series: brackets[name] for series, (_, name) in wanted.items() if name in brackets}
+    distributions = series_quantiles(values, [0.5], expected)
     scales: list[dict[str, FeatureScale]] = [{} for _ in subsets]
     for series, (index, name) in wanted.items():
         if found := distributions.get(series):

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import atexit
+import math
 import os
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +27,9 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A bucket is meant to hold this much input, but one of the smaller size is worth an idle core.
+BUCKET_BYTES, SMALL_BUCKET_BYTES = 256 << 20, 1 << 20
+
 # Results never depend on these; they only make the jobs cheaper.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -94,6 +101,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def remove_at_exit(spark: SparkSession, made: str) -> None:
+    """Have a folder that was just written to a `scratch_path` go when the application ends."""
+    system, location = locate(spark, made)
+    system.deleteOnExit(location)
+
+
 def store(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet, so that later scans skip columns and partitions.
 
@@ -102,12 +115,44 @@ def store(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Data
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path, partitionBy=list(partition_by))
-    system, location = locate(spark, path)
-    system.deleteOnExit(location)
+    remove_at_exit(spark, path)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def store_bucketed(
+    rows: DataFrame, label: str, key: str, buckets: int, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `store`, but later joins, groupings and windows by `key` need no shuffle.
+
+    Rows that are repartitioned into `buckets` by `key` make one file per bucket and partition.
+    Only the catalog can record buckets, so the table has a name there until the application ends.
+    """
+    spark = rows.sparkSession
+    path, name = scratch_path(spark, label), f"{label}_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", partitionBy=list(partition_by), path=path)
+    remove_at_exit(spark, path)
+    atexit.register(_drop_table, spark, name)
+    return spark.table(name).select(*rows.columns)
+
+
+def _drop_table(spark: SparkSession, name: str) -> None:
+    # A session that has been stopped may have taken its catalog along.
+    with suppress(Py4JError, PySparkException, ConnectionError):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """How many buckets suit the inputs of `rows`: at most the session's shuffle partitions."""
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    for_cores = min(size / SMALL_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    wanted = math.ceil(max(size / BUCKET_BYTES, for_cores, 1))
+    return min(wanted, *(int(spark.conf.get(limit)) for limit in limits))
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -2,6 +2,8 @@
 
 import configparser
 import math
+import uuid
+from contextlib import suppress
 from functools import cache
 from pathlib import Path
 
@@ -70,3 +72,31 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
     return left == right
+
+
+def jobs_of(spark, action) -> int:
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def bytes_shuffled(spark, action) -> int:
+    """The size of the shuffle files that an action writes in a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def sizes() -> dict:
+        found = {}
+        for path in Path(folders[0].getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    action()
+    return sum(size for path, size in sizes().items() if path not in earlier)

@@ -34,6 +34,17 @@ def test_quantiles_of_any_doubles(spark, values):
     assert found.quantiles == pytest.approx(np.quantile(values, PROBABILITIES), abs=slack)
 
 
+def test_a_bracket_never_changes_a_quantile_however_wrong_it_is(spark):
+    values = np.random.default_rng(4).normal(size=3001).round(2)
+    ranges = [(-0.1, 0.1, 30), (-0.1, 0.1, 10**9), (0.0, 0.0, 1)]
+    ranges += [(5.0, 9.0, 1), (-1e308, 1e308, 9999)]
+    brackets = [quantiles.Bracket(*one) for one in ranges]
+    rows = literal_frame(spark, zip(values), "x DOUBLE")
+    found = quantiles.column_quantiles(rows, ["x"] * (len(brackets) + 1), PROBABILITIES, brackets)
+    assert found[-1].quantiles == pytest.approx(np.quantile(values, PROBABILITIES))
+    assert set(found) == {found[-1]}
+
+
 def test_quantiles_of_values_that_need_several_splits(spark, monkeypatch):
     splits = []
     split = quantiles._split

@@ -8,14 +8,16 @@ import pytest
 from panelgauge import runtime
 from panelgauge.economy import COUNTRIES
 from panelgauge.errors import PanelError, TooManyRows
+from panelgauge.operators import impute
 from panelgauge.operators.movers import endpoint_changes
 from panelgauge.operators.periods import latest_period
+from panelgauge.operators.quantiles import column_quantiles
 from panelgauge.operators.ranking import with_rank
-from panelgauge.plans import dashboard, deliveries, facts, scores
+from panelgauge.plans import dashboard, deliveries, facts, scores, segments
 from panelgauge.reporting import slicers
 from panelgauge.reporting.slicers import Slicers
 from panelgauge.sources.tables import FACT_ECONOMIC, read_input
-from tests.support import assert_same_rows, defined, plan_of
+from tests.support import assert_same_rows, defined, jobs_of, plan_of
 
 
 def shuffles(rows) -> list[str]:
@@ -75,6 +77,39 @@ def test_scans_of_the_filled_panel_skip_years_and_columns(spark, awkward_dir):
     assert "ReadSchema: struct<life_expectancy:double>" in one_feature
 
 
+def test_the_filled_panel_is_never_shuffled_by_entity_again(
+    spark, awkward_dir, cluster_like, monkeypatch
+):
+    monkeypatch.setattr(runtime, "BUCKET_BYTES", 4000)
+    segmentation = segments.segmented_countries(spark, awkward_dir)
+    scored, labelled = segmentation.scored, segmentation.all_periods()
+    assert "SortMergeJoin" in plan_of(labelled)
+    assert re.search(r"SelectedBucketsCount: [2-8] out of", plan_of(labelled))
+    for rows in (labelled, scored.changes(), scored.rows.groupBy(*COUNTRIES.key).count()):
+        assert shuffles(rows) == []
+    assert "hashpartitioning(country_code" not in plan_of(segmentation.migration())
+    assert_same_rows(labelled, defined(awkward_dir, "composite_score"))
+    assert_same_rows(scored.movers(), defined(awkward_dir, "most_improved"))
+
+
+def test_buckets_follow_the_input_up_to_the_shuffle_partitions(spark):
+    assert [runtime.bucket_count(spark.range(size)) for size in (0, 200_000, 10**12)] == [1, 2, 8]
+
+
+def test_what_the_write_saw_saves_scans_and_changes_no_result(spark, sample_dir):
+    prefilled = impute.prefill(facts.country_panel(spark, sample_dir), COUNTRIES)
+    features, found = COUNTRIES.features, []
+    guided = jobs_of(spark, lambda: found.append(impute.overall_medians(prefilled, features)))
+    blind = jobs_of(spark, lambda: found.append(column_quantiles(prefilled.rows, features, [0.5])))
+    assert list(found[0].values()) == [values.quantiles[0] for values in found[1]]
+    assert 2 * guided <= blind
+
+    scored = scores.scored_countries(spark, sample_dir)
+    assert jobs_of(spark, scored.changes) == 0
+    assert jobs_of(spark, lambda: endpoint_changes(scored.rows, COUNTRIES)) > 0
+    assert_same_rows(scored.changes(), endpoint_changes(scored.rows, COUNTRIES))
+
+
 def test_ranked_rows_are_neither_shuffled_nor_sorted(spark, cluster_like):
     rows = spark.range(1000).selectExpr("id", "id div 10 AS score")
     ranked = with_rank(rows, "rank", "score")
