@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelgauge.jobs.results import publish_scores
 from panelgauge.operators.periods import period_bounds
 from panelgauge.reporting import measures
+from panelgauge.reporting.slicers import Selections
 from panelgauge.sources.outputs import Outputs
 from panelgauge.sources.tables import DASHBOARD_SELECTIONS, FACT_SCORES, MOVERS, Table, read_input
 from panelgauge.sources.warehouse import Release, Warehouse
@@ -39,6 +40,13 @@ def split_cards(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return measures.split_cards(release.read(FACT_SCORES), selections, SPLITS)
 
 
+def slicer_options(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fit once and store the scores; return the lists of the three slicers for every selection."""
+    release = publish_scores(Warehouse(spark, root), data_dir, segmented=False)
+    selections = read_input(spark, data_dir, DASHBOARD_SELECTIONS)
+    return measures.slicer_options(release.read(FACT_SCORES), selections)
+
+
 def dashboard_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh the stored tables, write the data of all pages, and return its manifest."""
     release = publish_scores(Warehouse(spark, root), data_dir)
@@ -52,7 +60,8 @@ def write_pages(release: Release, selections: DataFrame, outputs: Outputs) -> Da
     The manifest is taken from the written files. The movers aren't sliced, so they have one line.
     """
     scores = release.read(FACT_SCORES)
-    datasets = {name: measure(scores, selections) for name, (measure, _) in SLICED_DATASETS.items()}
+    saved = Selections.of(selections, scores)
+    datasets = {name: measure(scores, saved) for name, (measure, _) in SLICED_DATASETS.items()}
     datasets[MOVERS_DATASET] = measures.before_after(_placed_movers(release))
     targets = {name: Table.like(f"page_{name}", rows) for name, rows in datasets.items()}
     outputs.replace({targets[name]: rows for name, rows in datasets.items()})

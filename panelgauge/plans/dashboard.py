@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelgauge.economy import COUNTRIES
-from panelgauge.operators.movers import top_movers
+from panelgauge.operators.substrings import NameIndex
 from panelgauge.plans.facts import described
 from panelgauge.plans.scores import described_scores, scored_countries
 from panelgauge.plans.segments import segmented_countries
 from panelgauge.reporting import measures
-from panelgauge.sources.tables import DASHBOARD_SELECTIONS, read_input
+from panelgauge.sources.tables import DASHBOARD_SELECTIONS, DIM_COUNTRY, read_input
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,28 @@ def feature_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movers page: start and end scores of the top improvers, with the largest gain."""
-    return measures.before_after(top_movers(scored_countries(spark, data_dir).rows, COUNTRIES))
+    return measures.before_after(scored_countries(spark, data_dir).movers())
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures for every combination of year, region and income level, with all subtotals."""
     return measures.cube(described(scored_countries(spark, data_dir, names=False).rows, data_dir))
+
+
+def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed names that, typed in full into the name search, still find several countries."""
+    dimension = read_input(spark, data_dir, DIM_COUNTRY)
+    bearers, is_own = F.col("count"), F.col("name") == F.col("search")
+    return (
+        NameIndex.build(dimension, "name")
+        .search(dimension, "name")
+        .join(dimension.groupBy("name").count(), "name")
+        .groupBy("search")
+        .agg(
+            F.sum(F.when(is_own, bearers)).alias("countries_named"),
+            F.count("*").alias("names_found"),
+            F.sum(bearers).alias("countries_found"),
+        )
+        .where(F.col("countries_found") > 1)
+        .withColumnRenamed("search", "name")
+    )

@@ -6,48 +6,62 @@ The cards can also be broken down `by` attributes of the countries, such as the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelgauge.economy import SEGMENT_NAMES
-from panelgauge.functions.numbers import exact_mean, hundredths, rounded_mean, rounded_quotient
+from panelgauge.functions.numbers import exact_mean, hundredths, rounded_quotient
 from panelgauge.operators.keys import last_per_key
 from panelgauge.operators.periods import period_before
 from panelgauge.reporting.charts import segment_colour
-from panelgauge.reporting.slicers import passes_list, slice_rows, slice_totals
+from panelgauge.reporting.slicers import (
+    LIST_FILTERS,
+    Saved,
+    Selections,
+    cell_with,
+    passes_list,
+    slice_counts,
+    slice_pooled,
+    slice_rows,
+    slice_totals,
+)
 from panelgauge.runtime import broadcast_if_small
 
 BAND_WIDTH = 5
 MAX_BROADCAST_TOPS = 1_000_000
 
+# The lists that the dashboard shows as slicers.
+OFFERED_LISTS = ("slice_years", "regions", "country_names")
+
 # The stacked bar's heading for each segment, by segment id.
 SEGMENT_HEADINGS = ("fragile", "developing", "transition", "emerging", "high_income")
 
 
-def cards(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cards(scores: DataFrame, selections: Saved, by: Sequence[str] = ()) -> DataFrame:
     """Rows, distinct countries and the rounded mean score of each selection."""
-    measured = (
-        slice_rows(scores, selections)
-        .groupBy("selection_id", *by)
-        .agg(
-            _row_count(),
-            F.count_distinct("country_code").alias("countries_tracked"),
-            rounded_mean(F.col("score"), ties_to_even=False).alias("avg_score"),
-        )
+    selections = Selections.of(selections, scores)
+    measured = slice_counts(scores, selections, by).select(
+        "selection_id",
+        *by,
+        F.col("rows").alias("row_count"),
+        F.col("entities").alias("countries_tracked"),
+        rounded_quotient(F.col("total"), F.col("rows"), ties_to_even=False).alias("avg_score"),
     )
     return _for_every(selections, measured, zeros=["row_count", "countries_tracked"])
 
 
-def period_change(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def period_change(scores: DataFrame, selections: Saved, by: Sequence[str] = ()) -> DataFrame:
     """The mean score of each selection's last year against that of the year before.
 
     The year before obeys every slicer but the one on years, so that one is applied last.
     """
-    any_year = selections.withColumn("slice_years", F.lit(None).cast("array<int>"))
+    selections = Selections.of(selections, scores)
+    any_year = selections.without("slice_years")
     yearly = _yearly_means(slice_totals(scores, any_year, [*by, "year"]), ["selection_id", *by])
     chosen = (
-        yearly.join(selections.select("selection_id", "slice_years"), "selection_id")
+        yearly.join(selections.rows.select("selection_id", "slice_years"), "selection_id")
         .where(passes_list("slice_years"))
         .select("selection_id", *by, "year", "avg_current", "avg_previous", "score_change")
     )
@@ -55,20 +69,21 @@ def period_change(scores: DataFrame, selections: DataFrame, by: Sequence[str] =
     return _for_every(selections, current.withColumnRenamed("year", "current_year"))
 
 
-def top_entity(scores: DataFrame, selections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def top_entity(scores: DataFrame, selections: Saved, by: Sequence[str] = ()) -> DataFrame:
     """The best scorer of each selection's last year, and how many rows tie with it."""
-    sliced = slice_rows(scores, selections)
-    yearly = sliced.groupBy("selection_id", *by, "year").agg(F.max("score").alias("score"))
-    best = _tied_rows(sliced, last_per_key(yearly, ["selection_id", *by], ["year"]))
+    selections, cell = Selections.of(selections, scores), cell_with(by)
+    entry = F.lit(1).alias("tied_rows"), _shown_name().alias("top_country")
+    single = scores.select(*cell, "score", *entry, "country_name")
+    best = _best(slice_pooled(single, _best(single, cell), selections), ["selection_id", *by])
     renamed = best.withColumnsRenamed({"year": "current_year", "score": "top_score"})
     return _for_every(selections, renamed, zeros=["tied_rows"])
 
 
-def split_cards(scores: DataFrame, selections: DataFrame, splits: Sequence[str]) -> DataFrame:
+def split_cards(scores: DataFrame, selections: Saved, splits: Sequence[str]) -> DataFrame:
     """All four cards for each value of each attribute in `splits`, where a selection has rows."""
     groups = [F.struct(F.lit(n).alias("split_by"), F.col(n).alias("group_value")) for n in splits]
     grouped = scores.withColumn("group", F.explode(F.array(*groups)))
-    key = ["selection_id", "group"]
+    selections, key = Selections.of(selections, scores), ["selection_id", "group"]
     change = period_change(grouped, selections, ["group"]).select(*key, "score_change")
     return (
         cards(grouped, selections, ["group"])
@@ -88,6 +103,27 @@ def split_cards(scores: DataFrame, selections: DataFrame, splits: Sequence[str])
     )
 
 
+def slicer_options(scores: DataFrame, selections: Saved) -> DataFrame:
+    """The values that each slicer offers under a selection's other filters, with their counts.
+
+    A value that is `selected` stays on offer, with counts of 0, if those filters leave it no row.
+    """
+    selections, key = Selections.of(selections, scores), ["selection_id", "slicer", "option_value"]
+
+    def options(choices: str) -> DataFrame:
+        column = LIST_FILTERS[choices]
+        value = "selection_id", F.lit(column), F.col(column).cast("string")
+        offered = slice_counts(scores, selections.without(choices), [column])
+        listed = selections.rows.withColumn(column, F.explode(F.array_compact(choices)))
+        return offered.select(*value, "rows", "entities", F.lit(False)).union(
+            listed.select(*value, F.lit(0), F.lit(0), F.lit(True))
+        )
+
+    shown = ["row_count", "countries", "selected"]
+    stacked = reduce(DataFrame.union, map(options, OFFERED_LISTS)).toDF(*key, *shown)
+    return stacked.groupBy(*key).agg(*[F.max(name).alias(name) for name in shown])
+
+
 def yearly_cards(scores: DataFrame) -> DataFrame:
     """The four headline cards for each year, as if that year alone were selected."""
     tops = scores.groupBy("year").agg(F.max("score").alias("score"))
@@ -108,7 +144,7 @@ def yearly_cards(scores: DataFrame) -> DataFrame:
     )
 
 
-def entity_means(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def entity_means(scores: DataFrame, selections: Saved) -> DataFrame:
     """The map: the mean score per country name. Codes that share a name are pooled."""
     return (
         slice_rows(scores, selections)
@@ -117,29 +153,30 @@ def entity_means(scores: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def country_lines(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def country_lines(scores: DataFrame, selections: Saved) -> DataFrame:
     """The trend line of each country: the scored rows that each selection lets through."""
     return slice_rows(scores, selections).select(
         "selection_id", "country_code", "year", "country_name", "region", "income_level", "score"
     )
 
 
-def score_bands(scores: DataFrame, selections: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
+def score_bands(scores: DataFrame, selections: Saved, width: int = BAND_WIDTH) -> DataFrame:
     """Rows per band of the score; a band includes its start."""
     start = (F.floor(F.col("score") / width) * width).cast("int")
     totals = slice_totals(scores.withColumn("band_start", start), selections, ["band_start"])
     return totals.select("selection_id", "band_start", F.col("rows").alias("row_count"))
 
 
-def trend(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def trend(scores: DataFrame, selections: Saved) -> DataFrame:
     """The mean score of each selected year that has rows."""
     return slice_totals(scores, selections, ["year"]).select(
         "selection_id", "year", _mean_of_totals(), F.col("rows").alias("row_count")
     )
 
 
-def segment_counts(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def segment_counts(scores: DataFrame, selections: Saved) -> DataFrame:
     """The donut and bar: rows and mean score for every segment, and for the rows without one."""
+    selections = Selections.of(selections, scores)
     slotted = scores.withColumn("slot", F.coalesce("segment_id", F.lit(len(SEGMENT_NAMES))))
     measured = slice_totals(slotted, selections, ["slot"]).select(
         "selection_id", "slot", F.col("rows").alias("row_count"), _mean_of_totals()
@@ -148,7 +185,7 @@ def segment_counts(scores: DataFrame, selections: DataFrame) -> DataFrame:
     selection = Window.partitionBy("selection_id")
     segmented = F.when(F.isnotnull("segment_name"), F.col("row_count"))
     return (
-        selections.select("selection_id", names)
+        selections.rows.select("selection_id", names)
         .join(measured, ["selection_id", "slot"], "left")
         .fillna({"row_count": 0})
         .withColumn("selection_rows", F.sum("row_count").over(selection))
@@ -157,7 +194,7 @@ def segment_counts(scores: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
-def tier_by_segment(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def tier_by_segment(scores: DataFrame, selections: Saved) -> DataFrame:
     """The stacked bar: each income level's rows, with one column per segment."""
 
     def rows_in(segment: int | None) -> Column:
@@ -175,7 +212,7 @@ def tier_by_segment(scores: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def scatter(
-    scores: DataFrame, selections: DataFrame, feature: str = "gdp_per_capita_usd"
+    scores: DataFrame, selections: Saved, feature: str = "gdp_per_capita_usd"
 ) -> DataFrame:
     """One point per selected row: a filled feature against the score, coloured by segment."""
     return slice_rows(scores.where(F.isnotnull(feature)), selections).select(
@@ -251,9 +288,9 @@ def _mean_of_totals() -> Column:
     return (F.col("total") / (F.col("rows") * 100)).alias("mean_score")
 
 
-def _for_every(selections: DataFrame, measured: DataFrame, zeros: Sequence[str] = ()) -> DataFrame:
+def _for_every(selections: Selections, measured: DataFrame, zeros: Sequence[str] = ()) -> DataFrame:
     """Give the selections that match nothing their row too."""
-    joined = selections.select("selection_id").join(measured, "selection_id", "left")
+    joined = selections.rows.select("selection_id").join(measured, "selection_id", "left")
     return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in zeros})
 
 
@@ -278,14 +315,25 @@ def _yearly_means(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _best(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's best score of its last year, with the `tied_rows` and their `top_country`."""
+    ties = rows.groupBy(*dict.fromkeys([*by, "year", "score"])).agg(
+        F.sum("tied_rows").alias("tied_rows"), F.min("top_country").alias("top_country")
+    )
+    return last_per_key(ties, by, ["year", "score"])
+
+
+def _shown_name() -> Column:
+    return F.when(F.trim("country_name") != "", F.col("country_name"))
+
+
 def _tied_rows(rows: DataFrame, tops: DataFrame) -> DataFrame:
     """For each of `tops`: how many rows equal it, and their first name that isn't blank."""
-    name = F.when(F.trim("country_name") != "", F.col("country_name"))
     # Compared as structs, in which a null attribute equals a null one.
     key = F.struct(*tops.columns)
     wanted = broadcast_if_small(tops.select(key.alias("_top")), MAX_BROADCAST_TOPS)
     return (
         rows.join(wanted, key == F.col("_top"), "left_semi")
         .groupBy(*tops.columns)
-        .agg(F.count("*").alias("tied_rows"), F.min(name).alias("top_country"))
+        .agg(F.count("*").alias("tied_rows"), F.min(_shown_name()).alias("top_country"))
     )

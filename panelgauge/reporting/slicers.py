@@ -7,13 +7,15 @@ filter on it. The name search is plain text and ignores case, but not accents.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelgauge.functions.numbers import hundredths
+from panelgauge.functions.numbers import add_up, hundredths
 from panelgauge.functions.text import has_text
+from panelgauge.operators.bitmaps import merge_pools, pool_entities
+from panelgauge.operators.substrings import NameIndex
 from panelgauge.runtime import literal_frame, materialize
 from panelgauge.sources.tables import DASHBOARD_SELECTIONS
 
@@ -25,9 +27,16 @@ LIST_FILTERS = {
     "income_levels": "income_level",
 }
 
+# A selection that doesn't look at names takes or leaves all rows of such a cell together.
+CELL = ("region", "income_level", "year")
+AMOUNTS = ("rows", "total")
+
 MAX_BROADCAST_ENTRIES = 1_000_000
 SALTS = 64
 
+# Up to this many searches cost less if each row tries them all than if the names are indexed.
+MAX_UNINDEXED_SEARCHES = 8
+
 
 @dataclass(frozen=True)
 class Slicers:
@@ -56,59 +65,153 @@ class Slicers:
         return literal_frame(spark, [row], DASHBOARD_SELECTIONS.ddl)
 
 
+@dataclass(frozen=True)
+class Selections:
+    """A table of saved selections that has been sized up once, for any number of measures.
+
+    If it has many searches, `found` pairs each `search` with every `name` that it matches.
+    """
+
+    rows: DataFrame
+    found: DataFrame | None
+    is_small: bool
+
+    @classmethod
+    def of(cls, selections: Saved, scores: DataFrame) -> Selections:
+        """Prepare the selections for the names that occur in `scores`, unless they are already."""
+        if isinstance(selections, Selections):
+            return selections
+        names, *others = (F.greatest(F.size(name), F.lit(0)).cast("long") for name in LIST_FILTERS)
+
+        def size(matches: Column) -> Column:
+            # Each entry of the index carries the lists that are left to check.
+            rest = add_up(others) + 1
+            return F.coalesce(F.sum((names + matches + rest) * rest), F.lit(0))
+
+        entries, searches = selections.agg(size(F.lit(0)), F.count_if(_searches())).collect()[0]
+        found = None
+        if searches > MAX_UNINDEXED_SEARCHES:
+            index = NameIndex.build(scores, "country_name")
+            found = materialize(index.search(selections, "name_search"))
+            counts = found.groupBy(F.col("search").alias("name_search")).count()
+            counted = selections.join(counts, "name_search", "left")
+            (entries,) = counted.agg(size(F.coalesce("count", F.lit(0)))).collect()[0]
+        return cls(selections, found, entries <= MAX_BROADCAST_ENTRIES)
+
+    def without(self, choices: str) -> Selections:
+        """The same selections with one of their lists cleared."""
+        cleared = F.lit(None).cast(self.rows.schema[choices].dataType)
+        return replace(self, rows=self.rows.withColumn(choices, cleared))
+
+    def by_name(self) -> Selections:
+        """Those that have a list of names or a search."""
+        return replace(self, rows=self.rows.where(_is_set("country_names") | _searches()))
+
+    def by_cell(self) -> Selections:
+        """Those that `by_name` leaves out."""
+        rows = self.rows.where(~_is_set("country_names") & ~_searches())
+        return Selections(rows, None, self.is_small)
+
+    def index(self) -> DataFrame:
+        """One row per entry of each selection's narrowest list, with the filters left to check.
+
+        The names that a search has `found` count as its list of names.
+        """
+        if self.found is None:
+            return _list_entries(self.rows)
+        by_search = _searches() & ~_is_set("country_names")
+        searched = self.rows.where(by_search).join(self.found, F.expr("name_search = search"))
+        listed = searched.withColumns({"country_names": F.array("name"), "name_search": F.lit("")})
+        return _list_entries(self.rows.where(~by_search).unionByName(listed.drop("search", "name")))
+
+
+# What the measures take as selections.
+Saved = DataFrame | Selections
+
+
 def passes_list(choices: str) -> Column:
     """True if a row passes one of a selection's lists, once both are joined."""
     return ~_is_set(choices) | F.array_contains(choices, F.col(LIST_FILTERS[choices]))
 
 
-def slice_rows(scores: DataFrame, selections: DataFrame) -> DataFrame:
+def cell_with(by: Sequence[str]) -> list[str]:
+    """The columns of a cell that is also split `by` others."""
+    return list(dict.fromkeys([*CELL, *by]))
+
+
+def slice_rows(scores: DataFrame, selections: Saved) -> DataFrame:
     """Each score row once for every selection that it passes, with that `selection_id`.
 
     Selections are indexed by the entries of their narrowest list, and each row looks up its own
     name, year, region and income level. A row therefore only meets the selections that ask for one
-    of its values or have no list at all, however many are saved.
+    of its values or have no filter at all, and a handful of searches, however many are saved.
     """
-    return _matches(scores, selections)
+    lookups = [F.col(column).cast("string") for column in LIST_FILTERS.values()]
+    probes = scores.withColumn("_lower_name", F.lower("country_name")).select(
+        "*", F.posexplode(F.array(*lookups, F.lit(""))).alias("_list", "_entry")
+    )
+    passes = ~_searches() | F.col("_lower_name").contains(F.col("name_search"))
+    for choices in LIST_FILTERS:
+        passes &= passes_list(choices)
+    matched = _look_up(probes, Selections.of(selections, scores))
+    return matched.where(passes).select("selection_id", *scores.columns)
+
 
+def slice_cells(cells: DataFrame, selections: Selections) -> DataFrame:
+    """Each row of pooled cells once for every selection that takes the cell whole."""
+    nameless = cells.withColumn("country_name", F.lit(None).cast("string"))
+    return slice_rows(nameless, selections.by_cell()).drop("country_name")
 
-def slice_totals(scores: DataFrame, selections: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number of `rows`, and their `total` score in hundredths, per selection and group.
 
-    A selection that doesn't look at names takes or leaves all rows of a year, region and income
-    level together. It meets their pooled sums, so its cost doesn't grow with the countries.
+def slice_pooled(single: DataFrame, cells: DataFrame, selections: Saved) -> DataFrame:
+    """What each selection gets: `single` rows if it looks at names, and else their pooled `cells`.
+
+    The cost of the second kind doesn't grow with the countries.
     """
-    cell = list(dict.fromkeys(["year", "region", "income_level", *by]))
-    sums = [F.sum(name).alias(name) for name in ("rows", "total")]
-    single = scores.select(
-        *cell, "country_name", F.lit(1).alias("rows"), hundredths(F.col("score")).alias("total")
-    )
-    pooled = single.groupBy(*cell).agg(*sums).withColumn("_pooled", F.lit(True))
-    both = single.withColumn("_pooled", F.lit(False)).unionByName(pooled, allowMissingColumns=True)
-    needs_names = _is_set("country_names") | has_text(F.col("name_search"))
-    matched = _matches(both, selections.withColumn("_pooled", ~needs_names), ["_pooled"])
-    return matched.groupBy("selection_id", *by).agg(*sums)
+    saved = Selections.of(selections, single)
+    named = slice_rows(single, saved.by_name()).drop("country_name")
+    return named.unionByName(slice_cells(cells, saved))
 
 
-def _matches(scores: DataFrame, selections: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
-    """Each row with every selection that it passes and that has the same `shared` columns."""
-    lookups = [F.col(column).cast("string") for column in LIST_FILTERS.values()]
-    probes = scores.withColumn("_lower_name", F.lower("country_name")).select(
-        "*", F.posexplode(F.array(*lookups, F.lit(""))).alias("_list", "_entry")
-    )
-    matched = _look_up(probes, materialize(_index(selections)), ["_list", "_entry", *shared])
-    for choices in LIST_FILTERS:
-        matched = matched.where(passes_list(choices))
-    search = F.col("name_search")
-    found = matched.where(~has_text(search) | F.col("_lower_name").contains(search))
-    return found.select("selection_id", *scores.columns)
+def slice_totals(scores: DataFrame, selections: Saved, by: Sequence[str]) -> DataFrame:
+    """The number of `rows`, and their `total` score in hundredths, per selection and group."""
+    single = _amounts(scores, by).drop("country_code")
+    cells = single.groupBy(*cell_with(by)).agg(*_sums())
+    return slice_pooled(single, cells, selections).groupBy("selection_id", *by).agg(*_sums())
+
+
+def slice_counts(scores: DataFrame, selections: Saved, by: Sequence[str]) -> DataFrame:
+    """Like `slice_totals`, with the exact number of distinct countries as `entities`.
+
+    Cells carry bitmaps of their countries, so no row is copied for a selection without a filter on
+    names, unless the groups themselves are names.
+    """
+    saved, single = Selections.of(selections, scores), _amounts(scores, by)
+    key = ["selection_id", *by]
 
+    def from_rows(some: Selections) -> DataFrame:
+        entities = F.count_distinct("country_code").alias("entities")
+        return slice_rows(single, some).groupBy(*key).agg(*_sums(), entities)
 
-def _look_up(probes: DataFrame, index: DataFrame, key: list[str]) -> DataFrame:
+    if "country_name" in by:
+        return from_rows(saved)
+    cells = pool_entities(single, "country_code", cell_with(by), AMOUNTS)
+    return from_rows(saved.by_name()).union(merge_pools(slice_cells(cells, saved), key, AMOUNTS))
+
+
+def _amounts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    kept = cell_with([*by, "country_code", "country_name"])
+    return scores.select(*kept, F.lit(1).alias("rows"), hundredths(F.col("score")).alias("total"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in AMOUNTS]
+
+
+def _look_up(probes: DataFrame, selections: Selections) -> DataFrame:
     """Join on list and entry, of which all but the names have few values, each with many rows."""
-    entries = F.lit(1)
-    for choices in LIST_FILTERS:
-        entries += F.greatest(F.size(choices), F.lit(0))
-    if (index.agg(F.sum(entries)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES:
+    index, key = selections.index(), ["_list", "_entry"]
+    if selections.is_small:
         return probes.join(F.broadcast(index), key)
     salts = F.when(F.col("_list") == 0, 1).otherwise(SALTS)
     salted = probes.withColumn("_salt", F.pmod(F.hash(*probes.columns), salts))
@@ -116,8 +219,7 @@ def _look_up(probes: DataFrame, index: DataFrame, key: list[str]) -> DataFrame:
     return salted.join(copies, [*key, "_salt"])
 
 
-def _index(selections: DataFrame) -> DataFrame:
-    """One row per entry of each selection's narrowest list, with the filters left to check."""
+def _list_entries(selections: DataFrame) -> DataFrame:
     lists = list(enumerate(LIST_FILTERS))
     narrowest = F.coalesce(*[F.when(_is_set(name), i) for i, name in lists], F.lit(len(lists)))
     entries = F.array(*[F.col(name).cast("array<string>") for _, name in lists], F.array(F.lit("")))
@@ -132,4 +234,8 @@ def _index(selections: DataFrame) -> DataFrame:
 
 
 def _is_set(choices: str) -> Column:
-    return F.isnotnull(choices) & (F.size(choices) > 0)
+    return F.expr(f"{choices} IS NOT NULL AND size({choices}) > 0")
+
+
+def _searches() -> Column:
+    return has_text(F.col("name_search"))
