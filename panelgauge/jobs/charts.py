@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelgauge.jobs import exports
 from panelgauge.jobs.results import write_results
 from panelgauge.operators.periods import latest_period
 from panelgauge.plans.facts import current_facts
@@ -38,9 +39,9 @@ CHARTS = (DISTRIBUTION, SEGMENT_MEANS, IMPROVERS, TREND, CORRELATION, SEGMENT_SH
 
 def chart_datasets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the facts in `data_dir` and write all chart data from that one fit; return it."""
-    with Warehouse(spark, root).publishing() as draft:
+    with exports.publishing(Warehouse(spark, root)) as draft:
         write_results(draft, current_facts(spark, data_dir), draft.read_or_empty(DIM_COUNTRY))
-        write_charts(draft, draft.warehouse.outputs, Catalog.read(spark, data_dir).labels)
+    write_charts(draft, draft.warehouse.outputs, Catalog.read(spark, data_dir).labels)
     return chart_items(draft.warehouse.outputs)
 
 

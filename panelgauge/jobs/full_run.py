@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelgauge.economy import COUNTRIES
 from panelgauge.errors import PanelError
+from panelgauge.jobs import exports
 from panelgauge.jobs.charts import write_charts
 from panelgauge.jobs.ingest import write_ingest
+from panelgauge.jobs.progress import Progress, log_progress
 from panelgauge.jobs.rescore import write_rescore
-from panelgauge.jobs.results import Progress, log_progress
 from panelgauge.sources.catalog import Catalog
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_ECONOMIC, FACT_SCORES, MOVERS
 from panelgauge.sources.warehouse import Draft, Warehouse
@@ -27,8 +28,9 @@ def run_stages(
     """Run the stages that `run_id` hasn't finished yet, and return their names.
 
     A stage reads only what the one before published. Its tables and the record that it finished
-    are one release, so a stage that was stopped left no trace and simply runs again. `stop_after`
-    names a step, such as `rescore/scores`, after which to raise `RunStopped`.
+    are one release, so a stage that was stopped left no trace and simply runs again. Exports that
+    a stop left unwritten are made up for first. `stop_after` names a step, such as `rescore/scores`
+    or `rescore/published`, after which to raise `RunStopped`.
     """
 
     def progress_of(stage: str) -> Progress:
@@ -50,10 +52,11 @@ def run_stages(
         write_charts(draft, warehouse.outputs, Catalog.read(warehouse.spark, data_dir).labels)
 
     warehouse.rebind()
+    exports.repair(warehouse.current())
     ran = []
     for name, stage in {"ingest": ingest, "rescore": rescore, "charts": charts}.items():
         if warehouse.current().marks.get(f"stage:{name}") != run_id:
-            with warehouse.publishing() as draft:
+            with exports.publishing(warehouse, progress_of(name)) as draft:
                 stage(draft)
                 draft.marks[f"stage:{name}"] = run_id
             ran.append(name)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgauge.economy import COUNTRIES, YEARS
-from panelgauge.jobs.results import Progress, log_progress, write_results
+from panelgauge.jobs import exports
+from panelgauge.jobs.progress import Progress, log_progress
+from panelgauge.jobs.results import write_results
 from panelgauge.operators.keys import number_rows, require_unique
 from panelgauge.operators.pivot import cells_to_panel, latest_cells
 from panelgauge.plans.deliveries import opened_pages
@@ -26,7 +28,7 @@ RECORD_PRECEDENCE = ["fetched_at", "page_id", "record_no"]
 
 def load_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Recreate both dimensions and the raw facts from the landed responses; return the facts."""
-    with Warehouse(spark, root).publishing() as draft:
+    with exports.publishing(Warehouse(spark, root)) as draft:
         write_star_schema(draft, data_dir)
     facts = with_attributes(draft.read(tables.FACT_ECONOMIC), draft.read(tables.DIM_COUNTRY))
     return facts.drop("region", "income_level")
@@ -34,7 +36,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, root: str | None = None
 
 def ingest_and_score(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Recreate all five tables and two CSV exports from the landed responses; return the scores."""
-    with Warehouse(spark, root).publishing() as draft:
+    with exports.publishing(Warehouse(spark, root)) as draft:
         write_ingest(draft, data_dir)
     return draft.read(tables.FACT_SCORES).drop("id")
 
@@ -46,9 +48,7 @@ def write_ingest(draft: Draft, data_dir: str, progress: Progress = log_progress)
     progress("load")
     facts = draft.read(tables.FACT_ECONOMIC)
     write_results(draft, facts, draft.read(tables.DIM_COUNTRY), progress=progress)
-    scores = draft.read(tables.FACT_SCORES)
-    draft.warehouse.outputs.replace({tables.PANEL_CSV: facts, tables.SCORES_CSV: scores})
-    progress("exports")
+    exports.promise(draft, [tables.PANEL_CSV, tables.SCORES_CSV])
 
 
 def write_star_schema(draft: Draft, data_dir: str, years: YearRange = YEARS) -> None:

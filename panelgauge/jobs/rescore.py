@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelgauge.economy import FEATURES, RESCORE_FEATURES
 from panelgauge.errors import SchemaMismatch
-from panelgauge.jobs.results import Progress, log_progress, write_results
+from panelgauge.jobs import exports
+from panelgauge.jobs.progress import Progress, log_progress
+from panelgauge.jobs.results import write_results
 from panelgauge.sources import tables
 from panelgauge.sources.facts import current_rows, superseded_rows
 from panelgauge.sources.warehouse import Draft, Warehouse
@@ -23,7 +25,7 @@ def rescore_stored_facts(
     """Rescore the facts in `data_dir`, which stay as they are; return the new score table."""
     facts = tables.read_input(spark, data_dir, tables.FACT_ECONOMIC)
     dimension = tables.read_input(spark, data_dir, tables.DIM_COUNTRY)
-    with Warehouse(spark, root).publishing() as draft:
+    with exports.publishing(Warehouse(spark, root)) as draft:
         write_rescore(draft, facts, dimension, features)
     return draft.read(tables.FACT_SCORES).drop("id")
 
@@ -35,7 +37,7 @@ def write_rescore(
     features: Sequence[str] = RESCORE_FEATURES,
     progress: Progress = log_progress,
 ) -> None:
-    """Replace scores, movers and their exports, and set aside the facts that were reloaded.
+    """Replace scores and movers, promise their exports, and set aside the reloaded facts.
 
     A feature that isn't chosen passes through unfilled and affects nothing.
     """
@@ -43,6 +45,4 @@ def write_rescore(
         raise SchemaMismatch(f"the facts have no feature {unknown}")
     write_results(draft, current_rows(facts), dimension, features, progress)
     draft.replace({tables.SUPERSEDED_FACTS: superseded_rows(facts)})
-    scores, movers = draft.read(tables.FACT_SCORES), draft.read(tables.MOVERS)
-    draft.warehouse.outputs.replace({tables.SCORES_CSV: scores, tables.MOVERS_CSV: movers})
-    progress("exports")
+    exports.promise(draft, [tables.SCORES_CSV, tables.MOVERS_CSV])

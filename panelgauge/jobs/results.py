@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgauge.economy import COUNTRIES, FEATURES, SEGMENT_NAMES
+from panelgauge.jobs import exports
+from panelgauge.jobs.progress import Progress, log_progress
 from panelgauge.operators.keys import require_unique
-from panelgauge.operators.movers import top_movers
 from panelgauge.operators.scoring import score_panel
 from panelgauge.operators.segments import segment_panel
 from panelgauge.plans.facts import current_facts
@@ -20,13 +21,6 @@ from panelgauge.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Told the name of each step that has finished. It may raise to stop the job there.
-Progress = Callable[[str], None]
-
-
-def log_progress(step: str) -> None:
-    log.info("finished %s", step)
-
 
 def write_results(
     draft: Draft,
@@ -58,7 +52,7 @@ def write_results(
     model = scored.model.to_frame(facts.sparkSession)
     draft.replace({FACT_SCORES.unchecked(): scores, SCORE_MODEL: model})
     progress("scores")
-    movers = top_movers(draft.read(FACT_SCORES), COUNTRIES)
+    movers = scored.movers()
     draft.replace({MOVERS.unchecked(): movers.withColumn("id", F.col("place").cast("long"))})
     progress("movers")
 
@@ -68,7 +62,7 @@ def publish_scores(
 ) -> Release:
     """Score the facts in `data_dir`; publish scores, movers and the dimension as one release."""
     spark = warehouse.spark
-    with warehouse.publishing() as draft:
+    with exports.publishing(warehouse) as draft:
         draft.create([DIM_COUNTRY])
         draft.replace({DIM_COUNTRY: read_input(spark, data_dir, DIM_COUNTRY)})
         facts = current_facts(spark, data_dir)

@@ -9,6 +9,7 @@ from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelgauge.functions.text import quoted
 from panelgauge.runtime import literal_frame, locate
@@ -30,6 +31,12 @@ CSV_OPTIONS = {
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Only the newer of Spark's two Parquet readers can answer an aggregate from the files' footers.
+FOOTER_SETTINGS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def write_folder(rows: DataFrame, table: Table, path: str, mode: str = "errorifexists") -> None:
     """Write rows in the table's layout, by default to a path that must not exist yet."""
@@ -53,6 +60,20 @@ def read_folders(spark: SparkSession, table: Table, paths: Sequence[str]) -> Dat
     return reduce(DataFrame.unionByName, scans).select(*table.schema.names)
 
 
+def footer_maximum(spark: SparkSession, paths: Sequence[str], column: str) -> DataFrame:
+    """The maximum of a long column without nulls, from the footers of files that Spark wrote.
+
+    No row is read. The query runs in a session of its own, so the caller's settings don't change;
+    those that aren't Spark's, such as a file system's credentials, are taken along.
+    """
+    session = spark.newSession()
+    inherited = {k: v for k, v in spark.conf.getAll.items() if not k.startswith("spark.")}
+    for name, value in (inherited | FOOTER_SETTINGS).items():
+        session.conf.set(name, value)
+    reader = session.read.schema(f"{quoted(column)} BIGINT").option("recursiveFileLookup", True)
+    return reader.parquet(*paths).agg(F.max(column))
+
+
 def folders_query(spark: SparkSession, table: Table, paths: Sequence[str]) -> str:
     """`read_folders` for a Parquet table as SQL text, from which a view can be defined."""
     types = {field.name: field.dataType.simpleString() for field in table.schema}
@@ -103,6 +124,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.globStatus(pattern) or ()]
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files under a path, and their bytes."""
+    system, location = locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from panelgauge.sources.tables import Table
 
 # How the names of the files begin that Spark's writers leave in a folder.
 WRITER_PREFIXES = ("part-", "_", ".")
+COMPLETION_MARK = "_COMPLETE.json"
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,8 @@ class Outputs:
     """One folder per dataset under `root`, to which a spreadsheet or a dashboard can be pointed.
 
     A dataset is replaced by Spark's overwrite mode, which is not atomic: after a failure it can be
-    incomplete until the job has run again.
+    incomplete until the job has run again. One that is given an origin gets a completion mark,
+    written last, from which readers and later jobs can tell that it is whole and what it shows.
     """
 
     spark: SparkSession
@@ -37,14 +40,32 @@ class Outputs:
     def read(self, table: Table) -> DataFrame:
         return files.read_folders(self.spark, table, [self.path(table)])
 
-    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
+    def origin(self, table: Table) -> dict | None:
+        """Where a dataset came from; None unless it has a mark and just the files noted there."""
+        path = f"{self.path(table)}/{COMPLETION_MARK}"
+        if not files.last_match(self.spark, path):
+            return None
+        text = files.read_text(self.spark, path)
+        mark, found = json.loads(text), files.extent(self.spark, self.path(table))
+        return mark["origin"] if found == (mark["files"] + 1, mark["bytes"] + len(text)) else None
+
+    def replace(
+        self, contents: Mapping[Table, DataFrame], origins: Mapping[Table, dict] | None = None
+    ) -> None:
         """Overwrite each dataset, unless someone has put other files into one of the folders."""
         for path in map(self.path, contents):
             names = files.child_names(self.spark, path)
             if foreign := [name for name in names if not name.startswith(WRITER_PREFIXES)]:
                 raise PanelError(f"{path} can't be replaced, since it also holds {foreign[0]}")
         writes = [
-            partial(files.write_folder, table.conform(rows), table, self.path(table), "overwrite")
+            partial(self._write, table, table.conform(rows), (origins or {}).get(table))
             for table, rows in contents.items()
         ]
         run_together(self.spark, writes)
+
+    def _write(self, table: Table, rows: DataFrame, origin: dict | None) -> None:
+        files.write_folder(rows, table, self.path(table), "overwrite")
+        if origin is not None:
+            count, size = files.extent(self.spark, self.path(table))
+            mark = json.dumps({"origin": origin, "files": count, "bytes": size}, indent=2)
+            files.create_text(self.spark, f"{self.path(table)}/{COMPLETION_MARK}", mark)
