@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from panelgauge.economy import COUNTRIES
 from panelgauge.errors import PanelError
-from panelgauge.operators.keys import number_rows, require_unique
+from panelgauge.jobs import exports
+from panelgauge.operators.keys import KeySet, number_rows, require_unique
 from panelgauge.operators.merge import changed_rows, merge_panels, unseen_rows
 from panelgauge.operators.periods import distinct_periods
 from panelgauge.plans.deliveries import parse_entities, wide_panel
 from panelgauge.runtime import materialize
+from panelgauge.sources import files
 from panelgauge.sources.facts import current_rows, with_null_gaps
 from panelgauge.sources.responses import first_listings
 from panelgauge.sources.tables import DIM_COUNTRY, FACT_ECONOMIC, Table, read_input
@@ -49,7 +51,7 @@ def add_listed_countries(
     """Add newly listed countries to the dimension; return it, with the new rows marked."""
     warehouse = adopt(Warehouse(spark, root), data_dir, DIM_COUNTRY)
     listed = materialize(first_listings(parse_entities(spark, data_dir)))
-    with warehouse.publishing() as draft:
+    with exports.publishing(warehouse) as draft:
         added = insert_countries(draft, listed)
         if repeat:
             _require_no_effect(insert_countries(draft, listed))
@@ -63,7 +65,7 @@ def append_feed(
     """Append the feed's new country-years to the facts; return them, with the new rows marked."""
     warehouse = adopt(Warehouse(spark, root), data_dir, FACT_ECONOMIC)
     batch = materialize(wide_panel(spark, data_dir))
-    with warehouse.publishing() as draft:
+    with exports.publishing(warehouse) as draft:
         first_new_id = _next_id(draft)
         append_new_facts(draft, batch)
         if repeat:
@@ -79,7 +81,7 @@ def merge_feed(
     warehouse = adopt_current_facts(Warehouse(spark, root), data_dir)
     batch = materialize(wide_panel(spark, data_dir))
     require_unique(batch, COUNTRIES.key, "the batch")
-    with warehouse.publishing() as draft:
+    with exports.publishing(warehouse) as draft:
         changed = merge_facts(draft, batch)
         if repeat:
             _require_no_effect(merge_facts(draft, batch))
@@ -120,7 +122,8 @@ def insert_countries(draft: Draft, listed: DataFrame) -> DataFrame:
 def append_new_facts(draft: Draft, batch: DataFrame) -> DataFrame:
     """Append the panel rows whose country and year aren't stored yet, and return them.
 
-    Their ids go on from the highest stored one, in key order and without gaps.
+    Their ids go on from the highest stored one, in key order and without gaps. Of the stored facts,
+    only the keys in the batch's years and the files' footers are read.
     """
     new = materialize(unseen_rows(batch, draft.read(FACT_ECONOMIC), COUNTRIES.key))
     if not new.isEmpty():
@@ -131,20 +134,22 @@ def append_new_facts(draft: Draft, batch: DataFrame) -> DataFrame:
 def merge_facts(draft: Draft, batch: DataFrame) -> DataFrame:
     """Lay a panel over the current facts, and return the changed rows with their `outcome`.
 
-    Stored rows keep their ids. Only the batch's years are merged, and only those that changed are
-    rewritten. Facts that another job wrote are first cleared of reloads, once.
+    Stored rows keep their ids. Only those with one of the batch's keys are merged, and only years
+    that changed are rewritten. Facts that another job wrote are first cleared of reloads, once.
     """
     if draft.marks.get(UNIQUE_MARK) != _facts_digest(draft):
         _store_current(draft, draft.read(FACT_ECONOMIC))
-    stored = draft.read(FACT_ECONOMIC).where(F.col("year").isin(distinct_periods(batch, "year")))
-    merged = materialize(merge_panels(stored, batch, COUNTRIES))
-    if years := distinct_periods(changed_rows(merged), "year"):
-        inserted = merged.where(F.isnull("id")).drop("id")
+    stored = draft.read(FACT_ECONOMIC)
+    touched = KeySet(batch, COUNTRIES.key).narrow(stored)
+    changed = materialize(changed_rows(merge_panels(touched, batch, COUNTRIES)))
+    if years := distinct_periods(changed, "year"):
+        inserted = changed.where(F.isnull("id")).drop("id")
         numbered = number_rows(inserted, COUNTRIES.key, start=_next_id(draft))
-        staying = merged.where(F.isnotnull("id") & F.col("year").isin(years))
-        draft.replace_partitions(FACT_ECONOMIC, years, staying.unionByName(numbered))
+        fresh = changed.where(F.isnotnull("id")).unionByName(numbered).drop("outcome")
+        staying = KeySet(changed, COUNTRIES.key).others(stored.where(F.col("year").isin(years)))
+        draft.replace_partitions(FACT_ECONOMIC, years, staying.unionByName(fresh))
         draft.marks[UNIQUE_MARK] = _facts_digest(draft)
-    return changed_rows(merged)
+    return changed
 
 
 def _store_current(draft: Draft, facts: DataFrame) -> None:
@@ -157,7 +162,9 @@ def _facts_digest(draft: Draft) -> str:
 
 
 def _next_id(draft: Draft) -> int:
-    return draft.read(FACT_ECONOMIC).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
+    if not (paths := draft.paths(FACT_ECONOMIC)):
+        return 1
+    return (files.footer_maximum(draft.warehouse.spark, paths, "id").collect()[0][0] or 0) + 1
 
 
 def _require_no_effect(changed_again: DataFrame) -> None:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 from itertools import accumulate
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,68 @@ from pyspark.sql import functions as F
 from panelgauge.errors import DuplicateKey
 from panelgauge.runtime import literal_frame, materialize
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+# A key column with about this many values at most is looked up value by value, others by range.
+MAX_LISTED_VALUES = 200
+
+# Parquet checks a page against each value of a list this short, and a longer one only by its range.
+VALUES_PER_LIST = 10
+
+
+class KeySet:
+    """The distinct keys of a batch, with which a large table is cut down before any shuffle.
+
+    The values of each key column become a filter that reaches the scan, and skips partitions, row
+    groups and pages. If the keys are few enough to broadcast, the rest is checked where it lies.
+    A null equals a null.
+    """
+
+    def __init__(self, batch: DataFrame, key: Sequence[str]) -> None:
+        self._key, self._rows = list(key), materialize(batch.select(*key).distinct())
+        measures = F.min, F.max, F.count, F.approx_count_distinct
+        extents = [F.struct(*[measure(name) for measure in measures]) for name in key]
+        self.count, *self._extents = self._rows.agg(F.count("*"), *extents).collect()[0]
+        self._is_small = self.count <= MAX_BROADCAST_KEYS
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """The rows with one of the keys, unshuffled. Very many keys also let other rows through."""
+        near = stored.where(self._filter)
+        return self._join(near, "left_semi") if self._is_small else near
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """Exactly the rows with one of the keys."""
+        return self._join(stored.where(self._filter), "left_semi")
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        """Exactly the rows with none of the keys."""
+        return self._join(stored, "left_anti")
+
+    @cached_property
+    def _filter(self) -> Column:
+        extents = dict(zip(self._key, self._extents))
+        few = [name for name, (*_, distinct) in extents.items() if distinct <= MAX_LISTED_VALUES]
+        values = self._rows.agg(*map(F.collect_set, few)).collect()[0] if few else ()
+        listed = dict(zip(few, values))
+
+        def covers(name: str) -> Column:
+            column, (low, high, known, _) = F.col(name), extents[name]
+            inside = _among(column, listed[name]) if name in listed else column.between(low, high)
+            return inside if known == self.count else inside | column.isNull()
+
+        return reduce(and_, map(covers, self._key))
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        keys = self._rows.toDF(*[f"_key_{place}" for place in range(len(self._key))])
+        pairs = zip(self._key, keys.columns)
+        same = reduce(and_, [F.col(own).eqNullSafe(F.col(theirs)) for own, theirs in pairs])
+        return stored.join(F.broadcast(keys) if self._is_small else keys, same, how)
+
+
+def _among(column: Column, values: list) -> Column:
+    lists = [values[at : at + VALUES_PER_LIST] for at in range(0, len(values), VALUES_PER_LIST)]
+    return reduce(or_, map(column.isin, lists), F.lit(False))
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the whole row that comes last by `order` within each key.

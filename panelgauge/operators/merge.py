@@ -7,12 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelgauge.operators.keys import KeySet
 from panelgauge.spec import PanelSpec
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key no stored row has. Stored keys may be heavily repeated."""
-    return batch.join(stored.select(*key).distinct(), list(key), "left_anti")
+    """The rows of `batch` whose key no stored row has. Stored keys may be heavily repeated.
+
+    Stored rows with other keys are left behind before the shuffle. `batch` is read twice.
+    """
+    seen = KeySet(batch, key).narrow(stored.select(*key))
+    return batch.join(seen.distinct(), list(key), "left_anti")
 
 
 def merge_panels(stored: DataFrame, batch: DataFrame, spec: PanelSpec) -> DataFrame:

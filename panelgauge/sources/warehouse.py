@@ -19,13 +19,13 @@ import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelgauge.errors import MissingTable, PublishConflict
 from panelgauge.functions.text import quoted
-from panelgauge.operators.keys import require_unique
+from panelgauge.operators.keys import KeySet, require_unique
 from panelgauge.runtime import run_together, scratch_path
 from panelgauge.sources import files
 from panelgauge.sources.outputs import Outputs
@@ -130,7 +130,7 @@ class Draft(Release):
     def append(self, contents: Mapping[Table, DataFrame]) -> None:
         """Add rows to each table, after checking them against its schema and its key.
 
-        Rows for a table with a key are read twice, so costly ones should be materialized.
+        Rows for a table with a key are read again, so costly ones should be materialized.
         """
         checked = {table: table.conform(rows) for table, rows in contents.items()}
         writes = [partial(self._add, table, rows) for table, rows in checked.items()]
@@ -142,8 +142,10 @@ class Draft(Release):
 
     def _add(self, table: Table, rows: DataFrame) -> None:
         if table.key:
-            stored = [self.read(table)] if self.folders.get(table.name) else []
-            require_unique(reduce(DataFrame.union, stored, rows), table.key, table.name)
+            rivals = rows
+            if self.folders.get(table.name):
+                rivals = rows.union(KeySet(rows, table.key).narrow(self.read(table)))
+            require_unique(rivals, table.key, table.name)
         folder = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
         files.write_folder(rows, table, self.warehouse.path(table.name, folder))
         self.folders[table.name] = [*self.folders.get(table.name, []), folder]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelgauge.economy import YEARS
-from panelgauge.operators.merge import unseen_rows
+from panelgauge.operators.keys import KeySet
 from panelgauge.runtime import materialize
 from panelgauge.sources import responses
 from panelgauge.sources.responses import LISTING_ORDER
@@ -73,21 +73,23 @@ def merge_listings(draft: Draft, pages: DataFrame) -> None:
     """Append new countries. Only an earlier listing of an added one forces a rewrite."""
     triaged = responses.triage_countries(responses.open_pages(pages), keep_text=False)
     dimension, listings = draft.read_or_empty(DIM_COUNTRY), draft.read_or_empty(STREAMED_LISTINGS)
-    stored = dimension.select("code", F.lit(True).alias("stored")).join(
-        listings.select("code", F.struct(*LISTING_ORDER).alias("origin")), "code", "left"
-    )
+    listed = materialize(responses.first_listings(responses.accepted(triaged)))
+    codes = KeySet(listed, ["code"])
+    stored = codes.narrow(dimension).select("code", F.lit(True).alias("stored"))
+    origins = codes.narrow(listings).select("code", F.struct(*LISTING_ORDER).alias("origin"))
     winners = materialize(
-        responses.first_listings(responses.accepted(triaged))
-        .join(stored, "code", "left")
+        listed.join(stored, "code", "left")
+        .join(origins, "code", "left")
         .where(F.isnull("stored") | (F.struct(*LISTING_ORDER) < F.col("origin")))
     )
     changed, overtaking = winners.agg(F.count("*"), F.count("stored")).first()
 
     draft.create([DIM_COUNTRY])
     if overtaking:
+        replaced = KeySet(winners, ["code"])
         draft.replace(
             {
-                table: unseen_rows(rows, winners, ["code"]).unionByName(table.conform(winners))
+                table: replaced.others(rows).unionByName(table.conform(winners))
                 for table, rows in {DIM_COUNTRY: dimension, STREAMED_LISTINGS: listings}.items()
             }
         )

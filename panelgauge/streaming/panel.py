@@ -13,6 +13,7 @@ from panelgauge.economy import COUNTRIES, FEATURES
 from panelgauge.errors import NothingToScore
 from panelgauge.jobs.maintenance import merge_facts
 from panelgauge.jobs.results import write_results
+from panelgauge.operators.keys import KeySet
 from panelgauge.operators.pivot import cells_to_panel, combine_cells
 from panelgauge.runtime import materialize
 from panelgauge.sources import tables
@@ -29,7 +30,8 @@ class FeedPanel:
 
     That is what stops a late row from overwriting a newer figure. A batch only appends its own
     cells, and reading combines them, so a merge costs as much as the batch, not as the table.
-    Countries are hashed into a fixed number of `buckets`, so that a few can be read on their own.
+    Countries are hashed into a fixed number of `buckets`, and each file is sorted by country, so
+    that reading a few of them skips most row groups and pages.
     """
 
     name: str
@@ -53,13 +55,14 @@ class FeedPanel:
 
     def cells_of(self, draft: Draft, batch: DataFrame) -> DataFrame:
         """The combined cells of all years of the countries that occur in `batch`."""
-        countries = batch.select("country_code").distinct()
+        countries = KeySet(batch, ["country_code"])
         touched = self._bucketed(batch).select("bucket").distinct().collect()
         stored = draft.read_partitions(self.table, [bucket for (bucket,) in touched])
-        return combine_cells(stored.join(countries, "country_code", "semi"), COUNTRIES)
+        return combine_cells(countries.matching(stored), COUNTRIES)
 
     def _bucketed(self, cells: DataFrame) -> DataFrame:
-        return cells.withColumn("bucket", F.pmod(F.hash("country_code"), F.lit(self.buckets)))
+        bucket = F.pmod(F.hash("country_code"), F.lit(self.buckets))
+        return cells.withColumn("bucket", bucket).sortWithinPartitions("bucket", "country_code")
 
 
 LIVE_PANEL = FeedPanel("live_panel", buckets=1)
