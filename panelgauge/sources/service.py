@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 import re
-import time
 import urllib.parse
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 import pyarrow.fs
 import pyarrow.parquet
@@ -23,8 +23,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelgauge.economy import YEARS
-from panelgauge.runtime import literal_frame, materialize, scratch_path
+from panelgauge.runtime import literal_frame, materialize, remove_at_exit, scratch_path
 from panelgauge.sources import files, responses
+from panelgauge.sources.pacing import Clock, Share
 from panelgauge.sources.transport import Answer, Call, Transport
 from panelgauge.spec import YearRange
 
@@ -47,8 +48,9 @@ TRANSIENT_STATUSES = frozenset({None, 408, 429, *range(500, 600)})
 class PagedService:
     """A remote service and the manners in which to call it.
 
-    Each task waits `pause` seconds after a call and twice as long after every further attempt.
-    `max_tasks` limits how many tasks call at once.
+    All tasks together make at most `calls_per_second` calls, repeated ones included, however large
+    the cluster is; None lifts that. Each also waits `pause` seconds after a call, and twice as long
+    after every further attempt. `max_tasks` call at once, by default one for each core.
     """
 
     transport: Transport
@@ -57,9 +59,18 @@ class PagedService:
     pause: float = 0.3
     attempts: int = 3
     max_tasks: int | None = None
+    calls_per_second: float | None = 3.0
+    clock: Clock = Clock()
+
+    def __post_init__(self) -> None:
+        if self.calls_per_second is not None and self.calls_per_second <= 0:
+            raise ValueError("calls_per_second must be positive")
 
     def register(self, spark: SparkSession) -> None:
-        """Offer `spark.read.format("paged_json").load(folder)` for a Parquet folder of calls."""
+        """Offer `spark.read.format("paged_json").load(folder)` for a Parquet folder of calls.
+
+        The options `first_file` and `files` restrict a read to some of the folder's files.
+        """
         service = self
 
         class PagedJsonSource(DataSource):
@@ -71,25 +82,32 @@ class PagedService:
                 return ANSWER_SCHEMA
 
             def reader(self, schema) -> DataSourceReader:
-                return _CallReader(service, self.options["path"], schema)
+                return _CallReader(service, self.options, schema)
 
         spark.dataSource.register(PagedJsonSource)
 
-    def call(self, call: Call) -> Answer:
+    def share(self, task: int = 0, tasks: int = 1) -> Share:
+        """One task's part of the budget."""
+        return Share(self.clock, self.calls_per_second, task, tasks)
+
+    def call(self, call: Call, share: Share) -> Answer:
         """Make one call, and repeat it while it fails in a way that may pass."""
         for attempt in range(self.attempts):
+            share.wait_for_turn()
             answer = self.transport(call, self.years, self.timeout)
-            time.sleep(self.pause * 2**attempt)
+            self.clock.sleep(self.pause * 2**attempt)
             if answer.http_status not in TRANSIENT_STATUSES:
                 break
         return answer
 
 
 class _CallReader(DataSourceReader):
-    """Makes the calls of one file per task."""
+    """Makes the calls of one file per task. The tasks of a read divide the budget among them."""
 
-    def __init__(self, service: PagedService, folder: str, schema) -> None:
-        self.service, self.folder, self.schema = service, folder, to_arrow_schema(schema)
+    def __init__(self, service: PagedService, options, schema) -> None:
+        self.service, self.folder, self.schema = service, options["path"], to_arrow_schema(schema)
+        first, count = int(options.get("first_file", 0)), options.get("files")
+        self.chosen = slice(first, first + int(count) if count else None)
 
     def _file_system(self) -> tuple[pyarrow.fs.FileSystem, str]:
         uri = urllib.parse.quote(re.sub(r"^s3[an]:", "s3:", self.folder), safe=":/@")
@@ -98,12 +116,14 @@ class _CallReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         system, folder = self._file_system()
         found = system.get_file_info(pyarrow.fs.FileSelector(folder))
-        return [InputPartition(entry.path) for entry in found if entry.extension == "parquet"]
+        paths = sorted(entry.path for entry in found if entry.extension == "parquet")[self.chosen]
+        return [InputPartition((path, task, len(paths))) for task, path in enumerate(paths)]
 
     def read(self, partition: InputPartition) -> Iterator[pyarrow.RecordBatch]:
-        pending, size = [], 0
-        for call in self._calls(partition.value):
-            answer = self.service.call(call)
+        path, task, tasks = partition.value
+        share, pending, size = self.service.share(task, tasks), [], 0
+        for call in self._calls(path):
+            answer = self.service.call(call, share)
             pending.append(
                 {
                     "request_id": call.request_id,
@@ -131,19 +151,26 @@ def fetch_pages(calls: DataFrame, service: PagedService) -> DataFrame:
     """Make each call and return its last answer.
 
     The answers are stored before they are returned, so that nothing that reads them, and no lost
-    executor, calls the service again and gets something else.
+    executor, calls the service again and gets something else. Many calls are worked off in several
+    reads, each with as many tasks as may run at once, so that no part of the budget lies idle.
     """
     spark = calls.sparkSession
     count = calls.count()
     if not count:
         return literal_frame(spark, [], ANSWER_SCHEMA)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(count / CALLS_PER_TASK))
+    at_once = service.max_tasks or spark.sparkContext.defaultParallelism
     folder = files.absolute(spark, scratch_path(spark, "calls"))
     calls.select(*CALL_COLUMNS).repartitionByRange(
-        min(tasks, service.max_tasks or tasks), "request_id", "page_no"
+        max(at_once, math.ceil(count / CALLS_PER_TASK)), "request_id", "page_no"
     ).sortWithinPartitions("request_id", "page_no").write.parquet(folder)
+    remove_at_exit(spark, folder)
+    written = sum(name.endswith(".parquet") for name in files.child_names(spark, folder))
     service.register(spark)
-    return materialize(spark.read.format(FORMAT).load(folder))
+    reads = [
+        materialize(spark.read.load(folder, FORMAT, first_file=first, files=at_once))
+        for first in range(0, written, at_once)
+    ]
+    return reduce(DataFrame.union, reads)
 
 
 def fetch_requests(requests: DataFrame, service: PagedService) -> DataFrame:

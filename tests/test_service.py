@@ -7,6 +7,7 @@ import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 
@@ -23,6 +24,37 @@ from tests.support import assert_declared_columns, assert_same_rows, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+HASTY = {"pause": 0, "calls_per_second": None}
+
+
+@dataclass
+class FakeClock:
+    """Passes no time but what is slept. Every task has a copy, so all seem to begin together."""
+
+    slept: list = field(default_factory=list)
+
+    def now(self) -> float:
+        return 1000.25 + sum(self.slept)
+
+    def sleep(self, seconds: float) -> None:
+        self.slept.append(seconds)
+
+
+@dataclass
+class Stopwatch:
+    """Fails every third call, takes uneven times, and answers with the times of all attempts."""
+
+    clock: FakeClock
+    times: list = field(default_factory=list)
+
+    def __call__(self, call: Call, years: YearRange, timeout: float) -> Answer:
+        self.times.append(self.clock.now())
+        self.clock.sleep(call.page_no % 4 / 50)
+        if call.page_no % 3 == 0 and len(self.times) == 1:
+            return Answer(429)
+        body, self.times = json.dumps(self.times), []
+        return Answer(200, body)
+
 
 @dataclass(frozen=True)
 class FakeService:
@@ -48,7 +80,8 @@ def test_a_request_is_read_to_its_last_page_or_not_at_all(spark, warehouse):
         ("refused", 2): Answer(403, "[{}, []]"),
         ("down", 1): Answer(),
     }
-    remote = PagedService(FakeService(lengths, broken), YearRange(1990, 1995), timeout=7.0, pause=0)
+    years = YearRange(1990, 1995)
+    remote = PagedService(FakeService(lengths, broken), years, timeout=7.0, **HASTY)
     requests = literal_frame(spark, enumerate(lengths), "request_id BIGINT, indicator_code STRING")
     figures = read_service(requests, remote, warehouse)
 
@@ -72,11 +105,44 @@ def test_a_request_is_read_to_its_last_page_or_not_at_all(spark, warehouse):
     "statuses, pauses",
     [([200], [1]), ([None, 429, 200], [1, 2, 4]), ([503, 503, 500], [1, 2, 4]), ([404], [1])],
 )
-def test_only_passing_failures_are_retried_with_growing_pauses(monkeypatch, statuses, pauses):
-    answers, slept = map(Answer, statuses), []
-    monkeypatch.setattr(service.time, "sleep", slept.append)
-    answer = PagedService(lambda *_: next(answers), pause=1, attempts=3).call(Call(1, "A", 1))
-    assert (answer.http_status, slept) == (statuses[-1], pauses)
+def test_only_passing_failures_are_retried_with_growing_pauses(statuses, pauses):
+    answers, clock = map(Answer, statuses), FakeClock()
+    remote = PagedService(lambda *_: next(answers), pause=1, calls_per_second=None, clock=clock)
+    answer = remote.call(Call(1, "A", 1), remote.share())
+    assert (answer.http_status, clock.slept) == (statuses[-1], pauses)
+
+
+def many_calls(spark, count: int):
+    return spark.range(count).selectExpr("1L request_id", "'A' indicator_code", "int(id) page_no")
+
+
+@pytest.mark.parametrize("tasks", [1, 64])
+def test_all_tasks_together_keep_the_budget_and_use_most_of_it(spark, tasks):
+    clock = FakeClock()
+    manners = {"pause": 0, "max_tasks": tasks, "calls_per_second": 10, "clock": clock}
+    answers = service.fetch_pages(many_calls(spark, 960), PagedService(Stopwatch(clock), **manners))
+    times = np.sort([time for (body,) in tuples(answers, "body") for time in json.loads(body)])
+    assert len(times) == 1280
+    assert np.diff(times).min() > 0.1 - 1e-6 and len(times) / np.ptp(times) > 8
+
+
+def test_a_task_that_starts_late_or_is_slow_never_catches_up_in_a_burst():
+    clock = FakeClock([500.0])
+    share, times = PagedService(Answer, calls_per_second=2, clock=clock).share(1, 4), []
+    for delay in (0, 60, 0):
+        share.wait_for_turn()
+        times.append(clock.now())
+        clock.sleep(delay + 0.1)
+    assert times == pytest.approx([1500.5, 1502.5, 1564.5])
+    with pytest.raises(ValueError):
+        PagedService(Answer, calls_per_second=0)
+
+
+def test_more_files_of_calls_than_tasks_are_read_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(service, "CALLS_PER_TASK", 4)
+    remote = PagedService(FakeService({"A": 1}), max_tasks=2, **HASTY)
+    answers = service.fetch_pages(many_calls(spark, 20), remote)
+    assert sorted(tuples(answers, "page_no")) == list(zip(range(20)))
 
 
 def test_a_download_is_completed_by_fetching_only_what_it_lacks(spark, tmp_path):
@@ -85,7 +151,7 @@ def test_a_download_is_completed_by_fetching_only_what_it_lacks(spark, tmp_path)
     lengths = {None: 2, "A": 3, "B": 2}
     flaky = FakeService(lengths, {("A", 2): Answer(503, "busy"), ("B", 1): Answer()})
     assert_same_rows(
-        download(spark, catalog, PagedService(flaky, pause=0, max_tasks=2), landing),
+        download(spark, catalog, PagedService(flaky, max_tasks=2, **HASTY), landing),
         [
             ("countries", None, "ok", 2, 2),
             ("indicators", "A", "ok", 2, 2),
@@ -95,7 +161,7 @@ def test_a_download_is_completed_by_fetching_only_what_it_lacks(spark, tmp_path)
     )
     assert_same_rows(deliveries.parse_entities(spark, landing).select("code"), [("C1",), ("C2",)])
 
-    resumed = resume_download(spark, PagedService(FakeService(lengths), pause=0), landing)
+    resumed = resume_download(spark, PagedService(FakeService(lengths), **HASTY), landing)
     assert resumed.lacking.isEmpty()
     shown = ["indicator_code", "page_no", "verdict", "attempts", "request_complete"]
     assert_same_rows(
@@ -115,7 +181,7 @@ def test_a_planned_request_is_begun_and_each_lacking_page_called_once_a_run(spar
     stored.write.parquet(tables.input_path(landing, tables.INDICATOR_PAGES))
     planned = literal_frame(spark, [(1, "A"), (2, None)], tables.DOWNLOAD_REQUESTS.ddl)
     grown = {("A", 2): Answer(200, '[{"pages": 3}, []]'), ("A", 3): Answer(500, "é")}
-    remote = PagedService(FakeService({"A": 2}, grown), pause=0)
+    remote = PagedService(FakeService({"A": 2}, grown), **HASTY)
 
     calls = resume_download(spark, remote, landing, planned).calls
     assert_declared_columns("resume_download", calls)
