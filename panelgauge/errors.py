@@ -17,6 +17,10 @@ class DuplicateKey(PanelError):
     """A key that must be unique occurs more than once."""
 
 
+class BrokenHistory(PanelError):
+    """An entity's versions overlap, or not exactly one of them is open."""
+
+
 class SchemaMismatch(PanelError):
     """A frame lacks a column that a table or a model needs, or has it with another type."""
 

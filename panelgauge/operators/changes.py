@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelgauge.runtime import materialize
 
 
-def value_changes(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows whose `value` differs from the one just before in their series.
+def value_changes(
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    compared: Callable[[Column], Column] = lambda value: value,
+) -> DataFrame:
+    """The rows whose `value` differs, in the `compared` part, from the one before in their series.
 
     Adds `previous_value`, and `change_no`, which counts a series' changes from 1. The columns used
     must not be null. Rows of a series that tie on `order` must be copies; they count once.
@@ -29,7 +34,7 @@ def value_changes(rows: DataFrame, series: Sequence[str], order: Sequence[str])
         "_opens": F.lag("value").over(chunk).isNull(),
         "_closes": F.lead("value").over(chunk).isNull(),
     }
-    changed = F.col("value") != F.col("previous_value")
+    changed = compared(F.col("value")) != compared(F.col("previous_value"))
     # Stored, because chunk numbers only hold for one drawing of the range bounds.
     marked = materialize(
         _in_chunks(rows, [*series, *order])
@@ -38,7 +43,7 @@ def value_changes(rows: DataFrame, series: Sequence[str], order: Sequence[str])
         .withColumn("change_no", F.count_if(changed).over(so_far))
     )
     # At most one row per chunk.
-    carried = F.broadcast(_carried_over(marked, series))
+    carried = F.broadcast(_carried_over(marked, series, compared))
     value_before = F.when(F.col("_opens"), F.col("_value_before"))
     return (
         marked.join(carried, ["_chunk", *series], "left")
@@ -63,7 +68,9 @@ def _in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _carried_over(marked: DataFrame, series: Sequence[str]) -> DataFrame:
+def _carried_over(
+    marked: DataFrame, series: Sequence[str], compared: Callable[[Column], Column]
+) -> DataFrame:
     """For a series that runs on into a chunk: its last value and its changes up to the seam.
 
     Only the first series of a chunk can have begun earlier, and only the last can go on.
@@ -77,7 +84,8 @@ def _carried_over(marked: DataFrame, series: Sequence[str]) -> DataFrame:
     seams = chunks.withColumn("before", F.lag("tail").over(Window.orderBy("_chunk"))).where(
         F.col("before.key") == F.col("head.key")
     )
-    gained = F.col("before.change_no") + (F.col("before.value") != F.col("head.value")).cast("int")
+    at_seam = compared(F.col("before.value")) != compared(F.col("head.value"))
+    gained = F.col("before.change_no") + at_seam.cast("int")
     along_series = Window.partitionBy("head.key").orderBy("_chunk")
     return seams.select(
         "_chunk",
