@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelgauge.economy import COUNTRIES
-from panelgauge.operators import movers
+from panelgauge.operators.peers import compare_with_peers
 from panelgauge.plans.facts import described
 from panelgauge.plans.scores import described_scores, scored_countries
 from panelgauge.plans.segments import segmented_countries
@@ -38,14 +37,12 @@ def period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_improved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries whose score rose most between the first and the last year."""
-    scores = scored_countries(spark, data_dir).rows
-    return movers.top_movers(scores, COUNTRIES).select(*MOVER_COLUMNS)
+    return scored_countries(spark, data_dir).movers().select(*MOVER_COLUMNS)
 
 
 def top_finishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the best final score, and how far they came."""
-    scores = scored_countries(spark, data_dir).rows
-    return movers.top_movers(scores, COUNTRIES, by="score_end").select(*MOVER_COLUMNS)
+    return scored_countries(spark, data_dir).movers(by="score_end").select(*MOVER_COLUMNS)
 
 
 def bottom_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +62,16 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_improvers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most improved countries of each region, with ties."""
-    changes = movers.endpoint_changes(scored_countries(spark, data_dir).rows, COUNTRIES)
+    changes = scored_countries(spark, data_dir).changes()
     return reports.regional_improvers(materialize(described(changes, data_dir)))
 
 
+def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's improvement beside that of the five that started out most like it."""
+    peers = compare_with_peers(scored_countries(spark, data_dir, names=False))
+    return peers.withColumnRenamed("peer", "peer_code")
+
+
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-bin histogram of the latest year's scores, with their median."""
     return charts.score_distribution(scored_countries(spark, data_dir, names=False).latest)
