@@ -39,7 +39,8 @@ def score_backfill(
     """Fit and store each UTC month of the feed, or only `months`; return the `restatements`.
 
     A month sees the rows fetched before the next one began. Each is published on its own and
-    replaces only itself. The feed is reduced once, to each month's winning figures.
+    replaces only itself. The feed is reduced once, to each month's winning figures, and each month
+    is added once to the figures carried over from those before it.
     """
     warehouse, codes = Warehouse(spark, root), Catalog.read(spark, data_dir).codes
     rows = read_input(spark, data_dir, OBSERVATIONS)
@@ -48,9 +49,11 @@ def score_backfill(
         feed.valid_rows(rows), SPEC, "indicator_code", codes, feed.PRECEDENCE, by=[MONTH]
     )
     cells = store(cells, "monthly-cells", partition_by=[MONTH])
+    known = cells.limit(0).drop(MONTH)
     for month in sorted(distinct_periods(rows, MONTH)):
         if months is None or month in months:
-            known = combine_cells(cells.where(F.col(MONTH) <= month), SPEC)
+            added, cells = cells.where(F.col(MONTH) <= month), cells.where(F.col(MONTH) > month)
+            known = store(combine_cells(known.unionByName(added.drop(MONTH)), SPEC), "known-cells")
             with warehouse.publishing() as draft:
                 _write_month(draft, month, cells_to_panel(known, SPEC))
     return restatements(warehouse.current())

@@ -69,8 +69,9 @@ def open_pages(pages: DataFrame) -> DataFrame:
     )
     announced = parse_count(F.get_json_object(F.get(parts, 0), "$.pages"))
     return (
-        pages.transform(_compute_once, _framed=F.when(answered, _parse_framed(body)))
-        .withColumn("_parts", _unframe(F.col("_framed"), body))
+        pages.withColumn("_mark", _mark(body))
+        .transform(_compute_once, _framed=F.when(answered, _parse_framed(body, F.col("_mark"))))
+        .withColumn("_parts", _unframe(F.col("_framed"), F.col("_mark")))
         .transform(_compute_once, verdict=verdict)
         .select(
             *pages.columns,
@@ -95,14 +96,14 @@ def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def _parse_framed(body: Column) -> Column:
+def _parse_framed(body: Column, mark: Column) -> Column:
     """Parse `[body, ["end", hash]]`, because on its own Spark ignores what follows a JSON value."""
-    framed = F.concat(F.lit("["), body, F.lit(',["end","'), _mark(body), F.lit('"]]'))
+    framed = F.concat(F.lit("["), body, F.lit(',["end","'), mark, F.lit('"]]'))
     return F.from_json(framed, "ARRAY<ARRAY<STRING>>", STRICT_JSON)
 
 
-def _unframe(framed: Column, body: Column) -> Column:
-    is_whole = (F.size(framed) == 2) & (F.get(framed, 1) == F.array(F.lit("end"), _mark(body)))
+def _unframe(framed: Column, mark: Column) -> Column:
+    is_whole = (F.size(framed) == 2) & (F.get(framed, 1) == F.array(F.lit("end"), mark))
     return F.when(is_whole, F.get(framed, 0))
 
 
