@@ -18,7 +18,9 @@ from panelgauge.jobs import (
     charts,
     dashboard_data,
     download,
+    exports,
     full_run,
+    history,
     ingest,
     maintenance,
     report_pack,
@@ -28,7 +30,7 @@ from panelgauge.jobs.rescore import rescore_stored_facts, write_rescore
 from panelgauge.plans.registry import QUERIES
 from panelgauge.reporting import measures
 from panelgauge.reporting.slicers import Slicers
-from panelgauge.runtime import build_session
+from panelgauge.runtime import build_session, literal_frame
 from panelgauge.sources import tables
 from panelgauge.sources.catalog import Catalog
 from panelgauge.sources.jdbc import Database
@@ -107,6 +109,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--timeout", type=float, default=PagedService.timeout)
     sub.add_argument("--pause", type=float, default=PagedService.pause)
     sub.add_argument("--max-tasks", type=int, default=8, help="how many calls may run at once")
+    sub.add_argument(
+        "--calls-per-second",
+        type=float,
+        default=PagedService.calls_per_second,
+        help="the budget of all tasks together",
+    )
     sub.add_argument("--resume", action="store_true", help="only fetch pages that are lacking")
     add(_ingest)
     sub = add(_rescore, data=False)
@@ -123,7 +131,10 @@ def _parser() -> argparse.ArgumentParser:
         "--months", nargs="+", type=date.fromisoformat, help="first days, such as 2023-07-01"
     )
     add(_views, data=False)
-    add(_export)
+    sub = add(_export, data=False)
+    sub.add_argument("--data", help="first score and publish the facts in this folder")
+    sub.add_argument("--status", action="store_true", help="only tell which exports are current")
+    add(_history)
     sub = add(_update)
     sub.add_argument("kind", choices=UPDATES)
     sub.add_argument("--repeat", action="store_true", help="check that a second load has no effect")
@@ -137,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
     add(_query, warehouse=False).add_argument("name", choices=QUERIES, metavar="name")
     sub = add(_measure, data=False)
-    sub.add_argument("name", choices=["rows", *CARDS, *VISUALS])
+    sub.add_argument("name", choices=["rows", "options", *CARDS, *VISUALS])
     sub.add_argument("--years", nargs="+", type=int, default=())
     for slicer in ("--regions", "--income-levels", "--countries"):
         sub.add_argument(slicer, nargs="+", default=())
@@ -158,6 +169,7 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         timeout=options.timeout,
         pause=options.pause,
         max_tasks=options.max_tasks,
+        calls_per_second=options.calls_per_second,
     )
     if options.resume:
         return download.resume_download(spark, service, options.data).lacking
@@ -173,7 +185,7 @@ def _rescore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refit on chosen features and replace scores, movers and their exports."""
     if options.data:
         return rescore_stored_facts(spark, options.data, options.warehouse, options.features)
-    with Warehouse(spark, options.warehouse).publishing() as draft:
+    with exports.publishing(Warehouse(spark, options.warehouse)) as draft:
         facts, dimension = draft.read(tables.FACT_ECONOMIC), draft.read(tables.DIM_COUNTRY)
         write_rescore(draft, facts, dimension, options.features)
     return draft.read(tables.FACT_SCORES)
@@ -226,8 +238,24 @@ def _views(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Export the panel, the scores and the movers as CSV."""
-    return serving.csv_export(spark, options.data, options.warehouse)
+    """Export the stored panel, scores and movers as CSV, unless current, and compare them."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.status:
+        found = exports.states(warehouse.current())
+        lines = [(export.name, state) for export, state in found.items()]
+        return literal_frame(spark, lines, "export STRING, state STRING")
+    if options.data:
+        return serving.csv_export(spark, options.data, options.warehouse)
+    with exports.publishing(warehouse) as draft:
+        exports.promise(draft, [csv for csv, table in exports.SOURCES.items() if draft.has(table)])
+    return exports.compare_with_tables(draft)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the landed country pages into the dated history of the dimension."""
+    warehouse = Warehouse(spark, options.warehouse)
+    history.load_pages(tables.read_input(spark, options.data, tables.COUNTRY_PAGES), warehouse.root)
+    return warehouse.current().read_or_empty(history.HISTORY)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -270,6 +298,8 @@ def _measure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     slicers = Slicers(
         options.years, options.regions, options.income_levels, options.countries, options.search
     )
+    if options.name == "options":
+        return measures.slicer_options(scores, slicers.as_selection(spark))
     if options.name in CARDS:
         return CARDS[options.name](scores, slicers.as_selection(spark), options.by)
     if options.name in VISUALS:

@@ -59,6 +59,7 @@ QUERIES = {
         reports.feature_correlations,
         reports.rank_history,
         reports.regional_improvers,
+        reports.peer_benchmark,
         dashboard.before_after,
         dashboard.slice_panel,
         dashboard.kpi_cards,
@@ -71,6 +72,7 @@ QUERIES = {
         dashboard.tier_by_segment,
         dashboard.feature_vs_score,
         dashboard.kpi_cube,
+        dashboard.ambiguous_names,
         customers.customer_year_panel,
         customers.customer_panel_ranking,
     )

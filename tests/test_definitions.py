@@ -2,7 +2,16 @@
 
 import pytest
 
-from panelgauge.jobs import ingest, maintenance, models, quarantine, report_pack, serving
+from panelgauge.jobs import (
+    dashboard_data,
+    history,
+    ingest,
+    maintenance,
+    models,
+    quarantine,
+    report_pack,
+    serving,
+)
 from panelgauge.plans import customers, dashboard, deliveries, facts, reports, scores
 from panelgauge.plans.registry import QUERIES as NAMED_QUERIES
 from tests.support import assert_declared_columns, assert_same_rows, defined
@@ -64,6 +73,11 @@ QUERIES = [
     serving.serving_views,
     serving.dashboard_refresh,
     report_pack.report_pack,
+    reports.peer_benchmark,
+    dashboard.ambiguous_names,
+    dashboard_data.slicer_options,
+    history.dimension_history,
+    serving.export_recovery,
 ]
 
 
