@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelgauge.errors import TooFewPoints
 from panelgauge.functions.geometry import nearest_centre, place_of_least, with_each_set
+from panelgauge.operators.grid import Grid, outline
 from panelgauge.operators.quantiles import column_quantiles
 from panelgauge.operators.seeding import first_cheapest, spread_out
 from panelgauge.runtime import materialize, run_together
@@ -28,8 +29,8 @@ SEED = 42
 MAX_ITERATIONS = 300
 REPRODUCIBLE_ITERATIONS = 100
 
-# Centres go beyond their groups' means by this part of the means' last move. Along a long tail they
-# drift one way for dozens of plain steps, and this takes about a third as many.
+# Centres go beyond their groups' means by this part of the means' last move, since they tend to
+# drift one way for many steps.
 MOMENTUM = 0.8
 
 # A seeded run has settled when a plain step saves at most this share of the cost. The one that wins
@@ -75,24 +76,26 @@ def best_of_starts(
 ) -> dict[int, Clustering]:
     """Split the rows into non-empty groups, for each count up to the number of distinct points.
 
-    One start lies at evenly spaced percentiles, and the others are drawn by k-means++. All of them
-    are iterated on all points until they settle, and only then is the cheapest chosen.
+    One start lies at evenly spaced percentiles, and the others are drawn by k-means++ from all
+    points. Each skips ahead on a `Grid`, and is then iterated on all points until it settles. Only
+    then is the cheapest chosen.
     """
     with _distinct_points(rows, coordinates) as points:
-        distinct = points.rows.count()
+        distinct, outlines = points.rows.agg(F.count("*"), outline(points.axes)).collect()[0]
         counts = sorted(count for count in set(group_counts) if count <= distinct)
         if not counts:
             return {}
         no_centres = [np.zeros((0, len(coordinates)))] * (starts - 1)
-        seedings = [
+        preparations = [
             partial(points.spread_out, no_centres, counts[-1], seed),
             partial(_percentile_centres, rows, coordinates, counts),
+            partial(Grid.of, points.rows, points.axes, outlines),
         ]
-        drawn, beginnings = run_together(rows.sparkSession, seedings)
+        drawn, beginnings, grid = run_together(rows.sparkSession, preparations)
         beginnings += [centres[:count] for count in counts for centres in drawn]
         runs = [
             run if run.sizes.all() else _regrown(points, run, len(run.centres), seed)
-            for run in points.settle(beginnings)
+            for run in points.settle([grid.foresee(centres) for centres in beginnings])
         ]
 
         fitted: list[Clustering] = []

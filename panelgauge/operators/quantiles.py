@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from panelgauge.functions.text import quoted
 from panelgauge.runtime import broadcast_if_small, literal_frame, materialize
 
 CELLS_PER_LOG_UNIT = 64
@@ -50,9 +51,9 @@ class Bracket:
 
 def sketch_median(column: str) -> Column:
     """Aggregate: the number of `values`, and two `ends` between which their median lies."""
-    margin = 1.5 / SKETCH_ACCURACY
-    ends = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    return F.struct(F.count(column).alias("values"), ends.alias("ends"))
+    name, margin = quoted(column), 1.5 / SKETCH_ACCURACY
+    ends = f"approx_percentile({name}, array({0.5 - margin}D, {0.5 + margin}D), {SKETCH_ACCURACY})"
+    return F.expr(f"named_struct('values', count({name}), 'ends', {ends})")
 
 
 @dataclass(frozen=True)

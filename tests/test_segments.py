@@ -11,7 +11,7 @@ from panelgauge import PanelSpec, score_panel, segment_panel
 from panelgauge.economy import FEATURES, SEGMENT_COLOURS, SEGMENT_NAMES
 from panelgauge.errors import TooFewPoints
 from panelgauge.functions.geometry import with_each_set
-from panelgauge.operators import kmeans, seeding
+from panelgauge.operators import grid, kmeans, seeding
 from panelgauge.plans import dashboard, reports, segments
 from panelgauge.runtime import literal_frame
 from tests import brute_force
@@ -238,7 +238,7 @@ def test_all_starts_see_all_points_in_steps_without_python(spark, many_points, m
     monkeypatch.setattr(type(rows), "collect", recorded_collect)
     monkeypatch.setattr(kmeans._Points, "split", recorded_split)
     kmeans.best_of_starts(rows, ["x", "y"], [5])
-    assert len(steps[0]) == kmeans.STARTS and len(steps) < len(plans) < 40
+    assert len(steps[0]) == kmeans.STARTS and len(steps) < len(plans) < 20
     assert {run.sizes.sum() for step in steps for run in step} == {len(many_points)}
     assert not re.search("Python|Arrow|Pandas|Sort|Join", " ".join(plans))
 
@@ -257,6 +257,14 @@ def test_steps_share_generated_code_that_is_small_enough_to_compile(spark, centr
     assert code(1).split("Generated code:")[1] == code(3).split("Generated code:")[1]
 
 
+def test_the_grid_holds_every_point_in_a_bounded_number_of_cells(spark, many_points, monkeypatch):
+    monkeypatch.setattr(grid, "MAX_CELLS", 500)
+    rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE").selectExpr("*", "1D AS weight")
+    cells = grid.Grid.of(rows, ["x", "y"], rows.agg(grid.outline(["x", "y"])).first()[0])
+    assert 20 < len(cells.weights) <= 500 and cells.weights.sum() == len(many_points)
+    assert cells.sums.sum(axis=1) == pytest.approx(many_points.sum(axis=0))
+
+
 def test_the_fixed_procedure_stops_at_its_limit(spark, many_points, monkeypatch):
     monkeypatch.setattr(kmeans, "REPRODUCIBLE_ITERATIONS", 7)
     rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE")
