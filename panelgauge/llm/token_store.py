@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -40,6 +41,11 @@ from panelgauge.llm.vocabulary import ENCODING_SLICE_BYTES, Vocabulary, ids_type
 from panelgauge.runtime import broadcast_if_small
 from panelgauge.sources import files
 
+log = logging.getLogger(__name__)
+
+# The trainer needs many samples, so it gets a long array of ids in pieces of this size.
+SAMPLE_BYTES = 4 << 10
+
 INDEX_SCHEMA = (
     "doc_id BIGINT, shard STRING, offset BIGINT, length BIGINT, start_in_shard BIGINT,"
     " n_tokens BIGINT"
@@ -58,24 +64,26 @@ class BrokenStore(PanelError):
 class Compression:
     """How frames are compressed. None of it changes the ids that are read back.
 
-    The dictionary learns from at most `sample_docs` documents of at most `sample_chars`
-    characters, since longer ones hardly need it.
+    The dictionary learns from at most `sample_docs` whole documents, whatever their length.
     """
 
     level: int = 3
     dictionary_bytes: int = 110 << 10
     sample_docs: int = 2000
-    sample_chars: int = 8000
 
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A finished store. PyArrow must be able to open its folder from every executor."""
+    """A finished store. PyArrow must be able to open its folder from every executor.
+
+    Unless `dictionary_trained`, there was too little to learn from, and the dictionary is raw ids.
+    """
 
     folder: str
     dictionary_sha256: str
     id_layout: str
     end_id: int
+    dictionary_trained: bool = True
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> TokenStore:
@@ -157,12 +165,13 @@ def write_token_store(
     layout = "<u2" if max(len(vocabulary.tokens) - 1, end_id) < 1 << 16 else "<u4"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
-    dictionary = _train_dictionary(texts, _serialiser(vocabulary, layout, end_id), compression)
+    serialise = _serialiser(vocabulary, layout, end_id)
+    dictionary, trained = _train_dictionary(texts, serialise, compression)
     system, root = _file_system(folder)
     system.create_dir(f"{root}/frames")
     with system.open_output_stream(f"{root}/dictionary.zdict") as sink:
         sink.write(dictionary)
-    store = TokenStore(folder, hashlib.sha256(dictionary).hexdigest(), layout, end_id)
+    store = TokenStore(folder, hashlib.sha256(dictionary).hexdigest(), layout, end_id, trained)
 
     order, shared = ("doc_id", F.xxhash64("text")), share(spark, vocabulary)
     texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
@@ -199,18 +208,24 @@ def _serialiser(vocabulary: Vocabulary, layout: str, end_id: int) -> Callable:
     return serialise
 
 
-def _train_dictionary(texts: DataFrame, serialise: Callable, compression: Compression) -> bytes:
-    drawn = sample_documents(texts, compression.sample_docs)
-    short = drawn.where(F.length("text") <= compression.sample_chars).collect()
-    samples = serialise(pa.array([row.text for row in short], pa.string()))
+def _train_dictionary(
+    texts: DataFrame, serialise: Callable, compression: Compression
+) -> tuple[bytes, bool]:
+    """A dictionary, and whether it could be trained."""
+    drawn = sample_documents(texts, compression.sample_docs).toArrow()["text"].combine_chunks()
+    samples = [
+        ids[start : start + SAMPLE_BYTES]
+        for ids in chain.from_iterable(map(serialise, slices(drawn)))
+        for start in range(0, len(ids), SAMPLE_BYTES)
+    ]
     try:
         trained = zstandard.train_dictionary(
             compression.dictionary_bytes, samples, k=200, d=6, level=compression.level
         )
-    except zstandard.ZstdError:
-        # Too little to train on. Any bytes are a valid dictionary, so the samples serve as one.
-        return b"".join(samples)[: compression.dictionary_bytes]
-    return trained.as_bytes()
+    except zstandard.ZstdError as refusal:
+        log.warning("the %d samples serve as the dictionary themselves: %s", len(samples), refusal)
+        return b"".join(samples)[: compression.dictionary_bytes], False
+    return trained.as_bytes(), True
 
 
 def _write_shard(

@@ -68,3 +68,12 @@ def test_another_dictionary_and_a_taken_folder_are_refused(spark, folder):
 def test_too_little_to_train_on_still_makes_a_store(spark, tmp_path, rows):
     store = write_token_store(documents(spark, rows), str(tmp_path), VOCABULARY, 70_000)
     assert tuples(store.read(store.index(spark))) == stored(rows, 70_000)
+    assert not TokenStore.open(spark, str(tmp_path)).dictionary_trained
+
+
+def test_a_corpus_of_only_long_documents_gets_a_trained_dictionary(spark, tmp_path):
+    docs = documents(spark, [(seed, prose(seed, 20_000)) for seed in range(3)])
+    write_token_store(docs, str(tmp_path), VOCABULARY, 0)
+    store = TokenStore.open(spark, str(tmp_path))
+    trained = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zdict").read_bytes())
+    assert store.dictionary_trained and trained.dict_id() != 0
