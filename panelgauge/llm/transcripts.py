@@ -7,6 +7,7 @@ line emits features of its marker and its form, and Viterbi finds the likeliest
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,8 +19,14 @@ from pyspark.sql import functions as F
 
 from panelgauge.llm.arrays import cut_lists, flat_lists, sliced_udf
 from panelgauge.llm.columns import add_fields, between, bind, once, running, spare_name, whole_text
+from panelgauge.runtime import collect_bounded
 
 ROLES = ("user", "assistant", "system")
+UNKNOWN_ROLE = "unknown"
+MAX_ROLES = 32
+
+# A marker that names one of these gives its turn that role, even if no label had it.
+NAMED_ROLES = ("tool", "function", "developer")
 
 # After an optional time stamp: <|name|>, <name>, [name], **name:**, ### name, or name:
 NAME = r"\p{L}[\p{L}\p{N}_]{0,15}(?: [\p{L}\p{N}]{1,15})?"
@@ -27,6 +34,8 @@ MARKER = (
     rf"\A(?:\[[0-9:./ -]{{4,20}}\] ?)?(?:<\|?{NAME}\|?>|\[{NAME}\]:?|\*\*{NAME}:?\*\*:?"
     rf"|#{{1,4}} {NAME}(?::|\z)|{NAME}:(?= |\z)) ?"
 )
+# Three or more backticks on a line of their own, or with the name of a language.
+FENCE = r"\A {0,3}`{3,}+[\w+#.-]*+\s*+\z"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 # The values of each feature are hashed into this many symbols, which bounds the model's size.
@@ -71,15 +80,23 @@ class RoleModel:
         return {"states": cut_lists(np.concatenate(paths), offsets // FEATURES)}
 
 
-def fit_role_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> RoleModel:
+def fit_role_model(labelled: DataFrame) -> RoleModel:
     """Count the transitions and emissions of all rows of `text` and `labels`.
 
-    `labels` has a struct of `role` and `opens` for each line. Lines with a null label or another
-    role are skipped. Without any labels, every transcript is read as one turn.
+    `labels` has a struct of `role` and `opens` for each line. The model learns all roles that
+    occur, a null one as `unknown`; more than `MAX_ROLES` are an error. Lines with a null label are
+    skipped. Without any labels, every transcript is read as one turn.
     """
 
+    def role_of(label: Column) -> Column:
+        return F.when(label.isNotNull(), F.coalesce(label.role, F.lit(UNKNOWN_ROLE)))
+
+    named = labelled.select(F.explode(F.transform("labels", role_of))).dropna().distinct()
+    others = {role for (role,) in collect_bounded(named, MAX_ROLES, "the list of roles")}
+    roles = [*ROLES, *sorted(others - set(ROLES))]
+
     def state(label: Column) -> Column:
-        role = F.nullif(F.array_position(F.lit(list(roles)), label.role), F.lit(0)) - 1
+        role = F.array_position(F.lit(roles), role_of(label)) - 1
         return 2 * role + (~label.opens).cast("int")
 
     def lines(states: Column) -> Column:
@@ -97,14 +114,21 @@ def fit_role_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> RoleMod
     for state_id, event, count in counted.groupBy("state", "event").count().collect():
         counts[event, state_id] = count
     emitted, followed = np.split(counts, [FEATURES * SYMBOLS])
-    return RoleModel(tuple(roles), _log_transitions(followed), _log_emissions(emitted))
+    emissions = _log_emissions(emitted)
+    # Unless training saw them, the named roles take the floor as the user's commonest name does.
+    for symbol in (1 + zlib.crc32(role.encode()) % (SYMBOLS - 1) for role in NAMED_ROLES):
+        if not emitted[symbol].any():
+            emissions[symbol] = emissions[emitted[:SYMBOLS, 0].argmax()]
+    return RoleModel(tuple(roles), _log_transitions(followed), emissions)
 
 
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """Add the `turns` of each `text`, as structs of `role` and `text`, and their rendered `chat`.
 
-    A marker is taken off only where a turn opens, and turns are trimmed. A null or blank text has
-    no turns. Transcripts of any length are decoded whole, each row alone and where it lies.
+    A marker is taken off only where a turn opens, and turns are trimmed. A speaker whom training
+    never saw gets the likeliest role, unless the marker is one of `NAMED_ROLES`; ties go to the
+    earlier role. A null or blank text has no turns. Transcripts of any length are decoded whole,
+    each row alone and where it lies, so repeated rows get equal results and no rows give none.
     """
     seen, name = spare_name(transcripts, "_symbols"), spare_name(transcripts, "_states")
     symbols = F.flatten(bind(_lines(whole_text()), _symbols))
@@ -149,8 +173,9 @@ def _symbols(lines: Column) -> Column:
 
     def describe(markers: Column, speakers: Column, fences: Column) -> Column:
         def features(line: Column, index: Column) -> Column:
-            # Inside a code fence a marker is part of the code, so the line emits none.
-            visible = fences[index] % 2 == 0
+            # Between two code fences a marker is part of the code, so the line emits none.
+            passed = F.coalesce(F.get(fences, index - 1), F.lit(0))
+            visible = (passed % 2 == 0) | (passed == F.element_at(fences, -1))
             speaker = F.when(visible, markers[index].speaker).otherwise("")
             values = (
                 speaker,
@@ -164,10 +189,13 @@ def _symbols(lines: Column) -> Column:
 
         return F.transform(lines, features)
 
+    def is_fence(line: Column) -> Column:
+        return (line.contains("```") & F.regexp_replace(line, MARKER, "").rlike(FENCE)).cast("int")
+
     def with_context(markers: Column) -> Column:
         # The order in which names first speak tells the roles of names that were never seen.
         first_three = F.slice(F.array_distinct(F.array_remove(markers.speaker, "")), 1, 3)
-        fences = running(F.transform(lines, lambda line: F.regexp_count(line, F.lit("```"))))
+        fences = running(F.transform(lines, is_fence))
         return bind(
             first_three, lambda names: bind(fences, lambda seen: describe(markers, names, seen))
         )
@@ -180,8 +208,10 @@ def _turns(lines: Column, states: Column, roles: Sequence[str]) -> Column:
         def turn(first: Column, index: Column) -> Column:
             rest = between(lines, first + 1, F.coalesce(F.get(openers, index + 1), F.size(lines)))
             text = F.concat_ws("\n", F.regexp_replace(lines[first], MARKER, ""), rest)
+            speaker = F.lower(F.regexp_extract(F.regexp_extract(lines[first], MARKER, 0), NAME, 0))
+            decoded = F.lit(list(roles))[F.shiftright(states[first], 1)]
             return F.struct(
-                F.lit(list(roles))[F.shiftright(states[first], 1)].alias("role"),
+                F.when(speaker.isin(*NAMED_ROLES), speaker).otherwise(decoded).alias("role"),
                 F.btrim(text, F.lit(" \t\n")).alias("text"),
             )
 

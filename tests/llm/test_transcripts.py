@@ -46,13 +46,13 @@ def test_held_out_turns_are_recovered(spark, model, markers, unmarked):
 
 
 def test_viterbi_finds_the_best_of_all_paths(model):
-    scores = np.random.default_rng(1).normal(0, 3, (5, 6))
+    scores = np.random.default_rng(1).normal(0, 3, (5, 8))
 
     def likelihood(path):
         steps = pairwise([-1, *path])
         return sum(model.transitions[step] + line[step[1]] for step, line in zip(steps, scores))
 
-    assert tuple(model.viterbi(scores)) == max(product(range(6), repeat=5), key=likelihood)
+    assert tuple(model.viterbi(scores)) == max(product(range(8), repeat=5), key=likelihood)
 
 
 def test_odd_transcripts_are_rendered_canonically(spark, model):
@@ -71,3 +71,25 @@ def test_without_training_a_transcript_is_one_turn(spark):
     untrained = fit_role_model(literal_frame(spark, [], LABELLED))
     found = parse_transcripts(documents(spark, [(1, "a\nb")]), untrained)
     assert tuples(found, "turns") == [([{"role": "user", "text": "a\nb"}],)]
+
+
+@pytest.mark.parametrize("opening", ["What does ``` mean?", "Is this code?\n```", "```\nx\n```"])
+def test_only_a_closed_fence_hides_markers(spark, model, opening):
+    said = [opening, prose(1, 27), "And then?", prose(2, 27), "Is that all?", prose(3, 27)]
+    text = "\n".join(MARKERS[0][number % 2] + turn for number, turn in enumerate(said))
+    ((turns,),) = tuples(parse_transcripts(documents(spark, [(1, text)]), model), "turns")
+    assert [tuple(turn.values()) for turn in turns] == list(zip(["user", "assistant"] * 3, said))
+
+
+def test_other_roles_are_not_put_in_the_mouth_of_the_user(spark, model):
+    def roles_in(text, fitted):
+        ((turns,),) = tuples(parse_transcripts(documents(spark, [(1, text)]), fitted), "turns")
+        return [turn["role"] for turn in turns]
+
+    asked = f"User: Is it warm?\nAssistant: {prose(1, 27)}\nTool: 21 degrees\nAssistant: It is."
+    assert roles_in(asked, model) == ["user", "assistant", "tool", "assistant"]
+
+    scene = "User: Go on.\nVoice: Night falls.\nSomeone: Hm."
+    labels = [{"role": role, "opens": True} for role in ("user", "narrator", None)]
+    learned = fit_role_model(literal_frame(spark, [(scene, labels)] * 20, LABELLED))
+    assert roles_in(scene, learned) == ["user", "narrator", "unknown"]
