@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelgauge.llm.arrays import (
     count_true,
@@ -21,10 +22,14 @@ from panelgauge.llm.arrays import (
 )
 from panelgauge.llm.columns import add_fields, whole_text
 from panelgauge.llm.shingles import WHITE_SPACE, Words, mix
+from panelgauge.runtime import store
 
 SYMBOLS = b"#*$%&|<>"
 FAMILIES = ("navigation", "boilerplate", "punctuation")
 
+# The lengths in characters of a line that was broken at the margin.
+WRAP_WIDTHS = (40, 132)
+
 VERDICT_SCHEMA = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT,"
     " n_repeat_words BIGINT, base_failed BOOLEAN, kept BOOLEAN, lost_share DOUBLE,"
@@ -37,7 +42,8 @@ VERDICT_SCHEMA = (
 class LineRule:
     """Fails a line with `min_matches` matches of an RE2 pattern, and `per_word` for each word.
 
-    With `max_words`, longer lines pass: prose may well speak of licences or cookies.
+    With `max_words`, longer lines pass: prose may well speak of licences or cookies. With
+    `spares_wrapped`, so does a line that is broken at the margin and runs on into one that passes.
     """
 
     family: str
@@ -45,12 +51,15 @@ class LineRule:
     min_matches: int = 1
     per_word: float = 0.0
     max_words: float = np.inf
+    spares_wrapped: bool = False
 
-    def fails(self, lines: pa.Array, words: np.ndarray) -> np.ndarray:
+    def fails(self, lines: pa.Array, words: np.ndarray, texts: np.ndarray) -> np.ndarray:
         judged = (words > 0) & (words <= self.max_words)
         matches = pc.count_substring_regex(lines.filter(judged), self.pattern).to_numpy()
         failed = np.zeros(len(lines), bool)
         failed[judged] = matches >= np.maximum(self.min_matches, self.per_word * words[judged])
+        if self.spares_wrapped:
+            failed &= ~_runs_on(lines, texts, judged & ~failed)
         return failed
 
 
@@ -72,7 +81,7 @@ LINE_RULES = (
         max_words=25,
     ),
     # No end of a sentence anywhere, markup or decoration in bulk, and shouting.
-    LineRule("punctuation", r"^[^.!?:…。！？؟।]+$"),
+    LineRule("punctuation", r"^[^.!?:…。！？؟।]+$", spares_wrapped=True),
     LineRule("punctuation", r"[#*$%&|<>=~^]+", min_matches=2, per_word=0.5),
     LineRule("punctuation", r"[!?]{2,}|[#*$%&]{3,}", per_word=0.3),
 )
@@ -80,25 +89,52 @@ LINE_RULES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The rules for lines, and the limits for whole documents."""
+    """The rules for lines, the hashes of `common_lines`, and the limits for whole documents."""
 
     line_rules: tuple[LineRule, ...] = LINE_RULES
     max_lost_share: float = 0.5
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
+    common_lines: tuple[int, ...] = ()
+
+
+def learn_boilerplate(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    *,
+    max_words: int = 25,
+    min_texts: int = 20,
+    min_share: float = 1e-5,
+) -> QualityRules:
+    """The rules with the short lines that many unlike texts hold, in whatever language.
+
+    Texts are alike if they have the same lowest shingle, as most near copies do. A line is common
+    if it is in `min_texts` unlike texts, and those are most of the distinct texts that hold it.
+    Its count must also be `min_share` of all lines' counts, so at most the inverse are collected.
+    """
+    find = sliced_udf(partial(_short_lines, max_words), "likeness BIGINT, lines ARRAY<BIGINT>")
+    found = add_fields(docs.select("text"), find(whole_text()))
+    held = found.select(F.explode("lines").alias("line"), "likeness", F.xxhash64("text")).distinct()
+    counts = store(
+        held.groupBy("line").agg(F.count_distinct("likeness").alias("unlike"), F.count("*")),
+        "line-counts",
+    ).toDF("line", "unlike", "texts")
+    needed = max(min_texts, min_share * (counts.agg(F.sum("unlike")).first()[0] or 0))
+    common = counts.where((F.col("unlike") >= needed) & (2 * F.col("unlike") > F.col("texts")))
+    return replace(rules, common_lines=tuple(sorted(row.line for row in common.collect())))
 
 
 def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each document's `clean_text`, the verdict `kept`, and the measures behind both.
 
-    A line goes if it breaks a rule, or as boilerplate if it repeats an earlier line of its text.
-    It is counted under the family of the first rule that it breaks. Blank lines stay.
+    A line goes if it breaks a rule, or as boilerplate if it is common or repeats an earlier line of
+    its text. It is counted under the family of the first rule that it breaks. Blank lines stay.
 
     `base_failed` marks a text with too few words, or too many inside windows that it repeats.
     Any other is kept unless `lost_share`, the removed part of its words' characters, is over the
     limit. A null or empty text has no words and fails. Texts of any length are read whole, and
-    every row, repeated or not, is judged alone, so nothing is shuffled.
+    every row, repeated or not, is judged alone, so nothing is shuffled. No rows give none.
     """
     return add_fields(docs, sliced_udf(partial(_judge, rules), VERDICT_SCHEMA)(whole_text()))
 
@@ -109,9 +145,11 @@ def _judge(rules: QualityRules, texts: pa.Array) -> dict:
     by_text = Words(by_line.hashes, by_line.offsets[offsets])
     chars = pc.utf8_length(lines).to_numpy() - _count_bytes(lines, WHITE_SPACE)
     repeated = _repeats_earlier(lines, offsets) & (by_line.counts > 0)
+    is_common = np.isin(_line_hashes(by_line), np.array(rules.common_lines, np.int64))
 
+    failures = [rule.fails(lines, by_line.counts, owners(offsets)) for rule in rules.line_rules]
     broken = np.select(
-        [*(rule.fails(lines, by_line.counts) for rule in rules.line_rules), repeated],
+        [*failures, repeated | is_common],
         [*(rule.family for rule in rules.line_rules), "boilerplate"],
         default="",
     )
@@ -137,6 +175,31 @@ def _judge(rules: QualityRules, texts: pa.Array) -> dict:
     }
 
 
+def _runs_on(lines: pa.Array, texts: np.ndarray, passes: np.ndarray) -> np.ndarray:
+    """The lines that fill the width, as do all up to a later line of their text that `passes`."""
+    width = pc.utf8_length(lines).to_numpy()
+    is_last = np.diff(texts, append=-1) != 0
+    is_full = ~passes & ~is_last & (width >= WRAP_WIDTHS[0]) & (width <= WRAP_WIDTHS[1])
+    stops = np.flatnonzero(~is_full)
+    return is_full & passes[stops[np.searchsorted(stops, np.arange(len(lines)))]]
+
+
+def _line_hashes(by_line: Words) -> np.ndarray:
+    return by_line.hash_runs(by_line.offsets[:-1], by_line.offsets[1:]).view(np.int64)
+
+
+def _short_lines(max_words: int, texts: pa.Array) -> dict:
+    """Per text: the hashes of its short lines, and the lowest hash of three words in a row."""
+    lines, offsets = flat_lists(pc.split_pattern(texts, "\n"))
+    by_line = Words.of(lines)
+    is_short = (by_line.counts > 0) & (by_line.counts <= max_words)
+    starts, bounds = Words(by_line.hashes, by_line.offsets[offsets]).windows(3)
+    lowest = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, owners(bounds), by_line.hash_runs(starts, starts + 3).view(np.int64))
+    short = cut_lists(_line_hashes(by_line)[is_short], offsets_of(count_true(is_short, offsets)))
+    return {"likeness": lowest, "lines": short}
+
+
 def _count_bytes(texts: pa.Array, wanted: bytes) -> np.ndarray:
     content, offsets = flat_bytes(texts)
     flags = content.tobytes().translate(bytes(value in wanted for value in range(256)))

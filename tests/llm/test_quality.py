@@ -1,6 +1,16 @@
 """Line rules and document verdicts. The spam and menus are made up for the tests."""
 
-from panelgauge.llm.quality import LineRule, QualityRules, clean_lines
+import random
+import re
+import textwrap
+
+from panelgauge.llm.quality import (
+    LINE_RULES,
+    LineRule,
+    QualityRules,
+    clean_lines,
+    learn_boilerplate,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import tuples
@@ -42,4 +52,52 @@ def test_a_loss_right_at_the_limit_is_allowed(spark):
 def test_clashing_columns_and_empty_tables(spark):
     docs = documents(spark, [(1, prose(1, 30))] * 2, KEPT="old", _record="mine")
     assert tuples(clean_lines(docs), "kept", "_record") == [(True, "mine")] * 2
-    assert clean_lines(docs.limit(0)).isEmpty()
+    assert clean_lines(docs.limit(0), learn_boilerplate(docs.limit(0))).isEmpty()
+
+
+def test_wrapped_prose_is_kept_whole(spark):
+    sentence = prose(1, 70).replace(".", "")
+    wrapped = [textwrap.fill(f"{sentence}.", width) for width in (60, 72, 120)]
+    texts = [textwrap.fill(sentence, 72), *wrapped]
+    found = tuples(clean_lines(documents(spark, enumerate(texts))), "kept", "clean_text")
+    assert found == [(False, ""), *((True, text) for text in wrapped)]
+
+
+def test_a_footer_goes_in_any_language_but_the_lines_of_copies_stay(spark):
+    footer, heading = "Все права защищены.", "A heading that was copied."
+    bodies = [prose(seed, 60) for seed in range(25)]
+    copies = [f"{heading}\n{prose(99, 200)} edit{n % 60}." for n in range(300)]
+    texts = [*(f"{body}\n{footer}" for body in bodies), *copies]
+    docs = documents(spark, enumerate([*texts, *ODD_TEXTS]), lines="mine")
+    found = tuples(clean_lines(docs, learn_boilerplate(docs)), "clean_text")
+    assert found[: len(texts)] == list(zip(bodies + copies))
+
+
+def test_verdicts_equal_those_from_one_line_at_a_time(spark):
+    def breaks(rule, line):
+        count = len(brute_force.words(line))
+        needed = max(rule.min_matches, rule.per_word * count)
+        return 0 < count <= rule.max_words and len(re.findall(rule.pattern, line)) >= needed
+
+    def goes(rule, lines):
+        line, *later = lines
+        runs_on = rule.spares_wrapped and 40 <= len(line) <= 132 and later and later[0].strip()
+        return breaks(rule, line) and (not runs_on or goes(rule, later))
+
+    def verdict(text):
+        lines = text.split("\n")
+        clean = "\n".join(
+            line
+            for at, line in enumerate(lines)
+            if not any(goes(rule, lines[at:]) for rule in LINE_RULES)
+            and not (line.strip() and line in lines[:at])
+        )
+        left, whole = (len("".join(brute_force.words(one))) for one in (clean, text))
+        return not brute_force.quality_measures(text)[-1] and 2 * left >= whole, clean
+
+    chance = random.Random(1)
+    lines = ["", "Home | News", "Menu", "© 2020 Nobody", "WOW!!", "## a ## b", "Short."]
+    lines += [prose(seed, 3 + seed).replace(".", "." * (seed % 2)) for seed in range(30)]
+    texts = ["\n".join(chance.choices(lines, k=1 + n % 9)) for n in range(400)]
+    found = tuples(clean_lines(documents(spark, enumerate(texts))), "kept", "clean_text")
+    assert found == list(map(verdict, texts)) and {kept for kept, _ in found} == {True, False}
