@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelgauge.llm.columns import between, bind, whole_text
-from panelgauge.llm.joins import without_ids
+from panelgauge.llm.columns import between, bind, document_key, whole_text
+from panelgauge.llm.joins import without_keys
 from panelgauge.llm.positional_index import PositionalIndex, terms
 from panelgauge.runtime import materialize
 
@@ -22,7 +22,9 @@ def contamination(
     window whose words are all there, at most `slop` places off.
 
     Null and empty texts have no words, and long ones are searched whole. Repeated rows count once;
-    documents that share an id are taken for one. An item without an id is hit, but not listed.
+    documents that share an id are taken for one, and those without one are told apart by their
+    `doc_key`. An item without an id is hit, but not listed. No documents give no rows, and no items
+    contaminate nothing.
     """
     windows = materialize(_windows(benchmark, window_words))
     phrases = windows.select("phrase", "terms").distinct()
@@ -32,13 +34,13 @@ def contamination(
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = (
         matches.where(is_exact)
-        .select("doc_id", F.explode(covered).alias("position"))
-        .groupBy("doc_id")
+        .select("doc_key", F.explode(covered).alias("position"))
+        .groupBy("doc_key")
         .agg(F.count_distinct("position").alias("n_hit"))
     )
     items = (
         matches.join(windows.select("phrase", "item"), "phrase")
-        .groupBy("doc_id")
+        .groupBy("doc_key")
         .agg(
             F.collect_set(F.when(is_exact, F.col("item"))).alias("exact"),
             F.collect_set("item").alias("any"),
@@ -50,8 +52,8 @@ def contamination(
 
     return (
         index.lengths()
-        .join(hits, "doc_id", "left")
-        .join(items, "doc_id", "left")
+        .join(hits, "doc_key", "left")
+        .join(items, "doc_key", "left")
         .select(
             "doc_id",
             "n_words",
@@ -59,17 +61,15 @@ def contamination(
             listed(F.col("exact")).alias("items"),
             F.isnotnull("n_hit").alias("contaminated"),
             listed(F.array_except("any", "exact")).alias("near_items"),
+            "doc_key",
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """The documents that a `contamination` report doesn't mark, with all their columns.
-
-    Rows without an id are in no index, so they stay.
-    """
-    marked = report.where("contaminated").select(F.col("doc_id").cast(dict(docs.dtypes)["doc_id"]))
-    return without_ids(docs, materialize(marked))
+    """The rows, with or without an id, that a `contamination` report doesn't mark."""
+    marked = materialize(report.where("contaminated").select("doc_key"))
+    return without_keys(docs, document_key(), marked)
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:

@@ -65,12 +65,11 @@ def attach(rows: DataFrame, key: Column, extras: DataFrame, name: str) -> DataFr
     return joined.drop(theirs).union(listed.surely_not(rows, key).withColumn(name, F.lit(None)))
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` isn't among the `ids`, which are read twice."""
-    listed, name = KeyFilter(ids, "doc_id"), spare_name(docs, "_listed")
-    named = ids.select(F.col("doc_id").alias(name))
-    unlisted = listed.maybe(docs).join(named, F.col("doc_id") == F.col(name), "left_anti")
-    return listed.surely_not(docs).union(unlisted)
+def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose `key` isn't in the only column of `keys`, which are read twice."""
+    listed, name = KeyFilter(keys, *keys.columns), spare_name(rows, "_listed")
+    unlisted = listed.maybe(rows, key).join(keys.toDF(name), key == F.col(name), "left_anti")
+    return listed.surely_not(rows, key).union(unlisted)
 
 
 def _address(key: tuple) -> tuple[Column, Column, Column]:

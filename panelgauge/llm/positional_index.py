@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelgauge.llm.columns import whole_text
+from panelgauge.llm.columns import document_key, whole_text
 from panelgauge.llm.joins import KeyFilter
-from panelgauge.runtime import broadcast_if_small, materialize
+from panelgauge.runtime import broadcast_if_small, materialize, remove_at_exit, scratch_path, store
 
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
-POSTINGS_SCHEMA = "term BIGINT, doc_id BIGINT, position INT"
+POSTINGS_SCHEMA = "term BIGINT, doc_key BIGINT, has_id BOOLEAN, position INT"
 
 # Lists are matched by blocks of positions, so a word that fills a document can't multiply rows.
 BLOCK_BITS = 5
+LIST_KEY = ["doc_key", "term", "block"]
 MAX_BROADCAST_SLOTS = 1_000_000
 
 
@@ -34,51 +35,66 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str) -> PositionalIndex:
-        """Write the index of all documents with an id to a new folder.
+    def build(cls, docs: DataFrame, folder: str | None = None) -> PositionalIndex:
+        """Write the index of all rows to a new folder, by default one that lasts for this run.
 
         Each task inverts its own documents into one file, sorted by term. Nothing is shuffled, and
-        the list of even the commonest word is spread over all files.
+        the list of even the commonest word is spread over all files. A row's `doc_key` is its id,
+        or else a hash of its text.
         """
         words = F.array_append(terms(whole_text()), F.lit(None).cast("long"))
-        postings = docs.where(F.isnotnull("doc_id")).select(
-            F.col("doc_id").cast("long"), F.posexplode(words).alias("position", "term")
+        keyed = docs.select(document_key(), F.isnotnull("doc_id"), "text")
+        postings = keyed.toDF("doc_key", "has_id", "text").select(
+            "doc_key", "has_id", F.posexplode(words).alias("position", "term")
         )
-        postings.sortWithinPartitions("term").write.parquet(folder, compression="zstd")
-        return cls.open(docs.sparkSession, folder)
+        spark = docs.sparkSession
+        path = folder or scratch_path(spark, "postings")
+        postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
+        if not folder:
+            remove_at_exit(spark, path)
+        return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> PositionalIndex:
         return cls(spark.read.schema(POSTINGS_SCHEMA).parquet(folder))
 
     def lengths(self) -> DataFrame:
-        """`doc_id` and `n_words` of every document."""
+        """`doc_key`, `doc_id` and `n_words` of every document."""
         ends = self.postings.where(F.isnull("term"))
-        return ends.groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
+        doc_id = F.when(F.col("has_id"), F.col("doc_key")).alias("doc_id")
+        return ends.groupBy("doc_key", doc_id).agg(F.max("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of phrases, given as rows of a unique `phrase` id and its `terms`.
 
-        A phrase is laid over each occurrence of its rarest term. It matches if every other term
-        is within `slop` words of its place. The result has `phrase`, `doc_id`, `start`, `length`
-        and `displacement`: how far the farthest term is out of place, so 0 for the exact phrase.
+        A phrase is laid over each occurrence of its rarest term, the first of equally rare ones. It
+        matches if every other term is within `slop` words of its place. The result has `phrase`,
+        `doc_key`, `start`, `length` and `displacement`: how far the farthest term is out of place,
+        so 0 for the exact phrase.
         """
         slots = self._slots_by_rarity(phrases)
-        anchors = slots.where(F.col("rarity") == 1)
-        candidates = (
-            KeyFilter(anchors, "term")
-            .maybe(self.postings)
-            .join(anchors, "term")
-            .select("phrase", "doc_id", (F.col("position") - F.col("offset")).alias("start"))
-            .withColumn("displacement", F.lit(0))
-        )
-        # Few candidates outlive the second-rarest list, so little of the long lists is needed.
-        for first, last in ((F.lit(2), F.lit(2)), (F.lit(3), F.col("length"))):
+
+        def wave(first: Column, last: Column) -> DataFrame:
             bounds = F.least(first, "length"), F.least(last, "length")
-            wave = slots.where(F.col("rarity").between(*bounds))
-            wave = wave.withColumn("needed", bounds[1] - bounds[0] + 1)
-            candidates = self._intersect(materialize(candidates.drop("length")), wave, slop)
-        return candidates
+            chosen = slots.where(F.col("rarity").between(*bounds))
+            return chosen.withColumn("needed", bounds[1] - bounds[0] + 1)
+
+        rarest = KeyFilter(wave(F.lit(1), F.lit(2)), "term").maybe(self.postings)
+        rare_lists = _in_blocks(store(rarest.drop("has_id"), "rare-postings"))
+        laid = rare_lists.join(slots.where(F.col("rarity") == 1), "term").selectExpr(
+            "phrase", "doc_key", "position - offset AS start", "0 AS displacement"
+        )
+        # Phrases of common words are laid over the corpus many times. These rows are never stored,
+        # and only those that seem to find their second-rarest term are shuffled.
+        probes = _probes(laid, wave(F.lit(2), F.lit(2)), slop)
+        probes = KeyFilter(rare_lists, *LIST_KEY).maybe(probes)
+        candidates = materialize(_intersect(probes, rare_lists, slop).drop("length"))
+
+        # Few candidates are left, so little of the long lists is needed.
+        others = wave(F.lit(3), F.col("length"))
+        probes = _probes(candidates, others, slop)
+        lists = _in_blocks(KeyFilter(others, "term").maybe(self.postings))
+        return _intersect(probes, KeyFilter(probes, *LIST_KEY).maybe(lists), slop)
 
     def _slots_by_rarity(self, phrases: DataFrame) -> DataFrame:
         """Each term of each phrase at its `offset`, numbered from the rarest in the corpus."""
@@ -91,23 +107,29 @@ class PositionalIndex:
         )
         return broadcast_if_small(ranked, MAX_BROADCAST_SLOTS)
 
-    def _intersect(self, candidates: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
-        """Keep the candidates that have all `needed` slots of their phrase in place."""
-        expected = F.col("start") + F.col("offset")
-        blocks = F.sequence(*[F.shiftright(expected + step, BLOCK_BITS) for step in (-slop, slop)])
-        probes = candidates.join(slots, "phrase").withColumn("block", F.explode(blocks))
-        key, match = ["doc_id", "term", "block"], ["phrase", "doc_id", "start", "length", "needed"]
-
-        lists = KeyFilter(slots, "term").maybe(self.postings)
-        lists = lists.withColumn("block", F.shiftright("position", BLOCK_BITS))
-        distance = F.abs(F.col("position") - expected)
-        return (
-            probes.join(KeyFilter(probes, *key).maybe(lists), key)
-            .where(distance <= slop)
-            .groupBy(*match, "offset")
-            .agg(F.min(F.greatest(distance, "displacement")).alias("displacement"))
-            .groupBy(*match)
-            .agg(F.count("*").alias("found"), F.max("displacement").alias("displacement"))
-            .where(F.col("found") == F.col("needed"))
-            .drop("found", "needed")
-        )
+
+def _in_blocks(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("block", F.shiftright("position", BLOCK_BITS))
+
+
+def _probes(candidates: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
+    """For each candidate and slot of its phrase, the blocks in which the slot's term may lie."""
+    expected = F.col("start") + F.col("offset")
+    blocks = F.sequence(*[F.shiftright(expected + step, BLOCK_BITS) for step in (-slop, slop)])
+    return candidates.join(slots, "phrase").withColumn("block", F.explode(blocks))
+
+
+def _intersect(probes: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
+    """The candidates that have all `needed` slots of their phrase in place."""
+    match = ["phrase", "doc_key", "start", "length", "needed"]
+    distance = F.abs(F.col("position") - F.col("start") - F.col("offset"))
+    return (
+        probes.join(lists, LIST_KEY)
+        .where(distance <= slop)
+        .groupBy(*match, "offset")
+        .agg(F.min(F.greatest(distance, "displacement")).alias("displacement"))
+        .groupBy(*match)
+        .agg(F.count("*").alias("found"), F.max("displacement").alias("displacement"))
+        .where(F.col("found") == F.col("needed"))
+        .drop("found", "needed")
+    )

@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelgauge.llm import positional_index
 from panelgauge.llm.decontamination import contamination, drop_contaminated
 from panelgauge.llm.positional_index import PositionalIndex, terms
 from panelgauge.llm.tables import BENCHMARK
@@ -28,14 +30,16 @@ def test_hits_equal_brute_force(spark, tmp_path):
     items = [(1, QUESTION), (1, QUESTION), (10, QUESTION[30:]), (2, "École İstanbul"), (3, None)]
     items += [(4, "?"), (None, "ONE"), (5, "word " * 12), *((n, babble(14)) for n in range(20, 26))]
     rows = list(enumerate(texts))
-    docs = documents(spark, [*rows, rows[8], (None, QUESTION)], term="mine", _listed="mine")
+    rows += [(None, QUESTION), (None, prose(3, 30)), (None, None)]
+    docs = documents(spark, [*rows, rows[8]], term="mine", doc_key="mine", _listed="mine")
     index = PositionalIndex.build(docs, str(tmp_path / "index"))
     report = contamination(index, literal_frame(spark, items, BENCHMARK.ddl))
     expected = brute_force.contamination(rows, items)
-    assert sorted(tuples(report, "doc_id", "n_words", "n_hit", "items")) == expected
+    assert_same_rows(report.select("doc_id", "n_words", "n_hit", "items"), expected)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(report))
 
-    clean = [(doc_id, "mine") for doc_id, _, hit, _ in expected if not hit] + [(None, "mine")]
+    clean = [(doc_id, "mine") for doc_id, _, hit, _ in expected if not hit]
+    assert clean.count((None, "mine")) == 2
     assert_same_rows(drop_contaminated(docs, report).select("doc_id", "_listed"), clean)
 
 
@@ -44,12 +48,38 @@ def test_proximity_matches_tell_how_far_their_words_are_out_of_place(spark, tmp_
     PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path / "index"))
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
     phrases = spark.range(1).select("id", terms(F.lit("Red fox runs"))).toDF("phrase", "terms")
-    found = index.search(phrases, slop=2).select("doc_id", "start", "length", "displacement")
+    found = index.search(phrases, slop=2).select("doc_key", "start", "length", "displacement")
     assert_same_rows(found, [(0, 1, 3, 0), (1, 0, 3, 1), (2, 1, 3, 2)])
 
 
+def test_phrases_of_common_words_match_as_by_brute_force_and_store_little(spark, monkeypatch):
+    chance, vocabulary = random.Random(1), [f"w{n}" for n in range(60)]
+    texts = [chance.choices(vocabulary, k=100) for _ in range(60)]
+    wanted = [chance.sample(vocabulary, 4) for _ in range(500)]
+    counts, expected, laid = Counter(word for text in texts for word in text), [], 0
+    for number, phrase in enumerate(wanted):
+        anchor = min(range(4), key=lambda offset: counts[phrase[offset]])
+        for key, text in enumerate(texts):
+            for start in (at - anchor for at, word in enumerate(text) if word == phrase[anchor]):
+                near = [(at - start, text[at]) for at in range(100)[max(start - 2, 0) : start + 6]]
+                worst = max(
+                    min((abs(at - offset) for at, word in near if word == term), default=3)
+                    for offset, term in enumerate(phrase)
+                )
+                expected += [(number, key, start, 4, worst)] * (worst <= 2)
+                laid += 1
+
+    stored, keep = [], positional_index.materialize
+    monkeypatch.setattr(positional_index, "materialize", lambda r: stored.append(r) or keep(r))
+    index = PositionalIndex.build(documents(spark, enumerate(map(" ".join, texts))))
+    phrases = documents(spark, enumerate(map(" ".join, wanted)))
+    phrases = phrases.select("doc_id", terms(F.col("text"))).toDF("phrase", "terms")
+    assert_same_rows(index.search(phrases, slop=2), expected)
+    assert expected and sum(rows.count() for rows in stored) < index.postings.count() < laid / 5
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, QUESTION)]), ([(1, QUESTION)], [])])
 def test_an_empty_side_contaminates_nothing(spark, tmp_path, rows, items):
     index = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"))
     report = contamination(index, literal_frame(spark, items, BENCHMARK.ddl))
-    assert tuples(report) == [(1, 25, 0, [], False, [])] * len(rows)
+    assert tuples(report) == [(1, 25, 0, [], False, [], 1)] * len(rows)
