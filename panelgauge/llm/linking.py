@@ -4,8 +4,9 @@
 2. In each MinHash bucket, every node is paired with one hub only. These stars have fewer edges
    than the buckets have members. Edges are confirmed on the full sets and joined into components.
 3. Two leaves can be similar although neither is to the hub. So in the stars that still span
-   several components, leaves that provably match nothing are set aside, and the strays that remain
-   are compared with the other leaves in tiles of bounded size, which return only new links.
+   several components, leaves that provably match nothing are set aside. Stars that overlap, as do
+   those of pages from one template, are pooled, so their leaves meet once and not once per band.
+   A pool's strays are compared with its other leaves in bounded tiles, which return only new links.
 
 The groups are therefore exactly those that testing all pairs in all buckets would give.
 """
@@ -30,6 +31,8 @@ from panelgauge.llm.shingles import ShingleSets, Shingling
 from panelgauge.runtime import materialize, store
 
 TILE_SHINGLES = 1 << 18
+# Leaves that would fit one tile are still dealt out: about so many to a block, and up to so many.
+STRAY_BLOCKS, MAIN_BLOCKS = (64, 8), (16, 32)
 SKETCH_SLICE_BYTES = 512 << 10
 
 
@@ -134,7 +137,8 @@ class Linker:
         leaves = _with_component(stars.select("hub", "node", "size"), labels)
         leaves = materialize(_in_split_stars(leaves))
         hopeful = materialize(self._without_loners(leaves, sets))
-        tiles = _tiles(_in_split_stars(hopeful), self.tile_shingles).join(sets, "node")
+        pools = materialize(_pooled(hopeful))
+        tiles = _tiles(_in_split_stars(pools), self.tile_shingles).join(sets, "node")
         return tiles.groupBy("hub", "tile").applyInArrow(compare, "one BIGINT, other BIGINT")
 
     def _without_loners(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,21 +160,25 @@ class Linker:
         return hopeful.select("hub", "node", "size", "component")
 
     def _compare_tile(self, tile: pa.Table) -> pa.Table:
-        """Compare a tile's strays with its leaves. There are fewer links than leaves."""
+        """Compare each probe with the later leaves that answer. Links are fewer than leaves."""
+        tile = tile.sort_by([("probes", "descending")])
         shingles, offsets = flat_lists(tile["shingles"].combine_chunks())
         codes, sizes = shingles.dictionary_encode().indices.to_numpy(), np.diff(offsets)
         component = tile["component"].to_numpy().copy()
         marked, links = np.zeros(len(codes), bool), []
+        silent = np.count_nonzero(~tile["answers"].to_numpy())
         for stray in np.flatnonzero(tile["probes"].to_numpy()):
-            apart = component != component[stray]
+            later = slice(max(stray + 1, silent), None)
+            starts = offsets[:-1][later]
+            apart = component[later] != component[stray]
             if not apart.any():
                 break
-            own = codes[offsets[stray] : offsets[stray + 1]]
+            own, theirs = codes[offsets[stray] : offsets[stray + 1]], codes[starts[0] :]
             marked[own] = True
-            shared = np.add.reduceat(marked.take(codes), offsets[:-1], dtype=np.int64)
+            shared = np.add.reduceat(marked.take(theirs), starts - starts[0], dtype=np.int64)
             marked[own] = False
-            linked = apart & self.reaches_threshold(shared, sizes + sizes[stray])
-            others = np.unique(component[linked])
+            linked = apart & self.reaches_threshold(shared, sizes[later] + sizes[stray])
+            others = np.unique(component[later][linked])
             links += [(component[stray], other) for other in others]
             component[np.isin(component, others)] = component[stray]
         one, other = np.array(links, np.int64).reshape(-1, 2).T
@@ -202,34 +210,55 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_split_stars(leaves: DataFrame) -> DataFrame:
-    """The leaves of stars that span several components; strays are outside the `main` one."""
+def _split_stars(leaves: DataFrame) -> DataFrame:
+    """The stars that span several components. Strays are the leaves outside the `main` one."""
     parts = leaves.groupBy("hub", "component").agg(
-        F.sum("size").alias("weight"), F.min("size").alias("smallest")
+        F.sum("size").alias("weight"), F.count("*").alias("count"), F.min("size").alias("smallest")
     )
+    main = F.max(F.struct("weight", "component", "count"))
     stars = parts.groupBy("hub").agg(
-        F.max(F.struct("weight", "component")).getField("component").alias("main"),
+        main.alias("main"),
         F.min("smallest").alias("smallest"),
-        F.sum("weight").alias("weight"),
-        (F.sum("weight") - F.max("weight")).alias("stray_weight"),
+        *[(F.sum(name) - main[name]).alias(f"stray_{name}") for name in ("weight", "count")],
     )
-    return join_totals(leaves, stars.where(F.col("stray_weight") > 0), "hub")
+    return stars.where(F.col("stray_count") > 0)
+
+
+def _in_split_stars(leaves: DataFrame) -> DataFrame:
+    return join_totals(leaves, _split_stars(leaves), "hub")
+
+
+def _pooled(leaves: DataFrame) -> DataFrame:
+    """Make one star of those that are connected by shared leaves, unless that has more pairs."""
+    pools = connected_components(leaves.select("hub", "node")).toDF("hub", "pool")
+    placed = materialize(leaves.join(pools, "hub"))
+    by_star = placed.groupBy("pool", "hub").count().selectExpr("pool", "pow(count, 2)", "0")
+    by_leaf = placed.select("pool", "node").distinct().selectExpr("pool", "0D", "1")
+    is_dense = (F.pow(F.sum("nodes"), 2) <= F.sum("pairs")).alias("is_dense")
+    verdicts = by_star.union(by_leaf).toDF("pool", "pairs", "nodes").groupBy("pool").agg(is_dense)
+    hub = F.when(F.col("is_dense"), F.col("pool")).otherwise(F.col("hub")).alias("hub")
+    return join_totals(placed, verdicts, "pool").select(hub, "node", "size", "component").distinct()
 
 
 def _tiles(leaves: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal each star onto a grid, so that a stray meets every leaf in exactly one tile."""
-    rows, columns = (F.ceil(F.col(name) / tile_shingles) for name in ("stray_weight", "weight"))
-    own_row, own_column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.hash("node"), columns)
-    is_stray = F.col("component") != F.col("main")
-
-    def tiles(first: Column, count: Column, step: Column) -> Column:
-        return F.sequence(first, first + (count - 1) * step, step)
-
-    down, across = tiles(own_column, rows, columns), tiles(own_row * columns, columns, F.lit(1))
-    visited = F.when(is_stray, F.array_union(down, across)).otherwise(down)
-    probes = is_stray & (F.floor(F.col("tile") / columns) == own_row)
-    placed = leaves.withColumn("tile", F.explode(visited))
-    return placed.select("hub", "tile", "node", "component", probes.alias("probes"))
+    """Deal each star into blocks, the strays' first, and pair each of those with all from it on.
+
+    So a stray meets every other leaf once, and two leaves of the main component never meet.
+    """
+
+    def blocks(weight: str, count: str, size: int, most: int) -> Column:
+        for_balance = F.least(F.ceil(F.col(count) / size), F.lit(most))
+        return F.greatest(F.ceil(F.col(weight) / tile_shingles), for_balance)
+
+    strays = blocks("stray_weight", "stray_count", *STRAY_BLOCKS)
+    mains = blocks("main.weight", "main.count", *MAIN_BLOCKS)
+    is_stray, lot = F.col("component") != F.col("main.component"), F.xxhash64("node")
+    own = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains))
+    partners = F.sequence(F.lit(0), strays + F.when(is_stray, mains).otherwise(0) - 1)
+    placed = leaves.select("*", own.alias("own"), F.explode(partners).alias("other"))
+    tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
+    sides = F.expr("own <= other AS probes"), F.expr("own >= other AS answers")
+    return placed.select("hub", tile.alias("tile"), "node", "component", *sides)
 
 
 def _first_keys(nodes: DataFrame, labels: DataFrame, merges: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelgauge.llm.columns import whole_text
+from panelgauge.llm.columns import document_key, spare_name, whole_text
 from panelgauge.llm.joins import KeyFilter
 from panelgauge.llm.linking import Linker
 from panelgauge.llm.minhash import Banding, OnePermutation
@@ -13,52 +13,56 @@ from panelgauge.llm.shingles import Shingling
 from panelgauge.runtime import materialize
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    *,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.99999,
-    max_bins: int = 384,
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` for each row; other columns are ignored.
 
-    Documents are linked if the Jaccard similarity of their full sets of 64-bit shingle hashes
-    reaches `threshold`. The component is the lowest id reachable, and that document is kept. A pair
-    right at the threshold becomes a candidate with the chance `recall`.
+    Documents are linked if the Jaccard similarity of their full sets of 64-bit hashes of
+    `shingle_words` words (5) reaches `threshold` (0.8). The component is the lowest id reachable,
+    and that document is kept. A pair right at the threshold becomes a candidate with the chance
+    `recall`, by at most `max_bins` hashes.
 
     A null or empty text has no shingles and stays alone. Long texts are shingled whole. Repeated
-    rows get equal results. A row without an id joins the group of an exact copy that has one, and
-    is otherwise kept, with a null component.
+    rows get equal results, and no rows give none. Rows without an id are linked like all others and
+    come last; of a group of only such rows one text is kept, and its component is null.
     """
-    banding = Banding.tuned(threshold, recall, max_bins)
-    linker = Linker(Shingling(shingle_words), OnePermutation(banding.hashes), banding, threshold)
-    units = docs.select(F.col("doc_id").alias("key"), whole_text().alias("text"))
-    return linker.groups(units).select(
-        F.col("key").alias("doc_id"),
+
+    def doc_id(key: Column) -> Column:
+        return F.when(~key.anonymous, key.number)
+
+    return _groups(docs, **options).select(
+        doc_id(F.col("key")).alias("doc_id"),
         F.col("size").alias("n_shingles"),
-        F.col("first").alias("component_id"),
-        F.col("key").eqNullSafe(F.col("first")).alias("kept"),
+        doc_id(F.col("first")).alias("component_id"),
+        (F.col("key") == F.col("first")).alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The kept document of each of the `near_duplicate_groups`, with all its columns.
 
-    One of repeated rows stays, and so do all rows without an id, which can't be told apart. Only
-    the documents that may have to go are shuffled.
+    One of repeated rows stays. Only the documents that may have to go are shuffled.
     """
-    verdicts = (
-        near_duplicate_groups(docs.where(F.isnotnull("doc_id")), **options)
-        .groupBy("doc_id")
-        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    )
-    doubtful = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-    listed, named = KeyFilter(doubtful, "doc_id"), docs.where(F.isnotnull("doc_id"))
-    dropped = doubtful.where(~F.col("kept")).select("doc_id")
-    survivors = listed.maybe(named).join(dropped, "doc_id", "left_anti")
-    return (
-        listed.surely_not(named)
-        .unionByName(survivors.dropDuplicates(["doc_id", "text"]))
-        .unionByName(docs.where(F.isnull("doc_id")))
-    )
+    verdicts = _groups(docs, **options).groupBy("key")
+    counted = verdicts.agg(F.expr("bool_or(key = first) AS kept"), F.count("*").alias("rows"))
+    doubtful = materialize(counted.where(~F.col("kept") | (F.col("rows") > 1)))
+    listed, key, name = KeyFilter(doubtful, "key"), _key(), spare_name(docs, "_dropped")
+    dropped = doubtful.where(~F.col("kept")).select(F.col("key").alias(name))
+    survivors = listed.maybe(docs, key).join(dropped, key == F.col(name), "left_anti")
+    return listed.surely_not(docs, key).unionByName(survivors.dropDuplicates(["doc_id", "text"]))
+
+
+def _key() -> Column:
+    return F.struct(F.isnull("doc_id").alias("anonymous"), document_key().alias("number"))
+
+
+def _groups(
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.99999,
+    max_bins: int = 384,
+) -> DataFrame:
+    banding = Banding.tuned(threshold, recall, max_bins)
+    linker = Linker(Shingling(shingle_words), OnePermutation(banding.hashes), banding, threshold)
+    return linker.groups(docs.select(_key().alias("key"), whole_text().alias("text")))

@@ -49,9 +49,11 @@ def remove_repeated_passages(
     at a Jaccard similarity of `threshold`. Any other run of that many words that occurred before,
     apart from spacing and the case of A to Z, is cut whole, and a shorter one never is. Earlier
     means a lower `doc_id`, null first, or an earlier place in the same text. The text with the
-    first copy keeps it, and also `has_repeats`.
+    first copy keeps it, and also `has_repeats`. `removed_paragraphs` are the ranges that went as
+    similar paragraphs; the rest of `removed` went as repeated runs.
 
-    A null text is empty. Repeated rows count as one document, and long texts are searched whole.
+    A null text is empty. Repeated rows count as one document, long texts are searched whole, and
+    no rows give none.
     """
     document = F.struct("doc_id", F.hash("text").alias("version"))
     texts = docs.select(document.alias("document"), whole_text().alias("text"))
@@ -60,16 +62,18 @@ def remove_repeated_passages(
     linker = Linker(shingling, ManyPermutations(banding.hashes), banding, threshold)
 
     paragraphs = linker.groups(_paragraphs(texts, min_words)).select("key", "first")
-    copies = paragraphs.union(_repeated_runs(texts, min_words)).where("key != first")
+    runs = _repeated_runs(texts, min_words).withColumn("is_paragraph", F.lit(False))
+    copies = paragraphs.withColumn("is_paragraph", F.lit(True)).union(runs).where("key != first")
     name = spare_name(docs, "_removed")
     marked = attach(docs, document, materialize(_ranges_by_document(copies)), name)
 
-    removed = F.coalesce(F.col(name), F.array())
+    removed = F.coalesce(F.col(name).removed, F.array())
     return add_fields(
         marked,
         F.struct(
             F.isnotnull(name).alias("has_repeats"),
             removed.alias("removed"),
+            F.coalesce(F.col(name).paragraphs, F.array()).alias("removed_paragraphs"),
             F.array_join(gaps_between(whole_text(), removed), "").alias("clean_text"),
         ),
     ).drop(name)
@@ -185,9 +189,13 @@ def _ranges_by_document(copies: DataFrame) -> DataFrame:
         F.struct("key.document", loss.alias("range")),
         F.struct("first.document", F.lit(None).alias("range")),
     )
-    listed = copies.select(F.inline(both)).groupBy("document")
-    found = listed.agg(F.sort_array(F.collect_set("range")).alias("ranges"))
-    return found.select("document", _merged(F.col("ranges")))
+    listed = copies.select("is_paragraph", F.inline(both)).groupBy("document")
+    found = listed.agg(
+        F.sort_array(F.collect_set("range")).alias("ranges"),
+        F.sort_array(F.collect_set(F.expr("if(is_paragraph, range, NULL)"))).alias("paragraphs"),
+    )
+    removed = _merged(F.col("ranges")).alias("removed")
+    return found.select("document", F.struct(removed, "paragraphs"))
 
 
 def _merged(ordered: Column) -> Column:

@@ -1,15 +1,18 @@
 """Near-duplicate groups against all pairs, and the parts that they are built from."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelgauge.llm import linking
 from panelgauge.llm.components import connected_components
 from panelgauge.llm.linking import Linker
 from panelgauge.llm.minhash import Banding, ManyPermutations, OnePermutation
-from panelgauge.llm.near_duplicates import near_duplicate_groups
+from panelgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from panelgauge.llm.shingles import Shingling
 from panelgauge.runtime import literal_frame
 from tests.llm import brute_force
@@ -45,6 +48,41 @@ def test_one_bucket_of_everything_still_loses_no_link(spark):
     assert_same_rows(found, [row[:3] for row in brute_force.near_duplicates(rows, 4)])
 
 
+def test_pages_from_one_template_lose_no_link_and_meet_once_at_most(spark, monkeypatch):
+    chance, template = random.Random(1), prose(1, 300).split()
+
+    def page() -> str:
+        slots = {place: f"value{chance.randrange(10)}" for place in range(10, 300, 20)}
+        return " ".join(slots.get(place, word) for place, word in enumerate(template))
+
+    def recorded(*arguments, deal=linking._tiles):
+        dealt.extend(tuples(deal(*arguments), "hub", "tile", "node", "probes", "answers"))
+        return deal(*arguments)
+
+    dealt = []
+    monkeypatch.setattr(linking, "_tiles", recorded)
+    rows = [(number, page()) for number in range(600)]
+    found = near_duplicate_groups(documents(spark, rows), shingle_words=4)
+    assert_same_rows(found, brute_force.near_duplicates(rows, 4))
+
+    tiles = defaultdict(list)
+    for hub, tile, *leaf in sorted(dealt):
+        tiles[hub, tile].append(leaf)
+    pairs = (zip(*pair) for members in tiles.values() for pair in combinations(members, 2))
+    met = Counter(nodes for nodes, probes, answers in pairs if any(probes) and any(answers))
+    assert set(met.values()) == {1}
+    assert max(map(len, tiles.values())) < len(rows) / 3
+
+
+def test_rows_without_an_id_are_deduplicated_like_all_others(spark):
+    first, second = prose(1, 100), prose(2, 100)
+    rows = [(2**63 - 1, first), (None, edited(first, 50)), (None, prose(3, 100))]
+    rows += [(None, second), (None, second), (None, edited(second, 50))]
+    kept = drop_near_duplicates(documents(spark, rows, _dropped="mine"))
+    beginnings = kept.selectExpr("doc_id", "left(text, 20) AS beginning")
+    assert_same_rows(beginnings, [(key, text[:20]) for key, text in (rows[0], *rows[2:4])])
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

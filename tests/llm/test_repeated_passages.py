@@ -66,5 +66,16 @@ def test_exactly_the_runs_of_full_length_are_cut(spark):
     assert expected[:11] == texts[:11] and expected[11] == f"😀 {prose(111, 70)}  {prose(211, 70)}"
 
 
+def test_similar_paragraphs_go_as_by_comparing_all_pairs(spark):
+    chance, bases = random.Random(1), [prose(seed, 120) for seed in range(4)]
+    lines = [edited(bases[n % 4], *chance.sample(range(0, 120, 9), n % 7)) for n in range(80)]
+    rows = [(number, f"Heading.\n{line}") for number, line in enumerate(lines)]
+    found = remove_repeated_passages(documents(spark, rows))
+    assert sorted(tuples(found, "doc_id", "removed_paragraphs")) == [
+        (number, [] if kept else [{"start": 9, "end": 9 + len(lines[number])}])
+        for number, *_, kept in brute_force.near_duplicates(list(enumerate(lines)), 5)
+    ]
+
+
 def test_no_documents_stay_none(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
