@@ -4,7 +4,7 @@ The protected entities are the addresses and numbers that fixed patterns find. M
 enough if a name or a rare word beside it gives it away. An entity `c` carries the information
 `-log p(c)`, and a term `t` reveals `log(p(c, t) / (p(c) p(t)))` of it, where the probabilities are
 shares of the corpus's distinct texts. A term that reveals too large a part of any entity is
-generalised, or removed if its generalisation still does.
+replaced, in every text, by the most specific of its broader terms that doesn't, or else removed.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelgauge.llm.columns import add_fields, bind, once, running, spare_name, whole_text
+from panelgauge.llm.columns import add_fields, between, bind, once, running, spare_name, whole_text
 from panelgauge.llm.joins import KeyFilter, attach, join_sparse
 from panelgauge.llm.spans import Pattern, find_spans, gaps_between, placeholder, rewrite, span
 from panelgauge.runtime import materialize, store
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+GAP_AND_TERM = r"\G[^\p{L}\p{M}\p{N}]*+" + TERM
+STEM_LENGTHS = (7, 5, 3)
 DIGITS = tuple("0123456789")
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -63,9 +65,10 @@ PERSONAL_PATTERNS = (
 )
 
 
-def first_letters(term: Column) -> Column:
-    """The generalisation that needs no taxonomy: `smithson` becomes `smi*`."""
-    return F.when(F.length(term) > 4, F.concat(F.substring(term, 1, 3), F.lit("*")))
+def stems(term: Column) -> Column:
+    """The hierarchy that needs no taxonomy: `smithson` lies below `smith*` and `smi*`."""
+    starred = (F.concat(F.substring(term, 1, length), F.lit("*")) for length in STEM_LENGTHS)
+    return F.array(*[F.when(F.length(term) > n + 1, s) for n, s in zip(STEM_LENGTHS, starred)])
 
 
 @dataclass(frozen=True)
@@ -77,16 +80,15 @@ class Policy:
     hold the entity only as often as any text does.
 
     A term and an entity occur together if one text holds both, however far apart.
-    `generalise` maps a lower-case term to a broader one, or to null. Terms are only changed in
-    texts that hold personal data, unless `everywhere` is set.
+    `generalise` maps a lower-case term to an array of ever broader ones, such as its path in a
+    taxonomy. Each is counted wherever any term below it occurs.
     """
 
     patterns: tuple[Pattern, ...] = PERSONAL_PATTERNS
     max_disclosure: float = 0.8
     smooth_below: int = 3
     discount: float = 0.5
-    generalise: Callable[[Column], Column] = first_letters
-    everywhere: bool = False
+    generalise: Callable[[Column], Column] = stems
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -94,12 +96,13 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Each `term` comes with its highest `disclosure`, from 0 to 1, and its `replacement`, which is
     null if it must be removed. Equal texts count once, and null ones not at all. An entity that is
-    in every text carries no information. The result doesn't name the entities.
+    in every text carries no information. The result doesn't name the entities, and no texts give
+    no terms.
     """
     texts, total = _distinct_texts(docs)
     found = texts.select("text", once(find_spans(F.col("text"), policy.patterns)).alias("spans"))
     holders = store(_contents(found.where(F.size("spans") > 0), policy), "holders")
-    pairs = store(_co_occurrences(holders).distinct(), "co-occurrences")
+    pairs = store(_co_occurrences(holders), "co-occurrences")
     present = _contents(found, policy).select(F.explode_outer("terms").alias("term"))
     counts = KeyFilter(pairs, "term").maybe(present).groupBy("term").count()
 
@@ -113,10 +116,14 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.max(F.try_divide(revealed_bits, entity_bits)).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
-    broader, unsafe = policy.generalise(F.col("term")), risky.select(F.col("term").alias("unsafe"))
-    return risky.join(unsafe, broader == F.col("unsafe"), "left").select(
-        "term", "disclosure", F.when(F.isnull("unsafe"), broader).alias("replacement")
+    levels = F.posexplode(F.array_compact(policy.generalise(F.col("term"))))
+    safest = (
+        risky.select("term", levels.alias("level", "broader"))
+        .join(risky.select(F.col("term").alias("broader")), "broader", "left_anti")
+        .groupBy("term")
+        .agg(F.min_by("broader", "level").alias("replacement"))
     )
+    return materialize(risky.join(safest, "term", "left"))
 
 
 def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -125,10 +132,10 @@ def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> Da
     An entity or a removed term becomes its kind in brackets, such as `[EMAIL]`. The span of a
     generalised term has the replacement as its value. Entities of different kinds may overlap, but
     terms lie outside them. A null text is empty and has no spans. Texts are searched whole, and
-    equal ones get equal results. Only texts with a disclosing term are shuffled.
+    equal ones get equal results. No rows give none. Only texts with a disclosing term are shuffled.
     """
     key, name = F.struct(F.xxhash64("text"), F.crc32("text")), spare_name(docs, "_terms")
-    marked = attach(docs, key, materialize(_term_spans(docs, key, terms, policy)), name)
+    marked = attach(docs, key, store(_term_hits(docs, key, terms, policy), "term-hits"), name)
 
     def replacement(found: Column) -> Column:
         return F.when(found.kind == GENERALISED, found.value).otherwise(placeholder(found))
@@ -137,12 +144,35 @@ def sanitise(docs: DataFrame, terms: DataFrame, policy: Policy = Policy()) -> Da
         sanitised = rewrite(whole_text(), spans, replacement)
         return F.struct(spans.alias("spans"), sanitised.alias("sanitised"))
 
-    spans = F.concat(find_spans(whole_text(), policy.patterns), F.coalesce(name, F.array()))
-    return add_fields(marked, bind(F.sort_array(spans), report)).drop(name)
+    # One step after the other, as Spark's analyser gives up on lambdas that are nested too deeply.
+    entities, outside, spans = (spare_name(marked, step) for step in ("_found", "_rest", "_spans"))
+    found = _term_spans(F.col(outside), F.col(name), len(policy.patterns))
+    steps = {
+        entities: find_spans(whole_text(), policy.patterns),
+        outside: F.when(F.isnotnull(name), _blanked(whole_text(), F.col(entities))),
+        spans: F.sort_array(F.concat(entities, F.when(F.isnull(name), F.array()).otherwise(found))),
+    }
+    for step, value in steps.items():
+        marked = marked.withColumn(step, once(value))
+    return add_fields(marked, report(F.col(spans))).drop(name, *steps)
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    return F.regexp_extract_all(text, F.lit(TERM), 0)
+
+
+def _blanked(text: Column, entities: Column) -> Column:
+    """The text with spaces over its entities, so that everything else keeps its place."""
+
+    def join(reached: Column) -> Column:
+        def gap_and_blank(gap: Column, index: Column) -> Column:
+            start = F.greatest(F.get(entities, index).start, F.get(reached, index - 1))
+            return F.concat_ws("", gap, F.repeat(F.lit(" "), F.get(reached, index) - start))
+
+        return F.array_join(F.transform(gaps_between(text, entities), gap_and_blank), "")
+
+    blanked = bind(running(entities.end, F.greatest), join)
+    return F.when(F.size(entities) > 0, blanked).otherwise(text)
 
 
 def _with_broader(terms: Column, policy: Policy) -> Column:
@@ -150,7 +180,7 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
 
     def extend(distinct: Column) -> Column:
         broader = F.transform(distinct, lambda term: policy.generalise(term))
-        return F.array_union(distinct, F.array_compact(broader))
+        return F.array_compact(F.array_union(distinct, F.flatten(F.array_compact(broader))))
 
     return bind(F.array_distinct(terms), extend)
 
@@ -174,54 +204,74 @@ def _contents(found: DataFrame, policy: Policy) -> DataFrame:
     return found.select(
         F.xxhash64("text").alias("code"),
         F.array_distinct(F.transform("spans", entity)).alias("entities"),
-        _with_broader(_terms(outside), policy).alias("terms"),
+        _with_broader(_terms(F.lower(outside)), policy).alias("terms"),
     )
 
 
 def _co_occurrences(contents: DataFrame) -> DataFrame:
-    """In how many texts each entity occurs, and in how many `together` with each term.
+    """For each term and number of `entity_texts`, the most texts it is in `together` with one.
 
-    Entities in just the same texts have the same counts, so one stands for all of them. A long
-    list of addresses then costs its terms once, and not once for each address.
+    A directory page must not cost its addresses times its words. That a term shares one text with
+    an entity follows from the distinct counts of that text's entities. A term that shares more also
+    meets the entity outside the entity's largest text, so that one is only looked up.
     """
-    entity = F.explode("entities").alias("entity")
+    entity, size = F.explode("entities").alias("entity"), F.size("terms").alias("size")
+    mentions, terms = contents.select("code", size, entity), contents.select("code", "terms")
+    # Entities in just the same texts have the same counts, so one stands for all of them.
     entities = materialize(
-        contents.select("code", entity)
-        .groupBy("entity")
-        .agg(F.count("*").alias("entity_texts"), F.bit_xor("code").alias("which_texts"))
-        .groupBy("entity_texts", "which_texts")
+        mentions.groupBy("entity")
+        .agg(
+            F.count("*").alias("entity_texts"),
+            F.bit_xor("code").alias("which_texts"),
+            F.max(F.struct("size", "code")).code.alias("largest"),
+        )
+        .groupBy("entity_texts", "which_texts", "largest")
         .agg(F.min("entity").alias("entity"))
-        .drop("which_texts")
     )
-    return (
-        join_sparse(contents.select("terms", entity), entities, "entity")
-        .select("entity", "entity_texts", F.explode("terms").alias("term"))
-        .groupBy("entity", "entity_texts", "term")
-        .agg(F.count("*").alias("together"))
-        .drop("entity")
+    counted, term = materialize(mentions.join(entities, "entity")), F.explode("terms").alias("term")
+    at_least_once = counted.select("code", "entity_texts").distinct().join(terms, "code")
+    recurring = counted.where(F.col("code") != F.col("largest"))
+    largest = terms.toDF("largest", "terms").join(recurring, "largest", "left_semi")
+    more_often = (
+        recurring.join(terms, "code")
+        .select("entity", "entity_texts", "largest", term)
+        .groupBy("entity", "entity_texts", "largest", "term")
+        .count()
+        .join(largest.select("largest", term, F.lit(1).alias("there")), ["largest", "term"], "left")
+        .selectExpr("term", "entity_texts", "count + coalesce(there, 0) AS together")
     )
+    pairs = more_often.union(at_least_once.select(term, "entity_texts", F.lit(1)))
+    return pairs.groupBy("term", "entity_texts").agg(F.max("together").alias("together"))
 
 
-def _term_spans(docs: DataFrame, key: Column, terms: DataFrame, policy: Policy) -> DataFrame:
-    """For each text that has any, the spans of the disclosing terms between its entities."""
-    entities = F.col("entities")
-    found = docs.select(
-        key.alias("key"),
-        whole_text().alias("text"),
-        once(find_spans(whole_text(), policy.patterns)).alias("entities"),
-    )
-    if not policy.everywhere:
-        found = found.where(F.size(entities) > 0)
-    ends = F.array_prepend(F.transform(entities, lambda entity: entity.end), 0)
-    gaps = F.arrays_zip(
-        running(ends, F.greatest).alias("shift"), gaps_between(F.col("text"), entities).alias("gap")
-    )
+def _term_hits(docs: DataFrame, key: Column, terms: DataFrame, policy: Policy) -> DataFrame:
+    """For each text that has any, the disclosing terms outside its entities, by their `place`."""
+    entities = once(find_spans(whole_text(), policy.patterns)).alias("entities")
+    outside = once(_blanked(whole_text(), F.col("entities"))).alias("outside")
     words = (
-        found.select("key", F.inline(gaps))
-        .select("key", "shift", F.inline(Pattern("term", TERM).find(F.col("gap"), 0)))
-        .withColumn("term", F.lower("value"))
+        docs.select(key.alias("key"), "text", entities)
+        .select("key", outside)
+        .select("key", F.posexplode(_terms(F.col("outside"))).alias("place", "word"))
+        .withColumn("term", F.lower("word"))
     )
-    kind = F.when(F.isnull("replacement"), REMOVED).otherwise(GENERALISED)
-    start, end = F.col("start") + F.col("shift"), F.col("end") + F.col("shift")
-    edit = span(start, end, kind, len(policy.patterns), F.coalesce("replacement", "value"))
-    return join_sparse(words, terms, "term").groupBy("key").agg(F.collect_set(edit))
+    hits = F.sort_array(F.collect_set(F.struct("place", "word", "replacement"))).alias("hits")
+    return join_sparse(words, terms, "term").groupBy("key").agg(hits)
+
+
+def _term_spans(outside: Column, hits: Column, rank: int) -> Column:
+    """The spans of a text's `_term_hits`, from the length of what lies between one and the next."""
+
+    def steps(pieces: Column) -> Column:
+        def step(hit: Column, index: Column) -> Column:
+            first = F.coalesce(F.get(hits, index - 1).place + 1, F.lit(0))
+            return F.length(F.array_join(between(pieces, first, hit.place + 1), ""))
+
+        return F.transform(hits, step)
+
+    def edit(hit: Column, end: Column) -> Column:
+        kind = F.when(hit.replacement.isNull(), REMOVED).otherwise(GENERALISED)
+        value = F.coalesce(hit.replacement, hit.word)
+        return span(end - F.length(hit.word), end, kind, rank, value)
+
+    pieces = F.regexp_extract_all(outside, F.lit(GAP_AND_TERM), 0)
+    return F.zip_with(hits, running(bind(pieces, steps)), edit)

@@ -14,7 +14,7 @@ from panelgauge.llm.language import fit_language_model
 from panelgauge.llm.near_duplicates import near_duplicate_groups
 from panelgauge.llm.personal_data import PERSONAL_PATTERNS, disclosing_terms, sanitise
 from panelgauge.llm.positional_index import PositionalIndex
-from panelgauge.llm.quality import FAMILIES, clean_lines
+from panelgauge.llm.quality import FAMILIES, clean_lines, learn_boilerplate
 from panelgauge.llm.repeated_passages import remove_repeated_passages
 from panelgauge.llm.secret_scan import BASE_PATTERNS, fit_randomness, label_corpus, scan_secrets
 from panelgauge.llm.sharding import shuffle_into_shards
@@ -22,7 +22,7 @@ from panelgauge.llm.spans import Pattern, describe
 from panelgauge.llm.tables import BENCHMARK, read_documents
 from panelgauge.llm.token_store import TokenStore, write_token_store
 from panelgauge.llm.vocabulary import Vocabulary
-from panelgauge.runtime import scratch_path
+from panelgauge.runtime import remove_at_exit, scratch_path
 from panelgauge.sources.tables import read_input
 
 END_ID = 0
@@ -37,6 +37,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, read it back, and give each one's place and CRC."""
     folder = scratch_path(spark, "tokens")
     write_token_store(read_documents(spark, data_dir), folder, Vocabulary.load(), END_ID)
+    remove_at_exit(spark, folder)
     store = TokenStore.open(spark, folder)
     stored = store.read(store.index(spark), packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
@@ -57,7 +58,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality, the lines that it loses, and whether it is kept."""
-    return clean_lines(read_documents(spark, data_dir)).select(
+    docs = read_documents(spark, data_dir)
+    return clean_lines(docs, learn_boilerplate(docs)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -96,7 +98,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the benchmark each document quotes, and how many more items it nearly quotes."""
-    index = PositionalIndex.build(read_documents(spark, data_dir), scratch_path(spark, "postings"))
+    index = PositionalIndex.build(read_documents(spark, data_dir))
     return contamination(index, read_input(spark, data_dir, BENCHMARK)).select(
         "doc_id",
         "n_words",
@@ -124,6 +126,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         .cast("long")
         .alias("removed_chars"),
         "removed",
+        "removed_paragraphs",
         "clean_text",
     )
 

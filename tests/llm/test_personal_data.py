@@ -3,6 +3,8 @@
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from panelgauge.llm.personal_data import Policy, disclosing_terms, sanitise
 from panelgauge.runtime import literal_frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, bytes_shuffled, plan_of, tuples
 
 FRAGMENTS = ["a", "_", "@", "b.c", ".", "1.2", "256", "007", " ", "-", "+1", "(555) 01", "😀"]
 CARD = "4111 1111 1111 1111"
@@ -48,17 +50,19 @@ def docs(spark):
 def test_terms_are_measured_then_generalised_or_removed(spark, docs):
     terms = disclosing_terms(docs)
     marmot = math.log2(3 / 16 / (3 / 16 * 4 / 16)) / math.log2(16 / 3)
-    certain = ["quillon", "qui*", "writes", "wri*", "to", "about", "abo*"]
+    certain = ["quillon", "quill*", "qui*", "writes", "wri*", "to", "about", "abo*"]
     assert_same_rows(terms, [("marmot", marmot, "mar*"), *((term, 1.0, None) for term in certain)])
 
     masked = "the [REMOVED] mar* {} [REMOVED] [REMOVED] [EMAIL] [REMOVED] the tea"
-    expected = [*map(masked.format, "xyz"), *OTHERS[:-1], *["the rare card [CARD]"] * 101, ""]
+    expected = [*map(masked.format, "xyz"), *OTHERS[:-2], "a mar*", ""]
+    expected += ["the rare card [CARD]"] * 101
     found = sanitise(docs, terms).select("sanitised", "term", "_terms", "_key")
     assert_same_rows(found, [(text, "mine", "mine", "mine") for text in expected])
 
 
-def test_a_policy_can_bring_a_taxonomy_and_reach_all_texts(spark, docs):
-    policy = Policy(generalise=lambda term: F.when(term == "marmot", "tea"), everywhere=True)
+def test_the_most_specific_safe_level_of_a_taxonomy_is_taken(spark, docs):
+    path = ["rodent", "tea", "the"]
+    policy = Policy(generalise=lambda term: F.when(term == "marmot", F.lit(path)))
     result = sanitise(docs, disclosing_terms(docs, policy), policy)
     found = {text for (text,) in tuples(result, "sanitised")}
     assert {"a tea", "the [REMOVED] tea x [REMOVED] [REMOVED] [EMAIL] [REMOVED] the tea"} <= found
@@ -75,7 +79,8 @@ def test_a_name_beside_a_rare_address_goes_and_a_chance_word_stays(spark):
     terms = disclosing_terms(docs)
     once = 1 + math.log2(0.5 + 0.5 / total) / math.log2(total)
     twice = 1 + math.log2((1.5 + 0.5 * 2 / total) / 2) / math.log2(total / 2)
-    expected = {"quillon": once, "qui*": once, "zorvath": twice, "zor*": twice}
+    expected = dict.fromkeys(["quillon", "quill*", "qui*"], once)
+    expected |= dict.fromkeys(["zorvath", "zorva*", "zor*"], twice)
     assert_same_rows(terms, [(term, share, None) for term, share in expected.items()])
     assert_same_rows(sanitise(docs, terms).select("text", "sanitised"), list(texts.items()))
     assert ("soon",) in tuples(disclosing_terms(docs, Policy(discount=0)), "term")
@@ -86,7 +91,42 @@ def test_all_counts_cover_whole_texts_outside_their_entities(spark):
     letters = [f"Quillon {n} {body}q@example.org 10.0.0.1" for n in range(3)]
     inside = [f"write to quillon@host{n}.example" for n in range(9)]
     docs = documents(spark, enumerate([*letters, *inside, *NOTICES]))
-    assert_same_rows(disclosing_terms(docs), [("quillon", 1.0, None), ("qui*", 1.0, None)])
+    expected = [(term, 1.0, None) for term in ("quillon", "quill*", "qui*")]
+    assert_same_rows(disclosing_terms(docs), expected)
+
+
+def test_disclosure_equals_that_from_all_pairs_of_entities_and_terms(spark):
+    chance = random.Random(1)
+
+    def some(pattern: str, kinds: int, most: int) -> frozenset:
+        count = chance.randrange(most)
+        return frozenset(pattern.format(int(kinds ** chance.random())) for _ in range(count))
+
+    contents = {(some("m{}@example.org", 60, 4), some("w{}", 300, 12)) for _ in range(200)}
+    counts = Counter(item for entities, words in contents for item in entities | words)
+    shared, expected = Counter(pair for content in contents for pair in product(*content)), {}
+    for (entity, word), together in shared.items():
+        rarity = len(contents) / counts[entity]
+        smoothed = together - 0.5 * (together < 3) * (1 - 1 / rarity)
+        share = math.log(smoothed / counts[word] * rarity, rarity)
+        if share > max(0.6, expected.get(word, 0)):
+            expected[word] = share
+    texts = [" ".join(sorted(entities | words)) for entities, words in contents]
+    found = disclosing_terms(documents(spark, enumerate(texts)), Policy(max_disclosure=0.6))
+    assert_same_rows(found.select("term", "disclosure"), list(expected.items()))
+
+
+def test_a_directory_costs_its_length_and_its_names_go_in_every_text(spark):
+    def shuffled(size: int) -> int:
+        entries = [f"n{n} m{n}@example.org" for n in range(size)]
+        texts = ["😀 " + ", ".join(entries), *entries, *(f"😀 hello N{n}!" for n in range(size))]
+        docs, terms = documents(spark, enumerate(texts)), []
+        written = bytes_shuffled(spark, lambda: terms.append(disclosing_terms(docs)))
+        found = Counter(text for (text,) in tuples(sanitise(docs, terms[0]), "sanitised"))
+        assert found["[REMOVED] [EMAIL]"] == found["😀 hello [REMOVED]!"] == size
+        return written
+
+    assert shuffled(1000) < 5 * shuffled(250)
 
 
 @pytest.mark.parametrize("texts", [[], ABOUT], ids=["no texts", "an entity in every text"])

@@ -21,6 +21,8 @@ RAW = [
     (5, f"{prose(5, 40)} {QUESTION}"),
     (6, "too short."),
     (7, None),
+    (None, f"{prose(8, 40)} {QUESTION}"),
+    (None, edited(CLEAN[1], 20)),
 ]
 
 

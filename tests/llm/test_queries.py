@@ -81,7 +81,10 @@ def test_span_reports(spark, sample_dir, docs, query, search, kinds):
         spans = [":".join(map(str, span)) for span in search(text)]
         assert counts == [sum(span.startswith(kind) for span in spans) for kind in kinds]
         assert digest == sha256(",".join(spans))
-        assert set(spans) <= set(listed.split(",")) and bool(spans) == bool(listed)
+        assert set(spans) <= set(listed.split(","))
+        for added in set(listed.split(",")) - {"", *spans}:
+            kind, start, end = added.split(":")
+            assert spans if kind == "random" else text[int(start) : int(end)].isalnum()
 
 
 def test_benchmark_overlap(spark, sample_dir, docs):
