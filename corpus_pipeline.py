@@ -1,7 +1,8 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate, sanitise and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return them with the
-columns that they came with, and `n_chars` follows the text. No rows in give no rows out.
+columns that they came with, and `n_chars` follows the text. Texts of any length are worked through
+whole, rows without an id are judged like all others, and no rows in give no rows out.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -19,32 +20,42 @@ from panelgauge.llm.decontamination import contamination, drop_contaminated
 from panelgauge.llm.near_duplicates import drop_near_duplicates
 from panelgauge.llm.personal_data import disclosing_terms, sanitise
 from panelgauge.llm.positional_index import PositionalIndex
-from panelgauge.llm.quality import clean_lines
+from panelgauge.llm.quality import clean_lines, learn_boilerplate
 from panelgauge.llm.tables import BENCHMARK, read_documents
 from panelgauge.llm.vocabulary import Vocabulary
-from panelgauge.runtime import build_session, scratch_path, store
+from panelgauge.runtime import build_session, store
 from panelgauge.sources.tables import read_input
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that the rules reject, such as null and empty ones."""
-    return with_own_columns(docs, lambda rows: clean_lines(rows).where("kept"), F.col("clean_text"))
+    """Remove bad lines, and the documents that the rules reject, such as null and empty ones.
+
+    Repeated rows stay or go together.
+    """
+    rules, cleaned = learn_boilerplate(docs), F.col("clean_text")
+    return with_own_columns(docs, lambda rows: clean_lines(rows, rules).where("kept"), cleaned)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies. Rows without words or an id all stay."""
+    """Keep the lowest id of each group of near copies, and one of repeated rows.
+
+    A text without words, such as a null one, is a copy of nothing.
+    """
     return with_own_columns(docs, drop_near_duplicates)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of a document that quotes the benchmark. Rows without words or an id stay."""
-    index = PositionalIndex.build(docs, scratch_path(spark, "postings"))
+    """Drop every row, repeated or not, that quotes the benchmark. Null and empty texts stay."""
+    index = PositionalIndex.build(docs)
     report = contamination(index, read_input(spark, sf_dir, BENCHMARK), slop=0)
     return drop_contaminated(docs, report)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that give it away. All rows stay, and null stays null."""
+    """Mask personal data and the terms that give it away. All rows stay, and null stays null.
+
+    Repeated texts count once, and are masked alike.
+    """
     terms, masked = disclosing_terms(docs), F.when(F.isnotnull("text"), F.col("sanitised"))
     return with_own_columns(docs, lambda rows: sanitise(rows, terms), masked)
 
