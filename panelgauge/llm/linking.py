@@ -230,8 +230,11 @@ def _in_split_stars(leaves: DataFrame) -> DataFrame:
 
 def _pooled(leaves: DataFrame) -> DataFrame:
     """Make one star of those that are connected by shared leaves, unless that has more pairs."""
-    pools = connected_components(leaves.select("hub", "node")).toDF("hub", "pool")
-    placed = materialize(leaves.join(pools, "hub"))
+    # A leaf has at most one hub per band.
+    hubs = leaves.groupBy("node").agg(F.collect_list("hub").alias("hubs"))
+    overlaps = hubs.select(F.explode("hubs").alias("hub"), F.array_min("hubs").alias("lowest"))
+    placed = leaves.join(connected_components(overlaps).toDF("hub", "pool"), "hub", "left")
+    placed = materialize(placed.withColumn("pool", F.coalesce("pool", "hub")))
     by_star = placed.groupBy("pool", "hub").count().selectExpr("pool", "pow(count, 2)", "0")
     by_leaf = placed.select("pool", "node").distinct().selectExpr("pool", "0D", "1")
     is_dense = (F.pow(F.sum("nodes"), 2) <= F.sum("pairs")).alias("is_dense")
