@@ -33,6 +33,8 @@ from panelgauge.runtime import materialize, store
 TILE_SHINGLES = 1 << 18
 # Leaves that would fit one tile are still dealt out: about so many to a block, and up to so many.
 STRAY_BLOCKS, MAIN_BLOCKS = (64, 8), (16, 32)
+# This many comparisons take a few seconds of one core, which is less than pooling the stars does.
+MAX_UNPOOLED_PAIRS = 5_000_000
 SKETCH_SLICE_BYTES = 512 << 10
 
 
@@ -137,8 +139,10 @@ class Linker:
         leaves = _with_component(stars.select("hub", "node", "size"), labels)
         leaves = materialize(_in_split_stars(leaves))
         hopeful = materialize(self._without_loners(leaves, sets))
-        pools = materialize(_pooled(hopeful))
-        tiles = _tiles(_in_split_stars(pools), self.tile_shingles).join(sets, "node")
+        pairs = F.expr("coalesce(sum(stray_count * (stray_count / 2 + main.count)), 0)")
+        if _split_stars(hopeful).agg(pairs).collect()[0][0] > MAX_UNPOOLED_PAIRS:
+            hopeful = materialize(_pooled(hopeful))
+        tiles = _tiles(_in_split_stars(hopeful), self.tile_shingles).join(sets, "node")
         return tiles.groupBy("hub", "tile").applyInArrow(compare, "one BIGINT, other BIGINT")
 
     def _without_loners(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ def test_pages_from_one_template_lose_no_link_and_meet_once_at_most(spark, monke
 
     dealt = []
     monkeypatch.setattr(linking, "_tiles", recorded)
+    monkeypatch.setattr(linking, "MAX_UNPOOLED_PAIRS", 100_000)
     rows = [(number, page()) for number in range(600)]
     found = near_duplicate_groups(documents(spark, rows), shingle_words=4)
     assert_same_rows(found, brute_force.near_duplicates(rows, 4))
