@@ -43,7 +43,7 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Loopback TCP delays every Python task, which adds up over the many short scans of k-means. On a
+# Loopback TCP delays every Python task and every collect, which adds up over many short jobs. On a
 # cluster this is left to its settings, as a container's folder may be too long a path for a socket.
 LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
