@@ -19,13 +19,6 @@ MAX_CELLS = 1 << 16
 MAX_STEPS = 100
 
 
-def outline(axes: Sequence[str]) -> Column:
-    """Aggregate: for each axis its minimum, roughly its quartiles, and its maximum."""
-    quartiles = "approx_percentile({0}, array(0.25D, 0.5D, 0.75D), 100)"
-    figures = f"concat(array(min({{0}})), {quartiles}, array(max({{0}})))"
-    return F.expr(f"array({', '.join(map(figures.format, axes))})")
-
-
 @dataclass(frozen=True)
 class Grid:
     """The weight of each occupied cell, and its points' weighted sums, with one row per axis."""
@@ -34,15 +27,17 @@ class Grid:
     sums: np.ndarray
 
     @classmethod
-    def of(cls, points: DataFrame, axes: Sequence[str], outlines: Sequence[list[float]]) -> Grid:
-        """Sum up rows of the `axes` and a `weight`, given their `outline`.
+    def of(
+        cls, points: DataFrame, axes: Sequence[str], extremes: np.ndarray, typical: np.ndarray
+    ) -> Grid:
+        """Sum up rows of the `axes` and a `weight`, given the axes' minima and maxima.
 
-        Cells are cubes around the medians, and grow with the distance from there, so that a few
-        remote points don't coarsen them all. They are as small as `MAX_CELLS` allows.
+        Cells are cubes among the `typical` points, and grow with the distance from there, so that a
+        few remote points don't coarsen them all. They are as small as `MAX_CELLS` allows.
         """
-        low, lower, middle, upper, high = np.array(outlines).T
-        spread = (upper - lower).max() or (high - low).max() or 1.0
-        first, last = np.arcsinh((np.array([low, high]) - middle) / spread)
+        spread = np.ptp(typical, axis=0).max() or np.ptp(extremes, axis=0).max() or 1.0
+        middle = np.median(typical, axis=0)
+        first, last = np.arcsinh((extremes - middle) / spread)
         fineness = float(MAX_CELLS)
         while np.log2(np.floor((last - first) * fineness) + 1).sum() > np.log2(MAX_CELLS):
             fineness *= 0.9

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelgauge.errors import TooFewPoints
 from panelgauge.functions.geometry import nearest_centre, place_of_least, with_each_set
-from panelgauge.operators.grid import Grid, outline
+from panelgauge.operators.grid import Grid
 from panelgauge.operators.quantiles import column_quantiles
 from panelgauge.operators.seeding import first_cheapest, spread_out
 from panelgauge.runtime import materialize, run_together
@@ -81,17 +81,19 @@ def best_of_starts(
     then is the cheapest chosen.
     """
     with _distinct_points(rows, coordinates) as points:
-        distinct, outlines = points.rows.agg(F.count("*"), outline(points.axes)).collect()[0]
+        ends = [F.array(*map(end, points.axes)) for end in (F.min, F.max)]
+        distinct, *extremes = points.rows.agg(F.count("*"), *ends).collect()[0]
         counts = sorted(count for count in set(group_counts) if count <= distinct)
         if not counts:
             return {}
+
+        def lay_out() -> tuple[list[np.ndarray], Grid]:
+            even = _percentile_centres(rows, coordinates, counts)
+            return even, Grid.of(points.rows, points.axes, np.array(extremes), even[-1])
+
         no_centres = [np.zeros((0, len(coordinates)))] * (starts - 1)
-        preparations = [
-            partial(points.spread_out, no_centres, counts[-1], seed),
-            partial(_percentile_centres, rows, coordinates, counts),
-            partial(Grid.of, points.rows, points.axes, outlines),
-        ]
-        drawn, beginnings, grid = run_together(rows.sparkSession, preparations)
+        draw = partial(points.spread_out, no_centres, counts[-1], seed)
+        drawn, (beginnings, grid) = run_together(rows.sparkSession, [draw, lay_out])
         beginnings += [centres[:count] for count in counts for centres in drawn]
         runs = [
             run if run.sizes.all() else _regrown(points, run, len(run.centres), seed)

@@ -260,7 +260,8 @@ def test_steps_share_generated_code_that_is_small_enough_to_compile(spark, centr
 def test_the_grid_holds_every_point_in_a_bounded_number_of_cells(spark, many_points, monkeypatch):
     monkeypatch.setattr(grid, "MAX_CELLS", 500)
     rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE").selectExpr("*", "1D AS weight")
-    cells = grid.Grid.of(rows, ["x", "y"], rows.agg(grid.outline(["x", "y"])).first()[0])
+    extremes, quartiles = np.quantile(many_points, [[0, 1], [0.25, 0.75]], axis=0)
+    cells = grid.Grid.of(rows, ["x", "y"], extremes, quartiles)
     assert 20 < len(cells.weights) <= 500 and cells.weights.sum() == len(many_points)
     assert cells.sums.sum(axis=1) == pytest.approx(many_points.sum(axis=0))
 
