@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable
+from functools import cached_property
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -44,6 +47,8 @@ from panelgauge.llm.vocabulary import (
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_TOKEN = -1
 NEVER = np.iinfo(np.int32).max
+# Ordinary words are done within this many steps. Each step costs the length of all that are not.
+STEPS_TOGETHER = 48
 
 
 def encode(
@@ -58,7 +63,7 @@ def encode(
 
     The string of a special token becomes its id unless `match_special` is off. `packed` ids are
     little-endian 32-bit integers in a binary. A null or empty text has no ids, a long one is never
-    cut, and every row, repeated or not, is encoded where it lies.
+    cut, and every row, repeated or not, is encoded where it lies. No rows give no rows.
     """
     encode_texts, tokens = _encoder(docs.sparkSession, vocabulary, match_special), vocabulary.tokens
 
@@ -173,10 +178,15 @@ class MergeTable:
         return agreed
 
     def merge_exactly(self, content: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Plain BPE on many words in step: each applies its lowest merge until none is left."""
+        """Plain BPE on many words in step: each applies its lowest merge until none is left.
+
+        A long and varied word has thousands of different merges, so it is finished by a queue.
+        """
         token_at = np.full(len(content), NO_TOKEN)
         symbols, place = self.byte_ids[content], np.arange(len(content))
-        while len(symbols):
+        for _ in range(STEPS_TOGETHER):
+            if not len(symbols):
+                return token_at
             offsets = run_offsets(word[place])
             ranks = np.append(self.rank(symbols[:-1], symbols[1:]), NEVER)
             ranks[offsets[1:] - 1] = NEVER
@@ -190,12 +200,41 @@ class MergeTable:
             symbols[due] = self.made[ranks[due]]
             leaves[due + 1] = True
             symbols, place = symbols[~leaves], place[~leaves]
+        for start, end in pairwise(run_offsets(word[place])):
+            token_at[place[start:end]] = self._merge_by_queue(symbols[start:end])
         return token_at
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pairs.get_indexer((left << 32) | right)
         return np.where(found < 0, NEVER, found)
 
+    def _merge_by_queue(self, word: np.ndarray) -> list[int]:
+        """One word's tokens, each at its first symbol. A merge looks only at its two neighbours."""
+        size, first_ranks = len(word), self.rank(word[:-1], word[1:])
+        queue = np.sort(((first_ranks << 32) | np.arange(size - 1))[first_ranks < NEVER]).tolist()
+        # The spare last symbol is the neighbour of both ends.
+        symbols = [*word.tolist(), NO_TOKEN]
+        before, after = list(range(-1, size)), [*range(1, size + 1), size]
+
+        def rank_at(left: int) -> int | None:
+            return self._ranks.get((symbols[left] << 32) | symbols[after[left]])
+
+        while queue:
+            rank, left = divmod(heappop(queue), 1 << 32)
+            if rank_at(left) != rank:
+                continue
+            right = after[left]
+            symbols[left], symbols[right] = int(self.made[rank]), NO_TOKEN
+            after[left], before[after[right]] = after[right], left
+            for changed in (before[left], left):
+                if (following := rank_at(changed)) is not None:
+                    heappush(queue, (following << 32) | changed)
+        return symbols[:-1]
+
+    @cached_property
+    def _ranks(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
 
 def encode_strings(table: MergeTable, special: dict[str, int], strings: list[str]) -> np.ndarray:
     """The ids of all strings in a row."""

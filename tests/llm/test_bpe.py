@@ -1,6 +1,8 @@
 """Speculative BPE against the tokenizers library."""
 
 import json
+import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,29 @@ def test_a_pair_is_compatible_exactly_if_its_bytes_encode_to_it():
     assert 0 < sum(expected) < 3000
 
 
+def test_a_long_random_word_is_not_scanned_once_per_merge(monkeypatch):
+    word = "".join(random.Random(1).choices(string.ascii_letters, k=100_000))
+    looked_up, rank = [], TABLE.rank
+
+    def counted(left, right):
+        looked_up.append(len(left))
+        return rank(left, right)
+
+    monkeypatch.setattr(TABLE, "rank", counted)
+    assert bpe.encode_strings(TABLE, {}, [word]).tolist() == expected_ids(word)
+    assert sum(looked_up) < 60 * len(word)
+
+
+@pytest.mark.parametrize("steps", [0, 1, 3, 12])
+def test_the_queue_may_take_over_after_any_step(monkeypatch, steps):
+    chance = random.Random(steps)
+    alphabets = ["a", "ab", "ehst", "=-", "01", "éß漢", string.ascii_lowercase]
+    words = ["".join(chance.choices(one, k=size)) for one in alphabets for size in range(1, 80)]
+    monkeypatch.setattr(bpe, "STEPS_TOGETHER", steps)
+    for text in (" ".join(words), "the", "theaatble"):
+        assert bpe.encode_strings(TABLE, {}, [text]).tolist() == expected_ids(text)
+
+
 def test_only_words_with_a_failing_pair_are_merged(monkeypatch):
     merged, merge_exactly = [], TABLE.merge_exactly
 
