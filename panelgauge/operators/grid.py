@@ -2,6 +2,7 @@
 
 Plain steps creep along a long tail for dozens of scans. The same steps on the cells' means cost no
 scan and end close to the same place, from where a few steps on the points themselves finish a run.
+Starts can be drawn from the cells too, as long as those hide little of the points' scatter.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelgauge.functions.geometry import squared_distances
 from panelgauge.functions.text import double_literal
+from panelgauge.operators.seeding import HEATS, first_cheapest
 
 MAX_CELLS = 1 << 16
 MAX_STEPS = 100
@@ -21,10 +24,14 @@ MAX_STEPS = 100
 
 @dataclass(frozen=True)
 class Grid:
-    """The weight of each occupied cell, and its points' weighted sums, with one row per axis."""
+    """The weight of each occupied cell, and its points' weighted sums, with one row per axis.
+
+    `hidden_cost` is the sum of all points' squared distances to the means of their own cells.
+    """
 
     weights: np.ndarray
     sums: np.ndarray
+    hidden_cost: float
 
     @classmethod
     def of(
@@ -48,18 +55,47 @@ class Grid:
 
         cells = [cell(axis, middle[i], spread, first[i], fineness) for i, axis in enumerate(axes)]
         sums = [F.expr(f"sum(weight * {term})") for term in ("1", *axes)]
-        totals = np.array(points.groupBy(*cells).agg(*sums).toArrow().columns)
-        weights, *along_axes = totals[len(axes) :, np.lexsort(totals[: len(axes)])]
-        return cls(weights, np.array(along_axes))
+        around_middle = F.sum(F.col("weight") * squared_distances(axes, [middle])[0])
+        totals = np.array(points.groupBy(*cells).agg(around_middle, *sums).toArrow().columns)
+        costs, weights, *along_axes = totals[len(axes) :, np.lexsort(totals[: len(axes)])]
+        of_means = weights * _distances(np.array(along_axes) / weights, middle[None])[0]
+        return cls(weights, np.array(along_axes), float((costs - of_means).clip(min=0).sum()))
+
+    def draw(self, starts: int, groups: int, seed: int) -> list[np.ndarray]:
+        """Sets of centres by greedy k-means++ on the cells, or none if those are too coarse.
+
+        They are if they hide more cost than they show for some set, as they can with many axes.
+        """
+        if len(self.weights) < groups:
+            return []
+        means, drawn = self.sums / self.weights, []
+        for start in range(starts):
+            chance = np.random.default_rng([seed % 2**64, start])
+            chosen, nearest, rates = [], np.inf, self.weights
+            while len(chosen) < groups and rates.any():
+                rivals = chance.choice(len(rates), HEATS if chosen else 1, p=rates / rates.sum())
+                with_each = np.minimum(nearest, _distances(means, means.T[rivals]))
+                best = first_cheapest(with_each @ self.weights)
+                chosen.append(rivals[best])
+                nearest, rates = with_each[best], with_each[best] * self.weights
+            if rates.sum() <= self.hidden_cost:
+                return []
+            drawn.append(means.T[chosen])
+        return drawn
 
     def foresee(self, centres: np.ndarray) -> np.ndarray:
         """Where centres end up if the points of a cell keep together, short of losing a group."""
         means, groups = self.sums / self.weights, None
         for _ in range(MAX_STEPS):
-            nearest = sum((axis - at[:, None]) ** 2 for axis, at in zip(means, centres.T)).argmin(0)
+            nearest = _distances(means, centres).argmin(axis=0)
             sizes = np.bincount(nearest, self.weights, len(centres))
             if not sizes.all() or np.array_equal(nearest, groups):
                 break
             centres = np.array([np.bincount(nearest, axis) / sizes for axis in self.sums]).T
             groups = nearest
         return centres
+
+
+def _distances(means: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, its squared distance to the mean of every cell."""
+    return sum((axis - at[:, None]) ** 2 for axis, at in zip(means, centres.T))

@@ -9,7 +9,7 @@ and which returns a few sums for each run and group.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,6 +63,11 @@ class Clustering:
         offsets = self.means - np.average(self.means, axis=0, weights=self.sizes)
         return self.cost + float(self.sizes @ (offsets**2).sum(axis=1))
 
+    @property
+    def is_stable(self) -> bool:
+        """True if the centres are their groups' means, so that no further step can move a point."""
+        return np.allclose(self.centres, self.means, rtol=1e-12, atol=0)
+
     def group(self, coordinates: Sequence[str]) -> Column:
         return nearest_centre(coordinates, self.centres)
 
@@ -76,24 +81,31 @@ def best_of_starts(
 ) -> dict[int, Clustering]:
     """Split the rows into non-empty groups, for each count up to the number of distinct points.
 
-    One start lies at evenly spaced percentiles, and the others are drawn by k-means++ from all
-    points. Each skips ahead on a `Grid`, and is then iterated on all points until it settles. Only
-    then is the cheapest chosen.
+    One start lies at evenly spaced percentiles. The others are drawn by k-means++ from a `Grid` of
+    all points, or from the points themselves, a scan per centre, if it is too coarse. Each skips
+    ahead on the grid, and is then iterated on all points until it settles. Only then is the
+    cheapest chosen.
     """
-    with _distinct_points(rows, coordinates) as points:
-        ends = [F.array(*map(end, points.axes)) for end in (F.min, F.max)]
-        distinct, *extremes = points.rows.agg(F.count("*"), *ends).collect()[0]
-        counts = sorted(count for count in set(group_counts) if count <= distinct)
+    wanted = sorted(set(group_counts))
+    with ExitStack() as cached:
+
+        def gather() -> tuple:
+            points = cached.enter_context(_distinct_points(rows, coordinates))
+            ends = [F.array(*map(end, points.axes)) for end in (F.min, F.max)]
+            return points, *points.rows.agg(F.count("*"), *ends).collect()[0]
+
+        at_percentiles = partial(_percentile_centres, rows, coordinates, wanted)
+        gathered, even = run_together(rows.sparkSession, [gather, at_percentiles])
+        points, distinct, *extremes = gathered
+        counts = [count for count in wanted if count <= distinct]
         if not counts:
             return {}
 
-        def lay_out() -> tuple[list[np.ndarray], Grid]:
-            even = _percentile_centres(rows, coordinates, counts)
-            return even, Grid.of(points.rows, points.axes, np.array(extremes), even[-1])
-
+        beginnings = even[: len(counts)]
+        grid = Grid.of(points.rows, points.axes, np.array(extremes), beginnings[-1])
         no_centres = [np.zeros((0, len(coordinates)))] * (starts - 1)
-        draw = partial(points.spread_out, no_centres, counts[-1], seed)
-        drawn, (beginnings, grid) = run_together(rows.sparkSession, [draw, lay_out])
+        drawn = grid.draw(starts - 1, counts[-1], seed)
+        drawn = drawn or points.spread_out(no_centres, counts[-1], seed)
         beginnings += [centres[:count] for count in counts for centres in drawn]
         runs = [
             run if run.sizes.all() else _regrown(points, run, len(run.centres), seed)
@@ -116,9 +128,11 @@ def from_percentiles(rows: DataFrame, coordinates: Sequence[str], groups: int) -
     Centre i starts at every coordinate's exact (i + 0.5) / groups percentile. Iteration stops when
     no point changes group, or after a hundred assignments.
     """
-    (centres,) = _percentile_centres(rows, coordinates, [groups])
+    beginning = _percentile_centres(rows, coordinates, [groups])
+    if not beginning:
+        raise TooFewPoints("there are no points to split")
     with _distinct_points(rows, coordinates) as points:
-        (split,) = points.split([centres])
+        (split,) = points.split(beginning)
         for _ in range(REPRODUCIBLE_ITERATIONS - 1):
             (following,) = points.split([split.means])
             if np.array_equal(following.members, split.members):
@@ -133,7 +147,7 @@ def _percentile_centres(
     probabilities = [(index + 0.5) / count for count in counts for index in range(count)]
     distributions = column_quantiles(rows, coordinates, probabilities)
     if not all(distributions):
-        raise TooFewPoints("there are no points to split")
+        return []
     centres = np.array([distribution.quantiles for distribution in distributions]).T
     return np.split(centres, np.cumsum(counts)[:-1])
 
@@ -175,7 +189,8 @@ class _Points:
         saves little, a run loses its momentum, and if it had none it stops.
         """
         splits = self.split(centre_sets)
-        drifts = {run: np.zeros_like(split.means) for run, split in enumerate(splits)}
+        moving = (run for run, split in enumerate(splits) if not split.is_stable)
+        drifts = {run: np.zeros_like(splits[run].means) for run in moving}
         for _ in range(MAX_ITERATIONS - 1):
             if not drifts:
                 break
@@ -195,7 +210,7 @@ class _Points:
     def polish(self, split: Clustering) -> Clustering:
         """Take plain steps until nearly all points lie nearest to their own group's mean."""
         for _ in range(MAX_ITERATIONS):
-            if self._misplaced(split) <= SETTLED_SHARE * split.sizes.sum():
+            if split.is_stable or self._misplaced(split) <= SETTLED_SHARE * split.sizes.sum():
                 break
             (following,) = self.split([split.means])
             if not _improves(split, following):

@@ -266,6 +266,38 @@ def test_the_grid_holds_every_point_in_a_bounded_number_of_cells(spark, many_poi
     assert cells.sums.sum(axis=1) == pytest.approx(many_points.sum(axis=0))
 
 
+def test_the_grid_knows_the_cost_that_its_cells_hide(spark):
+    points = np.array([[spot + offset] for spot in (0, 1e6, 3e6) for offset in (0.0, 0.5)])
+    rows = literal_frame(spark, points, "x DOUBLE").selectExpr("*", "2D AS weight")
+    cells = grid.Grid.of(rows, ["x"], points[[0, -1]], points[[0, -1]])
+    assert cells.weights.tolist() == [4, 4, 4]
+    assert cells.hidden_cost == pytest.approx(12 * 0.25**2, rel=0.01)
+    assert [len(cells.draw(9, groups, seed=-1)) for groups in (2, 3, 4)] == [9, 0, 0]
+
+
+def test_starts_cost_no_scan_unless_the_grid_is_too_coarse(spark, many_points, monkeypatch):
+    rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE")
+    scans, price_and_draw = [], seeding._price_and_draw
+
+    def counted(*arguments):
+        scans.append(arguments)
+        return price_and_draw(*arguments)
+
+    monkeypatch.setattr(seeding, "_price_and_draw", counted)
+    from_cells = kmeans.best_of_starts(rows, ["x", "y"], [5])[5]
+    assert not scans
+    monkeypatch.setattr(grid, "MAX_CELLS", 6)
+    from_points = kmeans.best_of_starts(rows, ["x", "y"], [5])[5]
+    assert len(scans) >= 6 and from_cells.cost <= 1.005 * from_points.cost
+
+
+def test_no_points_give_no_split(spark):
+    rows = literal_frame(spark, [], "x DOUBLE")
+    assert kmeans.best_of_starts(rows, ["x"], [2]) == {}
+    with pytest.raises(TooFewPoints):
+        kmeans.from_percentiles(rows, ["x"], 2)
+
+
 def test_the_fixed_procedure_stops_at_its_limit(spark, many_points, monkeypatch):
     monkeypatch.setattr(kmeans, "REPRODUCIBLE_ITERATIONS", 7)
     rows = literal_frame(spark, many_points, "x DOUBLE, y DOUBLE")
@@ -290,7 +322,7 @@ def test_the_winner_need_not_be_the_cheapest_start_after_one_scan(spark, monkeyp
     assert at_first[0] < at_first[1]
 
     monkeypatch.setattr(kmeans, "_percentile_centres", lambda *_: [stuck])
-    monkeypatch.setattr(kmeans, "spread_out", lambda *_: [slow])
+    monkeypatch.setattr(grid.Grid, "draw", lambda *_: [slow])
     split = kmeans.best_of_starts(literal_frame(spark, points, "x DOUBLE"), ["x"], [2], starts=2)[2]
     assert split.sizes.tolist() == [4, 2] and split.cost < at_first[0]
 
