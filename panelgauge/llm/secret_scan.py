@@ -1,7 +1,8 @@
 """Finding credentials, by fixed patterns and by telling random strings from ordinary identifiers.
 
 Two first-order Markov chains over characters are trained from labelled strings, one of each
-class. A long token is a secret if it is much likelier under the chain of random strings.
+class. A long token is a secret if it is much likelier under the chain of random strings, by a
+margin that held-out identifiers seldom reach.
 Training and scanning use only Spark's own functions.
 """
 
@@ -9,15 +10,19 @@ from __future__ import annotations
 
 import json
 import math
+import string
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelgauge.llm.columns import add_fields, between, bind, whole_text
-from panelgauge.llm.sampling import sample_documents
+from panelgauge.llm.sampling import lot, sample_documents
 from panelgauge.llm.spans import Pattern, find_spans, placeholder, rewrite
+from panelgauge.runtime import materialize
 
 ASSIGNMENT = (
     r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
@@ -35,17 +40,29 @@ BASE_PATTERNS = (
 
 # Tokens that the chains judge. They are ASCII, so a character's code is its state.
 TOKEN_CHARACTERS = "[A-Za-z0-9+/_-]"
-ALPHABET_SIZE = 66
+VOWELS, CONSONANTS = "aeiouy", "bcdfghjklmnpqrstvwxz"
+KINDS = (VOWELS, CONSONANTS, VOWELS.upper(), CONSONANTS.upper(), string.digits, "+/_-")
+KIND_OF = {ord(char): kind for kind in KINDS for char in kind}
 STATES = 128
-# The share of each probability that is spread evenly, for pairs that training never saw.
-SMOOTHING = 0.1
+# For pairs that training never saw, these shares of each probability follow the kinds of the two
+# characters, which hold across languages, and are spread evenly.
+SHARE_BY_KIND, SHARE_EVEN = 0.1, 0.02
+
+# No threshold is lower than this, since a corpus holds far more ordinary tokens than secrets.
+MIN_BITS = 0.75
+HELD_OUT_SHARE = 0.2
+STEPS_PER_BIT = 100
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of characters, the log2 likelihood ratio of random against ordinary."""
+    """For each pair of characters, the log2 likelihood ratio of random against ordinary.
+
+    A token is taken for random from a score of `min_bits` on.
+    """
 
     bits: tuple[float, ...]
+    min_bits: float = MIN_BITS
 
     def score(self, token: Column) -> Column:
         """The mean ratio over the adjacent characters of an ASCII token; null if it has no pair."""
@@ -54,25 +71,27 @@ class RandomnessModel:
         return F.when(F.length(token) > 1, total / (F.length(token) - 1))
 
 
-def fit_randomness(samples: DataFrame) -> RandomnessModel:
+def fit_randomness(
+    samples: DataFrame, *, max_false_share: float = 0.002, min_length: int = 16
+) -> RandomnessModel:
     """Train both chains from rows of a string `sample` and a boolean `is_random`.
 
-    Rows with a null are ignored. Until both classes have examples, nothing scores as random.
+    The threshold comes from chains that didn't see a fifth of the tokens: of the ordinary ones of
+    `min_length` characters among those, at most `max_false_share` reach it. Rows with a null are
+    ignored. Until both classes have examples, nothing scores as random.
     """
-    tokens = F.regexp_extract_all("sample", F.lit(f"{TOKEN_CHARACTERS}{{2,}}"), 0)
-    pairs = (
+    found = F.regexp_extract_all("sample", F.lit(f"{TOKEN_CHARACTERS}{{2,}}"), 0)
+    tokens = materialize(
         samples.where(F.isnotnull("is_random"))
-        .select("is_random", F.explode(tokens).alias("token"))
-        .select("is_random", F.explode(_transitions(F.col("token"))).alias("pair"))
+        .select("is_random", F.explode(found).alias("token"))
+        .withColumn("held_out", lot("token") < HELD_OUT_SHARE)
     )
-    # At most two rows per pair of the alphabet's characters.
-    counts = {True: Counter(), False: Counter()}
-    for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
-        counts[is_random][pair] = count
-    if not all(counts.values()):
-        return RandomnessModel((0.0,) * STATES**2)
-    chains = zip(_log_chain(counts[True]), _log_chain(counts[False]))
-    return RandomnessModel(tuple(round(random - ordinary, 3) for random, ordinary in chains))
+    pairs = tokens.withColumn("pair", F.explode(_transitions(F.col("token"))))
+    # At most four rows per pair of the alphabet's characters.
+    counts = pairs.groupBy("held_out", "is_random", "pair").count().collect()
+    trial = _from_counts(row for row in counts if not row.held_out)
+    ordinary = tokens.where("held_out AND NOT is_random").where(F.length("token") >= min_length)
+    return replace(_from_counts(counts), min_bits=_threshold(trial, ordinary, max_false_share))
 
 
 def label_corpus(docs: DataFrame, max_docs: int = 300) -> DataFrame:
@@ -116,18 +135,17 @@ def label_corpus(docs: DataFrame, max_docs: int = 300) -> DataFrame:
     return names.select(F.inline(F.array(one_of(ordinary, False), one_of(random, True))))
 
 
-def scan_secrets(
-    docs: DataFrame, model: RandomnessModel, *, min_length: int = 16, min_bits: float = 0.75
-) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: RandomnessModel, *, min_length: int = 16) -> DataFrame:
     """Add the `spans` of all secrets, and the text with placeholders for them as `redacted`.
 
     Besides the fixed patterns, a token of `min_length` characters with a letter among them is of
-    the kind `random` if it scores `min_bits`. Spans of different kinds may overlap. A null text
-    is empty and has none. Texts are searched whole, and each row where it lies.
+    the kind `random` if it scores the model's `min_bits`. Spans of different kinds may overlap. A
+    null text is empty and has none. Texts are searched whole, and each row, repeated or not, where
+    it lies. No rows give no rows.
     """
 
     def looks_random(token: Column) -> Column:
-        return token.rlike("[A-Za-z]") & (model.score(token) >= min_bits)
+        return token.rlike("[A-Za-z]") & (model.score(token) >= model.min_bits)
 
     patterns = (
         *BASE_PATTERNS,
@@ -153,11 +171,42 @@ def _transitions(token: Column) -> Column:
     return bind(F.transform(F.split(token, ""), lambda char: F.ascii(char) % STATES), pairs)
 
 
+def _from_counts(rows: Iterable[Row]) -> RandomnessModel:
+    counts = {True: Counter(), False: Counter()}
+    for row in rows:
+        counts[row.is_random][row.pair] += row["count"]
+    if not all(counts.values()):
+        return RandomnessModel((0.0,) * STATES**2)
+    chains = zip(_log_chain(counts[True]), _log_chain(counts[False]))
+    return RandomnessModel(tuple(round(random - ordinary, 3) for random, ordinary in chains))
+
+
+def _threshold(model: RandomnessModel, ordinary: DataFrame, share: float) -> float:
+    """The lowest step of the score that at most this share of the tokens reach."""
+    # Smoothing bounds the scores, so there are a few thousand steps at most.
+    steps = ordinary.groupBy(F.floor(model.score(F.col("token")) * STEPS_PER_BIT)).count().collect()
+    allowed = share * sum(count for _, count in steps)
+    for step, count in sorted(steps, reverse=True):
+        allowed -= count
+        if allowed < 0:
+            return max((step + 1) / STEPS_PER_BIT, MIN_BITS)
+    return MIN_BITS
+
+
 def _log_chain(counts: Counter) -> list[float]:
-    """The smoothed log2 probability of each character after each other."""
-    totals = Counter()
+    """The smoothed log2 probability of each character after each other; 0 outside the alphabet."""
+    after_char, after_kind, kind_pairs = Counter(), Counter(), Counter()
     for pair, count in counts.items():
-        totals[pair // STATES] += count
-    even = 1 / ALPHABET_SIZE
-    seen = ((counts[pair] + even) / (totals[pair // STATES] + 1) for pair in range(STATES**2))
-    return [math.log2((1 - SMOOTHING) * chance + SMOOTHING * even) for chance in seen]
+        first, second = divmod(pair, STATES)
+        after_char[first] += count
+        after_kind[KIND_OF[first]] += count
+        kind_pairs[KIND_OF[first], KIND_OF[second]] += count
+
+    even, chain = 1 / len(KIND_OF), [0.0] * STATES**2
+    for (first, before), (second, kind) in product(KIND_OF.items(), repeat=2):
+        pair = first * STATES + second
+        by_kind = (kind_pairs[before, kind] / len(kind) + even) / (after_kind[before] + 1)
+        seen = (counts[pair] + by_kind) / (after_char[first] + 1)
+        smoothing = SHARE_BY_KIND * (by_kind - seen) + SHARE_EVEN * (even - seen)
+        chain[pair] = math.log2(seen + smoothing)
+    return chain

@@ -1,13 +1,17 @@
 """Secret scans. Every key and password here is made up for the tests and opens nothing."""
 
+import math
 import random
 import re
 import string
+from itertools import pairwise
+from pathlib import Path
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelgauge.llm.secret_scan import fit_randomness, label_corpus, scan_secrets
+from panelgauge.llm.secret_scan import MIN_BITS, fit_randomness, label_corpus, scan_secrets
 from panelgauge.runtime import literal_frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -47,6 +51,69 @@ def test_held_out_random_strings_are_told_from_identifiers(spark, model):
     assert sum(flagged[:100]) >= 98 and sum(flagged[100:]) <= 2
 
 
+def keys_of(chance: random.Random, count: int, length: int = 24) -> list[str]:
+    alphabet = string.ascii_letters + string.digits
+    return ["".join(chance.choices(alphabet, k=length)) for _ in range(count)]
+
+
+def labelled(spark, keys, names):
+    rows = [(key, True) for key in keys] + [(name, False) for name in names]
+    return literal_frame(spark, rows, "sample STRING, is_random BOOLEAN")
+
+
+def flagged_share(spark, model, tokens) -> float:
+    scanned = scan_secrets(documents(spark, enumerate(tokens)), model)
+    return mean(bool(spans) for (spans,) in tuples(scanned, "spans"))
+
+
+def test_scores_equal_the_ratio_of_directly_counted_chains(spark):
+    def kind(char: str) -> tuple:
+        return char.isdigit(), char.islower(), char.isupper(), char.lower() in "aeiouy"
+
+    def probability(samples: list[str], first: str, second: str) -> float:
+        pairs = [pair for sample in samples for pair in pairwise(sample)]
+        kinds = [kind(other) for one, other in pairs if kind(one) == kind(first)]
+        chars = [other for one, other in pairs if one == first]
+        alike = [kind(char) for char in alphabet].count(kind(second))
+        by_kind = (kinds.count(kind(second)) / alike + 1 / 66) / (len(kinds) + 1)
+        return 0.88 * (chars.count(second) + by_kind) / (len(chars) + 1) + 0.1 * by_kind + 0.02 / 66
+
+    def ratio(pair: tuple) -> float:
+        return math.log2(probability(keys[5:], *pair) / probability(names[5:], *pair))
+
+    alphabet = string.ascii_letters + string.digits + "+/_-"
+    keys = keys_of(random.Random(3), 35)
+    names = [prose(seed, 4).title().replace(" ", "_") for seed in range(35)]
+    tokens = [*keys[:5], *names[:5], "+/_-"]
+    score = fit_randomness(labelled(spark, keys[5:], names[5:])).score(F.col("text"))
+    scored = documents(spark, enumerate(tokens)).withColumn("bits", score)
+    found = [bits for (bits,) in tuples(scored, "bits")]
+    assert found == pytest.approx([mean(map(ratio, pairwise(one))) for one in tokens], abs=5e-4)
+
+
+def test_real_identifiers_are_left_alone_once_some_are_labelled(spark):
+    standard_library = Path(random.__file__).parent
+    sources = [path.read_text(errors="ignore") for path in standard_library.glob("*.py")]
+    names = sorted(set(re.findall(r"\b[A-Za-z_][A-Za-z0-9_]{15,}\b", "\n".join(sources))))
+    keys = keys_of(random.Random(4), 1500)
+    model = fit_randomness(labelled(spark, keys[300:], names[::2]), max_false_share=0.005)
+    assert flagged_share(spark, model, names[1::2]) < 0.01
+    assert flagged_share(spark, model, keys[:300]) > 0.98
+
+
+def test_the_threshold_rises_where_ordinary_tokens_look_random(spark):
+    def ordinary(seeds: range) -> list[str]:
+        return [prose(seed, 4).replace(" ", "_") for seed in seeds] + keys_of(chance, 100, 16)
+
+    chance = random.Random(5)
+    samples = labelled(spark, keys_of(chance, 1000), ordinary(range(900)))
+    unseen = ordinary(range(900, 1800))
+    lax, strict = (fit_randomness(samples, max_false_share=share) for share in (0.5, 0.0))
+    assert lax.min_bits == MIN_BITS < strict.min_bits and lax.bits == strict.bits
+    shares = [flagged_share(spark, model, unseen) for model in (strict, lax)]
+    assert shares[0] < min(shares[1], 0.02), shares
+
+
 def test_overlapping_secrets_are_redacted_once(spark, model):
     text = f"﻿😀 token = {'0f9a' * 8}﻿, q8Zx1LmV0pKd7RbY3wNc and 1234567890123456."
     docs = documents(spark, [(1, text), (1, text), (2, None)], spans="old", _record="mine")
