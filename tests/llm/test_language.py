@@ -1,8 +1,13 @@
 """Language identification, on languages that are made up for the tests."""
 
+import math
+from collections import Counter
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from panelgauge.llm.language import count_grams, fit_language_model
 from panelgauge.runtime import literal_frame
@@ -40,6 +45,46 @@ def test_held_out_texts_get_their_language(spark, model):
     assert found.cosine.between(0, 1).all() and found.rejected.mean() < 0.1
 
 
+def plain_counts(text: str) -> Counter:
+    """A text's hashed n-grams, taken one at a time."""
+
+    def feature(gram: str) -> int:
+        return reduce(lambda code, char: (code + ord(char)) * 0x9E3779B1 % 2**32, gram, 0) >> 16
+
+    spaced = " ".join(["", *regex.findall(r"[\p{L}\p{M}]+", text.lower()), ""])
+    grams = [spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1)]
+    return Counter(map(feature, grams))
+
+
+def test_predictions_equal_those_from_dense_vectors(spark):
+    training = examples(range(80))
+    holders = Counter(feature for _, text, _ in training for feature in plain_counts(text))
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    def vector_of(text: str) -> np.ndarray:
+        vector = np.zeros(2**16)
+        for feature, count in plain_counts(text).items():
+            vector[feature] = (1 + math.log(count)) * (1 + math.log(81 / (1 + holders[feature])))
+        return unit(vector)
+
+    model = fit_language_model(labelled(spark, training))
+    for language in ("de", "en", "sr"):
+        own = np.array([vector_of(text) for _, text, lang in training if lang == language])
+        centroids = model.centroids[:, model.languages == language]
+        nearest = (own @ centroids).argmax(axis=1)
+        for cluster, centroid in enumerate(centroids.T):
+            assert np.allclose(centroid, unit(own[nearest == cluster].sum(axis=0)), atol=1e-5)
+
+    texts = [text for _, text, _ in examples(range(2000, 2040))]
+    texts += [f"{one.upper()}, 12 😀 {other[:70]}" for one, other in zip(texts, texts[1:])]
+    cosines = np.array(list(map(vector_of, texts))) @ model.centroids
+    found = model.predict(documents(spark, enumerate(texts))).toArrow().sort_by("doc_id")
+    assert found["nearest_language"].to_pylist() == model.languages[cosines.argmax(axis=1)].tolist()
+    assert found["cosine"].to_numpy() == pytest.approx(cosines.max(axis=1), abs=1e-5)
+
+
 def test_several_centroids_serve_a_language_with_two_scripts(spark, model):
     single = fit_language_model(labelled(spark, examples(range(200))), centroids_per_language=1)
     texts = pa.array([text for _, text, lang in examples(range(1000, 1100)) if lang == "sr"])
