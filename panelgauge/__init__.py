@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from panelgauge.operators.placement import SegmentModel
 from panelgauge.operators.scoring import ScoredPanel, ScoreModel, score_panel
 from panelgauge.operators.segments import Segmentation, segment_panel
 from panelgauge.spec import PanelSpec, YearRange
@@ -12,6 +13,7 @@ __all__ = [
     "PanelSpec",
     "ScoreModel",
     "ScoredPanel",
+    "SegmentModel",
     "Segmentation",
     "YearRange",
     "score_panel",

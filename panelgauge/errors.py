@@ -25,6 +25,10 @@ class SchemaMismatch(PanelError):
     """A frame lacks a column that a table or a model needs, or has it with another type."""
 
 
+class StaleModel(PanelError):
+    """A saved model rests on another one that has since been replaced."""
+
+
 class TooManyRows(PanelError):
     """Something that must be small, such as a configuration table, is not."""
 

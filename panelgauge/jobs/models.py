@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelgauge.economy import COUNTRIES
+from panelgauge.operators.placement import SegmentModel
 from panelgauge.operators.scoring import ScoreModel
+from panelgauge.operators.segments import SEGMENT_COLUMNS
 from panelgauge.operators.sketches import fill_gaps_approximately
 from panelgauge.plans.deliveries import wide_panel
 from panelgauge.plans.facts import country_panel
 from panelgauge.plans.scores import scored_countries
-from panelgauge.sources.tables import FILLED_PANEL, SCORE_MODEL
+from panelgauge.plans.segments import segmented_countries
+from panelgauge.sources.tables import FILLED_PANEL, SCORE_MODEL, SEGMENT_MODEL
 from panelgauge.sources.warehouse import Release, Warehouse
 
 
@@ -23,6 +27,17 @@ def load_model(release: Release) -> ScoreModel:
     return ScoreModel.from_frame(release.read(SCORE_MODEL))
 
 
+def save_segments(warehouse: Warehouse, model: SegmentModel) -> None:
+    """Publish the centres together with the score model that they rest on."""
+    parts = {SCORE_MODEL: model.scoring, SEGMENT_MODEL: model}
+    with warehouse.publishing() as draft:
+        draft.replace({table: part.to_frame(warehouse.spark) for table, part in parts.items()})
+
+
+def load_segments(release: Release) -> SegmentModel:
+    return SegmentModel.from_frame(release.read(SEGMENT_MODEL), load_model(release))
+
+
 def apply_saved_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the model of the stored facts, load it again, and score the feed without refitting.
 
@@ -36,6 +51,19 @@ def apply_saved_model(spark: SparkSession, data_dir: str, root: str | None = Non
     return scores.select(*COUNTRIES.key, "score", model.out_of_range().alias("out_of_range"))
 
 
+def apply_saved_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Save the segments of the stored facts, load them again, and place the feed's countries.
+
+    A country is placed by its last year in the feed, which is its `segment_year`.
+    """
+    warehouse = Warehouse(spark, root)
+    save_segments(warehouse, segmented_countries(spark, data_dir, names=False).model)
+    model = load_segments(warehouse.current())
+    placed = model.apply(wide_panel(spark, data_dir, names=False), COUNTRIES)
+    year = F.col("segment_period").alias("segment_year")
+    return placed.select(*COUNTRIES.key, "score", year, *SEGMENT_COLUMNS)
+
+
 def approx_median_fill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the panel filled with approximate overall medians; return what was filled with what."""
     filled, summary = fill_gaps_approximately(country_panel(spark, data_dir), COUNTRIES)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -44,7 +44,8 @@ class Clustering:
     """A split of points by their nearest `centres`, with each group's size, mean and cost.
 
     A group's cost is the sum of the squared distances to its mean. An empty group's mean is its
-    centre. `members` has a checksum of each group's points.
+    centre. `members` has a checksum of each group's points, and `rivals` are where the fit's other
+    starts settled.
     """
 
     centres: np.ndarray
@@ -52,6 +53,12 @@ class Clustering:
     means: np.ndarray
     costs: np.ndarray
     members: np.ndarray
+    rivals: tuple[Clustering, ...] = ()
+
+    @property
+    def runs(self) -> tuple[Clustering, ...]:
+        """The splits of all starts, beginning with this one."""
+        return self, *self.rivals
 
     @property
     def cost(self) -> float:
@@ -115,10 +122,10 @@ def best_of_starts(
         fitted: list[Clustering] = []
         for count in counts:
             rivals = [run for run in runs if len(run.centres) == count and run.sizes.all()]
-            best = rivals[first_cheapest([run.cost for run in rivals])]
+            best = rivals.pop(first_cheapest([run.cost for run in rivals]))
             if fitted and best.cost > fitted[-1].cost:
                 best = _regrown(points, fitted[-1], count, seed)
-            fitted.append(points.polish(best))
+            fitted.append(replace(points.polish(best), rivals=tuple(rivals)))
         return dict(zip(counts, fitted))
 
 

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelgauge.errors import TooFewPoints
-from panelgauge.functions.geometry import nearest_centre, squared_distances
+from panelgauge.functions.geometry import (
+    nearest_centre,
+    place_of_least,
+    squared_distances,
+    with_each_set,
+)
 from panelgauge.functions.text import look_up, quoted
 from panelgauge.operators import kmeans
 from panelgauge.operators.periods import period_before
+from panelgauge.operators.placement import SegmentModel, segment_axes
 from panelgauge.operators.scoring import ScoredPanel
 from panelgauge.runtime import literal_frame
 
@@ -28,12 +34,18 @@ class Segmentation:
     coordinates: tuple[str, ...]
     clustering: kmeans.Clustering
     names: tuple[str, ...]
+    scaled: bool = False
 
     @property
     def order(self) -> list[int]:
         """The non-empty groups by rising mean score; a group's place here is its segment id."""
-        mean_scores = self.clustering.means[:, -1].round(9)
-        return sorted(np.flatnonzero(self.clustering.sizes).tolist(), key=mean_scores.__getitem__)
+        return _by_mean_score(self.clustering)
+
+    @property
+    def model(self) -> SegmentModel:
+        """What it takes to place other figures in these segments."""
+        names, centres = self.names[: len(self.order)], self.clustering.centres[self.order]
+        return SegmentModel(self.scored.model, names, centres, self.scaled)
 
     @property
     def means(self) -> np.ndarray:
@@ -98,6 +110,33 @@ class Segmentation:
             .drop("_distances")
         )
 
+    def consensus(self) -> DataFrame:
+        """Per entity of the latest period: how many of the fit's `starts` agree on its segment.
+
+        Each start numbers its own groups by mean score, and the entity lies from `lowest_segment`
+        to `highest_segment` among them. All starts vote in one scan, inside the panel's buckets.
+        """
+        runs, entity = self.clustering.runs, self.scored.spec.entity
+        ids = F.lit([np.argsort(_with_empty_groups(run)).tolist() for run in runs])
+        vote = ids[F.col("set_no")][place_of_least(F.col("distances"))].alias("vote")
+        counts = [F.count_if(F.col("vote") == segment) for segment in range(len(self.names))]
+        tally = (
+            with_each_set(self.scored.latest, self.coordinates, [run.centres for run in runs])
+            .select(entity, "score", "set_no", vote)
+            .groupBy(entity, "score")
+            .agg(
+                F.min_by("vote", "set_no").alias("segment_id"),
+                F.count("*").alias("starts"),
+                F.array(*counts).alias("votes"),
+                F.min("vote").alias("lowest_segment"),
+                F.max("vote").alias("highest_segment"),
+            )
+        )
+        name = look_up(F.col("segment_id"), dict(enumerate(self.names))).alias("segment_name")
+        agreeing = F.get("votes", "segment_id").alias("agreeing_starts")
+        extremes = "lowest_segment", "highest_segment"
+        return tally.select(entity, "score", "segment_id", name, "starts", agreeing, *extremes)
+
     def migration(self) -> DataFrame:
         """Place the rows of every period at the nearest centre and count moves between periods."""
         spec = self.scored.spec
@@ -123,19 +162,17 @@ def segment_panel(
     the best of ten seeded starts. `reproducible` uses one start at fixed percentiles instead, which
     anyone can recompute, and gives fewer segments if a group ends up empty.
     """
-    coordinates = [*scored.model.names, "score"]
+    axes = segment_axes(scored.model, scaled)
     if scaled:
-        coordinates = [f"scaled_{name}" for name in coordinates]
-        values = [*(feature.scaled() for feature in scored.model.features), F.col("score") / 100]
-        scored = replace(scored, rows=scored.rows.withColumns(dict(zip(coordinates, values))))
-    points = scored.latest
+        scored = replace(scored, rows=scored.rows.withColumns(axes))
+    points, coordinates = scored.latest, list(axes)
     if reproducible:
         clustering = kmeans.from_percentiles(points, coordinates, len(names))
     else:
         clustering = kmeans.best_of_starts(points, coordinates, [len(names)]).get(len(names))
     if clustering is None:
         raise TooFewPoints(f"the latest period has fewer than {len(names)} distinct points")
-    return Segmentation(scored, tuple(coordinates), clustering, tuple(names))
+    return Segmentation(scored, tuple(coordinates), clustering, tuple(names), scaled)
 
 
 def sweep_segment_counts(scored: ScoredPanel, counts: Sequence[int]) -> DataFrame:
@@ -150,3 +187,12 @@ def sweep_segment_counts(scored: ScoredPanel, counts: Sequence[int]) -> DataFram
     return literal_frame(scored.rows.sparkSession, rows, schema).select(
         "k", "points", "total_cost", "cost", explained, "smallest", "largest"
     )
+
+
+def _by_mean_score(split: kmeans.Clustering) -> list[int]:
+    mean_scores = split.means[:, -1].round(9)
+    return sorted(np.flatnonzero(split.sizes).tolist(), key=mean_scores.__getitem__)
+
+
+def _with_empty_groups(split: kmeans.Clustering) -> list[int]:
+    return _by_mean_score(split) + np.flatnonzero(split.sizes == 0).tolist()

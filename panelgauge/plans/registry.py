@@ -48,6 +48,7 @@ QUERIES = {
         segments.segment_summary,
         segments.segment_shares,
         segments.segment_silhouettes,
+        segments.segment_consensus,
         reports.most_improved,
         reports.top_finishers,
         reports.latest_ranking,

@@ -84,3 +84,8 @@ def segment_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How firmly each country sits in its segment; near zero, it could as well be in the next."""
     rows = segmented_countries(spark, data_dir, names=False).silhouettes()
     return rows.select("country_code", "score", *SEGMENT_COLUMNS, "silhouette")
+
+
+def segment_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the ten starts agree on each country's segment; few mean that chance chose it."""
+    return segmented_countries(spark, data_dir, names=False).consensus()

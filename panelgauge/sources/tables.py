@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from panelgauge.economy import FEATURES
 from panelgauge.errors import SchemaMismatch
+from panelgauge.operators.placement import SEGMENT_MODEL_SCHEMA
 from panelgauge.operators.scoring import MODEL_SCHEMA
 
 
@@ -105,6 +106,7 @@ STAR_SCHEMA = (DIM_COUNTRY, DIM_YEAR, FACT_ECONOMIC, FACT_SCORES, MOVERS)
 
 # What the jobs keep beside it.
 SCORE_MODEL = Table("score_model", MODEL_SCHEMA)
+SEGMENT_MODEL = Table("segment_model", SEGMENT_MODEL_SCHEMA)
 FILLED_PANEL = Table("filled_panel", _PANEL, partition_by=("year",))
 SUPERSEDED_FACTS = Table("superseded_facts", FACT_ECONOMIC.ddl)
 QUARANTINED_PAGES = Table(
