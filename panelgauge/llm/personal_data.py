@@ -77,7 +77,9 @@ class Policy:
 
     Every entity is scored, however rare. A term may meet it by chance, so a count of shared texts
     below `smooth_below` is smoothed: the part `discount` of one of them, less than 1, is taken to
-    hold the entity only as often as any text does.
+    hold the entity only as often as any text does. Each text that has the term without the entity
+    doubts as much again, up to the whole of that one text. So a word that met an address once, and
+    is otherwise seen without it, isn't taken for a name, however large the corpus is.
 
     A term and an entity occur together if one text holds both, however far apart.
     `generalise` maps a lower-case term to an array of ever broader ones, such as its path in a
@@ -107,7 +109,8 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     counts = KeyFilter(pairs, "term").maybe(present).groupBy("term").count()
 
     entity_bits = F.log2(total / F.col("entity_texts"))
-    discount = F.when(F.col("together") < policy.smooth_below, policy.discount).otherwise(0)
+    doubt = F.least(policy.discount * (1 + F.col("count") - F.col("together")), F.lit(1.0))
+    discount = F.when(F.col("together") < policy.smooth_below, doubt).otherwise(0)
     smoothed = F.col("together") - discount * (1 - F.col("entity_texts") / total)
     revealed_bits = entity_bits + F.log2(smoothed / F.col("count"))
     risky = materialize(

@@ -86,6 +86,20 @@ def test_a_name_beside_a_rare_address_goes_and_a_chance_word_stays(spark):
     assert ("soon",) in tuples(disclosing_terms(docs, Policy(discount=0)), "term")
 
 
+def test_in_a_large_corpus_one_chance_meeting_changes_no_other_text(spark):
+    texts = {
+        "a marmot wrote to m@example.org": "a marmot wrote to [EMAIL]",
+        "a marmot wrote": "a marmot wrote",
+        "Zorvath z@example.org": "[REMOVED] [EMAIL]",
+        "write to Zorvath z@example.org": "write to [REMOVED] [EMAIL]",
+        "Zorvath wrote": "[REMOVED] wrote",
+    }
+    notices = [f"a clerk wrote to the office {n}" for n in range(20_000)]
+    terms = disclosing_terms(documents(spark, enumerate([*texts, *NOTICES, *notices])))
+    found = sanitise(documents(spark, enumerate(texts)), terms)
+    assert_same_rows(found.select("text", "sanitised"), list(texts.items()))
+
+
 def test_all_counts_cover_whole_texts_outside_their_entities(spark):
     body = "write to the office " * 30
     letters = [f"Quillon {n} {body}q@example.org 10.0.0.1" for n in range(3)]
@@ -107,7 +121,8 @@ def test_disclosure_equals_that_from_all_pairs_of_entities_and_terms(spark):
     shared, expected = Counter(pair for content in contents for pair in product(*content)), {}
     for (entity, word), together in shared.items():
         rarity = len(contents) / counts[entity]
-        smoothed = together - 0.5 * (together < 3) * (1 - 1 / rarity)
+        doubt = 0.5 if counts[word] == together else 1
+        smoothed = together - doubt * (together < 3) * (1 - 1 / rarity)
         share = math.log(smoothed / counts[word] * rarity, rarity)
         if share > max(0.6, expected.get(word, 0)):
             expected[word] = share
