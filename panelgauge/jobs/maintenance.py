@@ -135,18 +135,23 @@ def merge_facts(draft: Draft, batch: DataFrame) -> DataFrame:
     """Lay a panel over the current facts, and return the changed rows with their `outcome`.
 
     Stored rows keep their ids. Only those with one of the batch's keys are merged, and only years
-    that changed are rewritten. Facts that another job wrote are first cleared of reloads, once.
+    that changed are rewritten. However large the batch, no stored row is shuffled twice. Facts that
+    another job wrote are first cleared of reloads, once.
     """
     if draft.marks.get(UNIQUE_MARK) != _facts_digest(draft):
         _store_current(draft, draft.read(FACT_ECONOMIC))
-    stored = draft.read(FACT_ECONOMIC)
-    touched = KeySet(batch, COUNTRIES.key).narrow(stored)
-    changed = materialize(changed_rows(merge_panels(touched, batch, COUNTRIES)))
+    stored, delivered = draft.read(FACT_ECONOMIC), KeySet(batch, COUNTRIES.key)
+    merged = materialize(merge_panels(delivered.narrow(stored), batch, COUNTRIES))
+    changed = changed_rows(merged)
     if years := distinct_periods(changed, "year"):
         inserted = changed.where(F.isnull("id")).drop("id")
         numbered = number_rows(inserted, COUNTRIES.key, start=_next_id(draft))
         fresh = changed.where(F.isnotnull("id")).unionByName(numbered).drop("outcome")
-        staying = KeySet(changed, COUNTRIES.key).others(stored.where(F.col("year").isin(years)))
+        unchanged = merged.where(F.col("outcome") == "unchanged").drop("outcome")
+        unchanged = delivered.remainder(stored).unionByName(unchanged)
+        # A key with a null meets nothing in the merge, but still takes the stored row's place.
+        unmet = KeySet(changed.where(F.isnull("country_code") | F.isnull("year")), COUNTRIES.key)
+        staying = unmet.others(unchanged.where(F.col("year").isin(years)))
         draft.replace_partitions(FACT_ECONOMIC, years, staying.unionByName(fresh))
         draft.marks[UNIQUE_MARK] = _facts_digest(draft)
     return changed

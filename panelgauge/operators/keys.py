@@ -42,6 +42,12 @@ class KeySet:
         near = stored.where(self._filter)
         return self._join(near, "left_semi") if self._is_small else near
 
+    def remainder(self, stored: DataFrame) -> DataFrame:
+        """Exactly the rows that `narrow` leaves out, unshuffled too."""
+        if self._is_small:
+            return self.others(stored)
+        return stored.where(~self._filter.eqNullSafe(True))
+
     def matching(self, stored: DataFrame) -> DataFrame:
         """Exactly the rows with one of the keys."""
         return self._join(stored.where(self._filter), "left_semi")

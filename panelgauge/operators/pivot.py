@@ -42,9 +42,26 @@ def combine_cells(cells: DataFrame, spec: PanelSpec) -> DataFrame:
     return cells.groupBy(*spec.key).agg(*[F.max(name).alias(name) for name in spec.features])
 
 
-def cells_to_panel(cells: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Unwrap the values. The name is the first that isn't null, in the order of the features."""
+def overlay_cells(cells: DataFrame, earlier: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Combine each row of `cells` with its `earlier` one; the struct `own` keeps what it brought.
+
+    Both have one row per key. If they come straight from their aggregates, the join reuses those
+    shuffles and adds none.
+    """
+    packed = F.struct(*spec.features)
+    before = earlier.select(*spec.key, packed.alias("_earlier")).hint("merge")
+    both = cells.select(*spec.key, packed.alias("own")).join(before, spec.key, "left")
+    own, old = F.col("own"), F.col("_earlier")
+    winners = [F.greatest(own[name], old[name]).alias(name) for name in spec.features]
+    return both.select(*spec.key, *winners, "own")
+
+
+def cells_to_panel(cells: DataFrame, spec: PanelSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Unwrap the values. The name is the first that isn't null, in the order of the features.
+
+    The columns in `keep` pass through.
+    """
     columns = {name: F.col(name)["value"] for name in spec.features}
     if spec.label:
         columns[spec.label] = F.coalesce(*[F.col(name)[spec.label] for name in spec.features])
-    return cells.withColumns(columns).select(*spec.columns)
+    return cells.withColumns(columns).select(*spec.columns, *keep)

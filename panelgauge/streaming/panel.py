@@ -14,10 +14,10 @@ from panelgauge.errors import NothingToScore
 from panelgauge.jobs.maintenance import merge_facts
 from panelgauge.jobs.results import write_results
 from panelgauge.operators.keys import KeySet
-from panelgauge.operators.pivot import cells_to_panel, combine_cells
+from panelgauge.operators.pivot import cells_to_panel, combine_cells, overlay_cells
 from panelgauge.runtime import materialize
 from panelgauge.sources import tables
-from panelgauge.sources.feed import defect, feed_cells
+from panelgauge.sources.feed import defect, feed_cells, valid_rows
 from panelgauge.sources.warehouse import Draft, Release, Warehouse
 from panelgauge.streaming.batches import accumulate, publish_batches
 
@@ -41,7 +41,7 @@ class FeedPanel:
     def table(self) -> tables.Table:
         cells = ", ".join(f"{feature} {_CELL}" for feature in FEATURES)
         columns = f"country_code STRING, year INT, {cells}, bucket INT"
-        return tables.Table(self.name, columns, partition_by=("bucket",))
+        return tables.Table(self.name, columns, partition_by=("bucket",), compression="zstd")
 
     def merge(self, draft: Draft, cells: DataFrame) -> None:
         def compact(stacked: DataFrame) -> DataFrame:
@@ -53,12 +53,16 @@ class FeedPanel:
         cells = combine_cells(release.read_or_empty(self.table), COUNTRIES)
         return cells_to_panel(cells, COUNTRIES)
 
-    def cells_of(self, draft: Draft, batch: DataFrame) -> DataFrame:
-        """The combined cells of all years of the countries that occur in `batch`."""
+    def cells_of(self, draft: Draft, batch: DataFrame, *, exact: bool = True) -> DataFrame:
+        """The combined cells of all years of the countries that occur in `batch`.
+
+        Unless `exact`, very many countries also let others through, which spares a shuffle.
+        """
         countries = KeySet(batch, ["country_code"])
         touched = self._bucketed(batch).select("bucket").distinct().collect()
         stored = draft.read_partitions(self.table, [bucket for (bucket,) in touched])
-        return combine_cells(countries.matching(stored), COUNTRIES)
+        wanted = countries.matching(stored) if exact else countries.narrow(stored)
+        return combine_cells(wanted, COUNTRIES)
 
     def _bucketed(self, cells: DataFrame) -> DataFrame:
         bucket = F.pmod(F.hash("country_code"), F.lit(self.buckets))
@@ -94,10 +98,13 @@ def rescore_on_arrival(
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        cells = materialize(feed_cells(batch, codes))
-        RESCORE_PANEL.merge(draft, cells)
-        delivered = cells_to_panel(RESCORE_PANEL.cells_of(draft, cells), COUNTRIES)
-        changed = merge_facts(draft, materialize(delivered.join(cells, COUNTRIES.key, "semi")))
+        # The batch meets the earlier cells before it is stored, so that it is shuffled only once.
+        countries = materialize(valid_rows(batch).select("country_code").distinct())
+        earlier = RESCORE_PANEL.cells_of(draft, countries, exact=False)
+        cells = overlay_cells(feed_cells(batch, codes), earlier, COUNTRIES)
+        delivered = materialize(cells_to_panel(cells, COUNTRIES, keep=["own"]))
+        RESCORE_PANEL.merge(draft, delivered.select(*COUNTRIES.key, "own.*"))
+        changed = merge_facts(draft, delivered.drop("own"))
         if draft.has(tables.FACT_SCORES) and changed.isEmpty():
             return
         facts, dimension = draft.read(tables.FACT_ECONOMIC), draft.read_or_empty(tables.DIM_COUNTRY)

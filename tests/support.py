@@ -3,7 +3,6 @@
 import configparser
 import math
 import uuid
-from contextlib import suppress
 from functools import cache
 from pathlib import Path
 
@@ -87,16 +86,12 @@ def jobs_of(spark, action) -> int:
 
 
 def bytes_shuffled(spark, action) -> int:
-    """The size of the shuffle files that an action writes in a local session."""
-    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    """The shuffle bytes that an action writes in a local session.
 
-    def sizes() -> dict:
-        found = {}
-        for path in Path(folders[0].getPath()).glob("*/shuffle_*.data"):
-            with suppress(FileNotFoundError):
-                found[path] = path.stat().st_size
-        return found
-
-    earlier = sizes()
+    They are counted as tasks end, because Spark may delete the files while the action still runs.
+    """
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    written = executor.head().metricRegistry().counter("shuffleBytesWritten")
+    earlier = written.getCount()
     action()
-    return sum(size for path, size in sizes().items() if path not in earlier)
+    return written.getCount() - earlier

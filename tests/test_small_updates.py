@@ -67,6 +67,32 @@ def test_a_one_row_batch_shuffles_no_unrelated_stored_rows(spark, stocked, clust
     assert_same_rows(changed, [(29, "7"), (STORED, "NEW")])
 
 
+@pytest.mark.parametrize("broadcast", [10, 0])
+def test_narrowing_and_its_remainder_hold_every_row_once(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast)
+    everything = [(code, year) for code in ("a", "b", "c", None) for year in (1, 2, None)]
+    stored = literal_frame(spark, everything, "code STRING, year INT")
+    chosen = KeySet(stored.where("(code = 'a' AND year = 1) OR code = 'c'"), ["code", "year"])
+    assert_same_rows(chosen.narrow(stored).union(chosen.remainder(stored)), everything)
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_the_stored_facts_once(
+    spark, stocked, cluster_like, monkeypatch
+):
+    monkeypatch.setattr(keys, "MAX_LISTED_VALUES", 0)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 2)
+    batch = panel_rows(spark, ("0", 0), ("7", 1), ("7", 2), ("99", 3), ("8-NEW", 1))
+    by_key = stocked.read(FACT_ECONOMIC).repartition("country_code", "year")
+    once = bytes_shuffled(spark, by_key.write.format("noop").mode("append").save)
+    with stocked.publishing() as draft:
+        assert bytes_shuffled(spark, lambda: maintenance.merge_facts(draft, batch)) < 1.3 * once
+
+    facts = stocked.read(FACT_ECONOMIC)
+    assert facts.count() == facts.select("id").distinct().count() == STORED + 1
+    changed = tuples(facts.where("life_expectancy = 2"), "id")
+    assert sorted(changed) == list(zip([0, 29, 30, 399, STORED]))
+
+
 def test_an_append_reads_only_the_footers_of_other_years(spark, stocked):
     # The data pages of the other years are deliberately corrupted, so that reading one would fail.
     root = Path(stocked.root.removeprefix("file:"))

@@ -15,11 +15,12 @@ from panelgauge.jobs.models import save_model
 from panelgauge.plans.scores import scored_countries
 from panelgauge.runtime import literal_frame
 from panelgauge.sources import files, tables
+from panelgauge.sources.feed import feed_cells
 from panelgauge.sources.warehouse import Warehouse
 from panelgauge.streaming import batches, cards, monitor, pages, panel
 from tests import awkward, brute_force
 from tests.awkward import CODES_BY_FEATURE
-from tests.support import assert_same_rows, defined, tuples
+from tests.support import assert_same_rows, bytes_shuffled, defined, tuples
 
 ROWS = awkward.make_tables()
 
@@ -283,3 +284,24 @@ def test_live_cards_read_only_the_touched_buckets_once(spark, awkward_dir, wareh
             batch = literal_frame(spark, rows, tables.OBSERVATIONS.ddl)
             cards.update_cards(draft, batch, CODES_BY_FEATURE)
     assert [len(paths) for name, paths in reads if name == cards.CARDS_PANEL.name] == [1]
+
+
+def test_rescoring_shuffles_a_batch_once_on_its_way_to_the_facts(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    merged = []
+    monkeypatch.setattr(batches, "FOLDERS_BEFORE_COMPACTION", 100)
+    monkeypatch.setattr(panel, "merge_facts", lambda draft, rows: merged.append(rows))
+    monkeypatch.setattr(panel, "write_results", lambda *_, **__: None)
+    with warehouse.publishing() as draft:
+        draft.create([tables.FACT_ECONOMIC])
+    job = panel.rescore_on_arrival, warehouse, CODES_BY_FEATURE
+    landing = Landing(spark, tmp_path, tables.OBSERVATIONS, *job)
+    landing.deliver([figure(-1, "C0", 2013, -1.0, day=1), figure(-2, "C0", 2014, -2.0, day=-1)])
+    landing.drain()
+    landing.deliver([figure(n, f"C{n // 10}", 2013 + n % 10, n / 7) for n in range(20_000)])
+
+    cells = feed_cells(spark.read.parquet(str(landing.folder)), CODES_BY_FEATURE)
+    assert bytes_shuffled(spark, landing.drain) < 1.3 * bytes_shuffled(spark, cells.toArrow)
+    expected = [(f"C{n // 10}", 2013 + n % 10, n / 7 if n else -1.0) for n in range(20_000)]
+    assert_same_rows(merged[-1].select("country_code", "year", FEATURES[0]), expected)
