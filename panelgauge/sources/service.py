@@ -37,8 +37,8 @@ ANSWER_SCHEMA = (
 )
 CALLS_PER_TASK = 1000
 
-# Answers are handed to Spark once they hold this many characters, as a page may be megabytes long.
-BATCH_CHARACTERS = 8_000_000
+# Answers are handed to Spark once they hold this many bytes, as a page may be megabytes long.
+BATCH_BYTES = 1 << 20
 
 # A timeout, a request to slow down and a server error may go away; other statuses won't.
 TRANSIENT_STATUSES = frozenset({None, 408, 429, *range(500, 600)})
@@ -124,6 +124,8 @@ class _CallReader(DataSourceReader):
         share, pending, size = self.service.share(task, tasks), [], 0
         for call in self._calls(path):
             answer = self.service.call(call, share)
+            # As Python text, a page with a single emoji takes four bytes for every character.
+            body = None if answer.body is None else answer.body.encode()
             pending.append(
                 {
                     "request_id": call.request_id,
@@ -131,11 +133,11 @@ class _CallReader(DataSourceReader):
                     "page_no": call.page_no,
                     "http_status": answer.http_status,
                     "fetched_at": datetime.now(UTC),
-                    "body": answer.body,
+                    "body": body,
                 }
             )
-            size += len(answer.body or "")
-            if size >= BATCH_CHARACTERS or len(pending) >= CALLS_PER_TASK:
+            size += len(body or b"")
+            if size >= BATCH_BYTES or len(pending) >= CALLS_PER_TASK:
                 yield pyarrow.RecordBatch.from_pylist(pending, self.schema)
                 pending, size = [], 0
         if pending:

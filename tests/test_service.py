@@ -3,6 +3,7 @@
 import io
 import json
 import sys
+import tracemalloc
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
@@ -10,6 +11,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql.types import StructType
 
 from panelgauge import YearRange
 from panelgauge.jobs.download import FAILED_CALLS, download, read_service, resume_download
@@ -145,6 +147,31 @@ def test_more_files_of_calls_than_tasks_are_read_in_turn(spark, monkeypatch):
     assert sorted(tuples(answers, "page_no")) == list(zip(range(20)))
 
 
+@pytest.mark.parametrize("count, length", [(900, 13_000), (20, 600_000)])
+def test_a_task_holds_little_of_its_answers_however_wide_their_characters(
+    spark, tmp_path, count, length
+):
+    def body(page_no: int) -> str:
+        return f"😀{page_no}".ljust(length)
+
+    folder = (tmp_path / "calls").as_uri()
+    many_calls(spark, count).coalesce(1).write.parquet(folder)
+    remote = PagedService(lambda call, *_: Answer(200, body(call.page_no)), **HASTY)
+    schema = StructType.fromDDL(service.ANSWER_SCHEMA)
+    reader = service._CallReader(remote, {"path": folder}, schema)
+    (partition,) = reader.partitions()
+    found = [text for batch in reader.read(partition) for text in batch["body"].to_pylist()]
+    assert found == [body(page_no) for page_no in range(count)]
+
+    tracemalloc.start()
+    try:
+        largest_batch = max(batch.nbytes for batch in reader.read(partition))
+        python_peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert python_peak + largest_batch < count * length
+
+
 def test_a_download_is_completed_by_fetching_only_what_it_lacks(spark, tmp_path):
     landing = str(tmp_path)
     catalog = Catalog((Indicator("A", "a", 1, "A", True), Indicator("B", "b", 2, "B", False)))
