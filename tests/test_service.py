@@ -6,6 +6,7 @@ import sys
 import tracemalloc
 import urllib.error
 import urllib.request
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -147,6 +148,37 @@ def test_more_files_of_calls_than_tasks_are_read_in_turn(spark, monkeypatch):
     assert sorted(tuples(answers, "page_no")) == list(zip(range(20)))
 
 
+@pytest.mark.parametrize("budget, shares", [(10, [750] * 5 + [751]), (1000, [1500, 1500, 1501])])
+def test_tasks_get_equal_shares_and_longer_ones_from_a_large_budget(spark, budget, shares):
+    remote = PagedService(
+        FakeService({"A": 1}), max_tasks=3, calls_per_second=budget, clock=FakeClock()
+    )
+    answers = service.fetch_pages(many_calls(spark, 4501), remote)
+    made = tuples(answers.selectExpr("spark_partition_id() AS task", "page_no"))
+    assert sorted(Counter(task for task, _ in made).values()) == shares
+    assert [page_no for _, page_no in sorted(made)] == list(range(4501))
+
+
+def test_a_download_is_summed_up_without_parsing_its_pages_again(spark, tmp_path, capsys):
+    catalog = Catalog((Indicator("A", "a", 1, "A", True), Indicator("B", "b", 2, "B", False)))
+    broken = {("A", 2): Answer(200, "[{}, ["), ("A", 3): Answer(200, "[{}, []]")}
+    remote = PagedService(FakeService({None: 1, "A": 4, "B": 3_000_000_000}, broken), **HASTY)
+    summary = download(spark, catalog, remote, str(tmp_path))
+    assert_same_rows(
+        summary,
+        [
+            ("countries", None, "ok", 1, 1),
+            ("indicators", "A", "ok", 2, 2),
+            ("indicators", "A", "malformed", 1, None),
+            ("indicators", "A", "empty", 1, 0),
+            ("indicators", "B", "too_many_pages", 1, None),
+        ],
+    )
+    summary.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "json" not in plan.lower()
+
+
 @pytest.mark.parametrize("count, length", [(900, 13_000), (20, 600_000)])
 def test_a_task_holds_little_of_its_answers_however_wide_their_characters(
     spark, tmp_path, count, length
